@@ -7,12 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardhouse.model import MOMENT
-
 
 def moment(when: datetime) -> Column:
     """A constant timestamp without zone."""
-    return F.lit(when.isoformat(sep=" ")).cast(MOMENT)
+    return F.expr(f"TIMESTAMP_NTZ '{when.isoformat()}'")
 
 
 def date_key(when: Column | str) -> Column:
@@ -58,7 +56,7 @@ def second_before(when: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds as an exact decimal."""
-    return (end - start).cast("decimal(20,6)")
+    return (end - start).cast("decimal(18,6)")
 
 
 def midnights_crossed(start: Column | str, end: Column | str) -> Column:

@@ -16,7 +16,7 @@ from wardhouse.operators.keys import with_new_keys
 from wardhouse.operators.rows import greatest_row
 from wardhouse.operators.sequences import Sequences
 from wardhouse.operators.versions import END, START, validity, versions_at_every_change, versions_at_every_conflict
-from wardhouse.runtime import materialize, side_by_side
+from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import delivered_states, identified
 from wardhouse.sources.store import Draft, TableStore, slices_in
 
@@ -36,7 +36,7 @@ ROOM_HISTORY = Table(
 def replayed_dimension(staged: DataFrame, feed: Feed, clock: datetime) -> DataFrame:
     """The dimension that loading after every single delivery would have built, with a ``version_number``."""
     versions = versions_at_every_conflict(delivered_states(staged, feed), feed.id, STAMP, feed.tracked)
-    keyed = with_new_keys(versions, feed.target.key, [feed.id, START], above=0)
+    keyed = with_new_keys(checkpointed(versions), feed.target.key, above=0)
     return keyed.withColumns({"created_date": moment(clock), "updated_date": moment(clock)})
 
 
@@ -54,7 +54,7 @@ def repair_patients(warehouse: TableStore, clock: datetime) -> DataFrame:
     validity, and the number of stays moved to it.
     """
     stored, stays = warehouse.read(DIM_PATIENT), warehouse.read(FACT_ADMISSION)
-    winners = materialize(_winners_with_survivors(stored), "versions")
+    winners = checkpointed(_winners_with_survivors(stored))
     fates = lookup(
         stored.select("patient_key", "patient_id", START),
         winners.select("patient_id", START, "survivor"),

@@ -110,6 +110,10 @@ class Feed:
         """The order of one id's deliveries: by arrival, with all other columns breaking ties."""
         return [STAMP, *(name for name in self.staged.columns[1:] if name != STAMP)]
 
+    def precedence_for(self, *columns: str) -> list[str]:
+        """As much of `precedence` as it takes to decide which values of ``columns`` win."""
+        return self.precedence[: max(map(self.precedence.index, columns)) + 1]
+
     def side_table(self, suffix: str, **extra: str) -> Table:
         """A table for whole rows of this feed that are set aside, with ``extra`` columns."""
         return Table(f"{self.name}_{suffix}", {**self.staged.declared, **extra})
@@ -303,6 +307,7 @@ LOAD_CONTROL = Table(
         "created_date": MOMENT,
         "updated_date": MOMENT,
     },
+    slice_by="table_name",
 )
 DATA_QUALITY_AUDIT = Table(
     "data_quality_audit",

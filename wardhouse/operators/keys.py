@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LANES = 1 << 16
+# Spark's increasing id holds the row's place in these low bits and its partition above them.
+_PLACE_BITS = 33
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -15,17 +14,17 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).collect()[0][0] or 0
 
 
-def with_new_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
-    """Give each row a unique ``key`` greater than ``above``.
+def with_new_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
+    """Give each row a unique ``key`` greater than ``above``, without a shuffle, a sort or a count.
 
-    Rows are hashed into lanes by their ``identity`` columns, which must tell them apart, and
-    numbered within each lane; the lanes' numbers interleave. That needs no global sort and no
-    count, leaves only small gaps, and gives the same keys however the rows are partitioned and
-    however often a task is retried.
+    Every partition numbers its own rows and the partitions' numbers interleave, which leaves only
+    small gaps. ``rows`` must be a checkpoint, or a filter or projection of one: a retried task then
+    meets the same rows in the same order and gives them the same keys.
     """
-    lane = F.pmod(F.xxhash64(*identity), F.lit(_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("long") - 1
-    return rows.withColumn(key, place * _LANES + lane + (above + 1))
+    partitions = rows.rdd.getNumPartitions()
+    place, partition = F.col(key) % (1 << _PLACE_BITS), F.shiftright(key, _PLACE_BITS)
+    numbered = rows.withColumn(key, F.monotonically_increasing_id())
+    return numbered.withColumn(key, place * partitions + partition + (above + 1))
 
 
 def newest_keys(rows: DataFrame, business_id: str, key: str) -> DataFrame:

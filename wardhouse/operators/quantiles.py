@@ -1,34 +1,54 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size. Spark's own hold all of a group's values in one task's memory."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.operators.sequences import Sequences, sum_before, total
+from wardhouse.functions.conditions import any_of
+from wardhouse.operators.joins import lookup
+from wardhouse.operators.sequences import Sequences, sum_before
+from wardhouse.runtime import checkpointed, materialize
 
+# Buckets are about 0.4% wide, so twenty digits of either sign fall into fewer than 24,000 of them.
+_BUCKETS_PER_LOG_UNIT = 256
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, with the ranks that the value takes.
 
-    ``occurrences`` counts the value's rows, ``rows_below`` those of smaller values and
-    ``group_rows`` all of the group. Aggregate the result by ``keys`` with `quantile`. Spark's own
-    exact percentile would hold each group's values in the memory of one task.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
-    occurrences = F.col("occurrences")
-    return Sequences.of(counts, keys, [value]).scan(rows_below=sum_before(occurrences), group_rows=total(occurrences)).rows
-
-
-def quantile(value: str, share: str) -> Column:
-    """The aggregate over `ranked_values` that interpolates linearly at position ``share * (n - 1)``.
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Decimal]) -> DataFrame:
+    """Per group, for each named share, the non-null value at position ``share * (n - 1)``, interpolated linearly.
 
-    ``share`` is decimal text, such as "0.25", so that a decimal column gets an exact result.
+    ``rows`` is scanned twice. The first scan makes a histogram, which shows in which buckets the
+    wanted positions lie; the second orders the values of those buckets alone. Null is a group.
     """
-    position = (F.col("group_rows") - 1) * F.lit(Decimal(share))
-    lower = F.max(F.when(F.col("rows_below") <= F.floor(position), F.col(value)))
-    upper = F.max(F.when(F.col("rows_below") <= F.ceil(position), F.col(value)))
-    return lower + (upper - lower) * F.max(position % 1)
+    number, group = F.col(value).cast("double"), F.struct(*keys).alias("group")
+    bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT).alias("bucket")
+    rows = rows.where(F.col(value).isNotNull())
+    positions = {name: (F.col("group_rows") - 1) * F.lit(share) for name, share in shares.items()}
+
+    count, same_group = F.col("count"), Window.partitionBy(*keys)
+    histogram = (
+        rows.groupBy(*keys, bucket)
+        .count()
+        .withColumn("bucket_start", F.sum(count).over(same_group.orderBy("bucket")) - count)
+        .withColumn("group_rows", F.sum(count).over(same_group))
+    )
+    start = F.col("bucket_start")
+    wanted = histogram.where(any_of((start <= F.ceil(at)) & (start + count > F.floor(at)) for at in positions.values()))
+    wanted = materialize(wanted.select(group, "bucket", start, "group_rows"), "buckets")
+
+    near = lookup(rows.select(group, bucket, value), wanted, ["group", "bucket"], "inner")
+    near = checkpointed(near.groupBy(*near.columns).count())
+    ranked = Sequences.of(near, ["group", "bucket"], [value]).scan(smaller=sum_before(count)).rows
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(start + F.col("smaller") <= place, F.col(value)))
+
+    def interpolated(at: Column) -> Column:
+        lower, upper = value_at(F.floor(at)), value_at(F.ceil(at))
+        return lower + (upper - lower) * F.max(at % 1)
+
+    quantiles = ranked.groupBy("group").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    return quantiles.select("group.*", *shares)

@@ -15,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardhouse.runtime import materialize
+from wardhouse.runtime import checkpointed
 
 # Stretches hold about this many rows, and grow once there would be more than `MOST_CUTS` of them.
 STRETCH_ROWS = 20_000
@@ -107,58 +107,69 @@ def total(value: Column) -> Scan:
     )
 
 
+def least(value: Column) -> Scan:
+    """The least value in any row of the key."""
+    return Scan(value, lambda v, window: F.min(v).over(_whole(window)), lambda v, _: F.min(v), F.least)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key in order. Build one with `Sequences.of`."""
 
-    _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_cut: bool
+    _short: DataFrame
+    _long: DataFrame | None = None
     _is_scanned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Order the rows of each key. ``order`` must tell a key's rows apart; null is a key like any other.
 
-        This runs one small job, over a sample of the key and order columns, to find long keys.
+        Long keys are found in a sample drawn by a hash of ``keys`` and ``order``. That is cheap if
+        ``rows`` is a scan, a checkpoint, or an aggregate of one by those same columns.
         """
         stretched = _with_stretches(rows, keys, order)
-        return cls(rows if stretched is None else stretched, keys, order, stretched is not None)
+        if stretched is None:
+            return cls(keys, order, rows)
+        short, long = stretched.where("_stretch IS NULL").drop("_stretch"), stretched.where("_stretch IS NOT NULL")
+        return cls(keys, order, short, long)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_stretch")
+        return self._short if self._long is None else self._short.unionByName(self._long.drop("_stretch"))
 
     def where(self, condition: Column) -> Sequences:
         """Drop rows, so that later scans pass over them."""
-        return replace(self, _rows=self._rows.where(condition))
+        long = None if self._long is None else self._long.where(condition)
+        return replace(self, _short=self._short.where(condition), _long=long)
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column for each named scan."""
-        if self._is_cut:
-            # The rows are read twice from here on, which would repeat every scan before this one.
-            rows = materialize(self._rows, "sequences") if self._is_scanned else self._rows
-            return replace(self, _rows=self._scan_stretches(rows, scans), _is_scanned=True)
-        columns = {
-            name: scan.combine(_apply(scan, scan.value, self._keys, self._order), F.lit(None))
-            for name, scan in scans.items()
-        }
-        return replace(self, _rows=self._rows.withColumns(columns))
+        short = self._short.withColumns(
+            {
+                name: scan.combine(_apply(scan, scan.value, self._keys, self._order), F.lit(None))
+                for name, scan in scans.items()
+            }
+        )
+        long = None if self._long is None else self._scan_stretches(self._long, scans)
+        return replace(self, _short=short, _long=long, _is_scanned=True)
 
     def _scan_stretches(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        if self._is_scanned:
+            # The rows are read twice below, which would repeat every scan before this one.
+            rows = checkpointed(rows)
         stretch = [*self._keys, "_stretch"]
-        summaries = (
-            rows.where(F.col("_stretch").isNotNull())
-            .groupBy(*stretch)
-            .agg(*(scan.summary(scan.value, F.struct(*self._order)).alias(name) for name, scan in scans.items()))
+        summaries = rows.groupBy(*stretch).agg(
+            *(scan.summary(scan.value, F.struct(*self._order)).alias(name) for name, scan in scans.items())
         )
         across = (_apply(scan, F.col(name), self._keys, ["_stretch"]).alias(name) for name, scan in scans.items())
         carried = summaries.select(F.struct(*stretch).alias("_place"), F.struct(*across).alias("_carried"))
         within = {name: _apply(scan, scan.value, stretch, self._order) for name, scan in scans.items()}
-        # One row per stretch of a cut key: about twice `MOST_CUTS` at worst.
+        # The broadcast has one row per stretch, so at most twice `MOST_CUTS`.
         return (
-            rows.withColumns({**within, "_place": F.struct(*stretch)})
+            rows.withColumns(within)
+            .withColumn("_place", F.struct(*stretch))
             .join(F.broadcast(carried), "_place", "left")
             .withColumns({name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()})
             .drop("_place", "_carried")
@@ -200,4 +211,4 @@ def _with_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     for bit in reversed(range(min(cut_count, 2 * MOST_CUTS).bit_length())):
         passed = F.get("_cuts", stretch + ((1 << bit) - 1)) <= position
         stretched = stretched.withColumn("_stretch", stretch + F.when(passed, 1 << bit).otherwise(0))
-    return stretched.drop("_key", "_cuts")
+    return checkpointed(stretched.drop("_key", "_cuts"))

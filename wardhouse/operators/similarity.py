@@ -42,21 +42,25 @@ def close_pairs(records: DataFrame) -> DataFrame:
 def _close_texts(texts: DataFrame) -> DataFrame:
     """Pairs of different close texts, once each. The two methods overlap in length so none is missed."""
     crowded, length = F.col("texts") > CROWDED_BLOCK, F.length("text")
-    by_deletions = texts.where(crowded & (length <= _LONGEST_FOR_DELETIONS))
     by_thirds = texts.where(~crowded | (length > _LONGEST_FOR_DELETIONS - MOST_EDITS))
+    by_deletions = _signed(texts.where(crowded & (length <= _LONGEST_FOR_DELETIONS)), _deletions())
+    candidates = union_all(
+        [
+            _sharing_a_signature(_signed(by_thirds, _thirds(slack=0)), _signed(by_thirds, _thirds(MOST_EDITS))),
+            _sharing_a_signature(by_deletions, by_deletions),
+        ]
+    )
+    measured = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MOST_EDITS))
+    return measured.where("distance >= 0").distinct()
 
-    def signed(side: str, thirds: Column) -> DataFrame:
-        named = ["block", F.col("text").alias(f"text_{side}"), F.col("tiles").alias(f"tiles_{side}")]
-        return union_all(
-            part.select(*named, F.explode(F.array_distinct(signatures)).alias("signature"))
-            for part, signatures in ((by_deletions, _deletions()), (by_thirds, thirds))
-        )
 
-    candidates = signed("a", _thirds(slack=0)).join(signed("b", _thirds(slack=MOST_EDITS)), ["block", "signature"])
-    measured = candidates.where(F.col("text_a") < F.col("text_b")).withColumn(
-        "distance", F.levenshtein("text_a", "text_b", MOST_EDITS)
-    )
-    return measured.where("distance >= 0").drop("signature").distinct()
+def _signed(texts: DataFrame, signatures: Column) -> DataFrame:
+    return texts.select("block", F.explode(F.array_distinct(signatures)).alias("signature"), "text", "tiles")
+
+
+def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    left, right = left.toDF("block", "signature", "text_a", "tiles_a"), right.toDF("block", "signature", "text_b", "tiles_b")
+    return left.join(right, ["block", "signature"]).where("text_a < text_b").drop("signature")
 
 
 def _deletions() -> Column:

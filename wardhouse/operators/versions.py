@@ -16,7 +16,7 @@ from wardhouse.operators import sequences
 from wardhouse.operators.graphs import reachable
 from wardhouse.operators.rows import union_all, update_from
 from wardhouse.operators.sequences import Sequences
-from wardhouse.runtime import materialize
+from wardhouse.runtime import checkpointed, materialize
 
 START, END = "effective_start_date", "effective_end_date"
 
@@ -104,7 +104,7 @@ def versions_at_every_conflict(states: DataFrame, business_id: str, time: str, t
     chain of links from the id's first state. A state that no earlier link jumps over is certainly
     on that chain, so only the few others need a search.
     """
-    linked = materialize(_link_to_replacements(states, business_id, time, tracked), "states")
+    linked = checkpointed(_link_to_replacements(states, business_id, time, tracked))
     linked = linked.withColumn("node", F.struct(business_id, F.col(time).alias("time")))
     certain, doubtful = linked.where("_certain"), linked.where("NOT _certain")
     links = linked.select("node", "_certain", F.struct(business_id, F.col("_replaced_at").alias("time")).alias("next"))
@@ -163,14 +163,14 @@ def version_as_of(events: DataFrame, versions: DataFrame, business_id: str, even
                 F.col(START).alias("time"),
                 F.lit(False).alias("_is_event"),
                 F.col(key).alias(event_key),
-                F.struct(*details).alias("_version"),
+                F.struct(START, *details).alias("_version"),
             ),
             events.select(business_id, "time", F.lit(True).alias("_is_event"), event_key),
         ]
     )
     version = F.col("_version")
-    scanned = Sequences.of(merged, [business_id], ["time", "_is_event", event_key]).scan(
-        _earlier=sequences.last_before(version), _later=sequences.first_after(version)
+    scanned = Sequences.of(checkpointed(merged), [business_id], ["time", "_is_event", event_key]).scan(
+        _latest=sequences.last_before(version), _first=sequences.least(version)
     )
-    chosen = scanned.rows.where("_is_event").select(event_key, F.coalesce("_earlier", "_later").alias("_version"))
-    return chosen.select(event_key, "_version.*")
+    chosen = F.coalesce("_latest", "_first")
+    return scanned.rows.where("_is_event").select(event_key, *(chosen[name].alias(name) for name in details))

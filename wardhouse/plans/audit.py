@@ -14,7 +14,6 @@ from wardhouse.model import DATA_QUALITY_AUDIT, FAILED, MOMENT, PASSED, SUCCESS,
 from wardhouse.operators.keys import highest_key
 from wardhouse.runtime import side_by_side
 from wardhouse.sources.store import TableStore
-from wardhouse.sources.tables import constant_rows
 
 # Names and messages as readers of the audit table expect them.
 NULL_KEY_CHECK = "Null Key Fields Check"
@@ -65,13 +64,12 @@ def audit_null_keys(warehouse: TableStore, staged: Mapping[Feed, DataFrame], clo
 
 def append_findings(warehouse: TableStore, findings: Sequence[Finding], clock: datetime) -> None:
     """Add findings to the audit table, numbered on from its highest id."""
-    with warehouse.lock:
-        first_id = highest_key(warehouse.read(DATA_QUALITY_AUDIT), "audit_id") + 1
-        rows = [
-            {"audit_id": audit_id, **asdict(finding), "check_date": clock}
-            for audit_id, finding in enumerate(findings, first_id)
-        ]
-        warehouse.append(DATA_QUALITY_AUDIT, constant_rows(warehouse.spark, DATA_QUALITY_AUDIT, rows))
+    first_id = highest_key(warehouse.read(DATA_QUALITY_AUDIT), "audit_id") + 1
+    rows = [
+        {"audit_id": audit_id, **asdict(finding), "check_date": clock}
+        for audit_id, finding in enumerate(findings, first_id)
+    ]
+    warehouse.publish(warehouse.write_records(DATA_QUALITY_AUDIT, rows))
 
 
 def run_logged_steps(warehouse: TableStore, steps: Mapping[str, Callable[[], int]], clock: datetime) -> None:
@@ -95,7 +93,7 @@ def _log_step(warehouse: TableStore, started_at: datetime, **entry: object) -> N
     finished_at = _utc_now()
     duration = (finished_at - started_at).total_seconds()
     row = {**entry, "started_at": started_at, "finished_at": finished_at, "duration_seconds": duration}
-    warehouse.append(RUN_LOG, constant_rows(warehouse.spark, RUN_LOG, [row]))
+    warehouse.publish(warehouse.write_records(RUN_LOG, [row]))
 
 
 def _utc_now() -> datetime:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.model import FAILED, FEEDS, LOAD_CONTROL, MOMENT, READY, RUNNING, SUCCESS, Feed, Table
 from wardhouse.sources.store import Draft, TableStore
-from wardhouse.sources.tables import constant_rows
 
 # The mark of a feed that was never loaded.
 NEVER = datetime(1900, 1, 1)
@@ -20,7 +19,7 @@ NEVER = datetime(1900, 1, 1)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one feed's load did.
+    """What one feed's load did. What it could not use is in the feed's `reject_table`.
 
     Attributes:
         records_loaded: the count kept in the control table.
@@ -30,7 +29,6 @@ class LoadResult:
     records_loaded: int
     inserted: int
     updated: int = 0
-    rejected: int = 0
     months: tuple[date, ...] = ()
 
 
@@ -39,11 +37,10 @@ def reject_table(feed: Feed) -> Table:
     return feed.side_table("rejects", reason="string", rejected_at=MOMENT)
 
 
-def initial_control_rows(spark: SparkSession, clock: datetime) -> DataFrame:
-    """The control table of a new warehouse: every feed ready, and nothing loaded."""
-    state = {"last_load_date": NEVER, "last_successful_load": NEVER, "load_status": READY}
-    dates = {"created_date": clock, "updated_date": clock}
-    return constant_rows(spark, LOAD_CONTROL, [{"table_name": feed.name, **state, **dates} for feed in FEEDS])
+def write_initial_control_rows(warehouse: TableStore, clock: datetime) -> list[Draft]:
+    """The control rows of a new warehouse: every feed ready, and nothing loaded."""
+    row = {"last_load_date": NEVER, "last_successful_load": NEVER, "created_date": clock}
+    return [_write_control_row(warehouse, feed, row, READY, clock) for feed in FEEDS]
 
 
 def read_mark(control: DataFrame, feed: Feed) -> datetime:
@@ -52,8 +49,16 @@ def read_mark(control: DataFrame, feed: Feed) -> datetime:
 
 
 def _control_row(control: DataFrame, feed: Feed) -> dict[str, object]:
-    row = control.where(F.col("table_name") == feed.name).first()
-    return row.asDict() if row else {}
+    rows = control.where(F.col("table_name") == feed.name).collect()
+    return rows[0].asDict() if rows else {}
+
+
+def _write_control_row(
+    warehouse: TableStore, feed: Feed, row: Mapping[str, object], status: str, clock: datetime
+) -> Draft:
+    """Each feed's row is a slice of its own, so loads that run side by side never touch each other's."""
+    row = {**row, "table_name": feed.name, "load_status": status, "updated_date": clock}
+    return warehouse.write_records(LOAD_CONTROL, [row], replacing=feed.name)
 
 
 class FeedLoad:
@@ -61,7 +66,7 @@ class FeedLoad:
 
     def __init__(self, warehouse: TableStore, feed: Feed, clock: datetime):
         self._warehouse, self._feed, self._clock = warehouse, feed, clock
-        self._row = _control_row(warehouse.read(LOAD_CONTROL), feed) or {"table_name": feed.name, "created_date": clock}
+        self._row = _control_row(warehouse.read(LOAD_CONTROL), feed) or {"created_date": clock}
         self.mark: datetime = self._row.get("last_successful_load") or NEVER
 
     def succeed(self, drafts: Sequence[Draft], result: LoadResult) -> LoadResult:
@@ -76,14 +81,9 @@ class FeedLoad:
         return result
 
     def record(self, status: str, *drafts: Draft, **changes: object) -> None:
-        """Rewrite this feed's control row, leaving the other feeds' as they are."""
-        row = {**self._row, **changes, "load_status": status, "updated_date": self._clock}
-        warehouse = self._warehouse
-        own = constant_rows(warehouse.spark, LOAD_CONTROL, [row])
-        with warehouse.lock:
-            others = warehouse.read(LOAD_CONTROL).where(F.col("table_name") != self._feed.name)
-            control = warehouse.write(LOAD_CONTROL, others.unionByName(own).coalesce(1), replaces=None)
-            warehouse.publish(*drafts, control)
+        """Publish the feed's new status together with any ``drafts``."""
+        control = _write_control_row(self._warehouse, self._feed, self._row | changes, status, self._clock)
+        self._warehouse.publish(*drafts, control)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from wardhouse.operators.constraints import verify_constraints
 from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
 from wardhouse.operators.versions import ChangeRule, expire_versions, open_versions, rows_needing_version
 from wardhouse.plans.control import LoadResult, reject_table, tracked_load
-from wardhouse.runtime import cached, side_by_side
+from wardhouse.runtime import checkpointed, side_by_side
 from wardhouse.sources.staging import latest_deliveries
 from wardhouse.sources.store import TableStore
 
@@ -37,22 +37,21 @@ def load_dimension(
         nameless = staged.where(F.isnull(feed.id)).withColumns(
             {"reason": F.lit("null_id"), "rejected_at": moment(clock)}
         )
-        with cached(rows_needing_version(latest_deliveries(staged, feed), stored, feed.id, rule)) as opening:
-            (opened, changed), top_key, rejects = side_by_side(
-                spark,
-                lambda: opening.agg(F.count("*"), F.count_if("is_change")).collect()[0],
-                lambda: highest_key(stored, table.key),
-                lambda: warehouse.write(reject_table(feed), nameless, replaces=None),
-            )
-            keyed = with_new_keys(opening.select(feed.id, *feed.attributes), table.key, [feed.id], top_key)
-            rows = open_versions(keyed, clock)
-            replaced = [CURRENT_SLICE] if changed else []
-            if changed:
-                current = warehouse.read(table, replaced)
-                rows = rows.unionByName(expire_versions(current, opening.where("is_change"), feed.id, clock))
-            versions = warehouse.write(table, rows, replaced)
-        verify_constraints(table, versions.read(spark).where(F.col(table.key) > top_key), warehouse.read)
-        result = LoadResult(opened, inserted=opened - changed, updated=changed, rejected=rejects.row_count)
+        opening, top_key, rejects = side_by_side(
+            spark,
+            lambda: checkpointed(rows_needing_version(latest_deliveries(staged, feed), stored, feed.id, rule)),
+            lambda: highest_key(stored, table.key),
+            lambda: warehouse.write(reject_table(feed), nameless, replaces=None),
+        )
+        opened, changed = opening.agg(F.count("*"), F.count_if("is_change")).collect()[0]
+        rows = open_versions(with_new_keys(opening.select(feed.id, *feed.attributes), table.key, top_key), clock)
+        if changed:
+            current = expire_versions(warehouse.read(table, [CURRENT_SLICE]), opening.where("is_change"), feed.id, clock)
+            versions = warehouse.write(table, rows.unionByName(current), replaces=[CURRENT_SLICE])
+        else:
+            versions = warehouse.write(table, rows)
+        verify_constraints(table, warehouse.read_draft(versions).where(F.col(table.key) > top_key), warehouse.read)
+        result = LoadResult(opened, inserted=opened - changed, updated=changed)
         return load.succeed([versions, rejects], result)
 
 

@@ -22,13 +22,13 @@ from wardhouse.model import (
     Feed,
 )
 from wardhouse.operators.constraints import verify_constraints
-from wardhouse.operators.joins import star_join
+from wardhouse.operators.joins import lookup, star_join
 from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
 from wardhouse.operators.rows import union_all, update_from
 from wardhouse.periods import Period, slice_month
 from wardhouse.plans.control import LoadResult, reject_table, tracked_load
 from wardhouse.plans.dimensions import current_keys
-from wardhouse.runtime import cached, side_by_side
+from wardhouse.runtime import checkpointed, side_by_side
 from wardhouse.sources.staging import after_mark, latest_deliveries
 from wardhouse.sources.store import NO_SLICE, Draft, TableStore, slice_of
 
@@ -75,7 +75,9 @@ def judge_stays(
     ``reason`` is set if it is rejected. Otherwise it overwrites ``stored_rows`` facts, which lie in
     ``stored_slices``, or is inserted if those are null.
     """
-    stored = facts.groupBy("admission_id").agg(
+    delivered_ids = batch.select("admission_id").distinct()
+    resent = lookup(facts.select("admission_id", "admission_date_key"), delivered_ids, "admission_id", "left_semi")
+    stored = resent.groupBy("admission_id").agg(
         F.count("*").alias("stored_rows"), F.collect_set(slice_of(FACT_ADMISSION)).alias("stored_slices")
     )
     stays = star_join(
@@ -125,24 +127,26 @@ def load_admissions(warehouse: TableStore, staged: DataFrame, clock: datetime, c
     with tracked_load(warehouse, ADMISSIONS, clock) as load:
         batch, stored = after_mark(staged, load.mark), warehouse.read(table)
         patients, doctors = _current(warehouse, PATIENTS), _current(warehouse, DOCTORS)
-        with cached(judge_stays(batch, stored, patients, doctors, calendar)) as judged:
-            accepted = judged.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
-            tally, top_key = side_by_side(spark, _tally(accepted).collect, lambda: highest_key(stored, table.key))
-            inserted, updated, new_slices, rewritten = tally[0]
-
+        judged, top_key = side_by_side(
+            spark,
+            lambda: checkpointed(judge_stays(batch, stored, patients, doctors, calendar)),
+            lambda: highest_key(stored, table.key),
+        )
+        accepted = judged.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
+        inserted, updated, new_slices, rewritten = _tally(accepted).collect()[0]
+
+        rows = with_new_keys(accepted.where("stored_rows IS NULL").select(*table.columns[1:]), table.key, top_key)
+        if rewritten:
             corrections = accepted.where("stored_rows > 0").select("admission_id", *CORRECTABLE, "updated_date")
-            inserts = accepted.where("stored_rows IS NULL").select(*table.columns[1:])
-            rows = with_new_keys(inserts, table.key, ["admission_id"], top_key)
-            if rewritten:
-                rows = rows.unionByName(update_from(warehouse.read(table, rewritten), corrections, "admission_id"))
-            facts, rejects = side_by_side(
-                spark,
-                lambda: warehouse.write(table, rows, rewritten),
-                lambda: _write_rejects(warehouse, ADMISSIONS, batch, judged, clock),
-            )
-        verify_constraints(table, _values_set_by_load(facts.read(spark), top_key, clock), warehouse.read)
+            rows = rows.unionByName(update_from(warehouse.read(table, rewritten), corrections, "admission_id"))
+        facts, rejects = side_by_side(
+            spark,
+            lambda: warehouse.write(table, rows, rewritten),
+            lambda: _write_rejects(warehouse, ADMISSIONS, batch, judged, clock),
+        )
+        verify_constraints(table, _values_set_by_load(warehouse.read_draft(facts), top_key, clock), warehouse.read)
         months = _months([*new_slices, *rewritten])
-        result = LoadResult(2 * inserted + updated, inserted, updated, rejects.row_count, months)
+        result = LoadResult(2 * inserted + updated, inserted, updated, months)
         return load.succeed([facts, rejects], result)
 
 
@@ -152,19 +156,21 @@ def load_procedures(warehouse: TableStore, staged: DataFrame, clock: datetime, c
     with tracked_load(warehouse, PROCEDURES, clock) as load:
         batch, stored = after_mark(staged, load.mark), warehouse.read(table)
         stays, doctors = warehouse.read(FACT_ADMISSION), _current(warehouse, DOCTORS)
-        with cached(judge_procedures(batch, stored, stays, doctors, calendar)) as judged:
-            accepted = judged.where("reason IS NULL").withColumn("created_date", moment(clock))
-            inserts = accepted.select(*table.columns[1:])
-            facts, rejects = side_by_side(
-                spark,
-                lambda: warehouse.write(
-                    table, with_new_keys(inserts, table.key, ["procedure_id"], highest_key(stored, table.key))
-                ),
-                lambda: _write_rejects(warehouse, PROCEDURES, batch, judged, clock),
-            )
-        verify_constraints(table, facts.read(spark), warehouse.read)
-        result = LoadResult(facts.row_count, facts.row_count, 0, rejects.row_count, _months(facts.folders))
-        return load.succeed([facts, rejects], result)
+        judged, top_key = side_by_side(
+            spark,
+            lambda: checkpointed(judge_procedures(batch, stored, stays, doctors, calendar)),
+            lambda: highest_key(stored, table.key),
+        )
+        rows = with_new_keys(judged.where("reason IS NULL"), table.key, top_key)
+        facts, rejects = side_by_side(
+            spark,
+            lambda: warehouse.write(table, rows.withColumn("created_date", moment(clock))),
+            lambda: _write_rejects(warehouse, PROCEDURES, batch, judged, clock),
+        )
+        written = warehouse.read_draft(facts)
+        verify_constraints(table, written, warehouse.read)
+        inserted = written.count()
+        return load.succeed([facts, rejects], LoadResult(inserted, inserted, months=_months(facts.folders)))
 
 
 def _current(warehouse: TableStore, feed: Feed) -> DataFrame:

@@ -31,7 +31,7 @@ from wardhouse.model import (
 from wardhouse.operators.versions import ChangeRule
 from wardhouse.periods import Period
 from wardhouse.plans.audit import audit_null_keys, run_logged_steps
-from wardhouse.plans.control import LoadResult, initial_control_rows
+from wardhouse.plans.control import LoadResult, write_initial_control_rows
 from wardhouse.plans.dimensions import NEW_IDS_ONLY, PATIENT_HISTORY, load_dimension
 from wardhouse.plans.facts import load_admissions, load_procedures
 from wardhouse.plans.refresh import refresh_days, refresh_departments
@@ -113,10 +113,9 @@ def prepare_warehouse(warehouse: TableStore, clock: datetime, calendar: Period)
     contents = {DIM_DATE: date_dimension(spark, calendar).unionByName(other_days).coalesce(1)}
     if not warehouse.has(DIM_TIME):
         contents[DIM_TIME] = time_dimension(spark)
-    if not warehouse.has(LOAD_CONTROL):
-        contents[LOAD_CONTROL] = initial_control_rows(spark, clock)
     writes = (partial(warehouse.write, table, rows, replaces=None) for table, rows in contents.items())
-    warehouse.publish(*side_by_side(spark, *writes))
+    control = [] if warehouse.has(LOAD_CONTROL) else write_initial_control_rows(warehouse, clock)
+    warehouse.publish(*side_by_side(spark, *writes), *control)
 
 
 @dataclass

@@ -18,7 +18,7 @@ from wardhouse.functions.dates import moment
 from wardhouse.model import ADMISSIONS, DOCTORS, MOMENT, PATIENTS, PROCEDURES, STAMP, Feed, Table
 from wardhouse.operators.joins import lookup, star_join
 from wardhouse.operators.rows import greatest_row, labelled_union, least_row
-from wardhouse.runtime import materialize, side_by_side
+from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import identified
 from wardhouse.sources.store import Draft, TableStore
 
@@ -59,7 +59,7 @@ def release_late_facts(staging: TableStore, warehouse: TableStore) -> DataFrame:
 
 def _readiness(staged: DataFrame, stored: DataFrame, feed: Feed, parents: Mapping[str, DataFrame]) -> DataFrame:
     """For each id that isn't stored: when it was first delivered, and when it and its parents were all there."""
-    first = least_row(staged, [feed.id], feed.precedence).select(feed.id, STAMP, *parents)
+    first = least_row(staged, [feed.id], feed.precedence_for(*parents)).select(feed.id, STAMP, *parents)
     new = first.join(stored.select(feed.id).distinct(), feed.id, "left_anti")
     times = {column: f"{column}_from" for column in parents}
     dated = star_join(new, {column: parents[column].toDF(column, time) for column, time in times.items()}, keys_like=staged)
@@ -73,7 +73,7 @@ def _hold_or_release(staging: TableStore, staged: DataFrame, late: DataFrame, fe
     A fact that already has a row stamped with that time, as after an earlier run, isn't staged again.
     """
     deliveries = lookup(staged, late, feed.id, "inner").where(f"ready_at IS NULL OR {STAMP} <= ready_at")
-    states = materialize(greatest_row(deliveries, [feed.id, "first_seen", "ready_at"], feed.precedence), "late")
+    states = checkpointed(greatest_row(deliveries, [feed.id, "first_seen", "ready_at"], feed.precedence))
     released = states.where(f"{STAMP} < ready_at").withColumn(STAMP, F.col("ready_at"))
     return [
         staging.write(feed.staged, released),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import moment
@@ -15,6 +16,7 @@ from wardhouse.model import (
     DOCTOR_PRODUCTIVITY,
     FACT_ADMISSION,
     FACT_PROCEDURE,
+    Table,
 )
 from wardhouse.periods import Period, month_slice
 from wardhouse.reports import summaries
@@ -44,7 +46,7 @@ def refresh_departments(
     slices = _slices(months, clock)
     stays, doctors = warehouse.read(FACT_ADMISSION, slices), warehouse.read(DIM_DOCTOR)
     fresh = summaries.department_performance(stays, doctors, current_only)
-    return warehouse.replace(DEPARTMENT_PERFORMANCE, fresh.withColumn("created_date", moment(clock)), slices)
+    return _replace_months(warehouse, DEPARTMENT_PERFORMANCE, fresh, slices, clock)
 
 
 def refresh_doctors(warehouse: TableStore, clock: datetime, months: Iterable[date] | None = None) -> int:
@@ -52,7 +54,12 @@ def refresh_doctors(warehouse: TableStore, clock: datetime, months: Iterable[dat
     slices = _slices(months, clock)
     stays, procedures = warehouse.read(FACT_ADMISSION, slices), warehouse.read(FACT_PROCEDURE, slices)
     fresh = summaries.doctor_productivity(stays, procedures)
-    return warehouse.replace(DOCTOR_PRODUCTIVITY, fresh.withColumn("created_date", moment(clock)), slices)
+    return _replace_months(warehouse, DOCTOR_PRODUCTIVITY, fresh, slices, clock)
+
+
+def _replace_months(warehouse: TableStore, table: Table, rows: DataFrame, slices: set[str], clock: datetime) -> int:
+    warehouse.replace(table, rows.withColumn("created_date", moment(clock)), slices)
+    return warehouse.read(table, slices).count()
 
 
 def _slices(months: Iterable[date] | None, clock: datetime) -> set[str]:

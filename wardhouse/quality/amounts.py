@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wardhouse.functions.conditions import any_of
 from wardhouse.functions.dates import key_month
 from wardhouse.functions.measures import money_sum
-from wardhouse.model import MONEY
+from wardhouse.model import MEAN, MONEY
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.quantiles import quantile, ranked_values
+from wardhouse.operators.quantiles import exact_quantiles
 from wardhouse.operators.rows import greatest_row, union_all
 from wardhouse.reports.star import departments
 from wardhouse.runtime import materialize
@@ -32,19 +32,22 @@ def _code() -> Column:
 def outliers(procedures: DataFrame, fence: Decimal = Decimal("1.5")) -> DataFrame:
     """The procedures whose cost is over ``fence`` interquartile ranges outside their code's exact quartiles."""
     costs = procedures.where("cost IS NOT NULL")
-    quartiles = (
-        ranked_values(costs, ["procedure_code"], "cost")
-        .groupBy("procedure_code")
-        .agg(quantile("cost", "0.25").alias("q1"), quantile("cost", "0.75").alias("q3"))
-    )
-    quartiles = materialize(quartiles.select(_code(), "q1", "q3"), "quartiles")
-    cost, q1, q3 = F.col("cost"), F.col("q1"), F.col("q3")
+    quartiles = exact_quantiles(costs, ["procedure_code"], "cost", {"q1": Decimal("0.25"), "q3": Decimal("0.75")})
+    q1, q3 = F.col("q1"), F.col("q3")
     reach = (q3 - q1) * F.lit(fence)
-    side = F.when(cost < q1 - reach, "low").when(cost > q3 + reach, "high")
+    # Costs are whole cents, so rounding the fences inward to cents flags the same ones.
+    fences = quartiles.select(
+        _code(),
+        q1.cast("double"),
+        q3.cast("double"),
+        F.ceil(q1 - reach, 2).cast(MEAN).alias("lowest"),
+        F.floor(q3 + reach, 2).cast(MEAN).alias("highest"),
+    )
+    side = F.when(F.col("cost") < F.col("lowest"), "low").otherwise("high")
     return (
-        lookup(costs.select("procedure_key", _code(), "cost"), quartiles, "code", "inner")
-        .select("procedure_key", "code.procedure_code", cost, q1.cast("double"), q3.cast("double"), side.alias("side"))
-        .where("side IS NOT NULL")
+        lookup(costs.select("procedure_key", _code(), "cost"), materialize(fences, "fences"), "code", "inner")
+        .where("cost NOT BETWEEN lowest AND highest")
+        .select("procedure_key", "code.procedure_code", "cost", "q1", "q3", side.alias("side"))
     )
 
 

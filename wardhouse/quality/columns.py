@@ -30,7 +30,7 @@ def rule_outcomes(staged: DataFrame, feed: Feed) -> DataFrame:
     return counted.withColumn("check_result", F.when(F.col("violations") > 0, FAILED).otherwise(PASSED))
 
 
-def guarded_append(store: TableStore, feed: Feed, rows: DataFrame, outcomes: DataFrame | None = None) -> int:
+def guarded_append(store: TableStore, feed: Feed, rows: DataFrame, outcomes: DataFrame | None = None) -> None:
     """Append ``rows`` to the feed's table if they keep every rule; otherwise write nothing and raise.
 
     Pass their `rule_outcomes` if those are already known.
@@ -40,7 +40,7 @@ def guarded_append(store: TableStore, feed: Feed, rows: DataFrame, outcomes: Dat
     if failed:
         details = ", ".join(f"{row.rule} of {row.column_name} ({row.violations} rows)" for row in failed)
         raise ConstraintViolation(f"{feed.staged.name} would break {details}")
-    return store.append(feed.staged, rows)
+    store.append(feed.staged, rows)
 
 
 def profile(rows: DataFrame, table: Table) -> DataFrame:

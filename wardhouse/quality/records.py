@@ -56,8 +56,7 @@ def missed_by_mark(staged: DataFrame, stored: DataFrame, feed: Feed, mark: datet
 def reconcile(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """One row comparing a feed with its warehouse table by rows, ids and, over shared ids, amounts."""
     amount = F.col(feed.amount) if feed.amount else F.lit(None).cast(MONEY)
-    # Columns that follow the amount in a delivery's precedence can't change which amount wins.
-    deciding = feed.precedence[: feed.precedence.index(feed.amount or STAMP) + 1]
+    deciding = feed.precedence_for(feed.amount or STAMP)
     delivered = greatest_row(staged, [feed.id], deciding, staged_rows=F.count("*")).select(
         feed.id, "staged_rows", amount.alias("staged_amount")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wardhouse.functions.conditions import differs
 from wardhouse.functions.dates import hours_crossed, minutes_crossed, moment, month_start, seconds_between
 from wardhouse.model import FAILED, PASSED, RUNNING, STAMP, Feed
 from wardhouse.operators import sequences
-from wardhouse.operators.quantiles import quantile, ranked_values
+from wardhouse.operators.quantiles import exact_quantiles
 from wardhouse.operators.rows import labelled_union, least_row
 from wardhouse.operators.sequences import Sequences
 from wardhouse.periods import Period
@@ -91,20 +92,15 @@ def failure_streaks(audit: DataFrame) -> DataFrame:
 def arrival_lag(staged: Mapping[Feed, DataFrame], calendar: Period) -> DataFrame:
     """Per feed and month of arrival, how long records took from their event to their first delivery."""
     lags = labelled_union("feed", {feed.name: _first_lags(rows, feed, calendar) for feed, rows in staged.items()})
-    is_late = F.col("seconds") > OVERDUE_AFTER_HOURS * _SECONDS_PER_HOUR
-    statistics = {"median": quantile("seconds", "0.5"), "p95": quantile("seconds", "0.95"), "max": F.max("seconds")}
-    return (
-        ranked_values(materialize(lags, "lags"), ["feed", "load_month"], "seconds")
-        .groupBy("feed", "load_month")
-        .agg(
-            F.sum("occurrences").alias("records"),
-            F.sum(F.when(is_late, F.col("occurrences")).otherwise(0)).alias("late_records"),
-            *(
-                (seconds.cast("double") / _SECONDS_PER_HOUR).alias(f"{name}_lag_hours")
-                for name, seconds in statistics.items()
-            ),
-        )
+    lags, group = materialize(lags, "lags"), ["feed", "load_month"]
+    counts = lags.groupBy(*group).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("seconds") > OVERDUE_AFTER_HOURS * _SECONDS_PER_HOUR).alias("late_records"),
+        F.max("seconds").alias("max"),
     )
+    quantiles = exact_quantiles(lags, group, "seconds", {"median": Decimal("0.5"), "p95": Decimal("0.95")})
+    hours = {f"{name}_lag_hours": F.col(name).cast("double") / _SECONDS_PER_HOUR for name in ("median", "p95", "max")}
+    return counts.join(quantiles, group).withColumns(hours).select(*group, "records", "late_records", *hours)
 
 
 def _first_lags(staged: DataFrame, feed: Feed, calendar: Period) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Running Spark work: sessions, shared scratch space, reused intermediates and side-by-side actions."""
+"""Running Spark work: shared scratch space, reused intermediates and side-by-side actions."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +31,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor.
+
+    This is the cheapest way to use wide rows several times. Their partitions and order are then fixed.
+    """
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+    """Write ``rows`` to shared scratch space as Parquet and read them back.
 
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
-    size of the result.
+    Dearer than `checkpointed`, but later steps can skip columns and the optimizer learns the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
@@ -44,16 +53,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

@@ -18,7 +18,7 @@ from wardhouse.functions.measures import money_sum
 from wardhouse.functions.text import empty_to_null
 from wardhouse.model import ADMISSION_FILE_LINES, MOMENT, MONEY, STAMP, TOTAL, Feed, Table
 from wardhouse.operators.joins import lookup
-from wardhouse.runtime import cached, materialize, side_by_side
+from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.store import Draft, TableStore
 
 # Possessive quantifiers keep the matcher from recursing, so lines of any length are safe.
@@ -113,19 +113,19 @@ def draft_ingestion(staging: TableStore, lines: DataFrame, feed: Feed) -> list[D
     """Write, without publishing, the staged rows, rejected lines and ledger rows of files not seen before."""
     ledger = ledger_table(feed)
     unseen = lookup(lines, staging.read(ledger).select("source_file"), "source_file", "left_anti")
-    with cached(parse_lines(unseen, feed)) as parsed:
-        files = parsed.groupBy("source_file").agg(
-            F.max("received_at").alias("received_at"),
-            F.count_if("accepted").alias("accepted_lines"),
-            F.count("reason").alias("rejected_lines"),
-            money_sum(F.when(F.col("accepted"), F.expr(feed.amount or "NULL"))).alias("amount"),
-        )
-        return side_by_side(
-            staging.spark,
-            lambda: staging.write(landed_table(feed), parsed.where("accepted")),
-            lambda: staging.write(quarantine_table(feed), parsed.where("reason IS NOT NULL")),
-            lambda: staging.write(ledger, files),
-        )
+    parsed = checkpointed(parse_lines(unseen, feed).withColumn("line_text", F.expr("if(accepted, NULL, line_text)")))
+    files = parsed.groupBy("source_file").agg(
+        F.max("received_at").alias("received_at"),
+        F.count_if("accepted").alias("accepted_lines"),
+        F.count("reason").alias("rejected_lines"),
+        money_sum(F.when(F.col("accepted"), F.expr(feed.amount or "NULL"))).alias("amount"),
+    )
+    return side_by_side(
+        staging.spark,
+        lambda: staging.write(landed_table(feed), parsed.where("accepted")),
+        lambda: staging.write(quarantine_table(feed), parsed.where("reason IS NOT NULL")),
+        lambda: staging.write(ledger, files),
+    )
 
 
 def ingest_lines(staging: TableStore, lines: DataFrame, feed: Feed) -> None:

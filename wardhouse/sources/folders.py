@@ -1,4 +1,4 @@
-"""Listing folders and keeping small text files on whatever file system Spark is configured for."""
+"""Listing folders and keeping small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -35,19 +35,19 @@ class Folder:
         """Move an entry to a location that isn't in use."""
         self._rename(self._to_path(self._path, name), self._to_path(target))
 
-    def read_text(self, name: str) -> str:
+    def read_file(self, name: str) -> bytes:
         stream = self._files.open(self._to_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
         unfinished = self._to_path(self._path, f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(unfinished, self._to_path(self._path, name))

@@ -27,9 +27,9 @@ def with_defaults(rows: DataFrame, table: Table, clock: datetime) -> DataFrame:
     return conform(rows.withColumns({name: moment(clock) if name == STAMP else F.lit(None) for name in missing}), table)
 
 
-def stage_rows(staging: TableStore, feed: Feed, rows: DataFrame, clock: datetime) -> int:
-    """Append rows to a feed by column name, filling defaults, and return their number."""
-    return staging.append(feed.staged, with_defaults(rows, feed.staged, clock))
+def stage_rows(staging: TableStore, feed: Feed, rows: DataFrame, clock: datetime) -> None:
+    """Append rows to a feed by column name, filling defaults."""
+    staging.append(feed.staged, with_defaults(rows, feed.staged, clock))
 
 
 def correct_rows(staging: TableStore, feed: Feed, condition: Column, assignments: Mapping[str, Column]) -> None:

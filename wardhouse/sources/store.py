@@ -11,16 +11,17 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache, partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.model import Table
 from wardhouse.runtime import scratch_folder
 from wardhouse.sources.folders import Folder
-from wardhouse.sources.tables import conform, scan
+from wardhouse.sources.tables import conform, parquet_bytes, scan
 
 # The slice of rows whose slice expression is null, and of all rows of a table without one.
 NO_SLICE = "none"
@@ -51,10 +52,6 @@ class Draft:
     table: Table
     folders: Mapping[str, str]
     replaces: Collection[str] | None
-    row_count: int
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return scan(spark, self.table, *self.folders.values())
 
 
 @dataclass(frozen=True)
@@ -90,12 +87,14 @@ class TableStore:
         root = Folder(spark, location)
         self.spark = spark
         self.location = root.location
-        self.lock = threading.RLock()
+        self._lock = threading.Lock()
+        # Written folders never change, so a scan and its file listing can be used again.
+        self._scan = lru_cache(maxsize=32)(partial(scan, spark))
         self._versions = Folder(spark, f"{self.location}/_versions")
         numbers = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
         self.version = max(numbers, default=0) if version is None else version
         if self.version:
-            stored = json.loads(self._versions.read_text(_version_file(self.version)))
+            stored = json.loads(self._versions.read_file(_version_file(self.version)))
             self._tables = {name: _Listing(**listing) for name, listing in stored["tables"].items()}
             self.progress: Mapping[str, int] = stored["progress"]
         else:
@@ -128,19 +127,21 @@ class TableStore:
         wanted = [paths for name, paths in listing.folders.items() if slices is None or name in slices]
         folders = [path for paths in wanted for path in paths]
         if listing.plain is None:
-            return scan(self.spark, table, *folders)
+            return self._scan(table, *folders)
         rows = scan(self.spark, table, listing.plain)
         if slices is not None:
             rows = rows.where(slice_of(table).isin(sorted(set(slices) - set(listing.replaced))))
         elif listing.replaced:
             rows = rows.where(~slice_of(table).isin(*listing.replaced))
-        return rows.unionByName(scan(self.spark, table, *folders)) if folders else rows
+        return rows.union(self._scan(table, *folders)) if folders else rows
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows that a draft wrote."""
+        return self._scan(draft.table, *draft.folders.values())
 
     def write(self, table: Table, rows: DataFrame, replaces: Collection[str] | None = ()) -> Draft:
         """Write ``rows`` to a new folder. Once published, they take the place of the ``replaces`` slices."""
-        folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
-        written = Observation()
-        rows = conform(rows, table).observe(written, F.count("*").alias("rows"))
+        folder, rows = self._new_folder(table), conform(rows, table)
         if table.slice_by:
             rows.withColumn(_SLICE_COLUMN, slice_of(table)).write.partitionBy(_SLICE_COLUMN).parquet(folder)
             prefix = f"{_SLICE_COLUMN}="
@@ -149,30 +150,38 @@ class TableStore:
         else:
             rows.write.parquet(folder)
             folders = {NO_SLICE: folder}
-        row_count = written.get["rows"]
-        return Draft(table, folders if row_count else {}, replaces, row_count)
+        return Draft(table, folders, replaces)
+
+    def write_records(
+        self, table: Table, records: Sequence[Mapping[str, object]], replacing: str | None = None
+    ) -> Draft:
+        """Write a few bookkeeping rows without a Spark job: added to an unsliced table, or ``replacing`` a slice."""
+        folder = Folder(self.spark, self._new_folder(table))
+        folder.add_file("records.parquet", parquet_bytes(table, records))
+        return Draft(table, {replacing or NO_SLICE: folder.location}, [replacing] if replacing else [])
 
     def publish(self, *drafts: Draft, progress: Mapping[str, int] | None = None) -> None:
         """Make the drafts visible together, along with how far any named readers have come."""
-        with self.lock:
+        with self._lock:
             tables = dict(self._tables)
             for draft in drafts:
                 tables[draft.table.name] = tables.get(draft.table.name, _Listing()).after(draft)
             self._advance(tables, {**self.progress, **(progress or {})})
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        return self.replace(table, rows, slices=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Write and publish further rows."""
+        self.publish(self.write(table, rows))
+
+    def replace(self, table: Table, rows: DataFrame, slices: Collection[str] | None = None) -> None:
+        """Write and publish ``rows`` in place of the given slices, or of the whole table."""
+        self.publish(self.write(table, rows, slices))
 
-    def replace(self, table: Table, rows: DataFrame, slices: Collection[str] | None = None) -> int:
-        """Put ``rows`` in place of the given slices, or of the whole table, and return their number."""
-        draft = self.write(table, rows, slices)
-        self.publish(draft)
-        return draft.row_count
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
 
     def _advance(self, tables: dict[str, _Listing], progress: Mapping[str, int]) -> None:
         content = {"tables": {name: asdict(listing) for name, listing in tables.items()}, "progress": progress}
-        self._versions.create_text(_version_file(self.version + 1), json.dumps(content, indent=1))
+        self._versions.add_file(_version_file(self.version + 1), json.dumps(content, indent=1).encode())
         self.version, self._tables, self.progress = self.version + 1, tables, progress
 
 

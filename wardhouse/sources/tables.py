@@ -1,14 +1,16 @@
-"""Typed DataFrames for declared tables: scans, constant rows and casts."""
+"""Reading and shaping rows under a table's declared schema."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+import io
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wardhouse.functions.dates import moment
 from wardhouse.model import Table
 
 
@@ -25,15 +27,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()))
 
 
-def constant_rows(spark: SparkSession, table: Table, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few bookkeeping rows in one partition, built without Python workers. Omitted columns are null."""
-    types = table.types
-    structs = [
-        F.struct(*(_constant(record.get(name)).cast(kind).alias(name) for name, kind in types.items()))
-        for record in records
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
-
-
-def _constant(value: object) -> Column:
-    return moment(value) if isinstance(value, datetime) else F.lit(value)
+def parquet_bytes(table: Table, records: Sequence[Mapping[str, object]]) -> bytes:
+    """A Parquet file holding a few records of ``table``. Columns that a record omits are null."""
+    content = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(table.ddl))), content)
+    return content.getvalue()

@@ -34,7 +34,7 @@ from wardhouse.operators.rows import least_row
 from wardhouse.periods import Period
 from wardhouse.plans.dimensions import current_keys
 from wardhouse.plans.facts import performing_doctor_keys, with_procedure_keys
-from wardhouse.runtime import cached
+from wardhouse.runtime import checkpointed
 from wardhouse.sources.staging import identified, latest_deliveries
 from wardhouse.sources.store import Draft, TableStore
 from wardhouse.streaming.runner import StreamJob, merge
@@ -113,7 +113,7 @@ class AdmissionUpsert(StreamJob):
             F.struct(*ADMISSIONS.precedence).alias("latest"),
         )
         deciding = merge(store, DECIDING_DELIVERIES, candidates, "admission_id", self._first_and_last)
-        facts = self._facts(deciding.read(store.spark))
+        facts = self._facts(store.read_draft(deciding))
         return [deciding, store.write(STREAMED_STAYS, facts, deciding.replaces)]
 
     @staticmethod
@@ -157,8 +157,8 @@ class ProcedureInsert(StreamJob):
         # Dropping later re-sends here spares their months a rewrite: in-order batches only append.
         kept = store.read(STREAMED_PROCEDURES).select("procedure_id", F.col(STAMP).alias("kept_stamp"))
         contenders = new.join(kept, "procedure_id", "left").where(f"kept_stamp IS NULL OR {STAMP} <= kept_stamp")
-        with cached(contenders.drop("kept_stamp")) as contenders:
-            return [merge(store, STREAMED_PROCEDURES, contenders, "procedure_id", self._first)]
+        contenders = checkpointed(contenders.drop("kept_stamp"))
+        return [merge(store, STREAMED_PROCEDURES, contenders, "procedure_id", self._first)]
 
     @staticmethod
     def _first(procedures: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ class OrphanProcedureMonitor(StreamJob):
         pending = store.read(ORPHAN_ALERTS, spans).union(procedures)
         earliest = F.col(STAMP) - F.lit(timedelta(days=self.look_back_days))
         in_time = any_of([F.col("last_in_span") >= earliest, F.col("first_in_next_span") <= F.col("due_at")])
-        undelivered = lookup(pending, arrivals.read(store.spark), ["admission_id", "span"]).where(~in_time)
+        undelivered = lookup(pending, store.read_draft(arrivals), ["admission_id", "span"]).where(~in_time)
         stored_ids = self.stored_stays.select("admission_id").distinct()
         orphans = lookup(undelivered.select(*pending.columns), stored_ids, "admission_id", "left_anti", keys_like=pending)
         return [arrivals, store.write(ORPHAN_ALERTS, orphans.distinct(), spans)]

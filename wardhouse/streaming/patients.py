@@ -9,7 +9,7 @@ from wardhouse.functions.dates import second_before
 from wardhouse.model import CURRENT_SLICE, DIM_PATIENT, PATIENTS, PATIENTS_RAW, STAMP, Table, by_month
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.versions import END, START, versions_at_every_change
-from wardhouse.runtime import cached
+from wardhouse.runtime import materialize
 from wardhouse.sources.staging import delivered_states, identified
 from wardhouse.sources.store import Draft, TableStore, slices_in
 from wardhouse.streaming.runner import StreamJob
@@ -40,17 +40,18 @@ class PatientHistory(StreamJob):
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
         states = store.write(PATIENT_STATES, batch)
-        arrivals = states.read(store.spark).groupBy("patient_id").agg(F.min(STAMP).alias("since"))
+        arrivals = store.read_draft(states).groupBy("patient_id").agg(F.min(STAMP).alias("since"))
         spans = store.read(STREAMED_PATIENTS).select("patient_id", START, END, "is_current")
         unsettled = lookup(spans, arrivals, "patient_id", "inner").where(
             F.col("is_current") | (F.col(END) >= second_before(F.col("since")))
         )
         slices = slices_in(unsettled, STREAMED_PATIENTS)
         starts = arrivals.union(unsettled.select("patient_id", START))
-        with cached(starts.groupBy("patient_id").agg(F.min("since").alias("since"))) as rebuild:
-            replayed = lookup(store.read(PATIENT_STATES, after=states), rebuild, "patient_id", "inner")
-            replayed = delivered_states(replayed.where(f"{STAMP} >= since"), PATIENTS)
-            rebuilt = versions_at_every_change(replayed, "patient_id", STAMP, PATIENTS.tracked).drop("version_number")
-            kept = lookup(store.read(STREAMED_PATIENTS, slices), rebuild, "patient_id")
-            kept = kept.where(f"since IS NULL OR {START} < since").drop("since")
-            return [states, store.write(STREAMED_PATIENTS, kept.unionByName(rebuilt), slices)]
+        rebuild = materialize(starts.groupBy("patient_id").agg(F.min("since").alias("since")), "rebuild")
+
+        replayed = lookup(store.read(PATIENT_STATES, after=states), rebuild, "patient_id", "inner")
+        replayed = delivered_states(replayed.where(f"{STAMP} >= since"), PATIENTS)
+        rebuilt = versions_at_every_change(replayed, "patient_id", STAMP, PATIENTS.tracked).drop("version_number")
+        kept = lookup(store.read(STREAMED_PATIENTS, slices), rebuild, "patient_id")
+        kept = kept.where(f"since IS NULL OR {START} < since").drop("since")
+        return [states, store.write(STREAMED_PATIENTS, kept.unionByName(rebuilt), slices)]
