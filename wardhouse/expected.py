@@ -30,10 +30,11 @@ def expected_sql(job: Callable[..., object]) -> Statement | None:
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if not path.exists():
         return None
-    text = _with_includes(path)
+    text = read_sql(path)
     left_open = _OPEN.search(text)
     return Statement(text, tuple(left_open[1].split(", ")) if left_open else ())
 
 
-def _with_includes(path: Path) -> str:
-    return _INCLUDE.sub(lambda line: _with_includes(Path(__file__).parent / line[1]), path.read_text())
+def read_sql(path: Path | str) -> str:
+    """A SQL file with its includes filled in. A relative path starts at this package."""
+    return _INCLUDE.sub(lambda line: read_sql(line[1]), (Path(__file__).parent / path).read_text())

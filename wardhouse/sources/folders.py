@@ -33,6 +33,7 @@ class Folder:
 
     def move(self, name: str, target: str) -> None:
         """Move an entry to a location that isn't in use."""
+        self._files.mkdirs(self._to_path(target).getParent())
         self._rename(self._to_path(self._path, name), self._to_path(target))
 
     def read_file(self, name: str) -> bytes:

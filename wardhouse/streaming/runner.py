@@ -45,6 +45,8 @@ def start(job: StreamJob, landing: str, store: TableStore, every: str | None = N
     landed and stops. A batch's number is published with its rows, so a batch that Spark repeats
     after a crash is recognised and not applied again.
     """
+    for table in job.inputs:
+        Folder(store.spark, f"{landing}/{table.name}").create()
     reader = store.spark.readStream.option("recursiveFileLookup", True)
     streams = [reader.schema(table.ddl).parquet(f"{landing}/{table.name}") for table in job.inputs]
 
@@ -73,19 +75,18 @@ def replay(job: StreamJob, staging: TableStore, store: TableStore, deliveries: i
     """
     spark = store.spark
     landing = scratch_folder(spark, "landing")
-    folders = {table: Folder(spark, f"{landing}/{table.name}") for table in job.inputs}
 
     def pack(table: Table) -> Folder:
+        parcels = Folder(spark, f"{landing}/_packed/{table.name}")
         rows = staging.read(table).withColumn("delivery", F.pmod(F.xxhash64("source_file"), F.lit(deliveries)))
-        rows.write.partitionBy("delivery").parquet(f"{landing}/_packed/{table.name}")
-        folders[table].create()
-        return Folder(spark, f"{landing}/_packed/{table.name}")
+        rows.write.partitionBy("delivery").parquet(parcels.location)
+        return parcels
 
     packed = side_by_side(spark, *(partial(pack, table) for table in job.inputs))
     for number in range(deliveries):
-        for parcels, folder in zip(packed, folders.values()):
+        for table, parcels in zip(job.inputs, packed):
             if f"delivery={number}" in parcels.names():
-                parcels.move(f"delivery={number}", f"{folder.location}/{number}")
+                parcels.move(f"delivery={number}", f"{landing}/{table.name}/{number}")
         start(job, landing, store).awaitTermination()
 
 
