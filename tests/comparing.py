@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse import model
 from wardhouse.expected import expected_sql
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 INPUT_TABLES = (
     *(feed.staged for feed in model.FEEDS),
@@ -48,10 +48,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str) -> None:
+def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str, **options: object) -> None:
     """The job returns the statement's columns, types and rows."""
     statement = expected_sql(job)
-    result = job(spark, data_dir).drop(*statement.open_columns)
+    result = job(spark, data_dir, **options).drop(*statement.open_columns)
     with connect(data_dir) as database:
         expected = database.sql(statement.text)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]

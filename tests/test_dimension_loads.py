@@ -42,7 +42,12 @@ def test_a_change_expires_the_version_and_a_rerun_does_nothing(warehouse):
     [({}, ["case"]), ({"null_safe": True}, ["case", "cleared", "filled"]), ({"ignore_case": True}, [])],
 )
 def test_what_counts_as_a_change(warehouse, options, changed):
-    edits = {"filled": {"email": "e"}, "cleared": {"phone": None}, "case": {"city": "ULM "}, "name": {"first_name": "Z"}}
+    edits = {
+        "filled": {"email": "e"},
+        "cleared": {"phone": None},
+        "case": {"city": "ULM "},
+        "name": {"first_name": "Z"},
+    }
     load(warehouse, MONDAY, *(patient(name, city="Ulm") for name in edits))
     staged = (patient(name, city="Ulm") | edit for name, edit in edits.items())
     load(warehouse, TUESDAY, *staged, rule=replace(PATIENT_HISTORY, **options))
@@ -62,7 +67,9 @@ def test_damaged_histories_are_closed_together_or_left_alone(spark, warehouse):
     assert flags == [("twice", False), ("twice", False), ("expired", False), ("unflagged", None), ("twice", True)]
 
 
-@pytest.mark.parametrize("rule, versions", [(NEW_IDS_ONLY, [(1000, True)]), (DOCTOR_HISTORY, [(1000, False), (2000, True)])])
+@pytest.mark.parametrize(
+    "rule, versions", [(NEW_IDS_ONLY, [(1000, True)]), (DOCTOR_HISTORY, [(1000, False), (2000, True)])]
+)
 def test_a_raise_is_kept_only_with_doctor_history(spark, warehouse, rule, versions):
     for clock, salary in ((MONDAY, 1000), (TUESDAY, 2000)):
         load_dimension(warehouse, DOCTORS, frame(spark, DOCTORS_RAW, doctor("D", salary=Decimal(salary))), clock, rule)

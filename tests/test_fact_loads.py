@@ -41,9 +41,11 @@ def load_stays(warehouse, clock, *rows, calendar=CALENDAR):
 
 
 def test_a_correction_reopens_a_stay_and_rewrites_only_its_month(warehouse):
-    closed, january = stay("A", discharge_date=datetime(2024, 3, 3, 0, 1)), stay("J", admission_date=datetime(2024, 1, 9))
+    closed = stay("A", discharge_date=datetime(2024, 3, 3, 0, 1))
+    january = stay("J", admission_date=datetime(2024, 1, 9))
     load_stays(warehouse, MONDAY, closed, january)
-    shown = ("patient_key", "admission_date_key", "admission_time_key", "room_number", "length_of_stay_days", "treatment_cost")
+    fixed = ("patient_key", "admission_date_key", "admission_time_key", "room_number")
+    shown = (*fixed, "length_of_stay_days", "treatment_cost")
     assert values(warehouse.read(FACT_ADMISSION, ["202403"]), *shown) == [(2, 20240301, 1430, "R1", 2, 100)]
     keys = values(warehouse.read(FACT_ADMISSION), "admission_key", "admission_id")
     january_files = warehouse.read(FACT_ADMISSION, ["202401"]).inputFiles()
@@ -60,7 +62,8 @@ def test_a_correction_reopens_a_stay_and_rewrites_only_its_month(warehouse):
 
 def test_rows_at_or_before_the_mark_are_neither_loaded_nor_rejected(warehouse):
     load_stays(warehouse, MONDAY)
-    load_stays(warehouse, TUESDAY, stay("before"), stay("at", MONDAY), stay("unstamped", None), stay("after", ON_TUESDAY))
+    stamps = {"before": ON_MONDAY, "at": MONDAY, "unstamped": None, "after": ON_TUESDAY}
+    load_stays(warehouse, TUESDAY, *(stay(name, stamp) for name, stamp in stamps.items()))
     assert values(warehouse.read(FACT_ADMISSION), "admission_id") == [("after",)]
     assert warehouse.read(reject_table(ADMISSIONS)).isEmpty()
 
@@ -81,9 +84,9 @@ def test_rejected_stays_are_kept_whole_with_the_first_reason(warehouse):
 
 
 def test_a_broken_foreign_key_publishes_nothing(warehouse):
-    beyond_the_date_dimension = Period(CALENDAR.first, date(2030, 1, 1))
+    too_wide = Period(CALENDAR.first, date(2030, 1, 1))
     with pytest.raises(ConstraintViolation, match="foreign key discharge_date_key"):
-        load_stays(warehouse, MONDAY, stay("A", discharge_date=datetime(2029, 1, 1)), calendar=beyond_the_date_dimension)
+        load_stays(warehouse, MONDAY, stay("A", discharge_date=datetime(2029, 1, 1)), calendar=too_wide)
     control = warehouse.read(LOAD_CONTROL, ["admissions"])
     assert values(control, "load_status", "last_successful_load") == [("FAILED", NEVER)]
     assert warehouse.read(FACT_ADMISSION).isEmpty()

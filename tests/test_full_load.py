@@ -60,7 +60,8 @@ def test_a_run_that_dies_while_writing_procedures_is_finished_by_a_restart(spark
         ("procedures", "FAILED", NEVER, None, 0),
     ]
     details = "ETL Pipeline failed at step: Fact Loading. Error: disk full"
-    assert values(broken.read(DATA_QUALITY_AUDIT))[-1] == (4, "ETL_PIPELINE", "Fact Loading", "FAILED", 0, details, MONDAY)
+    failure = values(broken.read(DATA_QUALITY_AUDIT))[-1]
+    assert failure == (4, "ETL_PIPELINE", "Fact Loading", "FAILED", 0, details, MONDAY)
     log = values(broken.read(RUN_LOG), "step_number", "status", "error")
     assert log == [(1, "SUCCESS", None), (2, "SUCCESS", None), (3, "FAILED", "disk full")]
     assert not broken.has(model.DAILY_HOSPITAL_METRICS) and not broken.has(model.DEPARTMENT_PERFORMANCE)
@@ -102,14 +103,15 @@ def test_catching_up_equals_the_load_statement_applied_once_per_clock(spark, sam
 
         for clock in jobs.CATCH_UP_CLOCKS:
             for feed in FEEDS:
-                seen = database.read_parquet(f"{data_dir}/{feed.staged.name}.parquet").filter(f"load_timestamp <= '{clock}'")
+                delivered = database.read_parquet(f"{data_dir}/{feed.staged.name}.parquet")
+                seen = delivered.filter(f"load_timestamp <= '{clock}'")
                 seen.create_view(feed.staged.name, replace=True)
             load = f"WITH {read_sql('plans/totals_after_load.sql')}"
             expected += [(clock, *row) for row in database.sql(f"{load} FROM totals").fetchall()]
             tables = {feed: database.sql(f"{load} FROM {name}").to_arrow_table() for feed, name in loaded.items()}
             for feed, rows in tables.items():
                 redefine(feed.target.name, rows)
-            marks = f"SELECT unnest(['admissions', 'procedures']) AS table_name, TIMESTAMP '{clock}' AS last_successful_load"
+            marks = f"SELECT * REPLACE (TIMESTAMP '{clock}' AS last_successful_load) FROM load_control"
             redefine("load_control", database.sql(marks).to_arrow_table())
 
     assert_same_rows(jobs.warehouse_catch_up_runs(spark, data_dir).collect(), expected)
@@ -119,7 +121,8 @@ def test_from_csv_files_to_a_report_on_the_command_line(spark, tmp_path: Path, c
     files = {
         "patients": "patient_id,first_name,last_name,date_of_birth\nP,Ada,Test,1990-01-31\n",
         "doctors": "department,doctor_id\nCardiology,D\n",
-        "admissions": "admission_id,patient_id,doctor_id,admission_date,treatment_cost\nA,P,D,2024-03-01 10:00:00,100\n",
+        "admissions": "admission_id,patient_id,doctor_id,admission_date,treatment_cost\n"
+        "A,P,D,2024-03-01 10:00:00,100\n",
         "procedures": "procedure_id,admission_id,performing_doctor_id,procedure_date,cost,duration_minutes\r\n"
         "1,A,D,2024-03-02 09:00:00,10.5,30\r\n2,A,D,2024-03-02 11:00:00,20,45\r\n",
     }

@@ -25,7 +25,7 @@ def test_time_keys_are_floored_to_the_quarter_hour(spark):
 
 def test_differences_count_boundaries_not_elapsed_time(spark):
     span = [(datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1, 0, 1))]
-    counts = F.array(*(count("a", "b") for count in (dates.midnights_crossed, dates.hours_crossed, dates.minutes_crossed)))
+    counts = F.array(dates.midnights_crossed("a", "b"), dates.hours_crossed("a", "b"), dates.minutes_crossed("a", "b"))
     assert evaluate(spark, "a timestamp_ntz, b timestamp_ntz", span, counts) == [[1, 1, 2]]
 
 

@@ -15,7 +15,8 @@ def test_a_repair_leaves_sound_history_and_repairing_again_changes_nothing(spark
     repaired = values(warehouse.read(DIM_PATIENT))
     assert inspection.broken_histories(warehouse.read(DIM_PATIENT), PATIENTS).where("overlaps + gaps > 0").isEmpty()
     assert [row[0] for row in repaired] == sorted(set(survivor.values()))
-    assert values(warehouse.read(FACT_ADMISSION)) == [(*row[:2], survivor.get(row[2]), *row[3:]) for row in stays_before]
+    repointed = [(*row[:2], survivor.get(row[2]), *row[3:]) for row in stays_before]
+    assert values(warehouse.read(FACT_ADMISSION)) == repointed
 
     again = rebuilding.repair_patients(warehouse, TUESDAY)
     assert again.where("patient_key != surviving_key OR stays_moved > 0").isEmpty()

@@ -21,7 +21,9 @@ from wardhouse.streaming.jobs import stream_file_ingest
 
 
 def lines_of(spark, **files):
-    rows = [(name, n, text, MONDAY) for name, texts in files.items() for n, text in enumerate(texts, 1) if text is not None]
+    """A line given as None never arrived."""
+    numbered = [(name, n, text, MONDAY) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    rows = [row for row in numbered if row[2] is not None]
     return frame(spark, ADMISSION_FILE_LINES, *rows)
 
 
@@ -33,7 +35,8 @@ def test_lines_are_read_by_their_own_header(spark, staging):
         quoted=["admission_id,room_number,treatment_cost", f'"B,1","{long_text}",-12345678.9'],
     )
     csv_files.ingest_lines(staging, lines, ADMISSIONS)
-    assert values(staging.read(ADMISSIONS_RAW), "admission_id", "room_number", "treatment_cost", "doctor_id", STAMP) == [
+    staged = staging.read(ADMISSIONS_RAW)
+    assert values(staged, "admission_id", "room_number", "treatment_cost", "doctor_id", STAMP) == [
         (None, None, None, None, MONDAY),
         ("A", " R1 ", None, None, MONDAY),
         ("B,1", 'say "hi", ' * 20_000, Decimal("-12345678.90"), None, MONDAY),
@@ -107,7 +110,7 @@ def parse_in_python(header: str, line: str) -> list | None:
 def test_sample_files_in_batch_and_as_a_stream_agree_with_pythons_reader(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     with connect(data_dir) as database:
-        lines = database.sql("SELECT source_file, line_number, line_text, received_at FROM admission_file_lines").fetchall()
+        lines = database.table("admission_file_lines").fetchall()
     headers = {file: text for file, number, text, _ in lines if number == 1}
     staged, outcomes = [], defaultdict(list)
     for file, number, text, received_at in lines:

@@ -17,9 +17,11 @@ def test_on_sample_tables(spark, sample_data, job):
 
 @pytest.mark.exhaustive
 @each_stated_job
-def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, awkward_dir, as_if_huge, configure, job):
+def test_on_awkward_tables(spark, awkward_dir, as_if_huge, configure, job):
+    """Also without broadcasts, in a zone with daylight saving, and with streams delivered out of order."""
     configure("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(spark, job, awkward_dir)
+    options = {"in_order": False} if job.__name__.startswith("stream_") else {}
+    assert_matches_sql(spark, job, awkward_dir, **options)
 
 
 @pytest.mark.exhaustive

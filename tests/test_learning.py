@@ -25,7 +25,8 @@ def test_predicted_lengths_beat_the_median(spark, data_dir):
     with connect(data_dir) as database:
         training = database.table("fact_admission").filter("admission_date_key < 20240301 AND length_of_stay_days >= 0")
         median = training.median("length_of_stay_days").fetchall()[0][0]
-    assert (scored.actual_days - scored.predicted_days).abs().mean() <= 0.85 * (scored.actual_days - median).abs().mean()
+    error, baseline = ((scored.actual_days - guess).abs().mean() for guess in (scored.predicted_days, median))
+    assert error <= 0.85 * baseline
 
 
 def test_most_bills_are_near_their_expected_cost(spark, data_dir):
@@ -50,7 +51,8 @@ def test_the_forecast_follows_the_hospitals_daily_admissions(spark, sample_data)
 
 def test_segments_explain_most_of_the_variance(spark, data_dir):
     patients = jobs.patient_segments(spark, data_dir).toPandas()
-    features = patients[["age"]].assign(stays=np.log1p(patients.stays), cost=np.log1p(patients.total_cost.astype(float).clip(0)))
+    cost = patients.total_cost.astype(float).clip(0)
+    features = patients[["age"]].assign(stays=np.log1p(patients.stays), cost=np.log1p(cost))
     scaled = (features - features.mean()) / features.std(ddof=0)
     within = scaled - scaled.groupby(patients.segment).transform("mean")
     assert (within**2).sum().sum() <= 0.45 * (scaled**2).sum().sum()
@@ -59,12 +61,18 @@ def test_segments_explain_most_of_the_variance(spark, data_dir):
 
 @pytest.mark.parametrize(
     "model, outcome, prediction",
-    [(stays.length_of_stay, "length_of_stay_days", "predicted_days"), (stays.treatment_cost, "treatment_cost", "expected_cost")],
+    [
+        (stays.length_of_stay, "length_of_stay_days", "predicted_days"),
+        (stays.treatment_cost, "treatment_cost", "expected_cost"),
+    ],
 )
 def test_scored_stays_own_outcomes_do_not_move_their_predictions(spark, awkward_dir, model, outcome, prediction):
     facts, *dimensions = read_tables(spark, awkward_dir, FACT_ADMISSION, DIM_PATIENT, DIM_DOCTOR)
     altered = update_where(facts, F.expr(f"admission_date_key >= 20240301 AND {outcome} > 0"), {outcome: F.lit(77)})
-    before, after = (dict(values(model(rows, *dimensions, jobs.TRAINING_CUTOFF), "admission_key", prediction)) for rows in (facts, altered))
+    before, after = (
+        dict(values(model(rows, *dimensions, jobs.TRAINING_CUTOFF), "admission_key", prediction))
+        for rows in (facts, altered)
+    )
     assert before == pytest.approx(after) and all(0 <= value < np.inf for value in before.values())
 
 

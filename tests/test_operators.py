@@ -66,7 +66,8 @@ def test_scans_equal_plain_windows_wherever_the_cuts_fall(spark, monkeypatch, st
     rows, value, number = skewed(spark, 500), F.col("value"), F.col("id")
     whole = Window.partitionBy("key")
     ordered = whole.orderBy("id")
-    before, after = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(1, Window.unboundedFollowing)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    after = ordered.rowsBetween(1, Window.unboundedFollowing)
     pairs = {
         "previous": (sequences.previous(number), F.lag(number).over(ordered)),
         "following": (sequences.following(number), F.lead(number).over(ordered)),
@@ -137,7 +138,8 @@ def test_close_pairs_are_exactly_those_within_two_edits(spark, monkeypatch, crow
             text = text[:place] + source.choice(["", "a", "é", "😀"]) + text[place + source.randrange(2) :]
         return text
 
-    originals = ["".join(source.choices("abcdé😀", k=length)) for length in (0, 1, 2, 3, 4, 5, 9, 14, 38, 39, 40, 41, 60)]
+    lengths = (0, 1, 2, 3, 4, 5, 9, 14, 38, 39, 40, 41, 60)
+    originals = ["".join(source.choices("abcdé😀", k=length)) for length in lengths]
     texts = [(str(block // 2), with_typos(text)) for block, text in enumerate(originals) for _ in range(25)]
     records = [(number, *text) for number, text in enumerate(texts)]
     distances = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(records, 2) if a[1] == b[1]]

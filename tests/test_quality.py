@@ -1,6 +1,5 @@
 """Quality checks that SQL doesn't state, against brute force or their error bounds."""
 
-import random
 import re
 import statistics
 from bisect import bisect_left, bisect_right
@@ -46,7 +45,11 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, data_dir):
         first, last, zip_code = ((text or "").strip(" \t") for text in (row.first_name, row.last_name, row.zip_code))
         if first and last and zip_code and has_birth_date(row):
             blocks[row.date_of_birth, zip_code].append((key, f"{first} {last}".lower()))
-    pairs = [(a[0], b[0], edit_distance(a[1], b[1])) for block in blocks.values() for a, b in combinations(sorted(block), 2)]
+    pairs = [
+        (a, b, edit_distance(name_a, name_b))
+        for block in blocks.values()
+        for (a, name_a), (b, name_b) in combinations(sorted(block), 2)
+    ]
     assert values(jobs.near_duplicate_patients(spark, data_dir)) == sorted(pair for pair in pairs if pair[2] <= 2) != []
 
 
@@ -107,7 +110,8 @@ def test_trimmed_baselines_at_the_edges(spark):
         None: [Decimal(5)],
     }
     rows = [(code, cost) for code, costs in groups.items() for cost in costs]
-    found = amounts.trimmed_baseline(frame(spark, "procedure_code string, cost decimal(10,2)", *rows, ("no cost", None)))
+    procedures = frame(spark, "procedure_code string, cost decimal(10,2)", *rows, ("no cost", None))
+    found = amounts.trimmed_baseline(procedures)
     assert_same_rows(found.collect(), trim_exactly(rows))
 
 

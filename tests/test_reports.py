@@ -55,7 +55,8 @@ def test_refreshing_a_day_replaces_that_day_alone(ward):
 
 
 @pytest.mark.parametrize(
-    "refresh, table", [(refresh_departments, model.DEPARTMENT_PERFORMANCE), (refresh_doctors, model.DOCTOR_PRODUCTIVITY)]
+    "refresh, table",
+    [(refresh_departments, model.DEPARTMENT_PERFORMANCE), (refresh_doctors, model.DOCTOR_PRODUCTIVITY)],
 )
 def test_a_month_without_stays_loses_its_rows_and_other_months_stay(ward, refresh, table):
     ward.replace(DIM_DOCTOR, ward.read(DIM_DOCTOR).withColumn("is_current", F.lit(True)))
@@ -99,7 +100,8 @@ def test_the_six_views_answer_sql_by_name(spark, sample_data):
     publish_views(TableStore(spark, data_dir), REPORT_CLOCK)
     with connect(data_dir) as database:
         for view, job in views.items():
-            assert_same_rows(spark.sql(f"SELECT * FROM {view}").collect(), database.sql(expected_sql(job).text).fetchall())
+            expected = database.sql(expected_sql(job).text).fetchall()
+            assert_same_rows(spark.sql(f"SELECT * FROM {view}").collect(), expected)
 
 
 def test_a_preview_shows_real_rows(spark, awkward_dir, empty_dir):

@@ -30,7 +30,8 @@ def deliver(spark, tmp_path):
 
 def test_a_late_row_takes_its_place_in_a_patients_history(deliver):
     def history(*rows):
-        return values(deliver(PatientHistory(), PATIENTS_RAW, *rows).read(STREAMED_PATIENTS), START, "phone", "is_current")
+        store = deliver(PatientHistory(), PATIENTS_RAW, *rows)
+        return values(store.read(STREAMED_PATIENTS), START, "phone", "is_current")
 
     assert history(patient("P"), patient("P", ON_WEDNESDAY)) == [(ON_MONDAY, "1", True)]
     assert history(patient("P", ON_TUESDAY, phone=None)) == [
@@ -53,7 +54,8 @@ def test_a_correction_takes_revenue_out_of_its_old_month(deliver):
 
 def test_a_stay_leaves_and_rejoins_the_board(deliver):
     def board(row):
-        return values(deliver(facts.OpenStays(), ADMISSIONS_RAW, row).read(facts.ROOM_BOARD), "room_number", "open_stays")
+        store = deliver(facts.OpenStays(), ADMISSIONS_RAW, row)
+        return values(store.read(facts.ROOM_BOARD), "room_number", "open_stays")
 
     assert board(stay("A")) == [("R1", 1)]
     assert board(stay("A", ON_TUESDAY, discharge_date=ON_TUESDAY)) == []
@@ -84,7 +86,10 @@ def test_a_late_row_splits_a_silence(deliver):
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 @pytest.mark.parametrize(
     "job, table, rows_seen",
-    [(PatientHistory(), PATIENT_STATES, "count(*)"), (monitors.NullKeyMonitor(), monitors.NULL_KEY_OUTCOMES, "sum(total_rows)")],
+    [
+        (PatientHistory(), PATIENT_STATES, "count(*)"),
+        (monitors.NullKeyMonitor(), monitors.NULL_KEY_OUTCOMES, "sum(total_rows)"),
+    ],
     ids=["state in tables", "state in Spark"],
 )
 def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, monkeypatch, job, table, rows_seen, published):

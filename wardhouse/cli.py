@@ -53,7 +53,8 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a query over the warehouse's tables and report views."""
-    publish_views(TableStore(spark, arguments.warehouse, arguments.version), arguments.clock, Period(*arguments.calendar))
+    warehouse = TableStore(spark, arguments.warehouse, arguments.version)
+    publish_views(warehouse, arguments.clock, Period(*arguments.calendar))
     result = spark.sql(arguments.query)
     if arguments.output:
         result.write.parquet(arguments.output)

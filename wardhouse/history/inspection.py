@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.conditions import any_of, differs
+from wardhouse.functions.conditions import differs
 from wardhouse.functions.dates import key_minutes, minutes_moment, second_before
 from wardhouse.functions.text import fold
 from wardhouse.model import DOCTORS, PATIENTS, Feed
@@ -76,7 +76,8 @@ def field_changes(staged: DataFrame, dimension: DataFrame, feed: Feed) -> DataFr
         .join(stored.alias("stored"), feed.id)
         .select(feed.id, F.inline(F.array(*pairs)))
         .where(differs(old, new))
-        .withColumns({"change_kind": kind, "opens_version": any_of([old != new]) & F.col("column_name").isin(*feed.tracked)})
+        .withColumn("change_kind", kind)
+        .withColumn("opens_version", old.isNotNull() & new.isNotNull() & F.col("column_name").isin(*feed.tracked))
     )
 
 
@@ -101,7 +102,8 @@ def month_end_counts(dimension: DataFrame, feed: Feed, period: Period, *groups:
     ranges = greatest_row(ranges.where("first <= last"), [feed.id, "first", "last"], [START, key, *groups])
 
     months = F.sequence("first", "last")
-    stronger = Window.partitionBy(feed.id).orderBy(F.desc(START), F.desc(key)).rowsBetween(Window.unboundedPreceding, -1)
+    by_strength = Window.partitionBy(feed.id).orderBy(F.desc(START), F.desc(key))
+    stronger = by_strength.rowsBetween(Window.unboundedPreceding, -1)
     won = ranges.withColumn("months", F.array_except(months, F.flatten(F.collect_list(months).over(stronger))))
     counts = won.select(F.explode("months").alias("month"), *groups).groupBy("month", *groups).count()
     snapshot_date = F.last_day(F.add_months(F.lit(origin), F.col("month")))
@@ -119,4 +121,5 @@ def versions_at_admission(stays: DataFrame, patients: DataFrame, doctors: DataFr
         versions = greatest_row(dimension, [feed.id, START], [key, attribute])
         return version_as_of(events, versions, feed.id, "admission_key", key).withColumnRenamed(key, f"{key}_then")
 
-    return in_force(patients, PATIENTS, "insurance_provider").join(in_force(doctors, DOCTORS, "department"), "admission_key")
+    insurers = in_force(patients, PATIENTS, "insurance_provider")
+    return insurers.join(in_force(doctors, DOCTORS, "department"), "admission_key")

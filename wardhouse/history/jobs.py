@@ -54,7 +54,8 @@ def stays_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_patient_history(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Rebuild and write the patient dimension as if the loader had run after each delivery."""
     table, warehouse = DIM_PATIENT.with_columns(version_number="int"), TableStore.scratch(spark, "warehouse")
-    warehouse.replace(table, rebuilding.replayed_dimension(*read_tables(spark, data_dir, PATIENTS_RAW), PATIENTS, clock))
+    staged = TableStore(spark, data_dir).read(PATIENTS_RAW)
+    warehouse.replace(table, rebuilding.replayed_dimension(staged, PATIENTS, clock))
     return warehouse.read(table).select("patient_id", "version_number", *PATIENTS.attributes, START, END, "is_current")
 
 

@@ -100,4 +100,5 @@ def _repoint_stays(warehouse: TableStore, moves: DataFrame) -> Draft:
     used = warehouse.read(FACT_ADMISSION).select("patient_key", "admission_date_key")
     months = slices_in(lookup(used, moves, "patient_key", "left_semi"), FACT_ADMISSION)
     stays = lookup(warehouse.read(FACT_ADMISSION, months), moves, "patient_key")
-    return warehouse.write(FACT_ADMISSION, stays.withColumn("patient_key", F.coalesce("surviving_key", "patient_key")), months)
+    repointed = stays.withColumn("patient_key", F.coalesce("surviving_key", "patient_key"))
+    return warehouse.write(FACT_ADMISSION, repointed, months)

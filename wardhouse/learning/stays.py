@@ -74,16 +74,19 @@ def readmission_risk(stays: DataFrame, patients: DataFrame, doctors: DataFrame,
     known = materialize(known.where("patient_id IS NOT NULL AND admitted IS NOT NULL"), "stays")
     lengths = _length_features(F.col("day") - F.col("admitted"))
     discharges = lookup(known.where("day >= admitted"), _admission_history(known), ["patient_id", "day"])
-    discharges = materialize(discharges.withColumns({"label": F.col("readmitted").cast("double"), **lengths}), "discharges")
+    discharges = materialize(discharges.withColumns({"label": F.expr("double(readmitted)"), **lengths}), "discharges")
 
     last_observed = scored_days.first - timedelta(days=READMISSION_DAYS + 1)
     training = discharges.where(F.col("discharge_date_key") <= day_key(last_observed))
     scored = discharges.where(scored_days.holds_key("discharge_date_key"))
     inputs = [*_KNOWN_AT_ADMISSION, *lengths, "stays_in_month", "stays_in_year"]
-    return _classify(training, scored, inputs).select("admission_key", "readmitted", F.round("prediction", 4).alias("risk"))
+    risk = F.round("prediction", 4).alias("risk")
+    return _classify(training, scored, inputs).select("admission_key", "readmitted", risk)
 
 
-def _described(stays: DataFrame, patients: DataFrame, doctors: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def _described(
+    stays: DataFrame, patients: DataFrame, doctors: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     dimensions = {
         "patient_key": patients.select("patient_key", "patient_id", "date_of_birth", "gender"),
         "doctor_key": departments(doctors),
@@ -101,7 +104,7 @@ def _length_features(nights: Column) -> dict[str, Column]:
 def _admission_history(stays: DataFrame) -> DataFrame:
     """For each patient and day with an event: recent admissions on a log scale, and whether one follows soon."""
     events = stays.select("patient_id", F.posexplode(F.array("admitted", "day")).alias("nth", "day"))
-    days = events.where("day IS NOT NULL").groupBy("patient_id", "day").agg(F.count_if(F.col("nth") == 0).alias("stays"))
+    days = events.where("day IS NOT NULL").groupBy("patient_id", "day").agg(F.expr("count_if(nth = 0) AS stays"))
 
     def admissions(first: int, last: int) -> Column:
         return F.sum("stays").over(Window.partitionBy("patient_id").orderBy("day").rangeBetween(first, last))

@@ -70,6 +70,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
+    def only(self, *columns: str) -> Table:
+        """The same table seen with just these columns."""
+        return replace(self, declared={name: self.declared[name] for name in columns})
+
     def with_columns(self, **extra: str) -> Table:
         """The same table seen with more columns, which are null in rows that were written without them."""
         return replace(self, declared={**self.declared, **extra})

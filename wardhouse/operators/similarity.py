@@ -59,7 +59,8 @@ def _signed(texts: DataFrame, signatures: Column) -> DataFrame:
 
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    left, right = left.toDF("block", "signature", "text_a", "tiles_a"), right.toDF("block", "signature", "text_b", "tiles_b")
+    left = left.withColumnsRenamed({"text": "text_a", "tiles": "tiles_a"})
+    right = right.withColumnsRenamed({"text": "text_b", "tiles": "tiles_b"})
     return left.join(right, ["block", "signature"]).where("text_a < text_b").drop("signature")
 
 

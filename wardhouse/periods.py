@@ -22,12 +22,6 @@ class Period:
     first: date
     last: date
 
-    @classmethod
-    def month_of(cls, day: date) -> Period:
-        """The calendar month that holds ``day``."""
-        length = monthrange(day.year, day.month)[1]
-        return cls(date(day.year, day.month, 1), date(day.year, day.month, length))
-
     def since(self, cutoff: datetime) -> Period:
         """The days of this period whose midnight is not before ``cutoff``."""
         first = cutoff.date() if cutoff.time() == time.min else cutoff.date() + timedelta(days=1)

@@ -46,7 +46,8 @@ def load_dimension(
         opened, changed = opening.agg(F.count("*"), F.count_if("is_change")).collect()[0]
         rows = open_versions(with_new_keys(opening.select(feed.id, *feed.attributes), table.key, top_key), clock)
         if changed:
-            current = expire_versions(warehouse.read(table, [CURRENT_SLICE]), opening.where("is_change"), feed.id, clock)
+            changes = opening.where("is_change")
+            current = expire_versions(warehouse.read(table, [CURRENT_SLICE]), changes, feed.id, clock)
             versions = warehouse.write(table, rows.unionByName(current), replaces=[CURRENT_SLICE])
         else:
             versions = warehouse.write(table, rows)

@@ -110,7 +110,9 @@ def load_and_report_revenue(spark: SparkSession, data_dir: str, clock: datetime
 def rejected_facts(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Run the load and list the stays and procedures that it rejected, each with its reason."""
     warehouse = _load_into_stored(spark, data_dir, clock)
-    rejects = {feed.name: warehouse.read(reject_table(feed)).withColumnRenamed(feed.id, "record_id") for feed in FACT_FEEDS}
+    rejects = {
+        feed.name: warehouse.read(reject_table(feed)).withColumnRenamed(feed.id, "record_id") for feed in FACT_FEEDS
+    }
     return labelled_union("feed", rejects).select("feed", "record_id", STAMP, "source_file", "reason")
 
 

@@ -54,7 +54,8 @@ def release_late_facts(staging: TableStore, warehouse: TableStore) -> DataFrame:
 
     writes = (partial(_hold_or_release, staging, staged[feed], rows, feed) for feed, rows in late.items())
     staging.publish(*(draft for drafts in side_by_side(spark, *writes) for draft in drafts))
-    return labelled_union("feed", {feed.name: rows.withColumnRenamed(feed.id, "record_id") for feed, rows in late.items()})
+    listed = {feed.name: rows.withColumnRenamed(feed.id, "record_id") for feed, rows in late.items()}
+    return labelled_union("feed", listed)
 
 
 def _readiness(staged: DataFrame, stored: DataFrame, feed: Feed, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -62,7 +63,8 @@ def _readiness(staged: DataFrame, stored: DataFrame, feed: Feed, parents: Mappin
     first = least_row(staged, [feed.id], feed.precedence_for(*parents)).select(feed.id, STAMP, *parents)
     new = first.join(stored.select(feed.id).distinct(), feed.id, "left_anti")
     times = {column: f"{column}_from" for column in parents}
-    dated = star_join(new, {column: parents[column].toDF(column, time) for column, time in times.items()}, keys_like=staged)
+    availability = {column: parents[column].toDF(column, time) for column, time in times.items()}
+    dated = star_join(new, availability, keys_like=staged)
     ready_at = F.when(~any_null(times.values()), F.greatest(STAMP, *times.values()))
     return dated.select(feed.id, F.col(STAMP).alias("first_seen"), ready_at.alias("ready_at"))
 

@@ -120,7 +120,13 @@ def _moments(counts: DataFrame) -> DataFrame:
     spread = (F.col("squares") - (total + rest) * centre).cast("double") - offset * rest
     deviation = F.sqrt(F.try_divide(spread, kept - 1))
     return sums.select(
-        "code", "kept", "least", "greatest", centre.alias("centre"), offset.alias("offset"), deviation.alias("deviation")
+        "code",
+        "kept",
+        "least",
+        "greatest",
+        centre.alias("centre"),
+        offset.alias("offset"),
+        deviation.alias("deviation"),
     )
 
 

@@ -25,7 +25,8 @@ def rule_outcomes(staged: DataFrame, feed: Feed) -> DataFrame:
         )
 
     outcomes = [outcome(feed.id, "not_null", None, F.isnull(feed.id))]
-    outcomes += [outcome(name, "max_length", width, F.length(name) > width) for name, width in feed.staged.widths.items()]
+    for name, width in feed.staged.widths.items():
+        outcomes.append(outcome(name, "max_length", width, F.length(name) > width))
     counted = staged.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return counted.withColumn("check_result", F.when(F.col("violations") > 0, FAILED).otherwise(PASSED))
 

@@ -22,7 +22,9 @@ FILLER_PHONE = "0000000000"
 
 def near_duplicates(staged: DataFrame) -> DataFrame:
     """Pairs of ids whose latest rows share birth date and zip code, with full names at most two edits apart."""
-    first, last, zip_code = (empty_to_null(strip(name, SPACE_AND_TAB)) for name in ("first_name", "last_name", "zip_code"))
+    first, last, zip_code = (
+        empty_to_null(strip(column, SPACE_AND_TAB)) for column in ("first_name", "last_name", "zip_code")
+    )
     name = F.lower(F.concat(first, F.lit(" "), last))
     comparable = latest_deliveries(staged, PATIENTS).where(
         (F.col("date_of_birth") != FILLER_BIRTH_DATE) & zip_code.isNotNull() & name.isNotNull()

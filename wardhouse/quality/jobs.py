@@ -102,8 +102,9 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged stays and procedures that no incremental load will pick up."""
     read = TableStore(spark, data_dir).read
+    control = read(LOAD_CONTROL)
     missed = {
-        feed.name: records.missed_by_mark(read(feed.staged), read(feed.target), feed, read_mark(read(LOAD_CONTROL), feed))
+        feed.name: records.missed_by_mark(read(feed.staged), read(feed.target), feed, read_mark(control, feed))
         for feed in FACT_FEEDS
     }
     return labelled_union("feed", missed)

@@ -35,7 +35,8 @@ def orphans(rows: DataFrame, column: str, *parents: DataFrame) -> DataFrame:
     """The non-null values of ``column`` that none of the one-column ``parents`` holds, with their row counts."""
     used = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
     known = union_all(parent.toDF(column) for parent in parents).distinct()
-    return used.join(known, column, "left_anti").select(F.col(column).cast("string").alias("missing_value"), "row_count")
+    missing = used.join(known, column, "left_anti")
+    return missing.select(F.col(column).cast("string").alias("missing_value"), "row_count")
 
 
 def missed_by_mark(staged: DataFrame, stored: DataFrame, feed: Feed, mark: datetime) -> DataFrame:

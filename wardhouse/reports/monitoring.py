@@ -112,11 +112,13 @@ def _first_lags(staged: DataFrame, feed: Feed, calendar: Period) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each named table."""
-    return labelled_union("table_name", {name: rows.agg(F.count("*").alias("record_count")) for name, rows in tables.items()})
+    counts = {name: rows.agg(F.count("*").alias("record_count")) for name, rows in tables.items()}
+    return labelled_union("table_name", counts)
 
 
 def preview(tables: Mapping[str, DataFrame], rows_each: int) -> DataFrame:
     """Any ``rows_each`` rows of each named table, as numbered JSON objects."""
-    samples = {name: rows.limit(rows_each).select(F.to_json(F.struct("*")).alias("row_json")) for name, rows in tables.items()}
+    as_json = F.to_json(F.struct("*")).alias("row_json")
+    samples = {name: rows.limit(rows_each).select(as_json) for name, rows in tables.items()}
     number = F.row_number().over(Window.partitionBy("table_name").orderBy("row_json"))
     return labelled_union("table_name", samples).select("table_name", number.alias("preview_number"), "row_json")

@@ -131,7 +131,7 @@ def room_peaks(stays: DataFrame) -> DataFrame:
         for event in ("admission", "discharge")
     )
     spans = stays.select("room_number", arrival.alias("arrival"), departure.alias("departure"))
-    spans = spans.where("room_number IS NOT NULL AND arrival IS NOT NULL AND (departure IS NULL OR departure > arrival)")
+    spans = spans.dropna(subset=["room_number", "arrival"]).where("departure IS NULL OR departure > arrival")
     moments = (
         spans.select("room_number", _arrival_and_departure(F.col("arrival"), F.col("departure")))
         .where("at IS NOT NULL")

@@ -90,7 +90,8 @@ def readmission_rates(stays: DataFrame, patients: DataFrame, doctors: DataFrame,
         .groupBy("patient_id", "day", F.when(is_discharge, F.col("department")).alias("department"))
         .agg(F.bool_or(~is_discharge).alias("admitted"), F.count_if(is_discharge).alias("discharges"))
     )
-    later = Window.partitionBy("patient_id").orderBy(F.unix_date("day").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    latest_first = Window.partitionBy("patient_id").orderBy(F.unix_date("day").desc())
+    later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("next_admission", F.min(F.when(F.col("admitted"), F.col("day"))).over(later))
     returned = F.when(F.datediff("next_admission", "day") <= READMISSION_DAYS, F.col("discharges")).otherwise(0)
     return (

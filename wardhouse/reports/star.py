@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import lookup, star_join
+from wardhouse.operators.joins import star_join
 
 
 def with_procedure_totals(stays: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -34,14 +34,9 @@ def departments(doctors: DataFrame, current_only: bool = False) -> DataFrame:
     return (doctors.where("is_current") if current_only else doctors).select("doctor_key", "department")
 
 
-def with_department(rows: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Add the ``department`` of the version that ``doctor_key`` names, current or not, else null."""
-    return lookup(rows, departments(doctors), "doctor_key")
-
-
 def with_patient_and_department(
     stays: DataFrame, patients: DataFrame, doctors: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``department`` and ``patient_id``, which unlike the key is the same across a patient's versions."""
+    """Add ``patient_id`` and ``department`` from the versions that the keys name, current or not, else null."""
     dimensions = {"patient_key": patients.select("patient_key", "patient_id"), "doctor_key": departments(doctors)}
     return star_join(stays, dimensions, keys_like=keys_like)

@@ -119,6 +119,10 @@ class TableStore:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def written_slices(self, table: Table) -> list[str]:
+        """The slices of the table that have folders of their own."""
+        return sorted(self._tables.get(table.name, _Listing()).folders)
+
     def read(self, table: Table, slices: Collection[str] | None = None, after: Draft | None = None) -> DataFrame:
         """The table's rows, or only those of ``slices``, now or ``after`` a draft. An unwritten table is empty."""
         listing = self._tables.get(table.name, _Listing())

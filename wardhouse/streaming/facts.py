@@ -1,7 +1,8 @@
 """Streaming loads of stays and procedures, and the live figures that follow from them.
 
-Each table keeps, per id, the least or greatest delivery seen so far. Taking a least or greatest
-gives the same result in any order, so late rows and batch boundaries don't matter.
+What counts for an id is its least or greatest delivery so far. That is the same in any order, so
+late rows and batch boundaries don't matter. Deliveries that count are appended to a log, which is
+never rewritten, and a batch looks up only its own ids there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.defaults import CALENDAR
 from wardhouse.functions.dates import date_key, midnights_crossed, time_key
-from wardhouse.functions.measures import money_sum
+from wardhouse.functions.measures import count_sum, money_sum
 from wardhouse.model import (
     ADMISSIONS,
     ADMISSIONS_RAW,
@@ -30,17 +31,16 @@ from wardhouse.model import (
     by_month,
 )
 from wardhouse.operators.joins import lookup, star_join
-from wardhouse.operators.rows import least_row
+from wardhouse.operators.rows import least_row, union_all
 from wardhouse.periods import Period
 from wardhouse.plans.dimensions import current_keys
 from wardhouse.plans.facts import performing_doctor_keys, with_procedure_keys
-from wardhouse.runtime import checkpointed
-from wardhouse.sources.staging import identified, latest_deliveries
-from wardhouse.sources.store import Draft, TableStore
-from wardhouse.streaming.runner import StreamJob, merge
+from wardhouse.runtime import checkpointed, side_by_side
+from wardhouse.sources.staging import identified
+from wardhouse.sources.store import Draft, TableStore, slices_in
+from wardhouse.streaming.runner import StreamJob, rows_with_keys
 
 _DELIVERY = ", ".join(f"{name}: {ADMISSIONS_RAW.types[name]}" for name in ADMISSIONS.precedence)
-_OPEN_SLICE = "open"
 
 DECIDING_DELIVERIES = Table(
     "deciding_stay_deliveries",
@@ -70,19 +70,24 @@ STREAMED_PROCEDURES = Table(
     },
     slice_by=FACT_PROCEDURE.slice_by,
 )
-LATEST_PROCEDURES = Table(
-    "latest_procedures", {**PROCEDURES_RAW.declared, "procedure_day": "date"}, slice_by=by_month("procedure_day")
+PROCEDURE_LOG = Table("procedure_log", PROCEDURES_RAW.declared, slice_by=by_month(STAMP)).only(
+    "procedure_id", *PROCEDURES.precedence_for("cost")
 )
 PROCEDURE_REVENUE = Table(
     "daily_procedure_revenue",
-    {"procedure_day": "date", "procedure_code": "string", "procedure_count": "bigint", "total_revenue": TOTAL},
-    slice_by=LATEST_PROCEDURES.slice_by,
+    {
+        "procedure_day": "date",
+        "procedure_code": "string",
+        "procedure_count": "bigint",
+        "total_revenue": TOTAL,
+        "priced_count": "bigint",
+    },
+    slice_by=by_month("procedure_day"),
 )
-LATEST_STAYS = Table(
-    "latest_stays",
-    ADMISSIONS_RAW.declared,
-    slice_by=f"if(discharge_date IS NULL, '{_OPEN_SLICE}', string({by_month(STAMP)}))",
+STAY_LOG = Table("stay_log", ADMISSIONS_RAW.declared, slice_by=by_month(STAMP)).only(
+    "admission_id", *ADMISSIONS.precedence_for("admission_type")
 )
+OPEN_STAYS = Table("open_stays", STAY_LOG.declared)
 ROOM_BOARD = Table(
     "room_board",
     {"room_number": "string", "open_stays": "bigint", "emergency_stays": "bigint", "oldest_admission": MOMENT},
@@ -112,13 +117,22 @@ class AdmissionUpsert(StreamJob):
             F.when(has_parents, F.struct(*ADMISSIONS.precedence, "patient_key", "doctor_key")).alias("opening"),
             F.struct(*ADMISSIONS.precedence).alias("latest"),
         )
-        deciding = merge(store, DECIDING_DELIVERIES, candidates, "admission_id", self._first_and_last)
-        facts = self._facts(store.read_draft(deciding))
-        return [deciding, store.write(STREAMED_STAYS, facts, deciding.replaces)]
+        ids = batch.select("admission_id").distinct()
+        logged, months = rows_with_keys(store, DECIDING_DELIVERIES, ids)
+        deciding = checkpointed(self._first_and_last(logged.union(candidates)))
+        untouched = store.read(STREAMED_STAYS, months).join(ids, "admission_id", "left_anti")
+        facts = untouched.union(self._facts(deciding).select(*untouched.columns))
+        return side_by_side(
+            store.spark,
+            lambda: store.write(DECIDING_DELIVERIES, deciding),
+            lambda: store.write(STREAMED_STAYS, facts, months),
+        )
 
     @staticmethod
     def _first_and_last(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy("admission_id").agg(F.min("opening").alias("opening"), F.max("latest").alias("latest"))
+        return candidates.groupBy("admission_id").agg(
+            F.min("opening").alias("opening"), F.max("latest").alias("latest")
+        )
 
     @staticmethod
     def _facts(deciding: DataFrame) -> DataFrame:
@@ -157,8 +171,14 @@ class ProcedureInsert(StreamJob):
         # Dropping later re-sends here spares their months a rewrite: in-order batches only append.
         kept = store.read(STREAMED_PROCEDURES).select("procedure_id", F.col(STAMP).alias("kept_stamp"))
         contenders = new.join(kept, "procedure_id", "left").where(f"kept_stamp IS NULL OR {STAMP} <= kept_stamp")
-        contenders = checkpointed(contenders.drop("kept_stamp"))
-        return [merge(store, STREAMED_PROCEDURES, contenders, "procedure_id", self._first)]
+        contenders = checkpointed(contenders)
+        ids = contenders.where("kept_stamp IS NOT NULL").select("procedure_id")
+        if ids.isEmpty():
+            return [store.write(STREAMED_PROCEDURES, contenders)]
+        rivals, months = rows_with_keys(store, STREAMED_PROCEDURES, ids)
+        untouched = store.read(STREAMED_PROCEDURES, months).join(ids, "procedure_id", "left_anti")
+        winners = self._first(union_all([rivals, contenders]))
+        return [store.write(STREAMED_PROCEDURES, untouched.unionByName(winners), months)]
 
     @staticmethod
     def _first(procedures: DataFrame) -> DataFrame:
@@ -173,40 +193,62 @@ class ProcedureRevenue(StreamJob):
     calendar: Period = CALENDAR
 
     name = "procedure_revenue"
-    inputs = (PROCEDURES_RAW,)
+    inputs = (PROCEDURES_RAW.only(*PROCEDURE_LOG.columns),)
 
     def transform(self, procedures: DataFrame) -> DataFrame:
         return identified(procedures, PROCEDURES)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        latest = merge(store, LATEST_PROCEDURES, batch, "procedure_id", self._latest)
-        months = {*latest.replaces, *latest.folders}
+        changes = _changes(store, PROCEDURE_LOG, batch)
+        bookings = changes.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row"))
+        sign = F.col("sign")
+        differences = checkpointed(
+            bookings.select(sign, "row.*")
+            .where(self.calendar.holds_time("procedure_date"))
+            .groupBy(F.to_date("procedure_date").alias("procedure_day"), "procedure_code")
+            .agg(
+                F.sum(sign).alias("procedure_count"),
+                money_sum(sign * F.col("cost")).alias("total_revenue"),
+                F.sum(F.when(F.col("cost").isNotNull(), sign)).alias("priced_count"),
+            )
+        )
+        months = slices_in(differences, PROCEDURE_REVENUE)
         revenue = (
-            store.read(LATEST_PROCEDURES, months, after=latest)
-            .where("procedure_day IS NOT NULL")
+            store.read(PROCEDURE_REVENUE, months)
+            .unionByName(differences)
             .groupBy("procedure_day", "procedure_code")
-            .agg(F.count("*").alias("procedure_count"), money_sum("cost").alias("total_revenue"))
+            .agg(
+                F.sum("procedure_count").alias("procedure_count"),
+                F.when(F.sum("priced_count") > 0, F.sum("total_revenue")).alias("total_revenue"),
+                count_sum("priced_count").alias("priced_count"),
+            )
+        )
+        return side_by_side(
+            store.spark,
+            lambda: store.write(PROCEDURE_LOG, changes.select("procedure_id", "new.*")),
+            lambda: store.write(PROCEDURE_REVENUE, revenue.where("procedure_count > 0"), months),
         )
-        return [latest, store.write(PROCEDURE_REVENUE, revenue, months)]
-
-    def _latest(self, procedures: DataFrame) -> DataFrame:
-        day = F.when(self.calendar.holds_time("procedure_date"), F.to_date("procedure_date"))
-        return latest_deliveries(procedures, PROCEDURES).withColumn("procedure_day", day)
 
 
 class OpenStays(StreamJob):
     """Keeps a board of the open stays in each room. A later delivery can move, close or reopen a stay."""
 
     name = "open_stays"
-    inputs = (ADMISSIONS_RAW,)
+    inputs = (ADMISSIONS_RAW.only(*STAY_LOG.columns),)
 
     def transform(self, admissions: DataFrame) -> DataFrame:
         return identified(admissions, ADMISSIONS)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        latest = merge(store, LATEST_STAYS, batch, "admission_id", lambda rows: latest_deliveries(rows, ADMISSIONS))
+        changed = _changes(store, STAY_LOG, batch).select("admission_id", "new.*")
+        unchanged = store.read(OPEN_STAYS).join(changed, "admission_id", "left_anti")
+        log, open_stays = side_by_side(
+            store.spark,
+            lambda: store.write(STAY_LOG, changed),
+            lambda: store.write(OPEN_STAYS, unchanged.union(changed.where("discharge_date IS NULL")), replaces=None),
+        )
         board = (
-            store.read(LATEST_STAYS, [_OPEN_SLICE], after=latest)
+            store.read_draft(open_stays)
             .groupBy("room_number")
             .agg(
                 F.count("*").alias("open_stays"),
@@ -214,4 +256,17 @@ class OpenStays(StreamJob):
                 F.min("admission_date").alias("oldest_admission"),
             )
         )
-        return [latest, store.write(ROOM_BOARD, board, replaces=None)]
+        return [log, open_stays, store.write(ROOM_BOARD, board, replaces=None)]
+
+
+def _changes(store: TableStore, log: Table, batch: DataFrame) -> DataFrame:
+    """The ids for which the batch has a greater row than the log: the ``new`` one and the ``old``, if any.
+
+    A log's first column is its id, and the others stand in their order of precedence.
+    """
+    key, *order = log.columns
+    row = F.struct(*order)
+    logged, _ = rows_with_keys(store, log, batch.select(key).distinct())
+    rows = union_all([logged.select(key, row.alias("old")), batch.select(key, row.alias("new"))])
+    greatest = rows.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return checkpointed(greatest.where("old IS NULL OR new > old"))

@@ -1,4 +1,7 @@
-"""Ready-made streaming jobs: each replays a folder's feeds into scratch space and returns the final table."""
+"""Ready-made streaming jobs: each replays a folder's feeds into scratch space and returns the final table.
+
+With ``in_order`` off, deliveries arrive out of order. The results are the same.
+"""
 
 from __future__ import annotations
 
@@ -17,25 +20,26 @@ from wardhouse.streaming.runner import StreamJob, replay
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest admission files as they land and return the ledger of what each delivered."""
-    ledger = _replayed(spark, data_dir, FileIngest(), ledger_table(ADMISSIONS))
+    ledger = _replayed(spark, data_dir, FileIngest(), ledger_table(ADMISSIONS), in_order=False)
     return ledger.withColumnRenamed("amount", ADMISSIONS.amount)
 
 
-def stream_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_history(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Maintain the patient history from a stream of deliveries and return its versions."""
-    return _replayed(spark, data_dir, PatientHistory(), STREAMED_PATIENTS)
+    return _replayed(spark, data_dir, PatientHistory(), STREAMED_PATIENTS, in_order)
 
 
-def stream_admission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_admission_upsert(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Maintain the admission facts from a stream, against the stored dimensions, and return them."""
     job = facts.AdmissionUpsert(*read_tables(spark, data_dir, DIM_PATIENT, DIM_DOCTOR))
-    return _replayed(spark, data_dir, job, facts.STREAMED_STAYS).drop("diagnosis_code", "diagnosis_description")
+    stays = _replayed(spark, data_dir, job, facts.STREAMED_STAYS, in_order)
+    return stays.drop("diagnosis_code", "diagnosis_description")
 
 
-def stream_procedure_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_procedure_facts(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Add each procedure that isn't stored yet exactly once and return those added."""
     job = facts.ProcedureInsert(*read_tables(spark, data_dir, DIM_DOCTOR, FACT_PROCEDURE))
-    return _replayed(spark, data_dir, job, facts.STREAMED_PROCEDURES).select(
+    return _replayed(spark, data_dir, job, facts.STREAMED_PROCEDURES, in_order).select(
         "procedure_id",
         "admission_id",
         "procedure_date_key",
@@ -49,33 +53,35 @@ def stream_procedure_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_procedure_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_procedure_revenue(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Keep daily procedure volume and revenue up to date through corrections, and return them."""
-    return _replayed(spark, data_dir, facts.ProcedureRevenue(), facts.PROCEDURE_REVENUE)
+    return _replayed(spark, data_dir, facts.ProcedureRevenue(), facts.PROCEDURE_REVENUE, in_order).drop("priced_count")
 
 
-def stream_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_stays(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Keep a live board of open stays per room and return it."""
-    return _replayed(spark, data_dir, facts.OpenStays(), facts.ROOM_BOARD)
+    return _replayed(spark, data_dir, facts.OpenStays(), facts.ROOM_BOARD, in_order)
 
 
-def stream_null_key_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_null_key_monitor(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Watch three feeds for nulls in key fields and return the outcome per feed and delivery day."""
-    return _replayed(spark, data_dir, monitors.NullKeyMonitor(), monitors.NULL_KEY_OUTCOMES)
+    return _replayed(spark, data_dir, monitors.NullKeyMonitor(), monitors.NULL_KEY_OUTCOMES, in_order)
 
 
-def stream_feed_silence(spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 6, 2)) -> DataFrame:
+def stream_feed_silence(
+    spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 6, 2), in_order: bool = True
+) -> DataFrame:
     """Track the four feeds as they arrive and return each period in which one was overdue."""
-    return _replayed(spark, data_dir, monitors.FeedSilenceMonitor(clock), monitors.FEED_SILENCES)
+    return _replayed(spark, data_dir, monitors.FeedSilenceMonitor(clock), monitors.FEED_SILENCES, in_order)
 
 
-def stream_orphan_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orphan_procedures(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Match the procedure stream against the admission stream and return the procedures left without a stay."""
     job = monitors.OrphanProcedureMonitor(*read_tables(spark, data_dir, FACT_ADMISSION))
-    return _replayed(spark, data_dir, job, monitors.ORPHAN_ALERTS).select("procedure_id", "admission_id", STAMP)
+    return _replayed(spark, data_dir, job, monitors.ORPHAN_ALERTS, in_order).drop("due_at", "span")
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, result: Table) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, result: Table, in_order: bool) -> DataFrame:
     store = TableStore.scratch(spark, job.name)
-    replay(job, TableStore(spark, data_dir), store)
+    replay(job, TableStore(spark, data_dir), store, in_order=in_order)
     return store.read(result)

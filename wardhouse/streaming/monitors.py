@@ -47,7 +47,7 @@ class NullKeyMonitor(StreamJob):
     """Keeps one outcome per feed and delivery day: did any row lack a key field?"""
 
     name = "null_key_monitor"
-    inputs = tuple(feed.staged for feed in AUDITED_FEEDS)
+    inputs = tuple(feed.staged.only(STAMP, *feed.key_fields) for feed in AUDITED_FEEDS)
     output_mode = "complete"
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ class FeedSilenceMonitor(StreamJob):
     clock: datetime
 
     name = "feed_silence"
-    inputs = tuple(feed.staged for feed in FEEDS)
+    inputs = tuple(feed.staged.only(STAMP) for feed in FEEDS)
     output_mode = "complete"
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -114,7 +114,10 @@ class OrphanProcedureMonitor(StreamJob):
     grace_days: int = 1
 
     name = "orphan_procedures"
-    inputs = (PROCEDURES.staged, ADMISSIONS.staged)
+    inputs = (
+        PROCEDURES.staged.only("procedure_id", "admission_id", STAMP),
+        ADMISSIONS.staged.only("admission_id", STAMP),
+    )
 
     def transform(self, procedures: DataFrame, admissions: DataFrame) -> DataFrame:
         stamp = F.col(STAMP)
@@ -155,7 +158,7 @@ class OrphanProcedureMonitor(StreamJob):
         in_time = any_of([F.col("last_in_span") >= earliest, F.col("first_in_next_span") <= F.col("due_at")])
         undelivered = lookup(pending, store.read_draft(arrivals), ["admission_id", "span"]).where(~in_time)
         stored_ids = self.stored_stays.select("admission_id").distinct()
-        orphans = lookup(undelivered.select(*pending.columns), stored_ids, "admission_id", "left_anti", keys_like=pending)
+        orphans = lookup(undelivered[pending.columns], stored_ids, "admission_id", "left_anti", keys_like=pending)
         return [arrivals, store.write(ORPHAN_ALERTS, orphans.distinct(), spans)]
 
     def _span(self, time: Column) -> Column:

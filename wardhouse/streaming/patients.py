@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.dates import second_before
 from wardhouse.model import CURRENT_SLICE, DIM_PATIENT, PATIENTS, PATIENTS_RAW, STAMP, Table, by_month
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.rows import union_all
 from wardhouse.operators.versions import END, START, versions_at_every_change
-from wardhouse.runtime import materialize
+from wardhouse.runtime import checkpointed
 from wardhouse.sources.staging import delivered_states, identified
 from wardhouse.sources.store import Draft, TableStore, slices_in
 from wardhouse.streaming.runner import StreamJob
 
+_REPLACED_AT = f"{END} + INTERVAL 1 SECOND"
+
 # Even a delivery that changed nothing is kept: a late row before it can make it open a version.
 PATIENT_STATES = Table(
-    "patient_states", {name: PATIENTS_RAW.declared[name] for name in ("patient_id", STAMP, *PATIENTS.attributes)}
+    "patient_states", PATIENTS_RAW.only("patient_id", STAMP, *PATIENTS.attributes).declared, slice_by=by_month(STAMP)
 )
 STREAMED_PATIENTS = Table(
     "streamed_patients",
-    {name: DIM_PATIENT.declared[name] for name in ("patient_id", START, *PATIENTS.attributes, END, "is_current")},
-    slice_by=f"if(is_current, '{CURRENT_SLICE}', string({by_month(END)}))",
+    DIM_PATIENT.only("patient_id", START, *PATIENTS.attributes, END, "is_current").declared,
+    slice_by=f"if(is_current, '{CURRENT_SLICE}', string({by_month(_REPLACED_AT)}))",
 )
 
 
@@ -40,18 +42,19 @@ class PatientHistory(StreamJob):
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
         states = store.write(PATIENT_STATES, batch)
+        if not states.folders:
+            return []
+        first_month = min(map(int, states.folders))
+        months = {*states.folders, *(name for name in store.written_slices(PATIENT_STATES) if int(name) >= first_month)}
         arrivals = store.read_draft(states).groupBy("patient_id").agg(F.min(STAMP).alias("since"))
-        spans = store.read(STREAMED_PATIENTS).select("patient_id", START, END, "is_current")
-        unsettled = lookup(spans, arrivals, "patient_id", "inner").where(
-            F.col("is_current") | (F.col(END) >= second_before(F.col("since")))
-        )
-        slices = slices_in(unsettled, STREAMED_PATIENTS)
-        starts = arrivals.union(unsettled.select("patient_id", START))
-        rebuild = materialize(starts.groupBy("patient_id").agg(F.min("since").alias("since")), "rebuild")
-
-        replayed = lookup(store.read(PATIENT_STATES, after=states), rebuild, "patient_id", "inner")
-        replayed = delivered_states(replayed.where(f"{STAMP} >= since"), PATIENTS)
-        rebuilt = versions_at_every_change(replayed, "patient_id", STAMP, PATIENTS.tracked).drop("version_number")
-        kept = lookup(store.read(STREAMED_PATIENTS, slices), rebuild, "patient_id")
-        kept = kept.where(f"since IS NULL OR {START} < since").drop("since")
-        return [states, store.write(STREAMED_PATIENTS, kept.unionByName(rebuilt), slices)]
+        unsettled = F.expr(f"since IS NOT NULL AND (is_current OR {_REPLACED_AT} >= since)")
+
+        spans = store.read(STREAMED_PATIENTS, {CURRENT_SLICE, *months}).select("patient_id", END, "is_current")
+        slices = slices_in(lookup(spans, arrivals, "patient_id", "inner").where(unsettled), STREAMED_PATIENTS)
+        versions = checkpointed(lookup(store.read(STREAMED_PATIENTS, slices), arrivals, "patient_id"))
+        in_force = versions.where(unsettled).where(f"{START} < since").withColumnRenamed(START, STAMP)
+        recent = lookup(store.read(PATIENT_STATES, months, after=states), arrivals, "patient_id", "inner")
+
+        replayed = checkpointed(delivered_states(union_all([in_force, recent.where(f"{STAMP} >= since")]), PATIENTS))
+        rebuilt = versions_at_every_change(replayed, "patient_id", STAMP, PATIENTS.tracked)
+        return [states, store.write(STREAMED_PATIENTS, union_all([versions.where(~unsettled), rebuilt]), slices)]

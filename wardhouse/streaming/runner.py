@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.model import Table
+from wardhouse.functions.dates import moment
+from wardhouse.model import STAMP, Table
 from wardhouse.runtime import scratch_folder, side_by_side
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.store import Draft, TableStore, slices_in
@@ -21,8 +21,8 @@ class StreamJob(ABC):
     """What a streaming job reads, and what each batch does to the tables of a store.
 
     A job whose state stays small, such as a row per day, aggregates in `transform` and lets Spark
-    keep that state. A job that would keep a row per record for ever merges into its own table in
-    `write_batch` instead, as that table already holds those rows. No job drops late rows.
+    keep that state. State with a row per record, which can never expire because no job drops late
+    rows, is appended to a table in `write_batch` instead and so takes no executor memory.
     """
 
     name: ClassVar[str]
@@ -67,18 +67,24 @@ def start(job: StreamJob, landing: str, store: TableStore, every: str | None = N
     )
 
 
-def replay(job: StreamJob, staging: TableStore, store: TableStore, deliveries: int = 3) -> None:
-    """Backfill ``store`` by passing what is already staged through ``job``.
+def replay(job: StreamJob, staging: TableStore, store: TableStore, deliveries: int = 3, in_order: bool = True) -> None:
+    """Backfill a new ``store`` by passing what is already staged through ``job``.
 
-    The staged rows land unchanged in several deliveries of whole source files, in no particular
-    order. The job is started anew for each, as a scheduler would start it.
+    The staged rows land unchanged in several deliveries: by their stamps if ``in_order``, otherwise
+    as whole source files in no particular order. The job is started anew for each delivery, as a
+    scheduler would start it.
     """
     spark = store.spark
     landing = scratch_folder(spark, "landing")
+    staged = {table: staging.read(table.with_columns(source_file="string")) for table in job.inputs}
+    if in_order:
+        delivery = _share_of_time(staged[job.inputs[0]], deliveries)
+    else:
+        delivery = F.pmod(F.xxhash64("source_file"), F.lit(deliveries))
 
     def pack(table: Table) -> Folder:
         parcels = Folder(spark, f"{landing}/_packed/{table.name}")
-        rows = staging.read(table).withColumn("delivery", F.pmod(F.xxhash64("source_file"), F.lit(deliveries)))
+        rows = staged[table].select(*table.columns, delivery.alias("delivery"))
         rows.write.partitionBy("delivery").parquet(parcels.location)
         return parcels
 
@@ -90,10 +96,17 @@ def replay(job: StreamJob, staging: TableStore, store: TableStore, deliveries: i
         start(job, landing, store).awaitTermination()
 
 
-def merge(store: TableStore, table: Table, batch: DataFrame, key: str, settle: Callable[[DataFrame], DataFrame]) -> Draft:
-    """Merge ``batch`` into a table with one row per ``key``; ``settle`` reduces several rows of a key to one.
+def _share_of_time(rows: DataFrame, shares: int) -> Column:
+    """The number of a stamp's period, for periods that hold about equal shares of ``rows``. No stamp gives 0."""
+    bounds = F.percentile_approx(STAMP, [number / shares for number in range(shares)], 100)
+    starts = rows.agg(bounds).collect()[0][0] or []
+    return sum((F.when(F.col(STAMP) >= moment(time), 1).otherwise(0) for time in starts[1:]), F.lit(0))
 
-    Only slices that hold one of the batch's keys are read in full and rewritten.
+
+def rows_with_keys(store: TableStore, table: Table, keys: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The table's rows for the one-column, distinct ``keys``, and the slices that those rows lie in.
+
+    Of all other slices, only the key and the columns that name the slice are read.
     """
-    slices = slices_in(store.read(table).join(batch.select(key).distinct(), key, "left_semi"), table)
-    return store.write(table, settle(store.read(table, slices).select(*batch.columns).union(batch)), slices)
+    slices = slices_in(store.read(table).join(keys, keys.columns, "left_semi"), table)
+    return store.read(table, slices).join(keys, keys.columns, "left_semi"), slices
