@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wardhouse import model
+from wardhouse.catalog import Job
 from wardhouse.expected import expected_sql
 
-Job = Callable[..., DataFrame]
-
 INPUT_TABLES = (
     *(feed.staged for feed in model.FEEDS),
     *(feed.target for feed in model.FEEDS),
@@ -24,20 +20,9 @@ INPUT_TABLES = (
     model.DATA_QUALITY_AUDIT,
 )
 
-_PACKAGES = ("sources", "plans", "reports", "quality", "history", "streaming", "learning")
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def all_jobs() -> list[Job]:
-    modules = [importlib.import_module(f"wardhouse.{package}.jobs") for package in _PACKAGES]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in ``data_dir``."""
     database = duckdb.connect()

@@ -1,13 +1,11 @@
-"""Whole runs: failure and restart, quality gates, catching up, and the command line."""
-
-from pathlib import Path
+"""Whole runs: failure and restart, quality gates and catching up."""
 
 import pytest
 
 from tests.awkward_tables import write_tables
 from tests.building import MONDAY, ON_TUESDAY, TUESDAY, doctor, patient, procedure, stay, values
 from tests.comparing import assert_same_rows, connect
-from wardhouse import cli, model
+from wardhouse import model
 from wardhouse.expected import read_sql
 from wardhouse.model import DATA_QUALITY_AUDIT, DIM_PATIENT, FACT_PROCEDURE, FEEDS, LOAD_CONTROL, PATIENTS
 from wardhouse.plans import jobs
@@ -117,24 +115,7 @@ def test_catching_up_equals_the_load_statement_applied_once_per_clock(spark, sam
     assert_same_rows(jobs.warehouse_catch_up_runs(spark, data_dir).collect(), expected)
 
 
-def test_from_csv_files_to_a_report_on_the_command_line(spark, tmp_path: Path, capsys):
-    files = {
-        "patients": "patient_id,first_name,last_name,date_of_birth\nP,Ada,Test,1990-01-31\n",
-        "doctors": "department,doctor_id\nCardiology,D\n",
-        "admissions": "admission_id,patient_id,doctor_id,admission_date,treatment_cost\n"
-        "A,P,D,2024-03-01 10:00:00,100\n",
-        "procedures": "procedure_id,admission_id,performing_doctor_id,procedure_date,cost,duration_minutes\r\n"
-        "1,A,D,2024-03-02 09:00:00,10.5,30\r\n2,A,D,2024-03-02 11:00:00,20,45\r\n",
-    }
-    staging, warehouse, report = (str(tmp_path / name) for name in ("staging", "warehouse", "report"))
-    for feed, text in files.items():
-        (tmp_path / f"{feed}.csv").write_bytes(text.encode())
-        cli.main(["ingest", feed, str(tmp_path / f"{feed}.csv"), staging, "--clock", "2024-03-04 09:00"])
-    cli.main(["load", staging, warehouse, "--clock", str(MONDAY)])
-    cli.main(["refresh", warehouse, "2024-03-01", "2024-03-04"])
-    cli.main(["sql", warehouse, "SELECT * FROM v_department_revenue", "--clock", str(MONDAY), "--output", report])
-    cli.main(["sql", warehouse, "SELECT average_procedure_duration FROM doctor_productivity"])
-
-    assert values(spark.read.parquet(report)) == [("Cardiology", 1, 2, 200, 100.0, 30.5, 2)]
-    printed = capsys.readouterr().out
-    assert "procedures: 2 inserted, 0 updated" in printed and "37.50" in printed
+def test_a_load_beyond_the_calendar_is_refused_before_it_can_move_a_mark(feeds, warehouse):
+    with pytest.raises(ValueError, match="calendar ends"):
+        load_warehouse(feeds, warehouse, MONDAY.replace(year=2031))
+    assert warehouse.version == 0

@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.comparing import all_jobs, assert_matches_sql
+from tests.comparing import assert_matches_sql
+from wardhouse.catalog import all_jobs
 from wardhouse.expected import expected_sql
 
 each_stated_job = pytest.mark.parametrize(
-    "job", [job for job in all_jobs() if expected_sql(job)], ids=lambda job: job.__name__
+    "job", [job for job in all_jobs().values() if expected_sql(job)], ids=lambda job: job.__name__
 )
 
 

@@ -14,7 +14,7 @@ from tests.brute_force import edit_distance, least_connected
 from tests.building import frame, values
 from wardhouse.model import Table
 from wardhouse.operators import joins, sequences, similarity
-from wardhouse.operators.constraints import ConstraintViolation, broken_constraints, verify_constraints
+from wardhouse.operators.constraints import ConstraintViolation, count_violations, verify_constraints
 from wardhouse.operators.graphs import connected_components, reachable
 from wardhouse.operators.keys import with_new_keys
 from wardhouse.operators.quantiles import exact_quantiles
@@ -194,6 +194,7 @@ def test_each_kind_of_constraint_is_checked(spark):
     verify_constraints(child, frame(spark, child, *sound), tables.get)
 
     rows = frame(spark, child, *sound, (2, None, 9), (3, "c", 9), (4, "d", 8))
-    assert broken_constraints(child, rows, tables.get) == {"primary key id": 2, "foreign key up": 3, "not null name": 1}
+    violations = dict(count_violations(child, rows, tables.get).collect())
+    assert violations == {"primary key id": 2, "foreign key up": 3, "not null name": 1}
     with pytest.raises(ConstraintViolation, match="foreign key up"):
         verify_constraints(child, rows, tables.get)

@@ -45,6 +45,15 @@ def test_a_branch_of_plain_tables_changes_without_touching_them(spark, tmp_path)
     assert set(plain.rglob("*")) == files
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for name in "abc":
+        warehouse.append(EVENTS, frame(spark, EVENTS, (1, name), (2, name)))
+    rows = values(warehouse.read(EVENTS))
+    warehouse.compact(EVENTS, ["1"])
+    assert values(warehouse.read(EVENTS)) == rows
+    assert [len(warehouse.read(EVENTS, [month]).inputFiles()) for month in "12"] == [1, 3]
+
+
 def test_a_second_writer_is_refused(spark, warehouse):
     rival = TableStore(spark, warehouse.location)
     warehouse.append(NOTES, frame(spark, NOTES, ("first",)))

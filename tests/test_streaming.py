@@ -44,7 +44,8 @@ def test_a_late_row_takes_its_place_in_a_patients_history(deliver):
 
 def test_a_correction_takes_revenue_out_of_its_old_month(deliver):
     def revenue(*rows):
-        return values(deliver(facts.ProcedureRevenue(), PROCEDURES_RAW, *rows).read(facts.PROCEDURE_REVENUE))
+        days = deliver(facts.ProcedureRevenue(), PROCEDURES_RAW, *rows).read(facts.PROCEDURE_REVENUE)
+        return values(days, "procedure_day", "procedure_code", "procedure_count", "total_revenue")
 
     assert revenue(procedure("1", ON_TUESDAY)) == [(date(2024, 3, 2), "X", 1, 10)]
     moved = procedure("1", ON_WEDNESDAY, procedure_date=datetime(2024, 1, 5), cost=Decimal(7))

@@ -7,19 +7,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.catalog import all_jobs
 from wardhouse.defaults import CALENDAR
-from wardhouse.model import FEEDS
+from wardhouse.model import DATA_QUALITY_AUDIT, DIM_DOCTOR, DIM_PATIENT, FACT_ADMISSION, FACT_PROCEDURE, FEEDS
 from wardhouse.periods import Period
+from wardhouse.plans.audit import RUN_LOG
 from wardhouse.plans.dimensions import DOCTOR_HISTORY, NEW_IDS_ONLY, PATIENT_HISTORY
 from wardhouse.plans.full_load import LoadOptions, QualityGate, run_load
 from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_doctors
 from wardhouse.reports.views import publish_views
 from wardhouse.sources import csv_files
 from wardhouse.sources.store import TableStore
+from wardhouse.streaming import facts, monitors
+from wardhouse.streaming.files import FileIngest
+from wardhouse.streaming.patients import PatientHistory
+from wardhouse.streaming.runner import StreamJob, start
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_APPENDED_TABLES = {
+    table.name: table for feed in FEEDS for table in (feed.staged, feed.target, DATA_QUALITY_AUDIT, RUN_LOG)
+}
 
 
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -43,6 +52,29 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{feed}: {result.inserted} inserted, {result.updated} updated")
 
 
+def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Let a streaming job work off the deliveries that have landed since it last ran."""
+    read, calendar = TableStore(spark, arguments.warehouse).read, Period(*arguments.calendar)
+    jobs = (
+        FileIngest(),
+        PatientHistory(),
+        facts.AdmissionUpsert(read(DIM_PATIENT), read(DIM_DOCTOR), calendar),
+        facts.ProcedureInsert(read(DIM_DOCTOR), read(FACT_PROCEDURE), calendar),
+        facts.ProcedureRevenue(calendar),
+        facts.OpenStays(),
+        monitors.NullKeyMonitor(),
+        monitors.FeedSilenceMonitor(arguments.clock),
+        monitors.OrphanProcedureMonitor(read(FACT_ADMISSION)),
+    )
+    chosen = next(candidate for candidate in jobs if candidate.name == arguments.name)
+    start(chosen, arguments.landing, TableStore(spark, arguments.tables)).awaitTermination()
+
+
+def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a table that many loads have appended to as fewer, well-sized files."""
+    TableStore(spark, arguments.location).compact(_APPENDED_TABLES[arguments.table], arguments.slices or None)
+
+
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Recompute the daily, department and doctor summaries for a range of days."""
     warehouse, days = TableStore(spark, arguments.warehouse), Period(arguments.first, arguments.last)
@@ -55,7 +87,15 @@ def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a query over the warehouse's tables and report views."""
     warehouse = TableStore(spark, arguments.warehouse, arguments.version)
     publish_views(warehouse, arguments.clock, Period(*arguments.calendar))
-    result = spark.sql(arguments.query)
+    _deliver(spark.sql(arguments.query), arguments)
+
+
+def job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run one of the ready-made jobs, with its default dates, on a folder of tables."""
+    _deliver(all_jobs()[arguments.name](spark, arguments.tables), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -68,7 +108,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(action: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        sub.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
         sub.set_defaults(action=action)
         return sub
 
@@ -87,6 +126,17 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--up-to-clock", action="store_true", help="leave rows stamped after the clock for later")
     loading.add_argument("--refresh-touched-months", action="store_true", help="also summarise corrected months")
 
+    streaming = command(stream)
+    streaming.add_argument("name", choices=[kind.name for kind in StreamJob.__subclasses__()])
+    streaming.add_argument("landing", help="holds a folder of Parquet deliveries for each staging table")
+    streaming.add_argument("warehouse", help="only read, for dimension keys and stored ids")
+    streaming.add_argument("tables", help="where the job keeps its tables and checkpoint")
+
+    compacting = command(compact)
+    compacting.add_argument("location")
+    compacting.add_argument("table", choices=_APPENDED_TABLES)
+    compacting.add_argument("slices", nargs="*", help="such as 202405; default: all")
+
     refreshing = command(refresh)
     refreshing.add_argument("warehouse")
     refreshing.add_argument("first", type=date.fromisoformat)
@@ -96,10 +146,17 @@ def build_parser() -> argparse.ArgumentParser:
     querying.add_argument("warehouse")
     querying.add_argument("query")
     querying.add_argument("--version", type=int, help="read an earlier version of the warehouse")
-    querying.add_argument("--output", help="write the whole result to this new Parquet folder")
-    querying.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
 
-    for sub in (loading, querying):
+    running = command(job)
+    running.add_argument("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
+    running.add_argument("tables")
+
+    for sub in (querying, running):
+        sub.add_argument("--output", help="write the whole result to this new Parquet folder")
+        sub.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
+    for sub in (ingesting, loading, streaming, refreshing, querying):
+        sub.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    for sub in (loading, streaming, querying):
         sub.add_argument(
             "--calendar",
             nargs=2,

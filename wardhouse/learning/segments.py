@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import age_in_year
 from wardhouse.functions.measures import money_sum_or_zero
-from wardhouse.runtime import materialize, side_by_side
+from wardhouse.runtime import checkpointed, side_by_side
 
 PLAUSIBLE_AGES = (0, 110)
 
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
 _STARTS = 3
 
+# Patients are counted per cell of this many deviations, and the iterations run over the cells.
+_CELL_WIDTH = 0.1
+
 
 def patient_profiles(patients: DataFrame, stays: DataFrame, as_of: date) -> DataFrame:
     """Age, stays and total cost, over all versions, of each patient with a stay and a plausible age."""
@@ -37,7 +40,7 @@ def patient_profiles(patients: DataFrame, stays: DataFrame, as_of: date) -> Data
 
 def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add a k-means ``segment`` over standardised age, log stays and log cost. Segments are numbered by age."""
-    profiles = materialize(profiles, "profiles")
+    profiles = checkpointed(profiles)
     features = [F.col("age"), F.log1p("stays"), F.log1p(F.greatest("total_cost", F.lit(0)))]
     count, means, deviations = profiles.agg(
         F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
@@ -46,9 +49,14 @@ def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
 
     scaled = [(feature - mean) / (deviation or 1) for feature, mean, deviation in zip(features, means, deviations)]
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(_STARTS))
+    cell = F.array(*(F.rint(feature / _CELL_WIDTH) * _CELL_WIDTH for feature in scaled))
+    cells = profiles.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector(F.col("cell")))
+    cells = checkpointed(cells.sortWithinPartitions("cell"))
+    # The block solver fails when there are fewer distinct points than segments.
+    starts = (KMeans(k=segments, seed=seed, weightCol="count", solver="row") for seed in range(_STARTS))
+    fits = (partial(start.fit, cells) for start in starts)
     best = min(side_by_side(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     labels = F.lit([sorted(centres).index(centre) for centre in centres])
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     return best.transform(points).select(*profiles.columns, F.get(labels, F.col("prediction")).alias("segment"))

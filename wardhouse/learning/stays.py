@@ -2,6 +2,8 @@
 
 All three are ridge-penalised linear models over hashed features. Hashing needs no vocabulary, so
 the model's size is fixed however many codes there are, and null or unseen values simply add nothing.
+Stays with equal inputs are merged into one weighted example before fitting, so the optimizer's
+many passes run over the distinct inputs and not over the stays.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from wardhouse.operators.joins import lookup, star_join
 from wardhouse.periods import Period, day_key
 from wardhouse.reports.patients import READMISSION_DAYS, distinct_stays
 from wardhouse.reports.star import departments
-from wardhouse.runtime import materialize
+from wardhouse.runtime import checkpointed
 
 # A bill is flagged when it is this many times above or below the expected cost.
 COST_FLAG_RATIO = 3
@@ -40,10 +42,9 @@ _PRIOR_STAYS = 3.0
 def length_of_stay(stays: DataFrame, patients: DataFrame, doctors: DataFrame, cutoff: date) -> DataFrame:
     """Learn from stays admitted before ``cutoff`` and predict, from admission data, how long later ones last."""
     nights, admitted = F.col("length_of_stay_days"), F.col("admission_date_key")
-    described = _described(stays.select("admission_key", nights, *_STAY_COLUMNS), patients, doctors)
-    described = materialize(described.withColumn("label", F.log1p(F.when(nights >= 0, nights))), "stays")
+    described = checkpointed(_described(stays.select("admission_key", nights, *_STAY_COLUMNS), patients, doctors))
     training, scored = described.where(admitted < day_key(cutoff)), described.where(admitted >= day_key(cutoff))
-    return _regress(training.where(nights >= 0), scored, _KNOWN_AT_ADMISSION).select(
+    return _regress(training.where(nights >= 0), F.log1p(nights), scored, _KNOWN_AT_ADMISSION).select(
         "admission_key", nights.alias("actual_days"), F.round(F.expm1("prediction"), 2).alias("predicted_days")
     )
 
@@ -52,12 +53,11 @@ def treatment_cost(stays: DataFrame, patients: DataFrame, doctors: DataFrame, cu
     """Learn from billed stays admitted before ``cutoff`` what later ones should cost, and flag those far off."""
     nights, cost, admitted = F.col("length_of_stay_days"), F.col("treatment_cost"), F.col("admission_date_key")
     billed = stays.where((cost > 0) & (nights >= 0)).select("admission_key", nights, cost, *_STAY_COLUMNS)
-    described = _described(billed, patients, doctors).withColumns({"label": F.log(cost), **_length_features(nights)})
-    described = materialize(described, "stays")
+    described = checkpointed(_described(billed, patients, doctors)).withColumns(_length_features(nights))
     training, scored = described.where(admitted < day_key(cutoff)), described.where(admitted >= day_key(cutoff))
     expected = F.round(F.exp("prediction"), 2)
     flagged = any_of([cost > expected * COST_FLAG_RATIO, cost < expected / COST_FLAG_RATIO])
-    return _regress(training, scored, [*_KNOWN_AT_ADMISSION, *_length_features(nights)]).select(
+    return _regress(training, F.log(cost), scored, [*_KNOWN_AT_ADMISSION, *_length_features(nights)]).select(
         "admission_key", cost, expected.alias("expected_cost"), flagged.alias("flagged")
     )
 
@@ -71,17 +71,17 @@ def readmission_risk(stays: DataFrame, patients: DataFrame, doctors: DataFrame,
     known = _described(once, patients, doctors, keys_like=stays).withColumns(
         {"admitted": F.unix_date(key_day("admission_date_key")), "day": F.unix_date(key_day("discharge_date_key"))}
     )
-    known = materialize(known.where("patient_id IS NOT NULL AND admitted IS NOT NULL"), "stays")
+    known = checkpointed(known.where("patient_id IS NOT NULL AND admitted IS NOT NULL"))
     lengths = _length_features(F.col("day") - F.col("admitted"))
     discharges = lookup(known.where("day >= admitted"), _admission_history(known), ["patient_id", "day"])
-    discharges = materialize(discharges.withColumns({"label": F.expr("double(readmitted)"), **lengths}), "discharges")
+    discharges = checkpointed(discharges).withColumns(lengths)
 
     last_observed = scored_days.first - timedelta(days=READMISSION_DAYS + 1)
     training = discharges.where(F.col("discharge_date_key") <= day_key(last_observed))
     scored = discharges.where(scored_days.holds_key("discharge_date_key"))
     inputs = [*_KNOWN_AT_ADMISSION, *lengths, "stays_in_month", "stays_in_year"]
     risk = F.round("prediction", 4).alias("risk")
-    return _classify(training, scored, inputs).select("admission_key", "readmitted", risk)
+    return _classify(training, F.col("readmitted"), scored, inputs).select("admission_key", "readmitted", risk)
 
 
 def _described(
@@ -118,31 +118,34 @@ def _admission_history(stays: DataFrame) -> DataFrame:
     )
 
 
-def _regress(training: DataFrame, scored: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add a ``prediction`` of the ``label`` that stays within the labels seen. Null without training rows."""
-    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).collect()[0]
+def _regress(training: DataFrame, label: Column, scored: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add a ``prediction`` of ``label`` that stays within the labels seen. Null without training rows."""
+    examples = checkpointed(training.groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("count")))
+    count, lowest, highest = examples.agg(F.sum("count"), F.min("label"), F.max("label")).collect()[0]
     if lowest == highest:
         return scored.withColumn("prediction", F.lit(lowest).cast("double"))
-    predicted = _fit_and_apply(LinearRegression(solver="l-bfgs"), training, count, scored, inputs)
+    predicted = _fit_and_apply(LinearRegression(solver="l-bfgs"), examples, count, scored, inputs)
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
 
 
-def _classify(training: DataFrame, scored: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add a ``prediction``: the probability that the ``label`` is 1. Null without training rows."""
-    count, share = training.agg(F.count("*"), F.avg("label")).collect()[0]
-    if share in (None, 0, 1):
-        return scored.withColumn("prediction", F.lit(share).cast("double"))
-    predicted = _fit_and_apply(LogisticRegression(), training, count, scored, inputs)
+def _classify(training: DataFrame, outcome: Column, scored: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add a ``prediction``: the probability that ``outcome`` is true. Null without training rows."""
+    examples = checkpointed(training.groupBy(*inputs, outcome.cast("double").alias("label")).count())
+    count, lowest, highest = examples.agg(F.sum("count"), F.min("label"), F.max("label")).collect()[0]
+    if lowest == highest:
+        return scored.withColumn("prediction", F.lit(lowest).cast("double"))
+    predicted = _fit_and_apply(LogisticRegression(), examples, count, scored, inputs)
     return predicted.withColumn("prediction", vector_to_array(F.col("probability"))[1])
 
 
 def _fit_and_apply(
     estimator: LinearRegression | LogisticRegression,
-    training: DataFrame,
-    training_rows: int,
+    examples: DataFrame,
+    stay_count: int,
     scored: DataFrame,
     inputs: Sequence[str],
 ) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    estimator.setRegParam(_PRIOR_STAYS / training_rows).setStandardization(False).setMaxIter(_MOST_ITERATIONS)
-    return estimator.fit(hasher.transform(training)).transform(hasher.transform(scored))
+    estimator.setWeightCol("count").setMaxIter(_MOST_ITERATIONS)
+    estimator.setRegParam(_PRIOR_STAYS / stay_count).setStandardization(False)
+    return estimator.fit(hasher.transform(examples)).transform(hasher.transform(scored))

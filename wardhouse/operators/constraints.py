@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.functions.measures import count_sum
 from wardhouse.model import Table
 from wardhouse.operators.rows import union_all
 
@@ -15,8 +16,8 @@ class ConstraintViolation(ValueError):
     """Rows were refused because they break a rule of their table."""
 
 
-def broken_constraints(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> dict[str, int]:
-    """The number of ``rows`` that break each of the table's constraints; kept ones are left out.
+def count_violations(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """One row per ``constraint_name`` of the table, with the number of ``rows`` that break it as ``violations``.
 
     All constraints share one scan and one shuffle. Each row makes one claim per constraint, the
     parent tables (from ``read``) back the claims on their keys, and a missing required value makes
@@ -37,13 +38,15 @@ def broken_constraints(table: Table, rows: DataFrame, read: Callable[[Table], Da
         .agg(F.count_if(~F.col("backed")).alias("claims"), F.bool_or("backed").alias("backed"))
     )
     broken = values.where(F.when(F.col("rule") == 0, F.col("claims") > 1).otherwise(~F.col("backed")))
-    names = list(claims)
-    return {names[rule]: count for rule, count in sorted(broken.groupBy("rule").agg(F.sum("claims")).collect())}
+    counts = (
+        count_sum(F.when(F.col("rule") == rule, F.col("claims"))).alias(name) for rule, name in enumerate(claims)
+    )
+    return broken.agg(*counts).unpivot([], list(claims), "constraint_name", "violations")
 
 
 def verify_constraints(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> None:
-    """Raise `ConstraintViolation` unless `broken_constraints` finds nothing."""
-    broken = broken_constraints(table, rows, read)
+    """Raise `ConstraintViolation` if `count_violations` finds any."""
+    broken = count_violations(table, rows, read).where("violations > 0").collect()
     if broken:
-        details = ", ".join(f"{rule} ({count} rows)" for rule, count in broken.items())
+        details = ", ".join(f"{constraint} ({count} rows)" for constraint, count in broken)
         raise ConstraintViolation(f"{table.name} would break {details}")

@@ -13,7 +13,7 @@ from wardhouse.operators.constraints import verify_constraints
 from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
 from wardhouse.operators.versions import ChangeRule, expire_versions, open_versions, rows_needing_version
 from wardhouse.plans.control import LoadResult, reject_table, tracked_load
-from wardhouse.runtime import checkpointed, side_by_side
+from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import latest_deliveries
 from wardhouse.sources.store import TableStore
 
@@ -46,7 +46,7 @@ def load_dimension(
         opened, changed = opening.agg(F.count("*"), F.count_if("is_change")).collect()[0]
         rows = open_versions(with_new_keys(opening.select(feed.id, *feed.attributes), table.key, top_key), clock)
         if changed:
-            changes = opening.where("is_change")
+            changes = materialize(opening.where("is_change").select(feed.id), "changes")
             current = expire_versions(warehouse.read(table, [CURRENT_SLICE]), changes, feed.id, clock)
             versions = warehouse.write(table, rows.unionByName(current), replaces=[CURRENT_SLICE])
         else:

@@ -28,7 +28,7 @@ from wardhouse.operators.rows import union_all, update_from
 from wardhouse.periods import Period, slice_month
 from wardhouse.plans.control import LoadResult, reject_table, tracked_load
 from wardhouse.plans.dimensions import current_keys
-from wardhouse.runtime import checkpointed, side_by_side
+from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import after_mark, latest_deliveries
 from wardhouse.sources.store import NO_SLICE, Draft, TableStore, slice_of
 
@@ -138,15 +138,15 @@ def load_admissions(warehouse: TableStore, staged: DataFrame, clock: datetime, c
         rows = with_new_keys(accepted.where("stored_rows IS NULL").select(*table.columns[1:]), table.key, top_key)
         if rewritten:
             corrections = accepted.where("stored_rows > 0").select("admission_id", *CORRECTABLE, "updated_date")
-            rows = rows.unionByName(update_from(warehouse.read(table, rewritten), corrections, "admission_id"))
+            months = warehouse.read(table, rewritten)
+            rows = rows.unionByName(update_from(months, materialize(corrections, "corrections"), "admission_id"))
         facts, rejects = side_by_side(
             spark,
             lambda: warehouse.write(table, rows, rewritten),
             lambda: _write_rejects(warehouse, ADMISSIONS, batch, judged, clock),
         )
         verify_constraints(table, _values_set_by_load(warehouse.read_draft(facts), top_key, clock), warehouse.read)
-        months = _months([*new_slices, *rewritten])
-        result = LoadResult(2 * inserted + updated, inserted, updated, months)
+        result = LoadResult(2 * inserted + updated, inserted, updated, _months([*new_slices, *rewritten]))
         return load.succeed([facts, rejects], result)
 
 

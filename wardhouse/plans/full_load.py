@@ -91,6 +91,8 @@ def load_warehouse(
     Every feed publishes on its own. After an error the finished feeds stay loaded, the broken one
     is as it was, and running again completes the rest.
     """
+    if clock.date() > options.calendar.last:
+        raise ValueError(f"The calendar ends on {options.calendar.last}, so a load at {clock} would reject new facts")
     prepare_warehouse(warehouse, clock, options.calendar)
     staged = {feed: staging.read(feed.staged) for feed in FEEDS}
     if options.up_to_clock:

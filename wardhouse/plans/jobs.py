@@ -143,6 +143,12 @@ def load_patient_dimension(spark: SparkSession, data_dir: str, clock: datetime =
     return _loaded_dimension(spark, data_dir, PATIENTS, clock, PATIENT_HISTORY)
 
 
+def load_patient_real_changes(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
+    """Load patients so that a filled or cleared field makes a version, and a change of case or padding doesn't."""
+    rule = ChangeRule(PATIENTS.tracked, null_safe=True, ignore_case=True)
+    return _loaded_dimension(spark, data_dir, PATIENTS, clock, rule)
+
+
 def load_doctor_dimension(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Add unseen doctors to their dimension, ignoring changes to known ones, and return it."""
     return _loaded_dimension(spark, data_dir, DOCTORS, clock, NEW_IDS_ONLY)

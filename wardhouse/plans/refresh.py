@@ -43,24 +43,30 @@ def refresh_departments(
 
     Any day stands for its month. A month that no longer has stays loses its rows.
     """
-    slices = _slices(months, clock)
-    stays, doctors = warehouse.read(FACT_ADMISSION, slices), warehouse.read(DIM_DOCTOR)
-    fresh = summaries.department_performance(stays, doctors, current_only)
-    return _replace_months(warehouse, DEPARTMENT_PERFORMANCE, fresh, slices, clock)
+    months = [clock] if months is None else list(months)
+    stays = _read_months(warehouse, FACT_ADMISSION, "admission_date_key", months)
+    fresh = summaries.department_performance(stays, warehouse.read(DIM_DOCTOR), current_only)
+    return _replace_months(warehouse, DEPARTMENT_PERFORMANCE, fresh, months, clock)
 
 
 def refresh_doctors(warehouse: TableStore, clock: datetime, months: Iterable[date] | None = None) -> int:
     """Replace ``months``, by default the clock's, in the doctor summary and return the rows written."""
-    slices = _slices(months, clock)
-    stays, procedures = warehouse.read(FACT_ADMISSION, slices), warehouse.read(FACT_PROCEDURE, slices)
-    fresh = summaries.doctor_productivity(stays, procedures)
-    return _replace_months(warehouse, DOCTOR_PRODUCTIVITY, fresh, slices, clock)
+    months = [clock] if months is None else list(months)
+    fresh = summaries.doctor_productivity(
+        _read_months(warehouse, FACT_ADMISSION, "admission_date_key", months),
+        _read_months(warehouse, FACT_PROCEDURE, "procedure_date_key", months),
+    )
+    return _replace_months(warehouse, DOCTOR_PRODUCTIVITY, fresh, months, clock)
 
 
-def _replace_months(warehouse: TableStore, table: Table, rows: DataFrame, slices: set[str], clock: datetime) -> int:
-    warehouse.replace(table, rows.withColumn("created_date", moment(clock)), slices)
-    return warehouse.read(table, slices).count()
+def _read_months(warehouse: TableStore, table: Table, date_key: str, months: list[date]) -> DataFrame:
+    """The range adds nothing to the slices, except that Parquet can skip by it in a table that isn't sliced yet."""
+    slices = sorted(map(month_slice, months))
+    rows = warehouse.read(table, slices)
+    return rows.where(f"{date_key} BETWEEN {slices[0]}01 AND {slices[-1]}31") if slices else rows
 
 
-def _slices(months: Iterable[date] | None, clock: datetime) -> set[str]:
-    return {month_slice(month) for month in ([clock] if months is None else months)}
+def _replace_months(warehouse: TableStore, table: Table, rows: DataFrame, months: list[date], clock: datetime) -> int:
+    slices = set(map(month_slice, months))
+    warehouse.replace(table, rows.withColumn("created_date", moment(clock)), slices)
+    return warehouse.read(table, slices).count()

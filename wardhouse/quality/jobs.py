@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.defaults import CALENDAR, REPORT_CLOCK
 from wardhouse.model import (
     ADMISSIONS,
     ADMISSIONS_RAW,
+    DIM_DATE,
     DIM_DOCTOR,
+    DIM_TIME,
     DOCTORS,
     FACT_ADMISSION,
     FACT_FEEDS,
@@ -20,12 +24,14 @@ from wardhouse.model import (
     PATIENTS,
     PATIENTS_RAW,
     PROCEDURES_RAW,
+    Table,
 )
-from wardhouse.operators.constraints import ConstraintViolation
+from wardhouse.operators.constraints import ConstraintViolation, count_violations
 from wardhouse.operators.rows import labelled_union
 from wardhouse.plans.control import read_mark
-from wardhouse.quality import amounts, columns, identity, records
+from wardhouse.quality import amounts, columns, deliveries, identity, records, stays
 from wardhouse.runtime import materialize
+from wardhouse.sources.calendars import date_dimension, time_dimension
 from wardhouse.sources.store import TableStore, read_tables
 
 logger = logging.getLogger(__name__)
@@ -84,6 +90,18 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every primary key, foreign key and required column of the stored dimensions and facts."""
+    warehouse = TableStore(spark, data_dir)
+    generated = {DIM_DATE: date_dimension(spark, CALENDAR), DIM_TIME: time_dimension(spark)}
+
+    def read(table: Table) -> DataFrame:
+        return generated[table] if table in generated and not warehouse.has(table) else warehouse.read(table)
+
+    counts = {feed.target.name: count_violations(feed.target, read(feed.target), read) for feed in FEEDS}
+    return labelled_union("table_name", counts)
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank, distinct and long values in every column of the four feeds."""
     staging = TableStore(spark, data_dir)
@@ -112,12 +130,29 @@ def rows_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procedures_outside_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded procedures dated before their stay's admission or after its discharge."""
-    return records.outside_their_stay(*read_tables(spark, data_dir, FACT_PROCEDURE, FACT_ADMISSION))
+    return stays.outside_their_stay(*read_tables(spark, data_dir, FACT_PROCEDURE, FACT_ADMISSION))
+
+
+def stay_plausibility_check(spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK) -> DataFrame:
+    """Loaded stays whose dates, length or amounts can't be right, with each issue."""
+    return stays.implausible_stays(*read_tables(spark, data_dir, FACT_ADMISSION), clock.date())
+
+
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a feed delivered far more or far fewer rows than it usually does on that weekday."""
+    read = TableStore(spark, data_dir).read
+    return labelled_union("feed", {feed.name: deliveries.unusual_days(read(feed.staged), CALENDAR) for feed in FEEDS})
+
+
+def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records rest on each staged file, to judge the reach of a bad file and find obsolete ones."""
+    read = TableStore(spark, data_dir).read
+    return labelled_union("feed", {feed.name: deliveries.file_contributions(read(feed.staged), feed) for feed in FEEDS})
 
 
 def approx_busiest_doctors(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The doctor accounts that carry at least ``share`` of the procedure feed."""
-    return records.outsized_values(*read_tables(spark, data_dir, PROCEDURES_RAW), "performing_doctor_id", share)
+    return deliveries.outsized_values(*read_tables(spark, data_dir, PROCEDURES_RAW), "performing_doctor_id", share)
 
 
 def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

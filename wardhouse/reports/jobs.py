@@ -22,6 +22,7 @@ from wardhouse.model import (
 from wardhouse.periods import Period
 from wardhouse.reports import monitoring, occupancy, patients, revenue
 from wardhouse.reports.views import StandingReports
+from wardhouse.sources.calendars import date_dimension, time_dimension
 from wardhouse.sources.store import TableStore, read_tables
 
 
@@ -46,6 +47,12 @@ def department_revenue(spark: SparkSession, data_dir: str, clock: datetime = REP
     return report.orderBy(F.desc_nulls_last("total_revenue"), "department")
 
 
+def department_revenue_per_stay(spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK) -> DataFrame:
+    """The department report with each stay counted once, and kept even if its doctor's version has expired."""
+    report = _standing(spark, data_dir, clock).department_revenue(once_per_stay=True, current_only=False)
+    return report.orderBy(F.desc_nulls_last("total_revenue"), "department")
+
+
 def procedure_summary(
     spark: SparkSession, data_dir: str, clock: datetime = REPORT_CLOCK, min_count: int = 1
 ) -> DataFrame:
@@ -117,6 +124,12 @@ def daily_census(spark: SparkSession, data_dir: str, days: Period = STORED_HISTO
     return occupancy.census(*read_tables(spark, data_dir, FACT_ADMISSION, DIM_DOCTOR), days)
 
 
+def admissions_by_calendar(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
+    """When patients arrive: admissions by quarter, weekend and part of the day."""
+    stays = TableStore(spark, data_dir).read(FACT_ADMISSION)
+    return occupancy.arrival_pattern(stays, date_dimension(spark, calendar), time_dimension(spark))
+
+
 def shift_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges and procedures per department, weekday and shift."""
     return occupancy.workload(*read_tables(spark, data_dir, FACT_ADMISSION, FACT_PROCEDURE, DIM_DOCTOR))

@@ -146,6 +146,28 @@ def room_peaks(stays: DataFrame) -> DataFrame:
     )
 
 
+def arrival_pattern(stays: DataFrame, dates: DataFrame, times: DataFrame) -> DataFrame:
+    """Admissions by quarter, weekend or not, and part of the day, as the date and time dimensions class them."""
+    slots = stays.groupBy(
+        F.col("admission_date_key").alias("date_key"), F.col("admission_time_key").alias("time_key")
+    ).agg(
+        F.count("*").alias("stays"),
+        F.count_if(F.col("admission_type") == "Emergency").alias("emergencies"),
+        F.sum("length_of_stay_days").alias("nights"),
+        F.count("length_of_stay_days").alias("measured"),
+    )
+    return (
+        slots.join(dates, "date_key")
+        .join(times, "time_key")
+        .groupBy("year", "quarter", "is_weekend", "hour_description")
+        .agg(
+            F.sum("stays").alias("total_admissions"),
+            F.sum("emergencies").alias("emergency_admissions"),
+            mean(F.sum("nights"), F.sum("measured")).alias("avg_length_of_stay"),
+        )
+    )
+
+
 def workload(stays: DataFrame, procedures: DataFrame, doctors: DataFrame) -> DataFrame:
     """Admissions, discharges, procedures and procedure minutes per department, weekday and shift."""
 

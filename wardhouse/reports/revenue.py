@@ -46,6 +46,8 @@ def by_department(
     recent = stays.where(admitted.holds_key("admission_date_key"))
     recent = recent.select("admission_key", "patient_key", "doctor_key", "treatment_cost")
     placed = lookup(recent, departments(doctors, current_only), "doctor_key", "inner")
+    # Keys rise from load to load, so this bound lets the scan skip the procedures of most older stays.
+    procedures = procedures.where(F.col("admission_key") >= recent.agg(F.min("admission_key")).scalar())
     weight, cost = stay_weight(once_per_stay), F.col("treatment_cost")
     return (
         with_procedure_totals(placed, procedures)

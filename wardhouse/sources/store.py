@@ -180,6 +180,11 @@ class TableStore:
         """Write and publish ``rows`` in place of the given slices, or of the whole table."""
         self.publish(self.write(table, rows, slices))
 
+    def compact(self, table: Table, slices: Collection[str] | None = None) -> None:
+        """Rewrite the table, or some slices, as well-sized files. Many small appends make this worthwhile."""
+        rows = self.read(table, slices).withColumn(_SLICE_COLUMN, slice_of(table))
+        self.replace(table, rows.hint("rebalance", _SLICE_COLUMN), slices)
+
     def _new_folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
 

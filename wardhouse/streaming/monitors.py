@@ -48,7 +48,7 @@ class NullKeyMonitor(StreamJob):
 
     name = "null_key_monitor"
     inputs = tuple(feed.staged.only(STAMP, *feed.key_fields) for feed in AUDITED_FEEDS)
-    output_mode = "complete"
+    aggregates = True
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         rows = {
@@ -77,7 +77,7 @@ class FeedSilenceMonitor(StreamJob):
 
     name = "feed_silence"
     inputs = tuple(feed.staged.only(STAMP) for feed in FEEDS)
-    output_mode = "complete"
+    aggregates = True
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         return (

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,18 +16,22 @@ from wardhouse.runtime import scratch_folder, side_by_side
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.store import Draft, TableStore, slices_in
 
+# Spark keeps one state store per shuffle partition. A row per day needs few, on any cluster.
+_STATE_PARTITIONS = 4
+
 
 class StreamJob(ABC):
     """What a streaming job reads, and what each batch does to the tables of a store.
 
-    A job whose state stays small, such as a row per day, aggregates in `transform` and lets Spark
-    keep that state. State with a row per record, which can never expire because no job drops late
-    rows, is appended to a table in `write_batch` instead and so takes no executor memory.
+    A job whose state stays small, such as a row per day, `aggregates` in `transform`: Spark keeps
+    that state, and each batch is all of it. State with a row per record, which can never expire
+    because no job drops late rows, is appended to a table in `write_batch` instead, where it takes
+    no executor memory.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[Table, ...]]
-    output_mode: ClassVar[str] = "append"
+    aggregates: ClassVar[bool] = False
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -47,7 +51,8 @@ def start(job: StreamJob, landing: str, store: TableStore, every: str | None = N
     """
     for table in job.inputs:
         Folder(store.spark, f"{landing}/{table.name}").create()
-    reader = store.spark.readStream.option("recursiveFileLookup", True)
+    spark = _session_for_small_state(store.spark) if job.aggregates else store.spark
+    reader = spark.readStream.option("recursiveFileLookup", True)
     streams = [reader.schema(table.ddl).parquet(f"{landing}/{table.name}") for table in job.inputs]
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -59,7 +64,7 @@ def start(job: StreamJob, landing: str, store: TableStore, every: str | None = N
 
     return (
         job.transform(*streams)
-        .writeStream.outputMode(job.output_mode)
+        .writeStream.outputMode("complete" if job.aggregates else "append")
         .option("checkpointLocation", f"{store.location}/_checkpoints/{job.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply)
@@ -67,6 +72,14 @@ def start(job: StreamJob, landing: str, store: TableStore, every: str | None = N
     )
 
 
+def _session_for_small_state(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(setting, value)
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return session
+
+
 def replay(job: StreamJob, staging: TableStore, store: TableStore, deliveries: int = 3, in_order: bool = True) -> None:
     """Backfill a new ``store`` by passing what is already staged through ``job``.
 
