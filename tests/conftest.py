@@ -73,9 +73,9 @@ def as_if_huge(configure, monkeypatch) -> None:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> TableStore:
-    return TableStore(spark, str(tmp_path / "warehouse"))
+    return TableStore.open_or_create(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
 def staging(spark, tmp_path) -> TableStore:
-    return TableStore(spark, str(tmp_path / "staging"))
+    return TableStore.open_or_create(spark, str(tmp_path / "staging"))

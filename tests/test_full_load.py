@@ -115,6 +115,11 @@ def test_catching_up_equals_the_load_statement_applied_once_per_clock(spark, sam
     assert_same_rows(jobs.warehouse_catch_up_runs(spark, data_dir).collect(), expected)
 
 
+def test_a_mistyped_staging_location_is_an_error_not_an_empty_load(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run_load(spark, str(tmp_path / "stagign"), str(tmp_path / "warehouse"), MONDAY)
+
+
 def test_a_load_beyond_the_calendar_is_refused_before_it_can_move_a_mark(feeds, warehouse):
     with pytest.raises(ValueError, match="calendar ends"):
         load_warehouse(feeds, warehouse, MONDAY.replace(year=2031))

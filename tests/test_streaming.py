@@ -22,7 +22,7 @@ def deliver(spark, tmp_path):
     def run(job, table, *rows) -> TableStore:
         if rows:
             frame(spark, table, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing/{table.name}")
-        start(job, f"{tmp_path}/landing", TableStore(spark, f"{tmp_path}/store")).awaitTermination()
+        start(job, f"{tmp_path}/landing", TableStore.open_or_create(spark, f"{tmp_path}/store")).awaitTermination()
         return TableStore(spark, f"{tmp_path}/store")
 
     return run

@@ -34,7 +34,7 @@ _APPENDED_TABLES = {
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Stage a feed's CSV files that weren't ingested before, and quarantine their bad lines."""
     lines = csv_files.read_lines(spark, arguments.files, arguments.clock)
-    csv_files.ingest_lines(TableStore(spark, arguments.staging), lines, _FEEDS[arguments.feed])
+    csv_files.ingest_lines(TableStore.open_or_create(spark, arguments.staging), lines, _FEEDS[arguments.feed])
 
 
 def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -67,7 +67,7 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         monitors.OrphanProcedureMonitor(read(FACT_ADMISSION)),
     )
     chosen = next(candidate for candidate in jobs if candidate.name == arguments.name)
-    start(chosen, arguments.landing, TableStore(spark, arguments.tables)).awaitTermination()
+    start(chosen, arguments.landing, TableStore.open_or_create(spark, arguments.tables)).awaitTermination()
 
 
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:

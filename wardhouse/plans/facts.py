@@ -78,7 +78,7 @@ def judge_stays(
     delivered_ids = batch.select("admission_id").distinct()
     resent = lookup(facts.select("admission_id", "admission_date_key"), delivered_ids, "admission_id", "left_semi")
     stored = resent.groupBy("admission_id").agg(
-        F.count("*").alias("stored_rows"), F.collect_set(slice_of(FACT_ADMISSION)).alias("stored_slices")
+        F.count("*").alias("stored_rows"), F.sort_array(F.collect_set(slice_of(FACT_ADMISSION))).alias("stored_slices")
     )
     stays = star_join(
         latest_deliveries(batch, ADMISSIONS).join(stored, "admission_id", "left"),

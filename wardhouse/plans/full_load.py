@@ -80,7 +80,7 @@ def run_load(
     spark: SparkSession, staging: str, warehouse: str, clock: datetime, options: LoadOptions = LoadOptions()
 ) -> dict[str, LoadResult]:
     """Load the feeds at the ``staging`` location into the warehouse at ``warehouse``, which may be new."""
-    return load_warehouse(TableStore(spark, staging), TableStore(spark, warehouse), clock, options)
+    return load_warehouse(TableStore(spark, staging), TableStore.open_or_create(spark, warehouse), clock, options)
 
 
 def load_warehouse(

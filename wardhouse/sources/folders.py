@@ -22,9 +22,12 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._path.toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 

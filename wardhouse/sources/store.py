@@ -85,6 +85,8 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         root = Folder(spark, location)
+        if not root.exists():
+            raise FileNotFoundError(f"There are no tables at {location}")
         self.spark = spark
         self.location = root.location
         self._lock = threading.Lock()
@@ -105,14 +107,22 @@ class TableStore:
             }
             self.progress = {}
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, location: str) -> TableStore:
+        """The store at ``location``, which is new and empty if there is nothing yet."""
+        Folder(spark, location).create()
+        return cls(spark, location)
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> TableStore:
         """A new, empty store in shared scratch space."""
-        return cls(spark, scratch_folder(spark, label))
+        return cls.open_or_create(spark, scratch_folder(spark, label))
 
     def branch(self, location: str | None = None) -> TableStore:
         """A new store that starts with this one's tables, without copying them or writing here."""
-        other = TableStore(self.spark, location or scratch_folder(self.spark, "branch"), version=0)
+        other = TableStore.open_or_create(self.spark, location or scratch_folder(self.spark, "branch"))
+        if other._tables:
+            raise FileExistsError(f"There are tables at {other.location} already")
         other._advance(self._tables, self.progress)
         return other
 

@@ -28,6 +28,9 @@ NULL_KEY_OUTCOMES = Table(
         "check_result": "string",
     },
 )
+DELIVERY_DAYS = Table(
+    "delivery_days", {"feed": "string", "day": "date", "first_delivery": MOMENT, "last_delivery": MOMENT}
+)
 FEED_SILENCES = Table(
     "feed_silences", {"feed": "string", "last_delivery": MOMENT, "next_delivery": MOMENT, "silent_hours": "bigint"}
 )
@@ -71,6 +74,7 @@ class FeedSilenceMonitor(StreamJob):
     """Keeps the periods, up to ``clock``, in which a feed delivered nothing for over a day.
 
     Such a silence crosses a midnight, so each day's first and last stamp are all the state needed.
+    When every feed is silent there is no batch; `silences` of `DELIVERY_DAYS` answers at any time.
     """
 
     clock: datetime
@@ -88,12 +92,18 @@ class FeedSilenceMonitor(StreamJob):
         )
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        silences = (
-            batch.withColumn("next_delivery", F.lead("first_delivery").over(Window.partitionBy("feed").orderBy("day")))
-            .withColumn("silent_hours", hours_crossed("last_delivery", F.coalesce("next_delivery", moment(self.clock))))
-            .where(F.col("silent_hours") > OVERDUE_AFTER_HOURS)
-        )
-        return [store.write(FEED_SILENCES, silences, replaces=None)]
+        days = store.write(DELIVERY_DAYS, batch, replaces=None)
+        return [days, store.write(FEED_SILENCES, silences(store.read_draft(days), self.clock), replaces=None)]
+
+
+def silences(delivery_days: DataFrame, clock: datetime) -> DataFrame:
+    """The gaps of over a day between a feed's deliveries, or between its last one and ``clock``."""
+    next_delivery = F.lead("first_delivery").over(Window.partitionBy("feed").orderBy("day"))
+    return (
+        delivery_days.select("feed", "last_delivery", next_delivery.alias("next_delivery"))
+        .withColumn("silent_hours", hours_crossed("last_delivery", F.coalesce("next_delivery", moment(clock))))
+        .where(F.col("silent_hours") > OVERDUE_AFTER_HOURS)
+    )
 
 
 @dataclass(frozen=True)
