@@ -9,8 +9,9 @@ import pytest
 from tests.building import MONDAY, ON_TUESDAY, TUESDAY, WEDNESDAY, doctor, frame, patient, values
 from wardhouse.model import DIM_DOCTOR, DIM_PATIENT, DOCTORS, DOCTORS_RAW, LOAD_CONTROL, PATIENTS, PATIENTS_RAW
 from wardhouse.operators.versions import END, START
-from wardhouse.plans.control import LoadResult, reject_table
+from wardhouse.plans.control import LoadResult
 from wardhouse.plans.dimensions import DOCTOR_HISTORY, NEW_IDS_ONLY, PATIENT_HISTORY, load_dimension
+from wardhouse.plans.rejects import reject_table
 
 
 def load(warehouse, clock, *rows, rule=PATIENT_HISTORY):

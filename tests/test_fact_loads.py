@@ -22,10 +22,11 @@ from wardhouse.model import (
 )
 from wardhouse.operators.constraints import ConstraintViolation
 from wardhouse.periods import Period
-from wardhouse.plans.control import NEVER, LoadResult, reject_table
+from wardhouse.plans.control import NEVER, LoadResult
 from wardhouse.plans.facts import load_admissions, load_procedures
 from wardhouse.plans.full_load import prepare_warehouse
 from wardhouse.plans.late_parents import holding_table, release_late_facts
+from wardhouse.plans.rejects import reject_table
 
 
 @pytest.fixture(autouse=True)

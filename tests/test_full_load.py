@@ -11,14 +11,8 @@ from wardhouse.model import DATA_QUALITY_AUDIT, DIM_PATIENT, FACT_PROCEDURE, FEE
 from wardhouse.plans import jobs
 from wardhouse.plans.audit import RUN_LOG
 from wardhouse.plans.control import NEVER
-from wardhouse.plans.full_load import (
-    LoadOptions,
-    QualityCheckFailed,
-    QualityGate,
-    load_warehouse,
-    quarantine_table,
-    run_load,
-)
+from wardhouse.plans.full_load import LoadOptions, QualityCheckFailed, QualityGate, load_warehouse, run_load
+from wardhouse.plans.rejects import quarantine_table
 from wardhouse.plans.verification import control_totals
 from wardhouse.sources.store import TableStore
 

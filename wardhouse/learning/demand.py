@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import key_day
 from wardhouse.functions.measures import count_sum
 from wardhouse.periods import Period
-from wardhouse.reports.star import departments
+from wardhouse.reports.star import with_department
 
 # Each week of history weighs this much of the week after it.
 WEEKLY_DECAY = 0.8
@@ -27,20 +28,18 @@ def daily_admissions(stays: DataFrame, doctors: DataFrame, history: Period, hori
     plain sums, and all departments are fitted in one aggregation.
     """
     seen = Period(history.first, history.last + timedelta(days=horizon_days))
+    admitted = stays.where(seen.holds_key("admission_date_key")).select("doctor_key", "admission_date_key")
     daily = (
-        stays.where(seen.holds_key("admission_date_key"))
-        .groupBy("doctor_key", F.datediff(key_day("admission_date_key"), F.lit(history.last)).alias("ahead"))
-        .count()
-        .join(departments(doctors), "doctor_key", "left")
-        .groupBy("department", "ahead")
-        .agg(F.sum("count").alias("admissions"))
+        with_department(admitted, doctors)
+        .groupBy("department", F.datediff(key_day("admission_date_key"), F.lit(history.last)).alias("ahead"))
+        .agg(F.count("*").alias("admissions"))
     )
     ahead, weekday = F.col("ahead"), F.pmod("ahead", F.lit(7))
     past = F.when(ahead <= 0, F.col("admissions"))
     total_weight = sum(WEEKLY_DECAY ** (back // 7) for back in range(history.days))
+    days_seen = Counter(-back % 7 for back in range(history.days))
     weekday_means = [
-        (count_sum(F.when(weekday == -back % 7, past)) + _PRIOR_ADMISSIONS) / max(len(range(back, history.days, 7)), 1)
-        for back in (0, 6, 5, 4, 3, 2, 1)
+        (count_sum(F.when(weekday == day, past)) + _PRIOR_ADMISSIONS) / max(days_seen[day], 1) for day in range(7)
     ]
     fitted = daily.groupBy("department").agg(
         (F.sum(past * F.pow(WEEKLY_DECAY, F.floor(-ahead / 7))) / total_weight).alias("level"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.rows import union_all
-from wardhouse.runtime import materialize
+from wardhouse.runtime import materialize, on_every_core
 
 MOST_EDITS = 2
 
@@ -36,7 +36,8 @@ def close_pairs(records: DataFrame) -> DataFrame:
     same_text = texts.where("ids > 1").selectExpr(
         "block", "text AS text_a", "tiles AS tiles_a", "text AS text_b", "tiles AS tiles_b", "0 AS distance"
     )
-    return _id_pairs(same_text.unionByName(_close_texts(texts.where("texts > 1"))), records, texts)
+    different_texts = _close_texts(on_every_core(texts.where("texts > 1"), "block", "text"))
+    return _id_pairs(same_text.unionByName(different_texts), records, texts)
 
 
 def _close_texts(texts: DataFrame) -> DataFrame:

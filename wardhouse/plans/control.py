@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.model import FAILED, FEEDS, LOAD_CONTROL, MOMENT, READY, RUNNING, SUCCESS, Feed, Table
+from wardhouse.model import FAILED, FEEDS, LOAD_CONTROL, READY, RUNNING, SUCCESS, Feed
 from wardhouse.sources.store import Draft, TableStore
 
 # The mark of a feed that was never loaded.
@@ -19,7 +19,7 @@ NEVER = datetime(1900, 1, 1)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one feed's load did. What it could not use is in the feed's `reject_table`.
+    """What one feed's load did. What it could not use is in the feed's reject table.
 
     Attributes:
         records_loaded: the count kept in the control table.
@@ -32,11 +32,6 @@ class LoadResult:
     months: tuple[date, ...] = ()
 
 
-def reject_table(feed: Feed) -> Table:
-    """The feed's rows that a load could not use, whole and with the reason."""
-    return feed.side_table("rejects", reason="string", rejected_at=MOMENT)
-
-
 def write_initial_control_rows(warehouse: TableStore, clock: datetime) -> list[Draft]:
     """The control rows of a new warehouse: every feed ready, and nothing loaded."""
     row = {"last_load_date": NEVER, "last_successful_load": NEVER, "created_date": clock}

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.dates import moment
 from wardhouse.model import CURRENT_SLICE, DOCTORS, PATIENTS, Feed
 from wardhouse.operators.constraints import verify_constraints
 from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
 from wardhouse.operators.versions import ChangeRule, expire_versions, open_versions, rows_needing_version
-from wardhouse.plans.control import LoadResult, reject_table, tracked_load
+from wardhouse.plans.control import LoadResult, tracked_load
+from wardhouse.plans.rejects import write_rejects
 from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import latest_deliveries
 from wardhouse.sources.store import TableStore
@@ -29,19 +29,16 @@ def load_dimension(
 
     An unknown id gets its first version. An id that has changed by ``rule`` has its current
     versions expired and gets a successor. All of staging is read, whatever the mark, so that
-    corrections made in place are seen; for the same reason the reject table is replaced.
+    corrections made in place are seen.
     """
     table, spark = feed.target, warehouse.spark
     with tracked_load(warehouse, feed, clock) as load:
         stored = warehouse.read(table)
-        nameless = staged.where(F.isnull(feed.id)).withColumns(
-            {"reason": F.lit("null_id"), "rejected_at": moment(clock)}
-        )
         opening, top_key, rejects = side_by_side(
             spark,
             lambda: checkpointed(rows_needing_version(latest_deliveries(staged, feed), stored, feed.id, rule)),
             lambda: highest_key(stored, table.key),
-            lambda: warehouse.write(reject_table(feed), nameless, replaces=None),
+            lambda: write_rejects(warehouse, feed, staged, clock),
         )
         opened, changed = opening.agg(F.count("*"), F.count_if("is_change")).collect()[0]
         rows = open_versions(with_new_keys(opening.select(feed.id, *feed.attributes), table.key, top_key), clock)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import any_of
@@ -24,13 +24,14 @@ from wardhouse.model import (
 from wardhouse.operators.constraints import verify_constraints
 from wardhouse.operators.joins import lookup, star_join
 from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
-from wardhouse.operators.rows import union_all, update_from
+from wardhouse.operators.rows import update_from
 from wardhouse.periods import Period, slice_month
-from wardhouse.plans.control import LoadResult, reject_table, tracked_load
+from wardhouse.plans.control import LoadResult, tracked_load
 from wardhouse.plans.dimensions import current_keys
+from wardhouse.plans.rejects import write_rejects
 from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import after_mark, latest_deliveries
-from wardhouse.sources.store import NO_SLICE, Draft, TableStore, slice_of
+from wardhouse.sources.store import NO_SLICE, TableStore, slice_of
 
 # What a later delivery of a stay may change. Everything else is fixed when the stay is first loaded.
 CORRECTABLE = (
@@ -133,20 +134,21 @@ def load_admissions(warehouse: TableStore, staged: DataFrame, clock: datetime, c
             lambda: highest_key(stored, table.key),
         )
         accepted = judged.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
-        inserted, updated, new_slices, rewritten = _tally(accepted).collect()[0]
+        tally = _tally(accepted)
 
-        rows = with_new_keys(accepted.where("stored_rows IS NULL").select(*table.columns[1:]), table.key, top_key)
-        if rewritten:
+        rows = with_new_keys(accepted.where("stored_rows IS NULL"), table.key, top_key).select(*table.columns)
+        if tally.updated:
             corrections = accepted.where("stored_rows > 0").select("admission_id", *CORRECTABLE, "updated_date")
-            months = warehouse.read(table, rewritten)
+            months = warehouse.read(table, tally.updated_slices)
             rows = rows.unionByName(update_from(months, materialize(corrections, "corrections"), "admission_id"))
         facts, rejects = side_by_side(
             spark,
-            lambda: warehouse.write(table, rows, rewritten),
-            lambda: _write_rejects(warehouse, ADMISSIONS, batch, judged, clock),
+            lambda: warehouse.write(table, rows, replaces=tally.updated_slices),
+            lambda: write_rejects(warehouse, ADMISSIONS, batch, clock, judged),
         )
         verify_constraints(table, _values_set_by_load(warehouse.read_draft(facts), top_key, clock), warehouse.read)
-        result = LoadResult(2 * inserted + updated, inserted, updated, _months([*new_slices, *rewritten]))
+        touched = _months([*tally.inserted_slices, *tally.updated_slices])
+        result = LoadResult(2 * tally.inserted + tally.updated, tally.inserted, tally.updated, touched)
         return load.succeed([facts, rejects], result)
 
 
@@ -165,7 +167,7 @@ def load_procedures(warehouse: TableStore, staged: DataFrame, clock: datetime, c
         facts, rejects = side_by_side(
             spark,
             lambda: warehouse.write(table, rows.withColumn("created_date", moment(clock))),
-            lambda: _write_rejects(warehouse, PROCEDURES, batch, judged, clock),
+            lambda: write_rejects(warehouse, PROCEDURES, batch, clock, judged),
         )
         written = warehouse.read_draft(facts)
         verify_constraints(table, written, warehouse.read)
@@ -181,15 +183,16 @@ def _null_or_outside(calendar: Period, column: str) -> Column:
     return ~any_of([calendar.holds_time(column)])
 
 
-def _tally(accepted: DataFrame) -> DataFrame:
-    """One row: the inserts, the facts overwritten, and the slices that each of the two lie in."""
+def _tally(accepted: DataFrame) -> Row:
+    """How many facts are to be inserted and updated, and the slices that each of the two lie in."""
     is_new = F.isnull("stored_rows")
-    return accepted.select("*", F.posexplode_outer("stored_slices").alias("nth", "stored_slice")).agg(
-        F.count_if(is_new),
-        count_sum(F.when(F.col("nth") == 0, F.col("stored_rows"))),
-        F.collect_set(F.when(is_new, slice_of(FACT_ADMISSION))),
-        F.collect_set("stored_slice"),
+    totals = accepted.select("*", F.posexplode_outer("stored_slices").alias("nth", "stored_slice")).agg(
+        F.count_if(is_new).alias("inserted"),
+        count_sum(F.when(F.col("nth") == 0, F.col("stored_rows"))).alias("updated"),
+        F.collect_set(F.when(is_new, slice_of(FACT_ADMISSION))).alias("inserted_slices"),
+        F.collect_set("stored_slice").alias("updated_slices"),
     )
+    return totals.collect()[0]
 
 
 def _values_set_by_load(written: DataFrame, top_key: int, clock: datetime) -> DataFrame:
@@ -199,11 +202,5 @@ def _values_set_by_load(written: DataFrame, top_key: int, clock: datetime) -> Da
     return written.where(F.col("updated_date") == moment(clock)).withColumns(kept)
 
 
-def _write_rejects(warehouse: TableStore, feed: Feed, batch: DataFrame, judged: DataFrame, clock: datetime) -> Draft:
-    nameless = batch.where(F.isnull(feed.id)).withColumn("reason", F.lit("null_id"))
-    rejects = union_all([nameless, judged.where("reason IS NOT NULL")])
-    return warehouse.write(reject_table(feed), rejects.withColumn("rejected_at", moment(clock)))
-
-
 def _months(slices: Iterable[str]) -> tuple[date, ...]:
     return tuple(sorted({slice_month(name) for name in slices if name != NO_SLICE}))

@@ -21,12 +21,10 @@ from wardhouse.model import (
     DOCTORS,
     FEEDS,
     LOAD_CONTROL,
-    MOMENT,
     PATIENTS,
     PROCEDURES,
     STAMP,
     Feed,
-    Table,
 )
 from wardhouse.operators.versions import ChangeRule
 from wardhouse.periods import Period
@@ -35,9 +33,10 @@ from wardhouse.plans.control import LoadResult, write_initial_control_rows
 from wardhouse.plans.dimensions import NEW_IDS_ONLY, PATIENT_HISTORY, load_dimension
 from wardhouse.plans.facts import load_admissions, load_procedures
 from wardhouse.plans.refresh import refresh_days, refresh_departments
+from wardhouse.plans.rejects import write_quarantine
 from wardhouse.runtime import side_by_side
 from wardhouse.sources.calendars import date_dimension, time_dimension
-from wardhouse.sources.store import Draft, TableStore
+from wardhouse.sources.store import TableStore
 
 
 class QualityGate(StrEnum):
@@ -71,11 +70,6 @@ class LoadOptions:
     refresh_touched_months: bool = False
 
 
-def quarantine_table(feed: Feed) -> Table:
-    """The feed's staged rows that lack a key field, whole and with the names of those fields."""
-    return feed.side_table("quarantine", failed_columns="array<string>", quarantined_at=MOMENT)
-
-
 def run_load(
     spark: SparkSession, staging: str, warehouse: str, clock: datetime, options: LoadOptions = LoadOptions()
 ) -> dict[str, LoadResult]:
@@ -138,7 +132,7 @@ class _Run:
         if gate is QualityGate.STRICT and failures:
             raise QualityCheckFailed("; ".join(failures))
         if gate is QualityGate.QUARANTINE:
-            writes = (partial(self._write_quarantine, feed) for feed in FEEDS)
+            writes = (partial(write_quarantine, self.warehouse, feed, self.staged[feed], self.clock) for feed in FEEDS)
             self.warehouse.publish(*side_by_side(self.warehouse.spark, *writes))
             self.staged = {feed: rows.where(~any_null(feed.key_fields)) for feed, rows in self.staged.items()}
         return len(findings)
@@ -166,10 +160,3 @@ class _Run:
             lambda: refresh_departments(self.warehouse, self.clock, [self.clock, *touched]),
         )
         return sum(written)
-
-    def _write_quarantine(self, feed: Feed) -> Draft:
-        """All of staging is checked in every run, so the quarantine is replaced and not added to."""
-        failed = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in feed.key_fields)))
-        rows = self.staged[feed].where(any_null(feed.key_fields))
-        rows = rows.withColumns({"failed_columns": failed, "quarantined_at": moment(self.clock)})
-        return self.warehouse.write(quarantine_table(feed), rows, replaces=None)

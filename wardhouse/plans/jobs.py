@@ -37,12 +37,13 @@ from wardhouse.operators.rows import labelled_union, union_all
 from wardhouse.operators.versions import ChangeRule
 from wardhouse.periods import Period, month_slice
 from wardhouse.plans.audit import RUN_LOG, audit_null_keys
-from wardhouse.plans.control import LoadResult, reject_table
+from wardhouse.plans.control import LoadResult
 from wardhouse.plans.dimensions import DOCTOR_HISTORY, NEW_IDS_ONLY, PATIENT_HISTORY, load_dimension
 from wardhouse.plans.facts import load_admissions, load_procedures
-from wardhouse.plans.full_load import LoadOptions, QualityGate, prepare_warehouse, quarantine_table, run_load
+from wardhouse.plans.full_load import LoadOptions, QualityGate, prepare_warehouse, run_load
 from wardhouse.plans.late_parents import release_late_facts
 from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_doctors
+from wardhouse.plans.rejects import quarantine_table, reject_table
 from wardhouse.plans.verification import column_changes, control_totals
 from wardhouse.reports.views import publish_views
 from wardhouse.runtime import scratch_folder

@@ -14,7 +14,7 @@ from wardhouse.model import MEAN, MONEY
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.quantiles import exact_quantiles
 from wardhouse.operators.rows import greatest_row, union_all
-from wardhouse.reports.star import departments
+from wardhouse.reports.star import with_department
 from wardhouse.runtime import materialize
 
 # The quartile sketch misses a rank by at most one row in this many.
@@ -132,13 +132,11 @@ def _moments(counts: DataFrame) -> DataFrame:
 
 def revenue_changes(stays: DataFrame, doctors: DataFrame, threshold: Decimal = Decimal("0.5")) -> DataFrame:
     """Each department's monthly revenue against the calendar month before, flagged beyond ``threshold``."""
+    dated = stays.where("admission_date_key IS NOT NULL").select("doctor_key", "admission_date_key", "treatment_cost")
     monthly = (
-        stays.where("admission_date_key IS NOT NULL")
-        .groupBy("doctor_key", key_month("admission_date_key").alias("metric_month"))
-        .agg(F.sum("treatment_cost").alias("revenue"))
-        .join(departments(doctors), "doctor_key")
-        .groupBy("department", "metric_month")
-        .agg(money_sum("revenue").alias("revenue"))
+        with_department(dated, doctors, "inner")
+        .groupBy("department", key_month("admission_date_key").alias("metric_month"))
+        .agg(money_sum("treatment_cost").alias("revenue"))
     )
     in_order = Window.partitionBy("department").orderBy("metric_month")
     adjacent = F.lag("metric_month").over(in_order) == F.add_months("metric_month", -1)

@@ -18,7 +18,7 @@ from wardhouse.functions.dates import key_day, key_minutes, minutes_moment, week
 from wardhouse.functions.measures import count_sum, mean
 from wardhouse.operators.rows import union_all
 from wardhouse.periods import Period, day_key
-from wardhouse.reports.star import departments
+from wardhouse.reports.star import with_department
 from wardhouse.sources.calendars import date_dimension
 
 TREND_WINDOW = timedelta(days=30)
@@ -66,7 +66,8 @@ def room_days(stays: DataFrame, days: Period) -> DataFrame:
 
 def census(stays: DataFrame, doctors: DataFrame, days: Period) -> DataFrame:
     """Admissions, discharges and midnight occupancy per department for every one of ``days``."""
-    movements = _daily_movements(stays, "doctor_key", days).join(departments(doctors), "doctor_key", "left")
+    placed = with_department(stays.select("doctor_key", "admission_date_key", "discharge_date_key"), doctors)
+    movements = _daily_movements(placed, "department", days)
     # An empty movement on the first day makes every department's rows start there.
     counts = ("admissions", "discharges", "change")
     opening = F.struct(F.lit(days.first).alias("day"), *(F.lit(0).cast("long").alias(name) for name in counts))
@@ -131,7 +132,7 @@ def room_peaks(stays: DataFrame) -> DataFrame:
         for event in ("admission", "discharge")
     )
     spans = stays.select("room_number", arrival.alias("arrival"), departure.alias("departure"))
-    spans = spans.dropna(subset=["room_number", "arrival"]).where("departure IS NULL OR departure > arrival")
+    spans = spans.where("room_number IS NOT NULL AND coalesce(departure > arrival, arrival IS NOT NULL)")
     moments = (
         spans.select("room_number", _arrival_and_departure(F.col("arrival"), F.col("departure")))
         .where("at IS NOT NULL")
@@ -192,14 +193,9 @@ def workload(stays: DataFrame, procedures: DataFrame, doctors: DataFrame) -> Dat
     measures["procedure_minutes"] = count_sum(F.greatest("duration_minutes", F.lit(0)))
     # The same weekday in the first week of 1970 stands in for the name until the rows are few.
     weekday = F.date_from_unix_date(F.pmod(F.unix_date(key_day("date_key")), F.lit(7)))
-    per_doctor = (
-        events.where("date_key IS NOT NULL AND time_key IS NOT NULL")
-        .groupBy("doctor_key", weekday.alias("weekday"), shift_name(F.expr("time_key div 100")).alias("shift"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
     return (
-        per_doctor.join(departments(doctors), "doctor_key", "left")
-        .groupBy("department", "weekday", "shift")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        with_department(events.where("date_key IS NOT NULL AND time_key IS NOT NULL"), doctors)
+        .groupBy("department", weekday.alias("weekday"), shift_name(F.expr("time_key div 100")).alias("shift"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select("department", weekday_name("weekday").alias("day_name"), "shift", *measures)
     )

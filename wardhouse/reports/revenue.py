@@ -12,7 +12,7 @@ from wardhouse.functions.dates import key_month
 from wardhouse.functions.measures import mean, money_sum, money_sum_or_zero, whole_mean
 from wardhouse.operators.joins import lookup
 from wardhouse.periods import Period, add_months
-from wardhouse.reports.star import departments, stay_weight, with_patient_and_department, with_procedure_totals
+from wardhouse.reports.star import stay_weight, with_department, with_patient_and_department, with_procedure_totals
 
 DEPARTMENT_WINDOW_MONTHS = 3
 PROCEDURE_WINDOW_MONTHS = 6
@@ -45,7 +45,7 @@ def by_department(
     """
     recent = stays.where(admitted.holds_key("admission_date_key"))
     recent = recent.select("admission_key", "patient_key", "doctor_key", "treatment_cost")
-    placed = lookup(recent, departments(doctors, current_only), "doctor_key", "inner")
+    placed = with_department(recent, doctors, "inner", current_only)
     # Keys rise from load to load, so this bound lets the scan skip the procedures of most older stays.
     procedures = procedures.where(F.col("admission_key") >= recent.agg(F.min("admission_key")).scalar())
     weight, cost = stay_weight(once_per_stay), F.col("treatment_cost")
@@ -120,22 +120,20 @@ def rollup(stays: DataFrame, procedures: DataFrame, patients: DataFrame, doctors
 
 def claim_coverage(stays: DataFrame, patients: DataFrame) -> DataFrame:
     """Claims against treatment cost per insurer and discharge month. A missing claim counts as zero."""
-    cost, claim = F.col("treatment_cost"), F.coalesce("insurance_claim_amount", F.lit(0))
-    billed = stays.where(F.col("discharge_date_key").isNotNull() & cost.isNotNull())
-    per_patient = billed.groupBy("patient_key", key_month("discharge_date_key").alias("discharge_month")).agg(
-        F.count("*").alias("stays"),
-        F.sum(cost).alias("cost"),
-        F.sum(claim).alias("claimed"),
-        F.count_if(claim > cost).alias("overclaimed"),
+    billed = stays.where("discharge_date_key IS NOT NULL AND treatment_cost IS NOT NULL").select(
+        "patient_key",
+        key_month("discharge_date_key").alias("discharge_month"),
+        F.col("treatment_cost").alias("cost"),
+        F.expr("coalesce(insurance_claim_amount, 0.00)").alias("claim"),
     )
     return (
-        per_patient.join(patients.select("patient_key", "insurance_provider"), "patient_key", "left")
+        lookup(billed, patients.select("patient_key", "insurance_provider"), "patient_key")
         .groupBy("insurance_provider", "discharge_month")
         .agg(
-            F.sum("stays").alias("stays"),
+            F.count("*").alias("stays"),
             money_sum("cost").alias("total_cost"),
-            money_sum("claimed").alias("total_claimed"),
-            F.try_divide(F.sum("claimed").cast("double"), F.sum("cost").cast("double")).alias("coverage"),
-            F.sum("overclaimed").alias("overclaimed_stays"),
+            money_sum("claim").alias("total_claimed"),
+            F.try_divide(F.sum("claim").cast("double"), F.sum("cost").cast("double")).alias("coverage"),
+            F.count_if(F.col("claim") > F.col("cost")).alias("overclaimed_stays"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import star_join
+from wardhouse.operators.joins import lookup, star_join
 
 
 def with_procedure_totals(stays: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -34,6 +34,11 @@ def departments(doctors: DataFrame, current_only: bool = False) -> DataFrame:
     return (doctors.where("is_current") if current_only else doctors).select("doctor_key", "department")
 
 
+def with_department(rows: DataFrame, doctors: DataFrame, how: str = "left", current_only: bool = False) -> DataFrame:
+    """Add the ``department`` of the version that ``doctor_key`` names. An inner join drops rows without one."""
+    return lookup(rows, departments(doctors, current_only), "doctor_key", how)
+
+
 def with_patient_and_department(
     stays: DataFrame, patients: DataFrame, doctors: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from wardhouse.functions.measures import count_sum, mean, money_sum, money_sum_o
 from wardhouse.model import MEAN, SCORE, TOTAL
 from wardhouse.operators.rows import union_all
 from wardhouse.periods import Period, day_key
-from wardhouse.reports.star import departments, stay_weight, with_procedure_totals
+from wardhouse.reports.star import stay_weight, with_department, with_procedure_totals
 from wardhouse.sources.calendars import date_dimension
 
 # The summary table assumes that this share of stays returns. `reports.patients` has the true rate.
@@ -85,29 +85,21 @@ def daily_metrics(stays: DataFrame, procedures: DataFrame, days: Period, once_pe
 def department_performance(stays: DataFrame, doctors: DataFrame, current_only: bool = True) -> DataFrame:
     """Measures per department and admission month, for every month in ``stays``.
 
-    With ``current_only``, stays bound to a doctor's expired version drop out. Stays are summed per
-    doctor and month before the join, which leaves no hot doctor.
+    With ``current_only``, stays bound to a doctor's expired version drop out.
     """
-    per_doctor = (
-        stays.where("admission_date_key IS NOT NULL")
-        .groupBy("doctor_key", key_month("admission_date_key").alias("metric_month"))
-        .agg(
-            F.count("*").alias("stays"),
-            F.sum("length_of_stay_days").alias("nights"),
-            F.count("length_of_stay_days").alias("measured"),
-            F.sum("treatment_cost").alias("revenue"),
-        )
+    dated = stays.where("admission_date_key IS NOT NULL").select(
+        "doctor_key", key_month("admission_date_key").alias("metric_month"), "length_of_stay_days", "treatment_cost"
     )
-    nights, measured = F.sum("nights"), F.sum("measured")
+    nights, measured = F.sum("length_of_stay_days"), F.count("length_of_stay_days")
     return (
-        per_doctor.join(departments(doctors, current_only), "doctor_key")
+        with_department(dated, doctors, "inner", current_only)
         .groupBy("department", "metric_month")
         .agg(
-            F.sum("stays").alias("total_admissions"),
+            F.count("*").alias("total_admissions"),
             rounded_mean(nights, measured).alias("average_length_of_stay"),
-            money_sum("revenue").alias("total_revenue"),
+            money_sum("treatment_cost").alias("total_revenue"),
             satisfaction_score(mean(nights, measured)).alias("patient_satisfaction_score"),
-            (F.sum("stays") * F.lit(ASSUMED_READMISSION_SHARE)).cast(MEAN).alias("readmission_rate"),
+            (F.count("*") * F.lit(ASSUMED_READMISSION_SHARE)).cast(MEAN).alias("readmission_rate"),
         )
     )
 

@@ -53,6 +53,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def on_every_core(rows: DataFrame, *identity: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, ahead of work that is dear per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *identity)
+
+
 def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster.
 

@@ -18,7 +18,7 @@ from wardhouse.functions.measures import money_sum
 from wardhouse.functions.text import empty_to_null
 from wardhouse.model import ADMISSION_FILE_LINES, MOMENT, MONEY, STAMP, TOTAL, Feed, Table
 from wardhouse.operators.joins import lookup
-from wardhouse.runtime import checkpointed, materialize, side_by_side
+from wardhouse.runtime import checkpointed, materialize, on_every_core, side_by_side
 from wardhouse.sources.store import Draft, TableStore
 
 # Possessive quantifiers keep the matcher from recursing, so lines of any length are safe.
@@ -83,37 +83,13 @@ def read_lines(spark: SparkSession, location: str, received_at: datetime) -> Dat
     )
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed columns to each line, with ``accepted`` and, for a rejected line, ``reason``.
-
-    Headers and empty lines are neither accepted nor rejected.
-    """
-    columns, types = [feed.id, *feed.attributes], feed.staged.types
-    fields = lookup(lines, _headers(lines, columns), "source_file").withColumn("fields", _split(F.col("line_text")))
-    texts = fields.select(
-        *lines.columns,
-        F.when(F.isnull("header_fields"), "no_header")
-        .when(F.isnull("fields"), "broken_quoting")
-        .when(F.size("fields") != F.col("header_fields"), "wrong_field_count")
-        .alias("reason"),
-        *(empty_to_null(_unquote(F.get("fields", F.col(f"place_of_{name}")))).alias(name) for name in columns),
-    )
-    values = {name: _typed(F.col(name), types[name]) for name in columns}
-    invalid = [
-        F.when(F.col(name).isNotNull() & value.isNull(), f"invalid_{name}")
-        for name, value in values.items()
-        if types[name] != "string"
-    ]
-    reason = F.when(_is_data_line(), F.coalesce(F.col("reason"), *invalid))
-    parsed = texts.withColumns({**values, "reason": reason, STAMP: F.col("received_at")})
-    return parsed.withColumn("accepted", _is_data_line() & F.isnull("reason"))
-
-
 def draft_ingestion(staging: TableStore, lines: DataFrame, feed: Feed) -> list[Draft]:
     """Write, without publishing, the staged rows, rejected lines and ledger rows of files not seen before."""
     ledger = ledger_table(feed)
-    unseen = lookup(lines, staging.read(ledger).select("source_file"), "source_file", "left_anti")
-    parsed = checkpointed(parse_lines(unseen, feed).withColumn("line_text", F.expr("if(accepted, NULL, line_text)")))
+    ingested = staging.read(ledger).select("source_file")
+    unseen = lookup(on_every_core(lines, "source_file", "line_number"), ingested, "source_file", "left_anti")
+    headed = lookup(unseen, _headers(lines, [feed.id, *feed.attributes]), "source_file", keys_like=lines)
+    parsed = checkpointed(_parse_lines(headed, feed).withColumn("line_text", F.expr("if(accepted, NULL, line_text)")))
     files = parsed.groupBy("source_file").agg(
         F.max("received_at").alias("received_at"),
         F.count_if("accepted").alias("accepted_lines"),
@@ -161,6 +137,32 @@ def _headers(lines: DataFrame, columns: list[str]) -> DataFrame:
     return headers.select("source_file", F.size("names").alias("header_fields"), *places)
 
 
+def _parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Give each line, joined with its file's header, the feed's typed columns, ``accepted`` and a ``reason`` if not.
+
+    Headers and empty lines are neither accepted nor given a reason.
+    """
+    columns, types = [feed.id, *feed.attributes], feed.staged.types
+    fields = lines.withColumn("fields", _split(F.col("line_text")))
+    texts = fields.select(
+        *ADMISSION_FILE_LINES.columns,
+        F.when(F.isnull("header_fields"), "no_header")
+        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.size("fields") != F.col("header_fields"), "wrong_field_count")
+        .alias("reason"),
+        *(empty_to_null(_unquote(F.get("fields", F.col(f"place_of_{name}")))).alias(name) for name in columns),
+    )
+    values = {name: _typed(F.col(name), types[name]) for name in columns}
+    invalid = [
+        F.when(F.col(name).isNotNull() & value.isNull(), f"invalid_{name}")
+        for name, value in values.items()
+        if types[name] != "string"
+    ]
+    reason = F.when(_is_data_line(), F.coalesce(F.col("reason"), *invalid))
+    parsed = texts.withColumns({**values, "reason": reason, STAMP: F.col("received_at")})
+    return parsed.withColumn("accepted", _is_data_line() & F.isnull("reason"))
+
+
 def _is_data_line() -> Column:
     return any_of([(F.col("line_number") > 1) & (F.col("line_text") != "")])
 
