@@ -1,16 +1,19 @@
-"""Finding the ready-made jobs and comparing their results with their SQL statements."""
+"""Comparing the results of jobs with their SQL statements."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import SparkSession
 
 from wardhouse import model
 from wardhouse.catalog import Job
 from wardhouse.expected import expected_sql
+from wardhouse.operators import joins, sequences
 
 INPUT_TABLES = (
     *(feed.staged for feed in model.FEEDS),
@@ -33,6 +36,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def treat_as_huge(configure: Callable[[str, object], None], patches: pytest.MonkeyPatch) -> None:
+    """Send small tables down the paths meant for huge ones: no broadcast, salted joins and cut windows."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    patches.setattr(joins, "HOT_KEY_ROWS", 5)
+    patches.setattr(sequences, "STRETCH_ROWS", 3)
+
+
 def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str, **options: object) -> None:
     """The job returns the statement's columns, types and rows."""
     statement = expected_sql(job)

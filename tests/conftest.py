@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_records, write_tables
-from wardhouse.operators import joins, sequences
+from tests.comparing import treat_as_huge
 from wardhouse.sources.store import TableStore
 
 
@@ -65,10 +65,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure, monkeypatch) -> None:
-    """Send small tables down the paths meant for huge ones: no broadcast, salted joins and cut windows."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(sequences, "STRETCH_ROWS", 3)
+    treat_as_huge(configure, monkeypatch)
 
 
 @pytest.fixture

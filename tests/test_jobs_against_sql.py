@@ -1,31 +1,41 @@
-"""Every job that has a SQL statement returns what DuckDB makes of that statement."""
+"""Every job that has a SQL statement returns what DuckDB makes of that statement.
+
+The awkward tables also get awkward conditions: no broadcasts, salted joins, cut windows, a zone
+with daylight saving, and streams that are delivered out of order.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, treat_as_huge
 from wardhouse.catalog import all_jobs
 from wardhouse.expected import expected_sql
 
-each_stated_job = pytest.mark.parametrize(
-    "job", [job for job in all_jobs().values() if expected_sql(job)], ids=lambda job: job.__name__
-)
+STATED_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
-@each_stated_job
-def test_on_sample_tables(spark, sample_data, job):
-    assert_matches_sql(spark, job, str(sample_data / "sf0.01"))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, sample_data, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one set of tables. Small jobs leave cores idle, so four run at once."""
+    data_dir = {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    is_awkward, session = request.param == "awkward", spark.newSession()
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        options = {"in_order": False} if is_awkward and name.startswith("stream_") else {}
+        assert_matches_sql(session, STATED_JOBS[name], data_dir, **options)
 
-@pytest.mark.exhaustive
-@each_stated_job
-def test_on_awkward_tables(spark, awkward_dir, as_if_huge, configure, job):
-    """Also without broadcasts, in a zone with daylight saving, and with streams delivered out of order."""
-    configure("spark.sql.session.timeZone", "America/New_York")
-    options = {"in_order": False} if job.__name__.startswith("stream_") else {}
-    assert_matches_sql(spark, job, awkward_dir, **options)
+    with pytest.MonkeyPatch.context() as patches, ThreadPoolExecutor(4) as pool:
+        if is_awkward:
+            treat_as_huge(session.conf.set, patches)
+            session.conf.set("spark.sql.session.timeZone", "America/New_York")
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.exhaustive
-@each_stated_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(spark, job, empty_dir)
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
