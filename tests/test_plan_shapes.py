@@ -7,7 +7,7 @@ import pytest
 from wardhouse.catalog import all_jobs
 from wardhouse.defaults import CALENDAR, REPORT_CLOCK
 from wardhouse.model import ADMISSIONS_RAW, DIM_DOCTOR, DIM_PATIENT, FACT_ADMISSION, FACT_PROCEDURE
-from wardhouse.plans.facts import judge_stays
+from wardhouse.plans.facts import assess_stays
 from wardhouse.reports.views import StandingReports
 from wardhouse.sources.staging import after_mark
 from wardhouse.sources.store import TableStore
@@ -47,9 +47,9 @@ def test_department_revenue_reads_only_the_rows_and_columns_it_needs(tables):
 
 def test_a_stay_load_pushes_its_mark_down_and_reads_two_columns_of_history(tables):
     batch = after_mark(tables.read(ADMISSIONS_RAW), REPORT_CLOCK)
-    judged = judge_stays(batch, *map(tables.read, (FACT_ADMISSION, DIM_PATIENT, DIM_DOCTOR)), CALENDAR)
-    assert all("GreaterThan(load_timestamp,2024-05-31T23:10)" in scan for scan in scans_of(judged, ADMISSIONS_RAW))
-    (history,) = scans_of(judged, FACT_ADMISSION)
+    assessed = assess_stays(batch, *map(tables.read, (FACT_ADMISSION, DIM_PATIENT, DIM_DOCTOR)), CALENDAR)
+    assert all("GreaterThan(load_timestamp,2024-05-31T23:10)" in scan for scan in scans_of(assessed, ADMISSIONS_RAW))
+    (history,) = scans_of(assessed, FACT_ADMISSION)
     assert history.endswith("struct<admission_id:string,admission_date_key:int>")
 
 

@@ -7,7 +7,7 @@ import pytest
 from tests.building import frame, values
 from wardhouse.model import Table
 from wardhouse.runtime import materialize, scratch_folder, side_by_side
-from wardhouse.sources.store import TableStore
+from wardhouse.sources.store import TableStore, read_tables
 
 EVENTS = Table("events", {"month": "int", "name": "string"}, slice_by="month")
 NOTES = Table("notes", {"text": "string"})
@@ -62,6 +62,11 @@ def test_a_second_writer_is_refused(spark, warehouse):
     assert values(TableStore(spark, warehouse.location).read(NOTES)) == [("first",)]
 
 
+def test_a_missing_input_table_is_an_error(spark, warehouse):
+    with pytest.raises(FileNotFoundError, match="no events or notes"):
+        read_tables(spark, warehouse.location, EVENTS, NOTES)
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     written = materialize(spark.range(3), "numbers")
     shared = Path(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).name

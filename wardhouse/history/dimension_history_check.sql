@@ -9,7 +9,8 @@ counted AS (
            count(*) FILTER (ends < should_end) AS gaps,
            count(*) FILTER (ends < starts OR is_current IS NULL OR (is_current AND ends IS NOT NULL)
                             OR (NOT is_current AND ends IS NULL)) AS bad_rows
-    FROM (SELECT *, lead(starts) OVER (PARTITION BY table_name, business_id ORDER BY starts, key) - INTERVAL 1 SECOND AS should_end FROM stored)
+    FROM (SELECT *, lead(starts)
+        OVER (PARTITION BY table_name, business_id ORDER BY starts, key) - INTERVAL 1 SECOND AS should_end FROM stored)
     GROUP BY ALL
 )
 FROM counted WHERE current_versions <> 1 OR "overlaps" + gaps + bad_rows > 0

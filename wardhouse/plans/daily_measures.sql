@@ -1,7 +1,9 @@
 -- Fragment: the daily summary for each metric_date in days.
 pairs AS (
-    SELECT strptime(admission_date_key::VARCHAR, '%Y%m%d') AS admitted, strptime(discharge_date_key::VARCHAR, '%Y%m%d') AS discharged,
-           s.created_date::DATE AS loaded, admission_type AS kind, length_of_stay_days AS nights, treatment_cost, procedure_key
+    SELECT strptime(admission_date_key::VARCHAR, '%Y%m%d') AS admitted,
+           strptime(discharge_date_key::VARCHAR, '%Y%m%d') AS discharged,
+           s.created_date::DATE AS loaded, admission_type AS kind, length_of_stay_days AS nights, treatment_cost,
+           procedure_key
     FROM fact_admission s LEFT JOIN fact_procedure USING (admission_key)
 )
 SELECT metric_date::DATE AS metric_date,

@@ -68,7 +68,7 @@ def performing_doctor_keys(doctors: DataFrame) -> DataFrame:
     return current_keys(doctors, DOCTORS).toDF("performing_doctor_id", "performing_doctor_key")
 
 
-def judge_stays(
+def assess_stays(
     batch: DataFrame, facts: DataFrame, patients: DataFrame, doctors: DataFrame, calendar: Period
 ) -> DataFrame:
     """The latest delivery of each stay in ``batch``, with its keys and what is to become of it.
@@ -96,7 +96,7 @@ def judge_stays(
     return with_stay_keys(stays).withColumn("reason", reason)
 
 
-def judge_procedures(
+def assess_procedures(
     batch: DataFrame, facts: DataFrame, stays: DataFrame, doctors: DataFrame, calendar: Period
 ) -> DataFrame:
     """The latest delivery of each procedure that isn't stored yet, with its keys or a ``reason`` to reject it."""
@@ -128,12 +128,12 @@ def load_admissions(warehouse: TableStore, staged: DataFrame, clock: datetime, c
     with tracked_load(warehouse, ADMISSIONS, clock) as load:
         batch, stored = after_mark(staged, load.mark), warehouse.read(table)
         patients, doctors = _current(warehouse, PATIENTS), _current(warehouse, DOCTORS)
-        judged, top_key = side_by_side(
+        assessed, top_key = side_by_side(
             spark,
-            lambda: checkpointed(judge_stays(batch, stored, patients, doctors, calendar)),
+            lambda: checkpointed(assess_stays(batch, stored, patients, doctors, calendar)),
             lambda: highest_key(stored, table.key),
         )
-        accepted = judged.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
+        accepted = assessed.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
         tally = _tally(accepted)
 
         rows = with_new_keys(accepted.where("stored_rows IS NULL"), table.key, top_key).select(*table.columns)
@@ -144,7 +144,7 @@ def load_admissions(warehouse: TableStore, staged: DataFrame, clock: datetime, c
         facts, rejects = side_by_side(
             spark,
             lambda: warehouse.write(table, rows, replaces=tally.updated_slices),
-            lambda: write_rejects(warehouse, ADMISSIONS, batch, clock, judged),
+            lambda: write_rejects(warehouse, ADMISSIONS, batch, clock, assessed),
         )
         verify_constraints(table, _values_set_by_load(warehouse.read_draft(facts), top_key, clock), warehouse.read)
         touched = _months([*tally.inserted_slices, *tally.updated_slices])
@@ -158,16 +158,16 @@ def load_procedures(warehouse: TableStore, staged: DataFrame, clock: datetime, c
     with tracked_load(warehouse, PROCEDURES, clock) as load:
         batch, stored = after_mark(staged, load.mark), warehouse.read(table)
         stays, doctors = warehouse.read(FACT_ADMISSION), _current(warehouse, DOCTORS)
-        judged, top_key = side_by_side(
+        assessed, top_key = side_by_side(
             spark,
-            lambda: checkpointed(judge_procedures(batch, stored, stays, doctors, calendar)),
+            lambda: checkpointed(assess_procedures(batch, stored, stays, doctors, calendar)),
             lambda: highest_key(stored, table.key),
         )
-        rows = with_new_keys(judged.where("reason IS NULL"), table.key, top_key)
+        rows = with_new_keys(assessed.where("reason IS NULL"), table.key, top_key)
         facts, rejects = side_by_side(
             spark,
             lambda: warehouse.write(table, rows.withColumn("created_date", moment(clock))),
-            lambda: write_rejects(warehouse, PROCEDURES, batch, clock, judged),
+            lambda: write_rejects(warehouse, PROCEDURES, batch, clock, assessed),
         )
         written = warehouse.read_draft(facts)
         verify_constraints(table, written, warehouse.read)

@@ -1,10 +1,10 @@
--- Fragment: both fact tables, and the verdict on each candidate row, after a load at 2025-05-31 22:00
+-- Fragment: both fact tables, and the fate of each candidate row, after a load at 2025-05-31 22:00
 -- against patients_after and doctors_after. New keys are one valid choice.
 -- include: plans/marks.sql
 ,
 patient_keys AS (SELECT patient_id, max(patient_key) AS patient_key FROM patients_after WHERE is_current GROUP BY 1),
 doctor_keys AS (SELECT doctor_id, max(doctor_key) AS doctor_key FROM doctors_after WHERE is_current GROUP BY 1),
-judged_stays AS (
+assessed_stays AS (
     SELECT *,
            admission_id IN (SELECT admission_id FROM fact_admission) AS is_stored,
            CASE WHEN year(discharge_date) NOT BETWEEN 2023 AND 2025 THEN 'bad_discharge_date'
@@ -19,7 +19,7 @@ judged_stays AS (
     FROM last_admissions LEFT JOIN patient_keys USING (patient_id) LEFT JOIN doctor_keys USING (doctor_id)
     WHERE load_timestamp > (SELECT admissions FROM marks)
 ),
-accepted_stays AS (FROM judged_stays WHERE reason IS NULL),
+accepted_stays AS (FROM assessed_stays WHERE reason IS NULL),
 stays_after AS (
     FROM fact_admission ANTI JOIN accepted_stays USING (admission_id)
     UNION ALL
@@ -35,15 +35,17 @@ stays_after AS (
            clock, clock
     FROM accepted_stays WHERE NOT is_stored
 ),
-judged_procedures AS (
+assessed_procedures AS (
     SELECT s.*, admission_key, doctor_key,
            CASE WHEN admission_key IS NULL THEN 'no_stay'
                 WHEN doctor_key IS NULL THEN 'no_doctor'
                 WHEN coalesce(year(procedure_date), 0) NOT BETWEEN 2023 AND 2025 THEN 'bad_date' END AS reason
     FROM last_procedures s
-    LEFT JOIN (SELECT admission_id, max(admission_key) AS admission_key FROM stays_after GROUP BY 1) USING (admission_id)
+    LEFT JOIN (SELECT admission_id, max(admission_key) AS admission_key FROM stays_after
+        GROUP BY 1) USING (admission_id)
     LEFT JOIN doctor_keys ON doctor_id = performing_doctor_id
-    WHERE load_timestamp > (SELECT procedures FROM marks) AND procedure_id NOT IN (SELECT procedure_id FROM fact_procedure)
+    WHERE load_timestamp > (SELECT procedures FROM marks)
+        AND procedure_id NOT IN (SELECT procedure_id FROM fact_procedure)
 ),
 procedures_after AS (
     FROM fact_procedure
@@ -52,5 +54,5 @@ procedures_after AS (
            procedure_id, admission_key, strftime(procedure_date, '%Y%m%d')::INT,
            strftime(time_bucket(INTERVAL 15 MINUTE, procedure_date), '%H%M')::INT, doctor_key, procedure_code,
            procedure_name, duration_minutes, cost, TIMESTAMP '2025-05-31 22:00:00'
-    FROM judged_procedures WHERE reason IS NULL
+    FROM assessed_procedures WHERE reason IS NULL
 )

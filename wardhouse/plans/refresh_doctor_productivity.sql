@@ -1,9 +1,11 @@
 WITH admitted AS (
-    SELECT doctor_key, admission_date_key // 100 AS month, count(DISTINCT patient_key) AS patients, sum(treatment_cost) AS treatment
+    SELECT doctor_key, admission_date_key // 100 AS month, count(DISTINCT patient_key) AS patients,
+           sum(treatment_cost) AS treatment
     FROM fact_admission GROUP BY ALL
 ),
 performed AS (
-    SELECT performing_doctor_key AS doctor_key, procedure_date_key // 100 AS month, count(*) AS procedures, sum(cost) AS cost,
+    SELECT performing_doctor_key AS doctor_key, procedure_date_key // 100 AS month, count(*) AS procedures,
+           sum(cost) AS cost,
            sum(duration_minutes) AS minutes, count(duration_minutes) AS timed
     FROM fact_procedure GROUP BY ALL
 )

@@ -25,16 +25,16 @@ def quarantine_table(feed: Feed) -> Table:
 
 
 def write_rejects(
-    warehouse: TableStore, feed: Feed, batch: DataFrame, clock: datetime, judged: DataFrame | None = None
+    warehouse: TableStore, feed: Feed, batch: DataFrame, clock: datetime, assessed: DataFrame | None = None
 ) -> Draft:
-    """Write the rows of ``batch`` that have no id and those of ``judged`` that have a ``reason``.
+    """Write the rows of ``batch`` that have no id and those of ``assessed`` that have a ``reason``.
 
     A fact load sees each row once, so its rejects add up. A dimension load sees all of staging
     every time, so its rejects replace the earlier ones.
     """
     rejects = batch.where(F.isnull(feed.id)).withColumn("reason", F.lit("null_id"))
-    if judged is not None:
-        rejects = union_all([rejects, judged.where("reason IS NOT NULL")])
+    if assessed is not None:
+        rejects = union_all([rejects, assessed.where("reason IS NOT NULL")])
     rejects = rejects.withColumn("rejected_at", moment(clock))
     return warehouse.write(reject_table(feed), rejects, replaces=() if feed in FACT_FEEDS else None)
 

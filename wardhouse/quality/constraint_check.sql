@@ -1,7 +1,7 @@
 WITH
 -- include: quality/staged_cells.sql
 ,
-judged AS (
+assessed AS (
     SELECT table_name, column_name, 'max_length' AS rule,
            CASE WHEN column_name IN ('gender', 'zip_code', 'room_number') THEN 10
                 WHEN regexp_matches(column_name, '(_id|phone|_code)$') THEN 20
@@ -15,4 +15,4 @@ judged AS (
 )
 SELECT table_name, column_name, rule, max_width, count(*) FILTER (broken) AS violations,
        if(violations > 0, 'FAILED', 'PASSED') AS check_result
-FROM judged GROUP BY 1, 2, 3, 4
+FROM assessed GROUP BY 1, 2, 3, 4

@@ -17,7 +17,7 @@ def unusual_days(staged: DataFrame, calendar: Period, ratio: int = 3) -> DataFra
     """The days on which a feed delivered over ``ratio`` times more or fewer rows than usual, or none.
 
     Usual is the mean of the same weekday in the four weeks before. Only days from the feed's fifth
-    week to its last delivery are judged.
+    week to its last delivery are assessed.
     """
     days = staged.where(calendar.holds_time(STAMP)).groupBy(F.to_date(STAMP).alias("day")).count()
     # The map has one entry per calendar day at most.

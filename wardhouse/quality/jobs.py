@@ -14,6 +14,7 @@ from wardhouse.model import (
     ADMISSIONS_RAW,
     DIM_DATE,
     DIM_DOCTOR,
+    DIM_PATIENT,
     DIM_TIME,
     DOCTORS,
     FACT_ADMISSION,
@@ -138,6 +139,16 @@ def stay_plausibility_check(spark: SparkSession, data_dir: str, clock: datetime
     return stays.implausible_stays(*read_tables(spark, data_dir, FACT_ADMISSION), clock.date())
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that began before an earlier stay of the patient had ended, as when one is billed twice."""
+    return stays.overlapping_stays(*read_tables(spark, data_dir, FACT_ADMISSION, DIM_PATIENT))
+
+
+def doctor_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedures that overlap another of the same doctor, as under a shared account or a wrong duration."""
+    return stays.double_bookings(*read_tables(spark, data_dir, FACT_PROCEDURE, DIM_DOCTOR))
+
+
 def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a feed delivered far more or far fewer rows than it usually does on that weekday."""
     read = TableStore(spark, data_dir).read

@@ -6,5 +6,6 @@ timed AS (
     FROM fact_procedure JOIN stays USING (admission_key)
 )
 SELECT procedure_key, admission_key, if(performed_at < admitted_at, 'before_admission', 'after_discharge') AS issue,
-       abs(date_diff('minute', performed_at, if(performed_at < admitted_at, admitted_at, discharged_at))) AS minutes_outside
+       abs(date_diff('minute', performed_at, if(performed_at < admitted_at, admitted_at, discharged_at)))
+           AS minutes_outside
 FROM timed WHERE performed_at < admitted_at OR performed_at > discharged_at

@@ -4,7 +4,8 @@ WITH
 -- include: plans/last_of_each_id.sql
 ,
 staged (feed, id, amount) AS (
-    SELECT 'patients', patient_id, NULL FROM last_patients UNION ALL SELECT 'doctors', doctor_id, salary FROM last_doctors
+    SELECT 'patients', patient_id, NULL FROM last_patients UNION ALL SELECT 'doctors', doctor_id, salary
+    FROM last_doctors
     UNION ALL SELECT 'admissions', admission_id, treatment_cost FROM last_admissions
     UNION ALL SELECT 'procedures', procedure_id, cost FROM last_procedures
 ),
@@ -22,7 +23,8 @@ ids AS (
 SELECT feed, staged_rows, (SELECT count(*) FROM stored WHERE stored.feed = feeds.feed) AS loaded_rows,
        count(*) FILTER (in_both) AS ids_in_both, count(*) FILTER (NOT is_loaded) AS ids_only_staged,
        count(*) FILTER (NOT is_staged) AS ids_only_loaded,
-       (sum(sent) FILTER (in_both))::DECIMAL(20, 2) AS staged_amount, (sum(kept) FILTER (in_both))::DECIMAL(20, 2) AS loaded_amount,
+       (sum(sent) FILTER (in_both))::DECIMAL(20, 2) AS staged_amount,
+       (sum(kept) FILTER (in_both))::DECIMAL(20, 2) AS loaded_amount,
        count(*) FILTER (in_both AND sent IS DISTINCT FROM kept) AS amount_mismatches
 FROM (VALUES
     ('patients', (SELECT count(*) FROM patients_raw)), ('doctors', (SELECT count(*) FROM doctors_raw)),

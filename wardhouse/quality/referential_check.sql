@@ -6,7 +6,8 @@ WITH used (table_name, column_name, kind, value) AS (
     UNION ALL SELECT 'fact_admission', 'patient_key', 'patient key', patient_key::VARCHAR FROM fact_admission
     UNION ALL SELECT 'fact_admission', 'doctor_key', 'doctor key', doctor_key::VARCHAR FROM fact_admission
     UNION ALL SELECT 'fact_procedure', 'admission_key', 'stay key', admission_key::VARCHAR FROM fact_procedure
-    UNION ALL SELECT 'fact_procedure', 'performing_doctor_key', 'doctor key', performing_doctor_key::VARCHAR FROM fact_procedure
+    UNION ALL SELECT 'fact_procedure', 'performing_doctor_key', 'doctor key', performing_doctor_key::VARCHAR
+    FROM fact_procedure
 ),
 known (kind, value) AS (
     SELECT 'patient id', patient_id FROM patients_raw UNION SELECT 'patient id', patient_id FROM dim_patient

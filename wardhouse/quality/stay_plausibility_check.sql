@@ -1,7 +1,7 @@
 WITH
 -- include: reports/dated_stays.sql
 ,
-judged AS (
+assessed AS (
     SELECT admission_key, admission_id,
            admitted IS NULL AS no_admission_date,
            discharged < admitted OR discharged_at < admitted_at AS discharged_before_admission,
@@ -13,4 +13,4 @@ judged AS (
     FROM stays
 )
 SELECT admission_key, admission_id, issue
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (admission_key, admission_id)) INTO NAME issue VALUE applies) WHERE applies
+FROM (UNPIVOT assessed ON COLUMNS(* EXCLUDE (admission_key, admission_id)) INTO NAME issue VALUE applies) WHERE applies

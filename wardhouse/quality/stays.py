@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import differs
 from wardhouse.functions.dates import key_day, key_minutes, midnights_crossed
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.sequences import Sequences, max_before
+from wardhouse.runtime import checkpointed
 
 # A stay that is open for longer has most likely lost its discharge message.
 LONGEST_OPEN_DAYS = 180
@@ -33,13 +35,9 @@ def implausible_stays(stays: DataFrame, today: date) -> DataFrame:
 
 def outside_their_stay(procedures: DataFrame, stays: DataFrame) -> DataFrame:
     """The procedures dated before their stay's admission or after its discharge, and by how many minutes."""
-    performed, admitted, discharged = (
-        key_minutes(f"{event}_date_key", F.col(f"{event}_time_key")).alias(event)
-        for event in ("procedure", "admission", "discharge")
-    )
     timed = lookup(
-        procedures.select("procedure_key", "admission_key", performed),
-        stays.select("admission_key", admitted, discharged),
+        procedures.select("procedure_key", "admission_key", _minute_of("procedure")),
+        stays.select("admission_key", _minute_of("admission"), _minute_of("discharge")),
         "admission_key",
         "inner",
     )
@@ -50,3 +48,40 @@ def outside_their_stay(procedures: DataFrame, stays: DataFrame) -> DataFrame:
         F.when(early > 0, "before_admission").otherwise("after_discharge").alias("issue"),
         F.when(early > 0, early).otherwise(late).alias("minutes_outside"),
     )
+
+
+def overlapping_stays(stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """The discharged stays that began while an earlier one of the same patient was still going on."""
+    timed = stays.select("admission_key", "patient_key", _minute_of("admission"), _minute_of("discharge"))
+    named = lookup(timed, patients.select("patient_key", "patient_id"), "patient_key", "inner")
+    return _overlaps(named, "patient_id", "admission_key", F.col("admission"), F.col("discharge"))
+
+
+def double_bookings(procedures: DataFrame, doctors: DataFrame) -> DataFrame:
+    """The procedures that began while their doctor was still busy with an earlier one."""
+    timed = procedures.select(
+        "procedure_key", F.col("performing_doctor_key").alias("doctor_key"), _minute_of("procedure"), "duration_minutes"
+    )
+    named = lookup(timed, doctors.select("doctor_key", "doctor_id"), "doctor_key", "inner")
+    start = F.col("procedure")
+    return _overlaps(named, "doctor_id", "procedure_key", start, start + F.col("duration_minutes"))
+
+
+def _overlaps(rows: DataFrame, person: str, key: str, start: Column, end: Column) -> DataFrame:
+    """Each span that starts inside an earlier one of its person, with the longest-lasting of those.
+
+    Naming one other span takes a running maximum; naming all would take every pair of a busy person's.
+    """
+    spans = rows.select(key, person, start.alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
+    scanned = Sequences.of(checkpointed(spans), [person], ["start", key]).scan(other=max_before(F.struct("end", key)))
+    return scanned.rows.where(F.col("other.end") > F.col("start")).select(
+        key,
+        person,
+        F.col(f"other.{key}").alias("overlaps_key"),
+        (F.least("end", "other.end") - F.col("start")).alias("overlap_minutes"),
+    )
+
+
+def _minute_of(event: str) -> Column:
+    """The moment that the event's date and time keys name, in minutes; null if either is."""
+    return key_minutes(f"{event}_date_key", F.col(f"{event}_time_key")).alias(event)

@@ -1,5 +1,6 @@
 WITH newest AS (
-    FROM dim_patient QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY effective_start_date DESC, patient_key DESC) = 1
+    FROM dim_patient
+    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY effective_start_date DESC, patient_key DESC) = 1
 ),
 described_stays AS (
     SELECT newest.*, patient_id AS patient, treatment_cost

@@ -6,6 +6,7 @@ kept AS (
     WHERE patient_id IS NOT NULL AND admitted IS NOT NULL
 ),
 outcomes AS (
-    SELECT *, EXISTS (FROM kept other WHERE other.patient_id = kept.patient_id AND other.admitted - kept.discharged BETWEEN 1 AND 30) AS returned
+    SELECT *, EXISTS (FROM kept other
+        WHERE other.patient_id = kept.patient_id AND other.admitted - kept.discharged BETWEEN 1 AND 30) AS returned
     FROM kept WHERE discharged >= admitted
 )

@@ -1,5 +1,6 @@
 WITH trimmed AS (
-    SELECT nullif(trim(COLUMNS(* EXCLUDE (date_of_birth, load_timestamp)), E' \t\r\n'), ''), date_of_birth, load_timestamp
+    SELECT nullif(trim(COLUMNS(* EXCLUDE (date_of_birth, load_timestamp)), E' \t\r\n'), ''), date_of_birth,
+           load_timestamp
     FROM patients_raw
 )
 SELECT patient_id, first_name, last_name, date_of_birth, gender,

@@ -77,7 +77,7 @@ class _Listing:
 
 
 class TableStore:
-    """The tables under one location, as of the latest version or the one asked for.
+    """The tables under one location, as of the version asked for or the latest at the time of opening.
 
     A location that was never published to holds the plain ``NAME.parquet`` tables found in it.
     A store has one writer at a time; a second one is refused when it tries to publish.
@@ -205,8 +205,11 @@ class TableStore:
 
 
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of the store at ``location``, all as of the same version."""
+    """Several tables of the store at ``location``, all as of the same version. They must exist."""
     store = TableStore(spark, location)
+    missing = [table.name for table in tables if not store.has(table)]
+    if missing:
+        raise FileNotFoundError(f"There is no {' or '.join(missing)} at {location}")
     return [store.read(table) for table in tables]
 
 
