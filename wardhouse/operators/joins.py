@@ -28,9 +28,9 @@ def lookup(
 
     A table within the session's broadcast limit is broadcast. Beyond it both sides are shuffled,
     with each hot key's rows spread over many tasks and its one table row copied to all of them.
-    The salt hashes a row's partition and all its values, so even exact copies spread, and a retried
-    task sends every row to the same place again. Pass only the columns that are needed, and none
-    that a retry could compute differently, such as an unsorted collected list.
+    The salt hashes a row's partition and all its values, so exact copies stay as spread as they
+    came, and a retried task sends every row to the same place again. Pass only the columns that are
+    needed, and none that a retry could compute differently, such as an unsorted collected list.
 
     Args:
         on: join columns, of the same name and type on both sides.

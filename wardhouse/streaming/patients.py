@@ -41,7 +41,7 @@ class PatientHistory(StreamJob):
         return identified(patients, PATIENTS)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        states = store.write(PATIENT_STATES, batch)
+        states = store.write(PATIENT_STATES, delivered_states(batch, PATIENTS))
         if not states.folders:
             return []
         first_month = min(map(int, states.folders))
