@@ -1,17 +1,28 @@
 """Whole runs: failure and restart, quality gates and catching up."""
 
+from datetime import date
+
 import pytest
 
 from tests.awkward_tables import write_tables
 from tests.building import MONDAY, ON_TUESDAY, TUESDAY, doctor, patient, procedure, stay, values
 from tests.comparing import assert_same_rows, connect
 from wardhouse import model
+from wardhouse.defaults import LOAD_CLOCK
 from wardhouse.expected import read_sql
 from wardhouse.model import DATA_QUALITY_AUDIT, DIM_PATIENT, FACT_PROCEDURE, FEEDS, LOAD_CONTROL, PATIENTS
+from wardhouse.periods import Period
 from wardhouse.plans import jobs
 from wardhouse.plans.audit import RUN_LOG
 from wardhouse.plans.control import NEVER
-from wardhouse.plans.full_load import LoadOptions, QualityCheckFailed, QualityGate, load_warehouse, run_load
+from wardhouse.plans.full_load import (
+    LoadOptions,
+    QualityCheckFailed,
+    QualityGate,
+    load_warehouse,
+    prepare_warehouse,
+    run_load,
+)
 from wardhouse.plans.rejects import quarantine_table
 from wardhouse.plans.verification import control_totals
 from wardhouse.sources.store import TableStore
@@ -109,6 +120,15 @@ def test_catching_up_equals_the_load_statement_applied_once_per_clock(spark, sam
     assert_same_rows(jobs.warehouse_catch_up_runs(spark, data_dir).collect(), expected)
 
 
+def test_the_date_dimension_is_rewritten_only_to_grow(warehouse):
+    prepare_warehouse(warehouse, MONDAY, Period(date(2024, 1, 1), date(2024, 1, 31)))
+    files = warehouse.read(model.DIM_DATE).inputFiles()
+    prepare_warehouse(warehouse, MONDAY, Period(date(2024, 1, 10), date(2024, 1, 20)))
+    assert warehouse.read(model.DIM_DATE).inputFiles() == files
+    prepare_warehouse(warehouse, MONDAY, Period(date(2024, 1, 10), date(2024, 2, 29)))
+    assert values(warehouse.read(model.DIM_DATE), "day_of_year") == [(day,) for day in range(1, 61)]
+
+
 def test_a_mistyped_staging_location_is_an_error_not_an_empty_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_load(spark, str(tmp_path / "stagign"), str(tmp_path / "warehouse"), MONDAY)
@@ -118,3 +138,23 @@ def test_a_load_beyond_the_calendar_is_refused_before_it_can_move_a_mark(feeds,
     with pytest.raises(ValueError, match="calendar ends"):
         load_warehouse(feeds, warehouse, MONDAY.replace(year=2031))
     assert warehouse.version == 0
+
+
+def test_a_load_keeps_stored_keys_and_other_feeds_and_a_second_one_adds_nothing(spark, sample_data):
+    stored = TableStore(spark, str(sample_data / "sf0.001"))
+    warehouse = stored.branch()
+
+    def keys(store):
+        return [values(store.read(feed.target), feed.target.key, feed.id) for feed in FEEDS]
+
+    def other_feeds(store):
+        return [row for row in values(store.read(LOAD_CONTROL)) if row[0] not in {feed.name for feed in FEEDS}]
+
+    load_warehouse(stored, warehouse, LOAD_CLOCK)
+    loaded = keys(warehouse)
+    for before, after in zip(keys(stored), loaded):
+        assert after[: len(before)] == before and len(dict(after)) == len(after)
+
+    load_warehouse(stored, warehouse, LOAD_CLOCK.replace(hour=23))
+    assert keys(warehouse) == loaded != keys(stored)
+    assert other_feeds(warehouse) == other_feeds(stored) != []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,13 +25,16 @@ def count_violations(table: Table, rows: DataFrame, read: Callable[[Table], Data
     a claim that nothing backs. Null foreign keys pass.
     """
     claims = {f"primary key {table.key}": F.col(table.key)}
-    backing = []
+    rules_of = defaultdict(list)
     for column, parent in table.parents.items():
-        keys = read(parent).selectExpr(f"{len(claims)} AS rule", f"bigint({parent.key}) AS value", "true AS backed")
-        backing.append(keys)
+        rules_of[parent].append(len(claims))
         claims[f"foreign key {column}"] = F.col(column)
     claims |= {f"not null {column}": F.when(F.isnull(column), 0) for column in table.required}
 
+    backing = [
+        read(parent).select(F.explode(F.lit(rules)), parent.key, F.lit(True)).toDF("rule", "value", "backed")
+        for parent, rules in rules_of.items()
+    ]
     made = rows.select(F.posexplode(F.array(*claims.values())).alias("rule", "value"), F.lit(False).alias("backed"))
     values = (
         union_all([made.where(F.col("value").isNotNull()), *backing])

@@ -104,9 +104,10 @@ def load_warehouse(
 
 def prepare_warehouse(warehouse: TableStore, clock: datetime, calendar: Period) -> None:
     """Make sure that the date dimension covers ``calendar`` and that the time and control tables exist."""
-    spark = warehouse.spark
-    other_days = warehouse.read(DIM_DATE).where(~calendar.holds_key("date_key"))
-    contents = {DIM_DATE: date_dimension(spark, calendar).unionByName(other_days).coalesce(1)}
+    spark, contents = warehouse.spark, {}
+    days, in_calendar = warehouse.read(DIM_DATE), calendar.holds_key("date_key")
+    if not warehouse.has(DIM_DATE) or days.where(in_calendar).count() < calendar.days:
+        contents[DIM_DATE] = date_dimension(spark, calendar).unionByName(days.where(~in_calendar))
     if not warehouse.has(DIM_TIME):
         contents[DIM_TIME] = time_dimension(spark)
     writes = (partial(warehouse.write, table, rows, replaces=None) for table, rows in contents.items())

@@ -64,6 +64,6 @@ def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) ->
 
     All of them finish before the first error, if any, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
