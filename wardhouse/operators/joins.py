@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.runtime import estimated_bytes
+
 # A key is hot from about this many rows. Hot keys are found in a sample of the join column.
 HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
@@ -64,7 +66,7 @@ def star_join(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

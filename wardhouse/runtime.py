@@ -53,6 +53,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for ``rows``: near the files' size for a scan, and too high where it can't tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def on_every_core(rows: DataFrame, *identity: str) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, ahead of work that is dear per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
