@@ -1,8 +1,9 @@
 """Looking up many words at once in a lexicon, allowing for misspellings.
 
-Each word has a Levenshtein automaton, kept as one bit vector per number of edits: bit ``i`` of vector
-``e`` says that the letters read so far are within ``e`` edits of the word's first ``i`` letters. All
-automata walk down the lexicon's trie together, level by level, and leave a branch when no bit is left.
+A word's Levenshtein automaton has a state for each number of its letters read and of edits spent.
+Intersected with the lexicon's trie, a state also has the trie node that those edits lead to, and dies
+when it has spent more than any term below that node allows. All words advance together, letter by
+letter, and words that begin alike share their states, so the crowded top of the trie is walked rarely.
 """
 
 from __future__ import annotations
@@ -13,90 +14,88 @@ import numpy as np
 
 from wardhouse.llm.batches import offsets_of, ranges
 
-# A word within reach of a term must fit into a 64-bit vector.
-LONGEST_TERM = 56
 MOST_EDITS = 2
 
-_MASKS_AT_ONCE = 1 << 18
-
 
 class LexiconTrie:
     """Different ``terms``, each with the number of ``edits`` up to which a word counts as a spelling of it."""
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]):
-        if not all(0 < len(term) <= LONGEST_TERM for term in terms) or max(edits, default=0) > MOST_EDITS:
-            raise ValueError(f"A term has 1 to {LONGEST_TERM} letters and allows at most {MOST_EDITS} edits")
+        if not all(terms) or max(edits, default=0) > MOST_EDITS:
+            raise ValueError(f"A term needs a letter and allows at most {MOST_EDITS} edits")
         # In this order a node's children are next to each other.
         prefixes = sorted({"", *(term[:end] for term in terms for end in range(len(term) + 1))}, key=_by_level)
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        last_letters = [ord(prefix[-1]) for prefix in prefixes[1:]]
-        self._alphabet, letters = np.unique([np.iinfo(np.uint32).max, *last_letters], return_inverse=True)
-        self._letters = letters
+        self._letters = np.array([-1, *(ord(prefix[-1]) for prefix in prefixes[1:])])
         self._fanouts = np.bincount([nodes[prefix[:-1]] for prefix in prefixes[1:]], minlength=len(nodes))
         self._first_children = offsets_of(self._fanouts)[:-1] + 1
+        self._longest_word = max((len(term) + allowed for term, allowed in zip(terms, edits)), default=0)
 
-        # Per node: the term that ends there, and the edits and word lengths that any term below allows.
-        self._terms, self._term_edits = np.full(len(nodes), -1), np.array(edits, np.int64)
-        self._edits, self._lengths = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
+        # Per node: the term that ends there, the edits that it allows, and the most that any term below allows.
+        self._terms, self._term_edits, self._edits = np.full((3, len(nodes)), -1)
         for index, (term, allowed) in enumerate(zip(terms, edits)):
-            self._terms[nodes[term]] = index
+            self._terms[nodes[term]], self._term_edits[nodes[term]] = index, allowed
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._edits[path] = np.maximum(self._edits[path], allowed)
-            self._lengths[path] |= (2 << len(term) + allowed) - (1 << max(len(term) - allowed, 0))
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word the term in reach with the fewest edits, the first of equals, or -1; and those edits."""
         terms, edits = np.full(len(words), -1), np.zeros(len(words), np.int64)
-        lengths = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), 62)
-        eligible = np.flatnonzero(self._lengths[0] >> lengths & 1)
-        step = max(_MASKS_AT_ONCE // len(self._alphabet), 1)
-        for some in np.split(eligible, range(step, len(eligible), step)) if len(eligible) else []:
-            found, by_edits, by_term = self._intersect([words[index] for index in some.tolist()], lengths[some])
-            order = np.lexsort((by_term, by_edits, found))
-            best = order[np.diff(found[order], prepend=-1) > 0]
-            terms[some[found[best]]], edits[some[found[best]]] = by_term[best], by_edits[best]
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        starts = offsets_of(lengths)
+
+        # A state is a column of three numbers: the beginning of a word, a trie node and the edits spent.
+        reading = np.flatnonzero((lengths > 0) & (lengths <= self._longest_word))
+        beginnings, states = np.zeros(len(reading), np.int64), self._closed(np.zeros((3, 1), np.int64))
+        for place in range(self._longest_word):
+            longer, beginnings = np.unique(beginnings << 32 | letters[starts[reading] + place], return_inverse=True)
+            states = self._closed(self._read(states, longer >> 32, longer.astype(np.uint32)))
+
+            is_complete = lengths[reading] == place + 1
+            accepted = self._accepted(states, len(longer))[:, beginnings[is_complete]]
+            terms[reading[is_complete]], edits[reading[is_complete]] = accepted
+            goes_on = ~is_complete & (np.bincount(states[0], minlength=len(longer)) > 0)[beginnings]
+            reading, beginnings = reading[goes_on], beginnings[goes_on]
         return terms, edits
 
-    def _intersect(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
-        """Three rows: a word, a number of edits, and a term that it reaches with so many."""
-        masks = self._letter_masks(words)
-        walkers, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
-        vectors = np.repeat((2 << np.arange(self._edits[0] + 1)[:, None]) - 1, len(words), axis=1)
-        reached = []
-        while len(walkers):
-            parents = np.repeat(np.arange(len(walkers)), self._fanouts[nodes])
-            nodes = ranges(self._first_children[nodes], self._fanouts[nodes])
-            fits = (self._lengths[nodes] >> lengths[walkers][parents] & 1).astype(bool)
-            parents, nodes = parents[fits], nodes[fits]
-            walkers = walkers[parents]
-            vectors = _read_letter(vectors[:, parents], masks[walkers, self._letters[nodes]])
-
-            alive = np.flatnonzero(vectors[self._edits[nodes], np.arange(len(nodes))])
-            walkers, nodes, vectors = walkers[alive], nodes[alive], vectors[:, alive]
-            ends = np.flatnonzero(self._terms[nodes] >= 0)
-            terms = self._terms[nodes[ends]]
-            edits = len(vectors) - (vectors[:, ends] >> lengths[walkers[ends]] & 1).sum(axis=0)
-            reached.append(np.stack((walkers[ends], edits, terms))[:, edits <= self._term_edits[terms]])
-        return np.concatenate(reached, axis=1)
-
-    def _letter_masks(self, words: list[str]) -> np.ndarray:
-        """Per word and letter of the alphabet: bit ``i + 1`` is set where the word's letter ``i`` is that one."""
-        code_points = np.array(words).view(np.uint32).reshape(len(words), -1)
-        masks = np.zeros((len(words), len(self._alphabet)), np.int64)
-        for place, column in enumerate(code_points.T):
-            letters = self._alphabet.searchsorted(column)
-            known = np.flatnonzero(self._alphabet[letters] == column)
-            masks[known, letters[known]] |= 2 << place
-        return masks
+    def _read(self, states: np.ndarray, shorter: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The states of each ``shorter`` beginning after its next letter, which is surplus, matches or replaces one."""
+        first, end = states[0].searchsorted(shorter), states[0].searchsorted(shorter, "right")
+        inherited = states[:, ranges(first, end - first)]
+        inherited[0] = np.repeat(np.arange(len(shorter)), end - first)
+        deeper = self._children(inherited)
+        deeper[2] += self._letters[deeper[1]] != letters[deeper[0]]
+        inherited[2] += 1
+        return np.hstack((inherited, deeper))
+
+    def _closed(self, states: np.ndarray) -> np.ndarray:
+        """Add the states that skip letters of a term. Sorted, each beginning and node once with its fewest edits."""
+        layers = [states[:, states[2] <= self._edits[states[1]]]]
+        for _ in range(MOST_EDITS):
+            skipping = self._children(layers[-1][:, layers[-1][2] < self._edits[layers[-1][1]]])
+            skipping[2] += 1
+            layers.append(skipping[:, skipping[2] <= self._edits[skipping[1]]])
+        beginnings, nodes, edits = np.hstack(layers)
+        places, edits = np.divmod(np.sort((beginnings << 32 | nodes) * (MOST_EDITS + 1) + edits), MOST_EDITS + 1)
+        fewest = np.diff(places, prepend=-1) > 0
+        return np.stack((places[fewest] >> 32, places[fewest].astype(np.uint32), edits[fewest]))
+
+    def _children(self, states: np.ndarray) -> np.ndarray:
+        fanouts = self._fanouts[states[1]]
+        children = np.repeat(states, fanouts, axis=1)
+        children[1] = ranges(self._first_children[states[1]], fanouts)
+        return children
+
+    def _accepted(self, states: np.ndarray, count: int) -> np.ndarray:
+        """Two rows: for each of ``count`` beginnings, taken as a whole word, its nearest term or -1, and the edits."""
+        beginnings, nodes, edits = states[:, states[2] <= self._term_edits[states[1]]]
+        order = np.lexsort((self._terms[nodes], edits, beginnings))
+        best = order[np.diff(beginnings[order], prepend=-1) > 0]
+        nearest = np.repeat([[-1], [0]], count, axis=1)
+        nearest[:, beginnings[best]] = self._terms[nodes[best]], edits[best]
+        return nearest
 
 
 def _by_level(prefix: str) -> tuple[int, str]:
     return len(prefix), prefix
-
-
-def _read_letter(before: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """The vectors after one more letter: it matches, or an edit adds it, replaces one, or skips one of the word."""
-    after = before << 1 & masks
-    for edits in range(1, len(after)):
-        after[edits] |= before[edits - 1] | (before[edits - 1] | after[edits - 1]) << 1
-    return after

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import Texts, text_function
 from wardhouse.llm.expressions import NOT_ALPHANUMERIC, split_words
-from wardhouse.llm.lexicon_trie import LONGEST_TERM
 from wardhouse.llm.mentions import SPELLINGS, Context, MentionFinder, Mentions, normalised
 from wardhouse.runtime import materialize
 
@@ -32,6 +31,7 @@ _PER_EDIT = 0.7
 _DEFAULT_COEFFICIENTS = (-4.0, 2.0, 1.5)
 
 _LEAST_LOG_ODDS = -3.0
+_LONGEST_TERM = 40
 _MOST_REPEATS = 4.0
 _FOLDS = 5
 
@@ -116,7 +116,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], tupl
     odds = math.log(_TOXIC_GIVEN_TERM / usual), math.log((1 - _TOXIC_GIVEN_TERM) / (1 - usual))
 
     log_odds = _TERM_LOG_ODDS + F.col("toxic") * odds[0] + F.col("clean") * odds[1]
-    likely = counts.where((log_odds >= _LEAST_LOG_ODDS) & (F.length("word") <= LONGEST_TERM))
+    likely = counts.where((log_odds >= _LEAST_LOG_ODDS) & (F.length("word") <= _LONGEST_TERM))
     return [row.word for row in likely.orderBy(log_odds.desc(), "word").take(max_terms)], odds
 
 
