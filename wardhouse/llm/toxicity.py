@@ -152,10 +152,11 @@ def _strengths(
     log_odds = _TERM_LOG_ODDS + per_spelling(is_toxic * odds[0] + is_clean * odds[1])[:, :1]
     belief = np.where(is_known[:, None], 1.0, _logistic(log_odds))
     discounts = _PER_EDIT ** np.arange(SPELLINGS)
-    strengths = prior = belief * discounts
+    strengths = belief * discounts
     against = per_spelling(is_clean, amounts) + 1
     for _ in range(25):
         unexplained = is_toxic / np.expm1(np.minimum(_evidence(mentions, strengths.ravel()), 50) + 0.02)
+        prior = np.hstack((belief, strengths[:, :1] * discounts[1:]))
         wanted = (belief * strengths * per_spelling(unexplained, amounts) + prior) / against
         strengths = np.sqrt(strengths * np.minimum(wanted, wanted[:, :1]))
     return strengths.ravel()
