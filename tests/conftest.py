@@ -13,14 +13,29 @@ from tests.awkward_tables import awkward_records, write_tables
 from tests.comparing import treat_as_huge
 from wardhouse.sources.store import TableStore
 
+# Tests read only the ends of tasks from the event log.
+_UNLOGGED_EVENTS = (
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart")),
+    *(
+        f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+        for name in ("ExecutionStart", "AdaptiveExecutionUpdate", "AdaptiveSQLMetricUpdates")
+    ),
+)
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", tmp_path_factory.mktemp("events").as_uri())
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(_UNLOGGED_EVENTS))
+        .config("spark.eventLog.includeTaskMetricsAccumulators", "false")
         # On tiny tables the time goes into planning and compiling, which these settings shorten.
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
@@ -36,6 +51,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,10 +1,13 @@
 """The command line, on made-up files."""
 
-from tests.building import MONDAY, frame, stay, values
-from wardhouse import cli
+import pytest
+
+from tests.building import MONDAY, ON_TUESDAY, TUESDAY, WEDNESDAY, doctor, frame, patient, stay, values
+from wardhouse import cli, model
 from wardhouse.model import ADMISSIONS_RAW
+from wardhouse.operators.constraints import ConstraintViolation
 from wardhouse.sources.store import TableStore
-from wardhouse.streaming.facts import ROOM_BOARD
+from wardhouse.streaming.facts import ROOM_BOARD, STAY_LOG
 
 
 def test_from_csv_files_to_a_report_on_the_command_line(spark, tmp_path, capsys):
@@ -31,10 +34,43 @@ def test_from_csv_files_to_a_report_on_the_command_line(spark, tmp_path, capsys)
     assert "procedures: 2 inserted, 0 updated" in printed and "37.50" in printed
 
 
-def test_a_stream_works_off_what_has_landed(spark, tmp_path, empty_dir):
-    frame(spark, ADMISSIONS_RAW, stay("A")).write.parquet(f"{tmp_path}/landing/admissions_raw/monday")
-    cli.main(["stream", "open_stays", f"{tmp_path}/landing", empty_dir, f"{tmp_path}/board"])
-    assert values(TableStore(spark, f"{tmp_path}/board").read(ROOM_BOARD), "room_number", "open_stays") == [("R1", 1)]
+def test_a_stream_works_off_what_has_landed_and_its_log_is_compacted(spark, tmp_path, empty_dir):
+    for day, row in enumerate([stay("A"), stay("A", ON_TUESDAY, room_number="R2")], 1):
+        frame(spark, ADMISSIONS_RAW, row).write.parquet(f"{tmp_path}/landing/admissions_raw/{day}")
+        cli.main(["stream", "open_stays", f"{tmp_path}/landing", empty_dir, f"{tmp_path}/board"])
+        board = TableStore(spark, f"{tmp_path}/board").read(ROOM_BOARD)
+        assert values(board, "room_number", "open_stays") == [(f"R{day}", 1)]
+    cli.main(["compact", f"{tmp_path}/board", "stay_log"])
+    assert values(TableStore(spark, f"{tmp_path}/board").read(STAY_LOG), "admission_id", "room_number") == [("A", "R2")]
+
+
+def test_load_options_and_jobs_at_a_clock(spark, staging, warehouse, capsys):
+    def stage(table, *rows):
+        staging.append(table, frame(spark, table, *rows))
+
+    def load(clock, *options):
+        cli.main(["load", staging.location, warehouse.location, "--clock", str(clock), *options])
+        return TableStore(spark, warehouse.location)
+
+    stage(model.PATIENTS_RAW, patient(" other ", city="x" * 101))
+    with pytest.raises(ConstraintViolation, match="width of city"):
+        load(MONDAY, "--enforce-widths", "--feeds", "patients")
+    stage(model.DOCTORS_RAW, doctor("D"))
+    stage(ADMISSIONS_RAW, stay("A"))
+    stage(model.PROCEDURES_RAW)
+    assert load(MONDAY, "--clean").read(model.FACT_ADMISSION).isEmpty()
+
+    stage(model.PATIENTS_RAW, patient("P", ON_TUESDAY, phone="(5) 5-5"))
+    loaded = load(TUESDAY, "--clean", "--retry-late-parents")
+    assert values(loaded.read(model.DIM_PATIENT), "patient_id", "phone") == [("P", "555"), ("other", "1")]
+    assert values(loaded.read(model.FACT_ADMISSION), "admission_id") == [("A",)]
+
+    cli.main(["job", "patient_version_history", warehouse.location, "--patient-id", "P"])
+    cli.main(["job", "refresh_daily_metrics", warehouse.location, "--clock", str(WEDNESDAY)])
+    printed = capsys.readouterr().out
+    assert "|555" in printed and "other" not in printed and "|2024-03-06 " in printed
+    with pytest.raises(SystemExit, match="takes no clock"):
+        cli.main(["job", "patient_version_history", warehouse.location, "--clock", str(WEDNESDAY)])
 
 
 def test_a_ready_made_job_runs_by_name(spark, awkward_dir, capsys):

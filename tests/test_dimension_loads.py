@@ -9,7 +9,7 @@ import pytest
 from tests.building import MONDAY, ON_TUESDAY, TUESDAY, WEDNESDAY, doctor, frame, patient, values
 from wardhouse.model import DIM_DOCTOR, DIM_PATIENT, DOCTORS, DOCTORS_RAW, LOAD_CONTROL, PATIENTS, PATIENTS_RAW
 from wardhouse.operators.versions import END, START
-from wardhouse.plans.control import LoadResult
+from wardhouse.plans.control import ClockBehindMark, LoadResult
 from wardhouse.plans.dimensions import DOCTOR_HISTORY, NEW_IDS_ONLY, PATIENT_HISTORY, load_dimension
 from wardhouse.plans.rejects import reject_table
 
@@ -40,13 +40,19 @@ def test_a_change_expires_the_version_and_a_rerun_does_nothing(warehouse):
 
 @pytest.mark.parametrize(
     "options, changed",
-    [({}, ["case"]), ({"null_safe": True}, ["case", "cleared", "filled"]), ({"ignore_case": True}, [])],
+    [
+        ({}, ["case", "padded"]),
+        ({"null_safe": True}, ["case", "cleared", "filled", "padded"]),
+        ({"ignore_case": True}, []),
+        ({"null_safe": True, "ignore_case": True}, ["cleared", "filled"]),
+    ],
 )
 def test_what_counts_as_a_change(warehouse, options, changed):
     edits = {
         "filled": {"email": "e"},
         "cleared": {"phone": None},
         "case": {"city": "ULM "},
+        "padded": {"city": " \tUlm\t"},
         "name": {"first_name": "Z"},
     }
     load(warehouse, MONDAY, *(patient(name, city="Ulm") for name in edits))
@@ -75,3 +81,11 @@ def test_a_raise_is_kept_only_with_doctor_history(spark, warehouse, rule, versio
     for clock, salary in ((MONDAY, 1000), (TUESDAY, 2000)):
         load_dimension(warehouse, DOCTORS, frame(spark, DOCTORS_RAW, doctor("D", salary=Decimal(salary))), clock, rule)
     assert values(warehouse.read(DIM_DOCTOR), "salary", "is_current") == versions
+
+
+def test_a_load_at_the_same_clock_may_only_change_nothing(warehouse):
+    load(warehouse, MONDAY, patient("P"))
+    assert load(warehouse, MONDAY, patient("P")) == LoadResult(0, 0)
+    with pytest.raises(ClockBehindMark):
+        load(warehouse, MONDAY, patient("P", phone="2"))
+    assert values(warehouse.read(DIM_PATIENT), "phone", END) == [("1", None)]

@@ -12,6 +12,7 @@ from wardhouse.model import (
     ADMISSIONS_RAW,
     DIM_DOCTOR,
     DIM_PATIENT,
+    DOCTORS_RAW,
     FACT_ADMISSION,
     FACT_PROCEDURE,
     LOAD_CONTROL,
@@ -90,7 +91,7 @@ def test_a_broken_foreign_key_publishes_nothing(warehouse):
         load_stays(warehouse, MONDAY, stay("A", discharge_date=datetime(2029, 1, 1)), calendar=too_wide)
     control = warehouse.read(LOAD_CONTROL, ["admissions"])
     assert values(control, "load_status", "last_successful_load") == [("FAILED", NEVER)]
-    assert warehouse.read(FACT_ADMISSION).isEmpty()
+    assert not warehouse.has(FACT_ADMISSION)
 
 
 def test_a_stored_procedure_never_changes(spark, warehouse):
@@ -117,6 +118,7 @@ def test_a_stay_that_came_before_its_patient_is_released_once_in_its_state_at_th
     staging.append(ADMISSIONS_RAW, frame(spark, ADMISSIONS_RAW, *deliveries))
     staging.append(PROCEDURES_RAW, frame(spark, PROCEDURES_RAW, procedure("1")))
     staging.append(PATIENTS_RAW, frame(spark, PATIENTS_RAW, patient("late", ON_TUESDAY)))
+    staging.append(DOCTORS_RAW, frame(spark, DOCTORS_RAW))
 
     release_late_facts(staging, warehouse)
     late = release_late_facts(staging, warehouse)

@@ -14,7 +14,7 @@ from wardhouse.model import DATA_QUALITY_AUDIT, DIM_PATIENT, FACT_PROCEDURE, FEE
 from wardhouse.periods import Period
 from wardhouse.plans import jobs
 from wardhouse.plans.audit import RUN_LOG
-from wardhouse.plans.control import NEVER
+from wardhouse.plans.control import NEVER, ClockBehindMark
 from wardhouse.plans.full_load import (
     LoadOptions,
     QualityCheckFailed,
@@ -25,7 +25,8 @@ from wardhouse.plans.full_load import (
 )
 from wardhouse.plans.rejects import quarantine_table
 from wardhouse.plans.verification import control_totals
-from wardhouse.sources.store import TableStore
+from wardhouse.reports.jobs import department_revenue
+from wardhouse.sources.store import MissingTable, TableStore
 
 
 @pytest.fixture
@@ -158,3 +159,38 @@ def test_a_load_keeps_stored_keys_and_other_feeds_and_a_second_one_adds_nothing(
     load_warehouse(stored, warehouse, LOAD_CLOCK.replace(hour=23))
     assert keys(warehouse) == loaded != keys(stored)
     assert other_feeds(warehouse) == other_feeds(stored) != []
+
+
+def test_an_absent_feed_keeps_its_mark_and_an_earlier_clock_writes_nothing(spark, feeds, staging, warehouse):
+    for feed in model.DIMENSION_FEEDS:
+        staging.append(feed.staged, feeds.read(feed.staged))
+    with pytest.raises(MissingTable, match="admissions_raw or procedures_raw"):
+        load_warehouse(staging, warehouse, MONDAY)
+    assert warehouse.version == 0
+
+    load_warehouse(staging, warehouse, MONDAY, LoadOptions(feeds=model.DIMENSION_FEEDS))
+    assert load_warehouse(feeds, warehouse, TUESDAY, LoadOptions(feeds=(model.ADMISSIONS,)))["admissions"].inserted == 1
+    marks = values(warehouse.read(LOAD_CONTROL), "table_name", "last_successful_load")
+    assert marks == [("admissions", TUESDAY), ("doctors", MONDAY), ("patients", MONDAY), ("procedures", NEVER)]
+    with pytest.raises(MissingTable, match="fact_procedure"):
+        department_revenue(spark, warehouse.location, TUESDAY)
+
+    version = warehouse.version
+    with pytest.raises(ClockBehindMark, match="admissions"):
+        load_warehouse(feeds, warehouse, MONDAY)
+    assert warehouse.version == version
+
+
+def test_doctors_are_not_published_when_patients_fail(feeds, warehouse, monkeypatch):
+    write = warehouse.write
+
+    def fail_for_patients(table, *arguments, **options):
+        if table is DIM_PATIENT:
+            raise OSError("disk full")
+        return write(table, *arguments, **options)
+
+    monkeypatch.setattr(warehouse, "write", fail_for_patients)
+    with pytest.raises(OSError, match="disk full"):
+        load_warehouse(feeds, warehouse, MONDAY)
+    states = values(warehouse.read(LOAD_CONTROL, ["doctors", "patients"]), "table_name", "load_status")
+    assert states == [("doctors", "READY"), ("patients", "FAILED")] and not warehouse.has(model.DIM_DOCTOR)

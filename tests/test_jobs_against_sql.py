@@ -4,21 +4,26 @@ The awkward tables also get awkward conditions: no broadcasts, salted joins, cut
 with daylight saving, and streams that are delivered out of order.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from tests.comparing import assert_matches_sql, treat_as_huge
 from wardhouse.catalog import all_jobs
 from wardhouse.expected import expected_sql
+from wardhouse.learning import jobs as learning
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def comparisons(request, spark, sample_data, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
-    """The selected comparisons on one set of tables. Small jobs leave cores idle, so four run at once."""
+def comparisons(request, spark, sample_data, awkward_dir, empty_dir) -> Iterator[Callable[[str], None]]:
+    """The selected comparisons on one set of tables. Small jobs leave cores idle, so four run at once.
+
+    Those that learn run alone: the first use of Spark ML registers serializers in the JVM, which can cut
+    short the rows that another thread is collecting.
+    """
     data_dir = {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
     is_awkward, session = request.param == "awkward", spark.newSession()
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -32,10 +37,18 @@ def comparisons(request, spark, sample_data, awkward_dir, empty_dir) -> Iterator
         if is_awkward:
             treat_as_huge(session.conf.set, patches)
             session.conf.set("spark.sql.session.timeZone", "America/New_York")
-        yield {name: pool.submit(compare, name) for name in selected}
+        pooled = {name: pool.submit(compare, name) for name in selected if not hasattr(learning, name)}
+
+        def outcome(name: str) -> None:
+            if name in pooled:
+                return pooled[name].result()
+            wait(pooled.values())
+            return compare(name)
+
+        yield outcome
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(comparisons, name):
-    comparisons[name].result()
+    comparisons(name)

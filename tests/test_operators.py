@@ -126,9 +126,9 @@ def test_reachable_follows_links_to_their_end(spark):
     assert values(reachable(frame(spark, "node int", (1,)), links)) == [(node,) for node in range(1, 41, 3)]
 
 
-@pytest.mark.parametrize("crowded_block", [10**6, 1], ids=["thirds", "deletions"])
-def test_close_pairs_are_exactly_those_within_two_edits(spark, monkeypatch, crowded_block):
-    monkeypatch.setattr(similarity, "CROWDED_BLOCK", crowded_block)
+@pytest.mark.parametrize("crowd", [10**6, 1], ids=["split once", "split to the end"])
+def test_close_pairs_are_exactly_those_within_two_edits(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     monkeypatch.setattr(similarity, "TILE_IDS", 2)
     source = random.Random(7)
 
@@ -147,6 +147,25 @@ def test_close_pairs_are_exactly_those_within_two_edits(spark, monkeypatch, crow
     assert values(found) == [pair for pair in distances if pair[2] <= 2]
 
 
+def test_long_names_with_a_common_beginning_are_not_all_compared(spark, monkeypatch):
+    source, compared, meetings = random.Random(9), similarity._compared, []
+    endings = ["".join(source.choices("abcdefghij", k=source.randrange(9, 12))) for _ in range(500)]
+    endings += [ending[1:] + "x" for ending in endings[:20]]
+    names = [f"unidentified emergency patient of ward {ending}" for ending in endings]
+
+    def counting(entries):
+        sides = entries.groupBy("bucket").agg(F.expr("count_if(indexed) * count_if(NOT indexed)").alias("pairs"))
+        meetings.append(sides.agg(F.sum("pairs")).first()[0])
+        return compared(entries)
+
+    monkeypatch.setattr(similarity, "_compared", counting)
+    records = frame(spark, "id int, text string", *enumerate(names)).withColumn("block", F.lit("one"))
+    every_pair = records.join(records.toDF("other_id", "other_text", "block"), "block").where("id < other_id")
+    expected = every_pair.selectExpr("id", "other_id", "levenshtein(text, other_text) AS edits").where("edits <= 2")
+    assert values(similarity.close_pairs(records)) == values(expected) != []
+    assert meetings[0] < 20 * len(names)
+
+
 def test_conflict_versions_equal_a_walk_through_the_states(spark, as_if_huge):
     source, start = random.Random(11), datetime(2024, 1, 1)
     states = [

@@ -7,6 +7,7 @@ import pytest
 from wardhouse.catalog import all_jobs
 from wardhouse.defaults import CALENDAR, REPORT_CLOCK
 from wardhouse.model import ADMISSIONS_RAW, DIM_DOCTOR, DIM_PATIENT, FACT_ADMISSION, FACT_PROCEDURE
+from wardhouse.operators.batch import Batch
 from wardhouse.plans.facts import assess_stays
 from wardhouse.reports.views import StandingReports
 from wardhouse.sources.staging import after_mark
@@ -46,8 +47,9 @@ def test_department_revenue_reads_only_the_rows_and_columns_it_needs(tables):
 
 
 def test_a_stay_load_pushes_its_mark_down_and_reads_two_columns_of_history(tables):
-    batch = after_mark(tables.read(ADMISSIONS_RAW), REPORT_CLOCK)
-    assessed = assess_stays(batch, *map(tables.read, (FACT_ADMISSION, DIM_PATIENT, DIM_DOCTOR)), CALENDAR)
+    batch = Batch(after_mark(tables.read(ADMISSIONS_RAW), REPORT_CLOCK), "admission_id", "patient_id", "doctor_id")
+    dimensions = map(tables.read, (DIM_PATIENT, DIM_DOCTOR))
+    assessed = assess_stays(batch, tables.locate(FACT_ADMISSION), *dimensions, CALENDAR)
     assert all("GreaterThan(load_timestamp,2024-05-31T23:10)" in scan for scan in scans_of(assessed, ADMISSIONS_RAW))
     (history,) = scans_of(assessed, FACT_ADMISSION)
     assert history.endswith("struct<admission_id:string,admission_date_key:int>")

@@ -7,7 +7,7 @@ import pytest
 from tests.building import frame, values
 from wardhouse.model import Table
 from wardhouse.runtime import materialize, scratch_folder, side_by_side
-from wardhouse.sources.store import TableStore, read_tables
+from wardhouse.sources.store import MissingTable, TableStore, places_in, read_tables
 
 EVENTS = Table("events", {"month": "int", "name": "string"}, slice_by="month")
 NOTES = Table("notes", {"text": "string"})
@@ -15,7 +15,7 @@ NOTES = Table("notes", {"text": "string"})
 
 def test_drafts_appear_together_and_only_when_published(spark, warehouse):
     drafts = warehouse.write(EVENTS, frame(spark, EVENTS, (1, "a"))), warehouse.write_records(NOTES, [{"text": "n"}])
-    assert TableStore(spark, warehouse.location).read(EVENTS).isEmpty()
+    assert not TableStore(spark, warehouse.location).has(EVENTS)
 
     warehouse.publish(*drafts)
     reopened = TableStore(spark, warehouse.location)
@@ -32,6 +32,19 @@ def test_replacing_slices_leaves_the_files_of_the_others(spark, warehouse):
     assert TableStore(spark, warehouse.location, version=1).read(EVENTS).count() == 4
 
 
+def test_replacing_located_rows_rewrites_only_their_files(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 2)
+    store = TableStore.open_or_create(spark, str(tmp_path / "100% odd+name"))
+    store.append(EVENTS, frame(spark, EVENTS, *((1, name) for name in "abcdef"), (2, "g")).coalesce(1))
+    for old, neighbour in ("ab", "cd"):
+        earlier = TableStore(spark, store.location)
+        places = places_in(store.locate(EVENTS).where(f"name = '{old}'"))
+        store.replace(EVENTS, store.read(EVENTS, places).replace(old, old.upper()), places)
+        differing = sorted([old, old.upper(), neighbour, neighbour])
+        assert values(store.read_differing(EVENTS, earlier)) == [(1, name) for name in differing]
+    assert "".join(name for _, name in values(TableStore(spark, store.location).read(EVENTS))) == "ACbdefg"
+
+
 def test_a_branch_of_plain_tables_changes_without_touching_them(spark, tmp_path):
     plain = tmp_path / "plain"
     frame(spark, EVENTS, (1, "a"), (2, "b"), (None, "c")).write.parquet(str(plain / "events.parquet"))
@@ -65,6 +78,9 @@ def test_a_second_writer_is_refused(spark, warehouse):
 def test_a_missing_input_table_is_an_error(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="no events or notes"):
         read_tables(spark, warehouse.location, EVENTS, NOTES)
+    with pytest.raises(MissingTable):
+        warehouse.read(EVENTS)
+    assert warehouse.read_own(EVENTS).isEmpty()
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

@@ -7,12 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import ON_MONDAY, ON_TUESDAY, ON_WEDNESDAY, WEDNESDAY, frame, patient, procedure, stay, values
+from wardhouse import model
 from wardhouse.model import ADMISSIONS_RAW, FACT_ADMISSION, PATIENTS_RAW, PROCEDURES_RAW
 from wardhouse.operators.versions import START
+from wardhouse.sources.csv_files import landed_table
 from wardhouse.sources.store import TableStore
 from wardhouse.streaming import facts, monitors
+from wardhouse.streaming.compaction import STREAM_TABLES, compact_table
+from wardhouse.streaming.files import FileIngest
 from wardhouse.streaming.patients import PATIENT_STATES, STREAMED_PATIENTS, PatientHistory
-from wardhouse.streaming.runner import start
+from wardhouse.streaming.runner import StreamJob, start
 
 
 @pytest.fixture
@@ -84,24 +88,57 @@ def test_a_late_row_splits_a_silence(deliver):
     assert silences(patient("P", ON_TUESDAY)) == []
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-@pytest.mark.parametrize(
-    "job, table, rows_seen",
-    [
-        (PatientHistory(), PATIENT_STATES, "count(*)"),
-        (monitors.NullKeyMonitor(), monitors.NULL_KEY_OUTCOMES, "sum(total_rows)"),
-    ],
-    ids=["state in tables", "state in Spark"],
-)
-def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, monkeypatch, job, table, rows_seen, published):
-    publish = TableStore.publish
-
-    def crash(*arguments, **options):
-        if published:
-            publish(*arguments, **options)
+def file_lines(name: str, stamp: datetime) -> list[tuple]:
+    return [(name, 1, "admission_id", stamp), (name, 2, name, stamp)]
+
+
+# For each job: the table that it is fed, what makes the rows of a record, and where the records are counted.
+CRASH_CASES = {
+    FileIngest: (model.ADMISSION_FILE_LINES, file_lines, landed_table(model.ADMISSIONS), "count(*)"),
+    PatientHistory: (PATIENTS_RAW, patient, PATIENT_STATES, "count(*)"),
+    facts.AdmissionUpsert: (ADMISSIONS_RAW, stay, facts.DECIDING_DELIVERIES, "count(*)"),
+    facts.ProcedureInsert: (PROCEDURES_RAW, procedure, facts.STREAMED_PROCEDURES, "count(*)"),
+    facts.ProcedureRevenue: (PROCEDURES_RAW, procedure, facts.PROCEDURE_REVENUE, "sum(procedure_count)"),
+    facts.OpenStays: (ADMISSIONS_RAW, stay, facts.ROOM_BOARD, "sum(open_stays)"),
+    monitors.NullKeyMonitor: (PATIENTS_RAW, patient, monitors.NULL_KEY_OUTCOMES, "sum(total_rows)"),
+    monitors.FeedSilenceMonitor: (PATIENTS_RAW, patient, monitors.DELIVERY_DAYS, "count(*)"),
+    monitors.OrphanProcedureMonitor: (PROCEDURES_RAW, procedure, monitors.ORPHAN_ALERTS, "count(*)"),
+}
+
+
+def job_of(spark, kind: type[StreamJob]) -> StreamJob:
+    doctors = frame(spark, model.DIM_DOCTOR, {"doctor_key": 1, "doctor_id": "D", "is_current": True})
+    settings = {
+        facts.AdmissionUpsert: (frame(spark, model.DIM_PATIENT), doctors),
+        facts.ProcedureInsert: (doctors, frame(spark, model.FACT_PROCEDURE)),
+        monitors.FeedSilenceMonitor: (WEDNESDAY,),
+        monitors.OrphanProcedureMonitor: (frame(spark, FACT_ADMISSION),),
+    }
+    return kind(*settings.get(kind, ()))
+
+
+@pytest.mark.parametrize("kind", StreamJob.__subclasses__(), ids=lambda kind: kind.name)
+def test_crashes_before_and_after_publishing_neither_lose_nor_double_a_batch(spark, deliver, monkeypatch, kind):
+    job, (table, make, counted, count), publish = job_of(spark, kind), CRASH_CASES[kind], TableStore.publish
+
+    def deliver_record(name: str, stamp: datetime) -> TableStore:
+        rows = make(name, stamp)
+        return deliver(job, table, *(rows if isinstance(rows, list) else [rows]))
+
+    def crash_before(*arguments, **options):
         raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-        patched.setattr(TableStore, "publish", crash)
-        deliver(job, PATIENTS_RAW, patient("P"), patient("Q"))
-    assert values(deliver(job, PATIENTS_RAW, patient("R")).read(table).selectExpr(rows_seen)) == [(3,)]
+    def crash_after(*arguments, **options):
+        publish(*arguments, **options)
+        raise OSError("power cut")
+
+    for crash, name, stamp in ((crash_before, "P", ON_MONDAY), (crash_after, "Q", ON_TUESDAY)):
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+            patched.setattr(TableStore, "publish", crash)
+            deliver_record(name, stamp)
+    store = deliver_record("R", ON_WEDNESDAY)
+    assert values(store.read(counted).selectExpr(count)) == [(3,)]
+
+    for kept in filter(store.has, STREAM_TABLES):
+        compact_table(store, kept)
+    assert values(store.read(counted).selectExpr(count)) == [(3,)]

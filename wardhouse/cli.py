@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -17,17 +18,21 @@ from wardhouse.plans.audit import RUN_LOG
 from wardhouse.plans.dimensions import DOCTOR_HISTORY, NEW_IDS_ONLY, PATIENT_HISTORY
 from wardhouse.plans.full_load import LoadOptions, QualityGate, run_load
 from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_doctors
+from wardhouse.plans.running_totals import STAY_TOTALS
 from wardhouse.reports.views import publish_views
 from wardhouse.sources import csv_files
+from wardhouse.sources.calendars import calendar_of
 from wardhouse.sources.store import TableStore
 from wardhouse.streaming import facts, monitors
+from wardhouse.streaming.compaction import STREAM_TABLES, compact_table
 from wardhouse.streaming.files import FileIngest
 from wardhouse.streaming.patients import PatientHistory
 from wardhouse.streaming.runner import StreamJob, start
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_FEED_TABLES = [table for feed in FEEDS for table in (feed.staged, feed.target)]
 _APPENDED_TABLES = {
-    table.name: table for feed in FEEDS for table in (feed.staged, feed.target, DATA_QUALITY_AUDIT, RUN_LOG)
+    table.name: table for table in (*_FEED_TABLES, DATA_QUALITY_AUDIT, RUN_LOG, STAY_TOTALS, *STREAM_TABLES)
 }
 
 
@@ -41,7 +46,11 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the staged feeds into a new or existing warehouse."""
     comparison = {"null_safe": arguments.null_safe, "ignore_case": arguments.ignore_case}
     options = LoadOptions(
-        calendar=Period(*arguments.calendar),
+        feeds=tuple(_FEEDS[name] for name in arguments.feeds),
+        calendar=Period(*arguments.calendar) if arguments.calendar else None,
+        clean=arguments.clean,
+        enforce_widths=arguments.enforce_widths,
+        retry_late_parents=arguments.retry_late_parents,
         gate=arguments.gate,
         patient_changes=replace(PATIENT_HISTORY, **comparison),
         doctor_changes=replace(DOCTOR_HISTORY, **comparison) if arguments.doctor_history else NEW_IDS_ONLY,
@@ -54,25 +63,27 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Let a streaming job work off the deliveries that have landed since it last ran."""
-    read, calendar = TableStore(spark, arguments.warehouse).read, Period(*arguments.calendar)
-    jobs = (
-        FileIngest(),
-        PatientHistory(),
-        facts.AdmissionUpsert(read(DIM_PATIENT), read(DIM_DOCTOR), calendar),
-        facts.ProcedureInsert(read(DIM_DOCTOR), read(FACT_PROCEDURE), calendar),
-        facts.ProcedureRevenue(calendar),
-        facts.OpenStays(),
-        monitors.NullKeyMonitor(),
-        monitors.FeedSilenceMonitor(arguments.clock),
-        monitors.OrphanProcedureMonitor(read(FACT_ADMISSION)),
-    )
-    chosen = next(candidate for candidate in jobs if candidate.name == arguments.name)
+    warehouse = TableStore(spark, arguments.warehouse)
+    read, calendar = warehouse.read, calendar_of(warehouse)
+    # Each job reads only the tables that it needs, so the others needn't exist yet.
+    settings: dict[type[StreamJob], Callable[[], tuple]] = {
+        FileIngest: tuple,
+        PatientHistory: tuple,
+        facts.AdmissionUpsert: lambda: (read(DIM_PATIENT), read(DIM_DOCTOR), calendar),
+        facts.ProcedureInsert: lambda: (read(DIM_DOCTOR), read(FACT_PROCEDURE), calendar),
+        facts.ProcedureRevenue: lambda: (calendar,),
+        facts.OpenStays: tuple,
+        monitors.NullKeyMonitor: tuple,
+        monitors.FeedSilenceMonitor: lambda: (arguments.clock,),
+        monitors.OrphanProcedureMonitor: lambda: (read(FACT_ADMISSION),),
+    }
+    chosen = next(kind(*settings[kind]()) for kind in settings if kind.name == arguments.name)
     start(chosen, arguments.landing, TableStore.open_or_create(spark, arguments.tables)).awaitTermination()
 
 
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite a table that many loads have appended to as fewer, well-sized files."""
-    TableStore(spark, arguments.location).compact(_APPENDED_TABLES[arguments.table], arguments.slices or None)
+    """Rewrite a table that many loads or batches have appended to as fewer, well-sized files."""
+    compact_table(TableStore(spark, arguments.location), _APPENDED_TABLES[arguments.table], arguments.slices or None)
 
 
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -86,13 +97,20 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a query over the warehouse's tables and report views."""
     warehouse = TableStore(spark, arguments.warehouse, arguments.version)
-    publish_views(warehouse, arguments.clock, Period(*arguments.calendar))
+    publish_views(warehouse, arguments.clock)
     _deliver(spark.sql(arguments.query), arguments)
 
 
 def job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run one of the ready-made jobs, with its default dates, on a folder of tables."""
-    _deliver(all_jobs()[arguments.name](spark, arguments.tables), arguments)
+    """Run one of the ready-made jobs on a folder of tables. What isn't given keeps the job's default."""
+    chosen = all_jobs()[arguments.name]
+    accepted = inspect.signature(chosen).parameters
+    given = {name: value for name in ("clock", "day", "patient_id") if (value := getattr(arguments, name)) is not None}
+    if given.keys() - accepted.keys():
+        raise SystemExit(f"{arguments.name} takes no {' or '.join(sorted(given.keys() - accepted.keys()))}")
+    if "clock" in given and "day" in accepted:
+        given.setdefault("day", None)
+    _deliver(chosen(spark, arguments.tables, **given), arguments)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -119,10 +137,21 @@ def build_parser() -> argparse.ArgumentParser:
     loading = command(load)
     loading.add_argument("staging")
     loading.add_argument("warehouse")
+    loading.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS), help="default: all")
+    loading.add_argument(
+        "--calendar",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help=f"days to add to the date dimension (a new warehouse's default: {CALENDAR.first} {CALENDAR.last})",
+    )
+    loading.add_argument("--clean", action="store_true", help="trim text and normalise emails and phones first")
+    loading.add_argument("--enforce-widths", action="store_true", help="fail on text that is longer than declared")
+    loading.add_argument("--retry-late-parents", action="store_true", help="load facts whose parent came later")
     loading.add_argument("--gate", type=QualityGate, choices=list(QualityGate), default=QualityGate.AUDIT)
     loading.add_argument("--doctor-history", action="store_true", help="version doctors as patients are versioned")
     loading.add_argument("--null-safe", action="store_true", help="count changes to and from null")
-    loading.add_argument("--ignore-case", action="store_true", help="overlook changes in case and trailing spaces")
+    loading.add_argument("--ignore-case", action="store_true", help="overlook changes in case and padding")
     loading.add_argument("--up-to-clock", action="store_true", help="leave rows stamped after the clock for later")
     loading.add_argument("--refresh-touched-months", action="store_true", help="also summarise corrected months")
 
@@ -150,21 +179,15 @@ def build_parser() -> argparse.ArgumentParser:
     running = command(job)
     running.add_argument("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
     running.add_argument("tables")
+    running.add_argument("--clock", type=datetime.fromisoformat)
+    running.add_argument("--day", type=date.fromisoformat, help="of the daily summary; default: that of --clock")
+    running.add_argument("--patient-id", help="the one patient whose history to list")
 
     for sub in (querying, running):
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
     for sub in (ingesting, loading, streaming, refreshing, querying):
         sub.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    for sub in (loading, streaming, querying):
-        sub.add_argument(
-            "--calendar",
-            nargs=2,
-            type=date.fromisoformat,
-            default=(CALENDAR.first, CALENDAR.last),
-            metavar=("FIRST", "LAST"),
-            help=f"the days of the date dimension (default: {CALENDAR.first} {CALENDAR.last})",
-        )
     return parser
 
 

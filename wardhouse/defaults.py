@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from wardhouse.periods import Period
 
-# The days of the date dimension. Facts dated outside it are rejected.
+# The days of a warehouse that has no date dimension yet. Once it has one, that decides.
 CALENDAR = Period(date(2023, 1, 1), date(2025, 12, 31))
 
 # The days for which the stored warehouse holds stays.

@@ -23,9 +23,12 @@ from wardhouse.periods import Period
 from wardhouse.sources.store import TableStore, read_tables
 
 
-def patient_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patient's versions, numbered in time order."""
-    return inspection.numbered_versions(*read_tables(spark, data_dir, DIM_PATIENT), PATIENTS, "phone", "email")
+def patient_version_history(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
+    """The versions of every patient, or of just one, numbered in time order."""
+    versions = TableStore(spark, data_dir).read(DIM_PATIENT)
+    if patient_id is not None:
+        versions = versions.where(versions.patient_id == patient_id)
+    return inspection.numbered_versions(versions, PATIENTS, "phone", "email")
 
 
 def dimension_history_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ def by_month(day: str) -> str:
     return f"year({day}) * 100 + month({day})"
 
 
+def by_hash(column: str, slices: int = 8) -> str:
+    """The slice expression that deals rows evenly by a column, so that a search for some values reads few slices."""
+    return f"pmod(xxhash64({column}), {slices})"
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's declaration. Nothing is ever read under an inferred schema.
@@ -42,6 +47,7 @@ class Table:
         parents: foreign key columns and the tables whose primary key they name.
         slice_by: SQL expression naming the part of the table that a row is stored in. A slice
             can be read or replaced without touching the others.
+        sort_by: the column that orders each file, so that a search by it skips most of the file.
     """
 
     name: str
@@ -50,6 +56,7 @@ class Table:
     required: tuple[str, ...] = ()
     parents: Mapping[str, Table] = field(default_factory=dict)
     slice_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

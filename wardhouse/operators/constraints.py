@@ -17,12 +17,14 @@ class ConstraintViolation(ValueError):
     """Rows were refused because they break a rule of their table."""
 
 
-def count_violations(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+def count_violations(
+    table: Table, rows: DataFrame, read: Callable[[Table], DataFrame], widths: bool = False
+) -> DataFrame:
     """One row per ``constraint_name`` of the table, with the number of ``rows`` that break it as ``violations``.
 
     All constraints share one scan and one shuffle. Each row makes one claim per constraint, the
     parent tables (from ``read``) back the claims on their keys, and a missing required value makes
-    a claim that nothing backs. Null foreign keys pass.
+    a claim that nothing backs, as does over-long text if ``widths`` are to hold. Null foreign keys pass.
     """
     claims = {f"primary key {table.key}": F.col(table.key)}
     rules_of = defaultdict(list)
@@ -30,6 +32,8 @@ def count_violations(table: Table, rows: DataFrame, read: Callable[[Table], Data
         rules_of[parent].append(len(claims))
         claims[f"foreign key {column}"] = F.col(column)
     claims |= {f"not null {column}": F.when(F.isnull(column), 0) for column in table.required}
+    if widths:
+        claims |= {f"width of {column}": F.when(F.length(column) > most, 0) for column, most in table.widths.items()}
 
     backing = [
         read(parent).select(F.explode(F.lit(rules)), parent.key, F.lit(True)).toDF("rule", "value", "backed")
@@ -48,9 +52,9 @@ def count_violations(table: Table, rows: DataFrame, read: Callable[[Table], Data
     return broken.agg(*counts).unpivot([], list(claims), "constraint_name", "violations")
 
 
-def verify_constraints(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> None:
+def verify_constraints(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame], widths: bool = False) -> None:
     """Raise `ConstraintViolation` if `count_violations` finds any."""
-    broken = count_violations(table, rows, read).where("violations > 0").collect()
+    broken = count_violations(table, rows, read, widths).where("violations > 0").collect()
     if broken:
         details = ", ".join(f"{constraint} ({count} rows)" for constraint, count in broken)
         raise ConstraintViolation(f"{table.name} would break {details}")

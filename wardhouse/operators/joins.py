@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.runtime import estimated_bytes
@@ -13,8 +13,8 @@ from wardhouse.runtime import estimated_bytes
 HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 
-# Only the heaviest keys are salted. The others join as they are, and hold under 1% of the rows each.
-_SALTED_KEYS = 100
+# Only the heaviest keys are salted. The others join as they are, and hold under 0.1% of the rows each.
+_SALTED_KEYS = 1_000
 _FEWEST_SALTS = 64
 
 
@@ -42,10 +42,13 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot_hashes = _hot_key_hashes(rows if keys_like is None else keys_like, keys)
+    (hot_hashes,) = _hot_key_hashes(rows if keys_like is None else keys_like, [keys])
+    return _salted_join(rows, table, keys, how, hot_hashes)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
     if not hot_hashes:
         return rows.join(table, keys, how)
-
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.xxhash64(*keys).isin(hot_hashes), max(partitions, _FEWEST_SALTS)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
@@ -56,22 +59,32 @@ def lookup(
 def star_join(
     facts: DataFrame, dimensions: Mapping[str, DataFrame], *, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Left-`lookup` several dimensions, each on the column that it is listed under."""
-    keys_like = facts if keys_like is None else keys_like
+    """Left-`lookup` several dimensions, each on the column that it is listed under. One sample serves them all."""
+    large = [column for column, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot_hashes = dict(zip(large, _hot_key_hashes(facts if keys_like is None else keys_like, [[key] for key in large])))
     for column, dimension in dimensions.items():
-        facts = lookup(facts, dimension, column, keys_like=keys_like)
+        sized = dimension if column in large else F.broadcast(dimension)
+        facts = _salted_join(facts, sized, [column], "left", hot_hashes.get(column, []))
     return facts
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether the optimizer's size for ``table`` is within the `broadcast_limit`."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For the key columns of each join, the hashes of their hot values."""
+    if not joins:
+        return []
     fraction = min(_SAMPLED_ROWS_OF_A_HOT_KEY / HOT_KEY_ROWS, 1.0)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heaviest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in heaviest.take(_SALTED_KEYS)]
+    sample = rows.select(F.array(*(F.xxhash64(*keys) for keys in joins)).alias("hashes")).sample(fraction, seed=0)
+    counts = sample.select(F.posexplode("hashes").alias("join", "key_hash")).groupBy("join", "key_hash").count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    heaviest = hot.take(_SALTED_KEYS * len(joins))
+    return [[row.key_hash for row in heaviest if row["join"] == join] for join in range(len(joins))]

@@ -11,11 +11,8 @@ from wardhouse.runtime import materialize, on_every_core
 
 MOST_EDITS = 2
 
-# A block with more distinct texts than this is matched by deletions instead of thirds.
-CROWDED_BLOCK = 200
-
-# The deletions of a text grow with the square of its length, so longer texts always use thirds.
-_LONGEST_FOR_DELETIONS = 40
+# Texts that share a signature are compared directly if there are up to about this many on each side.
+CROWD = 40
 
 # Ids that share a text are paired in tiles of about this many a side.
 TILE_IDS = 500
@@ -41,62 +38,99 @@ def close_pairs(records: DataFrame) -> DataFrame:
 
 
 def _close_texts(texts: DataFrame) -> DataFrame:
-    """Pairs of different close texts, once each. The two methods overlap in length so none is missed."""
-    crowded, length = F.col("texts") > CROWDED_BLOCK, F.length("text")
-    by_thirds = texts.where(~crowded | (length > _LONGEST_FOR_DELETIONS - MOST_EDITS))
-    by_deletions = _signed(texts.where(crowded & (length <= _LONGEST_FOR_DELETIONS)), _deletions())
-    candidates = union_all(
-        [
-            _sharing_a_signature(_signed(by_thirds, _thirds(slack=0)), _signed(by_thirds, _thirds(MOST_EDITS))),
-            _sharing_a_signature(by_deletions, by_deletions),
-        ]
-    )
-    measured = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MOST_EDITS))
-    return measured.where("distance >= 0").distinct()
-
-
-def _signed(texts: DataFrame, signatures: Column) -> DataFrame:
-    return texts.select("block", F.explode(F.array_distinct(signatures)).alias("signature"), "text", "tiles")
+    """Pairs of different close texts, once each.
 
+    Every text is ``indexed`` under its length, its ``width``, and probes the widths up to two below. Two
+    edits leave one third of the indexed text intact, so the two meet in that third's ``bucket``. What is
+    left of them without it, their ``rest``, is as close, so a crowded bucket is split again by thirds of
+    the rest. A crowd with nothing left to split is mostly true pairs, and is compared in tiles.
+    """
+    roles = [(True, 0), *((False, shorter) for shorter in range(MOST_EDITS + 1))]
+    role = (F.struct(F.lit(own).alias("indexed"), (F.length("text") - less).alias("width")) for own, less in roles)
+    entries = texts.select("block", "text", "tiles", "texts", F.col("text").alias("rest"), F.inline(F.array(*role)))
+    entries, settled = entries.withColumn("bucket", F.xxhash64("block", "width")), []
+    while True:
+        entries = _by_thirds(entries)
+        crowds = materialize(_crowds(entries.where(F.col("texts") > CROWD)), "crowds")
+        if crowds.isEmpty():
+            return _compared(union_all([*settled, entries.withColumn("pieces", F.lit(1))]))
+        measured = materialize(lookup(entries, crowds, "bucket"), "entries")
+        shared = F.col("same_start") + F.col("same_end")
+        goes_on = F.coalesce(F.col("width") - shared >= 3, F.lit(False))
+        settled.append(measured.where(~goes_on))
+        rest = F.substr("rest", F.col("same_start") + 1, F.length("rest") - shared)
+        trimmed = measured.where(goes_on).withColumns({"rest": rest, "width": F.col("width") - shared})
+        entries = trimmed.select(*entries.columns)
+
+
+def _by_thirds(entries: DataFrame) -> DataFrame:
+    """Move each entry to the bucket of every third that it may share, and cut that third out of its rest.
+
+    In the probing text, an intact first third is at the start and an intact last third at the end.
+    Otherwise each of those took one edit, and the middle third has moved by at most one place.
+    """
+    rest, width = F.col("rest"), F.col("width")
+    outer = F.floor(width / 3).cast("int")
+
+    def without(name: str, skipped: Column, length: Column) -> Column:
+        return F.struct(
+            F.xxhash64("bucket", F.lit(name), F.substr(rest, skipped + 1, length)).alias("bucket"),
+            F.concat(F.left(rest, skipped), F.substr(rest, skipped + length + 1)).alias("rest"),
+            (width - length).alias("width"),
+        )
 
-def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    left = left.withColumnsRenamed({"text": "text_a", "tiles": "tiles_a"})
-    right = right.withColumnsRenamed({"text": "text_b", "tiles": "tiles_b"})
-    return left.join(right, ["block", "signature"]).where("text_a < text_b").drop("signature")
+    thirds = F.array(
+        without("first", F.lit(0), outer),
+        without("last", F.length(rest) - outer, outer),
+        without("middle", outer, width - 2 * outer),
+        *(F.when(~F.col("indexed"), without("middle", outer + shift, width - 2 * outer)) for shift in (-1, 1)),
+    )
+    exploded = entries.withColumn("third", F.explode(thirds)).where(F.col("third").isNotNull())
+    return exploded.drop("bucket", "rest", "width").select("*", "third.*").drop("third")
 
 
-def _deletions() -> Column:
-    """Hashes of the text with up to two characters deleted. Close texts have one in common."""
-    text, end = F.col("text"), F.length("text") + 1
+def _crowds(entries: DataFrame) -> DataFrame:
+    """The crowded buckets: how many characters all their rests start and end with, and the ``pieces`` to tile them."""
 
-    def without(first: Column, second: Column) -> Column:
-        between = F.substr(text, first + 1, second - first - 1)
-        return F.xxhash64(F.concat(F.left(text, first - 1), between, F.substr(text, second + 1)))
+    def common_length(text: Column) -> Column:
+        agreements = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+        return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
 
-    # The places before and after the text stand for deleting nothing.
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), end - 1),
-            lambda first: F.transform(F.sequence(first + 1, end), lambda second: without(first, second)),
-        )
+    buckets = entries.groupBy("bucket").agg(
+        F.count_if("indexed").alias("indexed"),
+        F.count_if(~F.col("indexed")).alias("probing"),
+        F.min(F.length("rest")).alias("shortest"),
+        common_length(F.col("rest")).alias("start"),
+        common_length(F.reverse("rest")).alias("end"),
+    )
+    same_start = F.least("start", "shortest")
+    return buckets.where(F.col("indexed") * F.col("probing") > CROWD**2).select(
+        "bucket",
+        same_start.alias("same_start"),
+        F.least("end", F.col("shortest") - same_start).alias("same_end"),
+        F.ceil(F.col("indexed") / TILE_IDS).alias("pieces"),
     )
 
 
-def _thirds(slack: int) -> Column:
-    """Hashes of the thirds that the text would have if it were up to ``slack`` longer or shorter.
+def _compared(entries: DataFrame) -> DataFrame:
+    pieces = F.coalesce("pieces", F.lit(1))
 
-    Two edits leave one third of a text intact. In the other text, an intact first third is at the
-    start and an intact last third at the end. Otherwise each of those took one edit, and the
-    middle third has moved by at most one place.
-    """
-    text, hashes = F.col("text"), []
-    for difference in range(-slack, slack + 1):
-        length = F.length(text) + difference
-        outer = F.floor(length / 3).cast("int")
-        middles = [F.substr(text, outer + 1 + shift, length - 2 * outer) for shift in ((-1, 0, 1) if slack else (0,))]
-        parts = [("first", F.left(text, outer)), ("last", F.right(text, outer)), *(("middle", m) for m in middles)]
-        hashes += [F.xxhash64(F.lit(name), length, part) for name, part in parts]
-    return F.array(*hashes)
+    def side(rows: DataFrame, piece: Column, name: str) -> DataFrame:
+        return rows.select("block", "bucket", piece.alias("piece"), F.struct("text", "tiles").alias(name))
+
+    indexed = side(entries.where("indexed"), F.pmod(F.xxhash64("text"), pieces), "one")
+    probing = side(entries.where("NOT indexed"), F.explode(F.sequence(F.lit(0), pieces - 1)), "other")
+    met = indexed.join(probing, ["block", "bucket", "piece"])
+    once = met.where("(length(one.text), one.text) < (length(other.text), other.text)")
+    measured = once.selectExpr(
+        "block",
+        "one.text AS text_a",
+        "one.tiles AS tiles_a",
+        "other.text AS text_b",
+        "other.tiles AS tiles_b",
+        f"levenshtein(one.text, other.text, {MOST_EDITS}) AS distance",
+    )
+    return measured.where("distance >= 0").distinct()
 
 
 def _id_pairs(text_pairs: DataFrame, records: DataFrame, texts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import any_of, differs
 from wardhouse.functions.dates import moment, second_before
-from wardhouse.functions.text import fold
+from wardhouse.functions.text import SPACE_AND_TAB, strip
 from wardhouse.operators import sequences
 from wardhouse.operators.graphs import reachable
 from wardhouse.operators.rows import union_all, update_from
@@ -27,7 +27,7 @@ class ChangeRule:
 
     Attributes:
         null_safe: also count a change to or from null, which is overlooked by default.
-        ignore_case: overlook differences in case and trailing spaces.
+        ignore_case: overlook differences in case, and in spaces and tabs at either end.
     """
 
     columns: tuple[str, ...] = ()
@@ -36,7 +36,7 @@ class ChangeRule:
 
     def comparable(self, name: str) -> Column:
         """The column in a form for which ``!=`` means "changed"."""
-        value = fold(F.col(name).cast("string")) if self.ignore_case else F.col(name)
+        value = F.lower(strip(F.col(name).cast("string"), SPACE_AND_TAB)) if self.ignore_case else F.col(name)
         return F.struct(value.alias("value")) if self.null_safe else value
 
 

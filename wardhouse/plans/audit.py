@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wardhouse.functions.conditions import any_null
 from wardhouse.model import DATA_QUALITY_AUDIT, FAILED, MOMENT, PASSED, SUCCESS, Feed, Table
-from wardhouse.operators.keys import highest_key
+from wardhouse.plans.control import stored_top_key
 from wardhouse.runtime import side_by_side
 from wardhouse.sources.store import TableStore
 
@@ -64,12 +64,12 @@ def audit_null_keys(warehouse: TableStore, staged: Mapping[Feed, DataFrame], clo
 
 def append_findings(warehouse: TableStore, findings: Sequence[Finding], clock: datetime) -> None:
     """Add findings to the audit table, numbered on from its highest id."""
-    first_id = highest_key(warehouse.read(DATA_QUALITY_AUDIT), "audit_id") + 1
+    first_id = stored_top_key(warehouse, DATA_QUALITY_AUDIT) + 1
     rows = [
         {"audit_id": audit_id, **asdict(finding), "check_date": clock}
         for audit_id, finding in enumerate(findings, first_id)
     ]
-    warehouse.publish(warehouse.write_records(DATA_QUALITY_AUDIT, rows))
+    warehouse.publish(warehouse.write_records(DATA_QUALITY_AUDIT, rows), progress={"audit_id": first_id + len(rows) - 1})
 
 
 def run_logged_steps(warehouse: TableStore, steps: Mapping[str, Callable[[], int]], clock: datetime) -> None:

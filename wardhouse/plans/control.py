@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.model import FAILED, FEEDS, LOAD_CONTROL, READY, RUNNING, SUCCESS, Feed
+from wardhouse.model import FAILED, FEEDS, LOAD_CONTROL, READY, RUNNING, SUCCESS, Feed, Table
+from wardhouse.operators.keys import highest_key
 from wardhouse.sources.store import Draft, TableStore
 
 # The mark of a feed that was never loaded.
 NEVER = datetime(1900, 1, 1)
 
 
+class ClockBehindMark(ValueError):
+    """A load was refused because its clock would run its feed's history backwards."""
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """What one feed's load did. What it could not use is in the feed's reject table.
@@ -32,10 +36,22 @@ class LoadResult:
     months: tuple[date, ...] = ()
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What a loader has written but not published, and a key up to which its table's keys are taken."""
+
+    drafts: Sequence[Draft]
+    result: LoadResult
+    keys_up_to: int
+
+
 def write_initial_control_rows(warehouse: TableStore, clock: datetime) -> list[Draft]:
     """The control rows of a new warehouse: every feed ready, and nothing loaded."""
-    row = {"last_load_date": NEVER, "last_successful_load": NEVER, "created_date": clock}
-    return [_write_control_row(warehouse, feed, row, READY, clock) for feed in FEEDS]
+    return [_write_control_row(warehouse, feed, _never_loaded(clock), READY, clock) for feed in FEEDS]
+
+
+def _never_loaded(clock: datetime) -> dict[str, object]:
+    return {"last_load_date": NEVER, "last_successful_load": NEVER, "created_date": clock}
 
 
 def read_mark(control: DataFrame, feed: Feed) -> datetime:
@@ -43,6 +59,12 @@ def read_mark(control: DataFrame, feed: Feed) -> datetime:
     return _control_row(control, feed).get("last_successful_load") or NEVER
 
 
+def stored_top_key(warehouse: TableStore, table: Table) -> int:
+    """The greatest key that the table has used. Files with none above the last published one are skipped."""
+    known = warehouse.progress.get(table.key, 0)
+    return highest_key(warehouse.read_own(table).where(F.col(table.key) > known), table.key) or known
+
+
 def _control_row(control: DataFrame, feed: Feed) -> dict[str, object]:
     rows = control.where(F.col("table_name") == feed.name).collect()
     return rows[0].asDict() if rows else {}
@@ -57,40 +79,40 @@ def _write_control_row(
 
 
 class FeedLoad:
-    """One feed's load in progress, as handed out by `tracked_load`."""
+    """One feed's load.
+
+    Making one writes nothing. It raises if the clock is behind the feed's mark, or if the table that
+    the mark says is loaded isn't there.
+    """
 
     def __init__(self, warehouse: TableStore, feed: Feed, clock: datetime):
         self._warehouse, self._feed, self._clock = warehouse, feed, clock
-        self._row = _control_row(warehouse.read(LOAD_CONTROL), feed) or {"created_date": clock}
+        self._row = _control_row(warehouse.read_own(LOAD_CONTROL, [feed.name]), feed) or _never_loaded(clock)
         self.mark: datetime = self._row.get("last_successful_load") or NEVER
-
-    def succeed(self, drafts: Sequence[Draft], result: LoadResult) -> LoadResult:
-        """Publish the written rows and move the mark to the clock, in one step."""
-        self.record(
-            SUCCESS,
-            *drafts,
-            last_load_date=self._clock,
-            last_successful_load=self._clock,
-            records_loaded=result.records_loaded,
-        )
-        return result
-
-    def record(self, status: str, *drafts: Draft, **changes: object) -> None:
-        """Publish the feed's new status together with any ``drafts``."""
-        control = _write_control_row(self._warehouse, self._feed, self._row | changes, status, self._clock)
-        self._warehouse.publish(*drafts, control)
-
-
-@contextmanager
-def tracked_load(warehouse: TableStore, feed: Feed, clock: datetime) -> Iterator[FeedLoad]:
-    """Show the feed as RUNNING during the block, which must end with `FeedLoad.succeed`.
-
-    On an error the feed becomes FAILED and keeps its rows, mark and count; the error is passed on.
-    """
-    load = FeedLoad(warehouse, feed, clock)
-    load.record(RUNNING)
-    try:
-        yield load
-    except Exception:
-        load.record(FAILED)
-        raise
+        if clock < self.mark:
+            raise ClockBehindMark(f"{feed.name} is loaded up to {self.mark}, so it can't be loaded at {clock}")
+        if self.mark > NEVER:
+            warehouse.require(feed.target)
+
+    def run(self, write: Callable[[], Changes]) -> LoadResult:
+        """Show the feed as RUNNING during ``write``, then publish its changes and move the mark, in one step.
+
+        On an error the feed becomes FAILED and keeps its rows, mark and count; the error is passed on.
+        """
+        self._warehouse.publish(self._control(RUNNING))
+        try:
+            changes = write()
+            control = self._control(
+                SUCCESS,
+                last_load_date=self._clock,
+                last_successful_load=self._clock,
+                records_loaded=changes.result.records_loaded,
+            )
+            self._warehouse.publish(*changes.drafts, control, progress={self._feed.target.key: changes.keys_up_to})
+        except Exception:
+            self._warehouse.publish(self._control(FAILED))
+            raise
+        return changes.result
+
+    def _control(self, status: str, **changes: object) -> Draft:
+        return _write_control_row(self._warehouse, self._feed, self._row | changes, status, self._clock)

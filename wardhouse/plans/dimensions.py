@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.model import CURRENT_SLICE, DOCTORS, PATIENTS, Feed
+from wardhouse.operators.batch import Batch
 from wardhouse.operators.constraints import verify_constraints
-from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
+from wardhouse.operators.keys import newest_keys, with_new_keys
 from wardhouse.operators.versions import ChangeRule, expire_versions, open_versions, rows_needing_version
-from wardhouse.plans.control import LoadResult, tracked_load
+from wardhouse.plans.control import Changes, ClockBehindMark, FeedLoad, LoadResult, stored_top_key
 from wardhouse.plans.rejects import write_rejects
 from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import latest_deliveries
-from wardhouse.sources.store import TableStore
+from wardhouse.sources.store import TableStore, places_in
 
 PATIENT_HISTORY = ChangeRule(PATIENTS.tracked)
 DOCTOR_HISTORY = ChangeRule(DOCTORS.tracked)
@@ -31,26 +32,46 @@ def load_dimension(
     versions expired and gets a successor. All of staging is read, whatever the mark, so that
     corrections made in place are seen.
     """
+    load = FeedLoad(warehouse, feed, clock)
+    return load.run(lambda: write_dimension(warehouse, feed, staged, load.mark, clock, rule))
+
+
+def write_dimension(
+    warehouse: TableStore,
+    feed: Feed,
+    staged: DataFrame,
+    mark: datetime,
+    clock: datetime,
+    rule: ChangeRule,
+    widths: bool = False,
+) -> Changes:
+    """The work of `load_dimension`. Only the files that hold an expiring version are rewritten."""
     table, spark = feed.target, warehouse.spark
-    with tracked_load(warehouse, feed, clock) as load:
-        stored = warehouse.read(table)
-        opening, top_key, rejects = side_by_side(
+
+    def compare() -> DataFrame:
+        stored = Batch(staged, feed.id).narrow(warehouse.read_own(table), feed.id)
+        return checkpointed(rows_needing_version(latest_deliveries(staged, feed), stored, feed.id, rule))
+
+    opening, top_key, rejects = side_by_side(
+        spark, compare, lambda: stored_top_key(warehouse, table), lambda: write_rejects(warehouse, feed, staged, clock)
+    )
+    changed_id = F.when(F.col("is_change"), F.col(feed.id)).alias(feed.id)
+    changing = Batch(opening.select(changed_id), feed.id, changed=F.count(feed.id))
+    opened, changed, places = changing.count, changing.totals["changed"], ()
+    rows = open_versions(with_new_keys(opening.select(feed.id, *feed.attributes), table.key, top_key), clock)
+    if changed:
+        if clock < mark + timedelta(seconds=1):
+            raise ClockBehindMark(f"{changed} {feed.name} have changed, so the clock must be a second past {mark}")
+        places, changes = side_by_side(
             spark,
-            lambda: checkpointed(rows_needing_version(latest_deliveries(staged, feed), stored, feed.id, rule)),
-            lambda: highest_key(stored, table.key),
-            lambda: write_rejects(warehouse, feed, staged, clock),
+            lambda: places_in(changing.matching(warehouse.locate(table, [CURRENT_SLICE]), feed.id)),
+            lambda: materialize(opening.where("is_change").select(feed.id), "changes"),
         )
-        opened, changed = opening.agg(F.count("*"), F.count_if("is_change")).collect()[0]
-        rows = open_versions(with_new_keys(opening.select(feed.id, *feed.attributes), table.key, top_key), clock)
-        if changed:
-            changes = materialize(opening.where("is_change").select(feed.id), "changes")
-            current = expire_versions(warehouse.read(table, [CURRENT_SLICE]), changes, feed.id, clock)
-            versions = warehouse.write(table, rows.unionByName(current), replaces=[CURRENT_SLICE])
-        else:
-            versions = warehouse.write(table, rows)
-        verify_constraints(table, warehouse.read_draft(versions).where(F.col(table.key) > top_key), warehouse.read)
-        result = LoadResult(opened, inserted=opened - changed, updated=changed)
-        return load.succeed([versions, rejects], result)
+        rows = rows.unionByName(expire_versions(warehouse.read(table, places), changes, feed.id, clock))
+    versions = warehouse.write(table, rows, replaces=places)
+    verify_constraints(table, warehouse.read_draft(versions).where(F.col(table.key) > top_key), warehouse.read, widths)
+    result = LoadResult(opened, inserted=opened - changed, updated=changed)
+    return Changes([versions, rejects], result, keys_up_to=top_key + opened)
 
 
 def current_keys(dimension: DataFrame, feed: Feed) -> DataFrame:

@@ -14,24 +14,28 @@ from wardhouse.functions.measures import count_sum
 from wardhouse.model import (
     ADMISSIONS,
     CURRENT_SLICE,
+    DIM_DATE,
+    DIM_TIME,
     DOCTORS,
     FACT_ADMISSION,
     FACT_PROCEDURE,
     PATIENTS,
     PROCEDURES,
     Feed,
+    Table,
 )
+from wardhouse.operators.batch import Batch
 from wardhouse.operators.constraints import verify_constraints
-from wardhouse.operators.joins import lookup, star_join
-from wardhouse.operators.keys import highest_key, newest_keys, with_new_keys
+from wardhouse.operators.joins import star_join
+from wardhouse.operators.keys import newest_keys, with_new_keys
 from wardhouse.operators.rows import update_from
 from wardhouse.periods import Period, slice_month
-from wardhouse.plans.control import LoadResult, tracked_load
+from wardhouse.plans.control import Changes, FeedLoad, LoadResult, stored_top_key
 from wardhouse.plans.dimensions import current_keys
 from wardhouse.plans.rejects import write_rejects
 from wardhouse.runtime import checkpointed, materialize, side_by_side
 from wardhouse.sources.staging import after_mark, latest_deliveries
-from wardhouse.sources.store import NO_SLICE, TableStore, slice_of
+from wardhouse.sources.store import NO_SLICE, TableStore, gathered_by_slice, slice_of
 
 # What a later delivery of a stay may change. Everything else is fixed when the stay is first loaded.
 CORRECTABLE = (
@@ -42,6 +46,9 @@ CORRECTABLE = (
     "length_of_stay_days",
 )
 
+# New facts from a batch of this many rows are worth a shuffle that gives each month few, full files.
+LARGE_BATCH_ROWS = 2_000_000
+
 
 def with_stay_keys(stays: DataFrame) -> DataFrame:
     """Add the calendar keys and length of stay that follow from a delivery's two dates."""
@@ -68,23 +75,25 @@ def performing_doctor_keys(doctors: DataFrame) -> DataFrame:
     return current_keys(doctors, DOCTORS).toDF("performing_doctor_id", "performing_doctor_key")
 
 
-def assess_stays(
-    batch: DataFrame, facts: DataFrame, patients: DataFrame, doctors: DataFrame, calendar: Period
-) -> DataFrame:
+def stay_parents(batch: Batch, patients: DataFrame, doctors: DataFrame) -> dict[str, DataFrame]:
+    """For `star_join`, the current keys of the patients and doctors that a batch of stays names."""
+    dimensions = {PATIENTS: patients, DOCTORS: doctors}
+    return {feed.id: current_keys(batch.narrow(rows, feed.id), feed) for feed, rows in dimensions.items()}
+
+
+def assess_stays(batch: Batch, facts: DataFrame, patients: DataFrame, doctors: DataFrame, calendar: Period) -> DataFrame:
     """The latest delivery of each stay in ``batch``, with its keys and what is to become of it.
 
-    ``reason`` is set if it is rejected. Otherwise it overwrites ``stored_rows`` facts, which lie in
-    ``stored_slices``, or is inserted if those are null.
+    ``reason`` is set if it is rejected. Otherwise it overwrites ``stored_rows`` of the located ``facts``,
+    which lie in ``stored_places`` (slice, place), or is inserted if those are null.
     """
-    delivered_ids = batch.select("admission_id").distinct()
-    resent = lookup(facts.select("admission_id", "admission_date_key"), delivered_ids, "admission_id", "left_semi")
-    stored = resent.groupBy("admission_id").agg(
-        F.count("*").alias("stored_rows"), F.sort_array(F.collect_set(slice_of(FACT_ADMISSION))).alias("stored_slices")
-    )
+    where = F.struct(slice_of(FACT_ADMISSION).alias("slice"), "place")
+    resent = batch.narrow(facts, "admission_id").groupBy("admission_id")
+    stored = resent.agg(F.count("*").alias("stored_rows"), F.sort_array(F.collect_set(where)).alias("stored_places"))
     stays = star_join(
-        latest_deliveries(batch, ADMISSIONS).join(stored, "admission_id", "left"),
-        {"patient_id": current_keys(patients, PATIENTS), "doctor_id": current_keys(doctors, DOCTORS)},
-        keys_like=batch,
+        latest_deliveries(batch.rows, ADMISSIONS).join(stored, "admission_id", "left"),
+        stay_parents(batch, patients, doctors),
+        keys_like=batch.rows,
     )
     reason = (
         F.when(~calendar.holds_time("discharge_date"), "bad_discharge_date")
@@ -97,17 +106,17 @@ def assess_stays(
 
 
 def assess_procedures(
-    batch: DataFrame, facts: DataFrame, stays: DataFrame, doctors: DataFrame, calendar: Period
+    batch: Batch, facts: DataFrame, stays: DataFrame, doctors: DataFrame, calendar: Period
 ) -> DataFrame:
     """The latest delivery of each procedure that isn't stored yet, with its keys or a ``reason`` to reject it."""
-    stored = facts.select("procedure_id").distinct()
+    stored = batch.narrow(facts, "procedure_id").select("procedure_id").distinct()
     procedures = star_join(
-        latest_deliveries(batch, PROCEDURES).join(stored, "procedure_id", "left_anti"),
+        latest_deliveries(batch.rows, PROCEDURES).join(stored, "procedure_id", "left_anti"),
         {
-            "admission_id": newest_keys(stays, "admission_id", "admission_key"),
-            "performing_doctor_id": performing_doctor_keys(doctors),
+            "admission_id": newest_keys(batch.narrow(stays, "admission_id"), "admission_id", "admission_key"),
+            "performing_doctor_id": performing_doctor_keys(batch.narrow(doctors, "performing_doctor_id", "doctor_id")),
         },
-        keys_like=batch,
+        keys_like=batch.rows,
     )
     reason = (
         F.when(F.isnull("admission_key"), "no_stay")
@@ -120,59 +129,90 @@ def assess_procedures(
 def load_admissions(warehouse: TableStore, staged: DataFrame, clock: datetime, calendar: Period) -> LoadResult:
     """Insert new stays and overwrite the discharge and amounts of known ones.
 
-    Only months that hold an overwritten stay are rewritten; all others are at most appended to.
-    The control count takes a new stay twice, as an insert and an update, which keeps it comparable
-    with the counts already in the control table.
+    Only files that hold an overwritten stay are rewritten. The control count takes a new stay twice,
+    as an insert and an update, which keeps it comparable with the counts already in the control table.
     """
-    table, spark, now = FACT_ADMISSION, warehouse.spark, moment(clock)
-    with tracked_load(warehouse, ADMISSIONS, clock) as load:
-        batch, stored = after_mark(staged, load.mark), warehouse.read(table)
-        patients, doctors = _current(warehouse, PATIENTS), _current(warehouse, DOCTORS)
-        assessed, top_key = side_by_side(
-            spark,
-            lambda: checkpointed(assess_stays(batch, stored, patients, doctors, calendar)),
-            lambda: highest_key(stored, table.key),
-        )
-        accepted = assessed.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
-        tally = _tally(accepted)
-
-        rows = with_new_keys(accepted.where("stored_rows IS NULL"), table.key, top_key).select(*table.columns)
-        if tally.updated:
-            corrections = accepted.where("stored_rows > 0").select("admission_id", *CORRECTABLE, "updated_date")
-            months = warehouse.read(table, tally.updated_slices)
-            rows = rows.unionByName(update_from(months, materialize(corrections, "corrections"), "admission_id"))
-        facts, rejects = side_by_side(
-            spark,
-            lambda: warehouse.write(table, rows, replaces=tally.updated_slices),
-            lambda: write_rejects(warehouse, ADMISSIONS, batch, clock, assessed),
-        )
-        verify_constraints(table, _values_set_by_load(warehouse.read_draft(facts), top_key, clock), warehouse.read)
-        touched = _months([*tally.inserted_slices, *tally.updated_slices])
-        result = LoadResult(2 * tally.inserted + tally.updated, tally.inserted, tally.updated, touched)
-        return load.succeed([facts, rejects], result)
+    load = FeedLoad(warehouse, ADMISSIONS, clock)
+    return load.run(lambda: write_admissions(warehouse, after_mark(staged, load.mark), clock, calendar))
 
 
 def load_procedures(warehouse: TableStore, staged: DataFrame, clock: datetime, calendar: Period) -> LoadResult:
     """Append new procedures. A stored procedure never changes, even if it is delivered again."""
+    load = FeedLoad(warehouse, PROCEDURES, clock)
+    return load.run(lambda: write_procedures(warehouse, after_mark(staged, load.mark), clock, calendar))
+
+
+def write_admissions(
+    warehouse: TableStore, delivered: DataFrame, clock: datetime, calendar: Period, widths: bool = False
+) -> Changes:
+    """The work of `load_admissions`, for the rows ``delivered`` since the mark."""
+    table, spark, now = FACT_ADMISSION, warehouse.spark, moment(clock)
+    patients, doctors = _current(warehouse, PATIENTS), _current(warehouse, DOCTORS)
+    batch, top_key = side_by_side(
+        spark,
+        lambda: Batch(delivered, "admission_id", "patient_id", "doctor_id"),
+        lambda: stored_top_key(warehouse, table),
+    )
+    assessed = checkpointed(assess_stays(batch, warehouse.locate(table), patients, doctors, calendar))
+    accepted = assessed.where("reason IS NULL").withColumns({"created_date": now, "updated_date": now})
+    overwriting = accepted.where("stored_rows > 0").select("admission_id", *CORRECTABLE, "updated_date")
+    tally, corrections, rejects = side_by_side(
+        spark,
+        lambda: _tally(accepted),
+        lambda: materialize(overwriting, "corrections"),
+        lambda: write_rejects(warehouse, ADMISSIONS, delivered, clock, assessed),
+    )
+
+    rows = _new_facts(accepted.where("stored_rows IS NULL"), table, top_key, batch)
+    places = {stored.place for stored in tally.updated_places}
+    if places:
+        rows = rows.unionByName(update_from(warehouse.read(table, places), corrections, "admission_id"))
+    facts = warehouse.write(table, rows, replaces=places)
+    _verify(warehouse, table, _values_set_by_load(warehouse.read_draft(facts), top_key, clock), widths)
+    touched = _months([*tally.inserted_slices, *(stored.slice for stored in tally.updated_places)])
+    result = LoadResult(2 * tally.inserted + tally.updated, tally.inserted, tally.updated, touched)
+    return Changes([facts, rejects], result, keys_up_to=top_key + tally.inserted)
+
+
+def write_procedures(
+    warehouse: TableStore, delivered: DataFrame, clock: datetime, calendar: Period, widths: bool = False
+) -> Changes:
+    """The work of `load_procedures`, for the rows ``delivered`` since the mark."""
     table, spark = FACT_PROCEDURE, warehouse.spark
-    with tracked_load(warehouse, PROCEDURES, clock) as load:
-        batch, stored = after_mark(staged, load.mark), warehouse.read(table)
-        stays, doctors = warehouse.read(FACT_ADMISSION), _current(warehouse, DOCTORS)
-        assessed, top_key = side_by_side(
-            spark,
-            lambda: checkpointed(assess_procedures(batch, stored, stays, doctors, calendar)),
-            lambda: highest_key(stored, table.key),
-        )
-        rows = with_new_keys(assessed.where("reason IS NULL"), table.key, top_key)
-        facts, rejects = side_by_side(
-            spark,
-            lambda: warehouse.write(table, rows.withColumn("created_date", moment(clock))),
-            lambda: write_rejects(warehouse, PROCEDURES, batch, clock, assessed),
-        )
-        written = warehouse.read_draft(facts)
-        verify_constraints(table, written, warehouse.read)
-        inserted = written.count()
-        return load.succeed([facts, rejects], LoadResult(inserted, inserted, months=_months(facts.folders)))
+    stays, doctors = warehouse.read(FACT_ADMISSION), _current(warehouse, DOCTORS)
+    batch, top_key = side_by_side(
+        spark,
+        lambda: Batch(delivered, "procedure_id", "admission_id", "performing_doctor_id"),
+        lambda: stored_top_key(warehouse, table),
+    )
+    assessed = checkpointed(assess_procedures(batch, warehouse.read_own(table), stays, doctors, calendar))
+    accepted = assessed.where("reason IS NULL").withColumn("created_date", moment(clock))
+    facts, rejects = side_by_side(
+        spark,
+        lambda: warehouse.write(table, _new_facts(accepted, table, top_key, batch)),
+        lambda: write_rejects(warehouse, PROCEDURES, delivered, clock, assessed),
+    )
+    inserted = _verify(warehouse, table, warehouse.read_draft(facts), widths)
+    result = LoadResult(inserted, inserted, months=_months(facts.folders))
+    return Changes([facts, rejects], result, keys_up_to=top_key + inserted)
+
+
+def _new_facts(accepted: DataFrame, table: Table, top_key: int, batch: Batch) -> DataFrame:
+    rows = with_new_keys(accepted, table.key, top_key).select(*table.columns)
+    return gathered_by_slice(rows, table) if batch.count >= LARGE_BATCH_ROWS else rows
+
+
+def _verify(warehouse: TableStore, table: Table, rows: DataFrame, widths: bool) -> int:
+    """Check and count written facts. Of the parents that grow, only the rows that they name are shuffled."""
+    references = {parent: column for column, parent in table.parents.items() if parent not in (DIM_DATE, DIM_TIME)}
+    written = Batch(rows, *references.values())
+
+    def read(parent: Table) -> DataFrame:
+        stored = warehouse.read(parent)
+        return written.narrow(stored, references[parent], parent.key) if parent in references else stored
+
+    verify_constraints(table, rows, read, widths)
+    return written.count
 
 
 def _current(warehouse: TableStore, feed: Feed) -> DataFrame:
@@ -184,13 +224,13 @@ def _null_or_outside(calendar: Period, column: str) -> Column:
 
 
 def _tally(accepted: DataFrame) -> Row:
-    """How many facts are to be inserted and updated, and the slices that each of the two lie in."""
+    """How many facts are to be inserted and updated, and where each of the two lie."""
     is_new = F.isnull("stored_rows")
-    totals = accepted.select("*", F.posexplode_outer("stored_slices").alias("nth", "stored_slice")).agg(
+    totals = accepted.select("*", F.posexplode_outer("stored_places").alias("nth", "stored_place")).agg(
         F.count_if(is_new).alias("inserted"),
         count_sum(F.when(F.col("nth") == 0, F.col("stored_rows"))).alias("updated"),
         F.collect_set(F.when(is_new, slice_of(FACT_ADMISSION))).alias("inserted_slices"),
-        F.collect_set("stored_slice").alias("updated_slices"),
+        F.collect_set("stored_place").alias("updated_places"),
     )
     return totals.collect()[0]
 
@@ -198,7 +238,8 @@ def _tally(accepted: DataFrame) -> Row:
 def _values_set_by_load(written: DataFrame, top_key: int, clock: datetime) -> DataFrame:
     """New stays whole and the corrected columns of overwritten ones: older damage must not block a load."""
     is_new = F.col("admission_key") > top_key
-    kept = {name: F.when(is_new, F.col(name)) for name in FACT_ADMISSION.parents if name not in CORRECTABLE}
+    fixed = {*FACT_ADMISSION.parents, *FACT_ADMISSION.widths} - {"admission_id", *CORRECTABLE}
+    kept = {name: F.when(is_new, F.col(name)) for name in fixed}
     return written.where(F.col("updated_date") == moment(clock)).withColumns(kept)
 
 

@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CALENDAR
 from wardhouse.functions.conditions import any_null
 from wardhouse.functions.dates import moment
 from wardhouse.model import (
@@ -29,13 +28,15 @@ from wardhouse.model import (
 from wardhouse.operators.versions import ChangeRule
 from wardhouse.periods import Period
 from wardhouse.plans.audit import audit_null_keys, run_logged_steps
-from wardhouse.plans.control import LoadResult, write_initial_control_rows
-from wardhouse.plans.dimensions import NEW_IDS_ONLY, PATIENT_HISTORY, load_dimension
-from wardhouse.plans.facts import load_admissions, load_procedures
-from wardhouse.plans.refresh import refresh_days, refresh_departments
+from wardhouse.plans.control import Changes, FeedLoad, LoadResult, write_initial_control_rows
+from wardhouse.plans.dimensions import NEW_IDS_ONLY, PATIENT_HISTORY, write_dimension
+from wardhouse.plans.facts import write_admissions, write_procedures
+from wardhouse.plans.late_parents import release_late_facts
+from wardhouse.plans.refresh import refresh_day_after_load, refresh_departments
 from wardhouse.plans.rejects import write_quarantine
-from wardhouse.runtime import side_by_side
-from wardhouse.sources.calendars import date_dimension, time_dimension
+from wardhouse.runtime import in_background, side_by_side
+from wardhouse.sources.calendars import calendar_of, date_dimension, time_dimension
+from wardhouse.sources.staging import after_mark, clean
 from wardhouse.sources.store import TableStore
 
 
@@ -56,13 +57,22 @@ class LoadOptions:
     """Choices that a run can make differently.
 
     Attributes:
+        feeds: those to load, which must all be in staging. The others keep their marks.
+        calendar: days to add to the date dimension. Facts dated outside that dimension are rejected.
+        clean: trim text and normalise emails and phones before anything is checked or compared.
+        enforce_widths: fail a feed's load if it would store text longer than its column is declared.
+        retry_late_parents: first stage again the facts whose patient, doctor or stay came after them.
         gate: only audit incomplete rows, set them aside, or stop before any load.
         up_to_clock: see only rows stamped up to the clock, to work off a backlog in several runs.
         refresh_touched_months: also refresh the department summary for the months of late stays
             and corrections, not only for the clock's month.
     """
 
-    calendar: Period = CALENDAR
+    feeds: tuple[Feed, ...] = FEEDS
+    calendar: Period | None = None
+    clean: bool = False
+    enforce_widths: bool = False
+    retry_late_parents: bool = False
     gate: QualityGate = QualityGate.AUDIT
     patient_changes: ChangeRule = PATIENT_HISTORY
     doctor_changes: ChangeRule = NEW_IDS_ONLY
@@ -83,15 +93,27 @@ def load_warehouse(
     """Run the four steps of a load and return what happened to each feed.
 
     Every feed publishes on its own. After an error the finished feeds stay loaded, the broken one
-    is as it was, and running again completes the rest.
+    is as it was, and running again completes the rest. A missing feed, or a clock behind a mark or
+    beyond the calendar, is refused before anything is written.
     """
-    if clock.date() > options.calendar.last:
-        raise ValueError(f"The calendar ends on {options.calendar.last}, so a load at {clock} would reject new facts")
-    prepare_warehouse(warehouse, clock, options.calendar)
-    staged = {feed: staging.read(feed.staged) for feed in FEEDS}
+    feeds = [feed for feed in FEEDS if feed in options.feeds]
+    staging.require(*(feed.staged for feed in feeds))
+    calendar, *loads = side_by_side(
+        warehouse.spark,
+        partial(_calendar_after, warehouse, options.calendar),
+        *(partial(FeedLoad, warehouse, feed, clock) for feed in feeds),
+    )
+    if clock.date() > calendar.last:
+        raise ValueError(f"The calendar ends on {calendar.last}, so a load at {clock} would reject new facts")
+    prepare_warehouse(warehouse, clock, calendar)
+    if options.retry_late_parents:
+        release_late_facts(staging, warehouse)
+    staged = {feed: staging.read(feed.staged) for feed in feeds}
     if options.up_to_clock:
         staged = {feed: rows.where(F.col(STAMP) <= moment(clock)) for feed, rows in staged.items()}
-    run = _Run(warehouse, staged, clock, options)
+    if options.clean:
+        staged = {feed: clean(rows) for feed, rows in staged.items()}
+    run = _Run(warehouse, staged, dict(zip(feeds, loads)), clock, calendar, options)
     steps = {
         "Data Quality Checks": run.check_quality,
         "Dimension Loading": run.load_dimensions,
@@ -102,10 +124,18 @@ def load_warehouse(
     return {feed.name: result for feed, result in run.results.items()}
 
 
+def _calendar_after(warehouse: TableStore, added: Period | None) -> Period:
+    """The days of the date dimension once it has been stretched to hold ``added``."""
+    stored = calendar_of(warehouse)
+    if added and warehouse.has(DIM_DATE):
+        return Period(min(stored.first, added.first), max(stored.last, added.last))
+    return added or stored
+
+
 def prepare_warehouse(warehouse: TableStore, clock: datetime, calendar: Period) -> None:
     """Make sure that the date dimension covers ``calendar`` and that the time and control tables exist."""
     spark, contents = warehouse.spark, {}
-    days, in_calendar = warehouse.read(DIM_DATE), calendar.holds_key("date_key")
+    days, in_calendar = warehouse.read_own(DIM_DATE), calendar.holds_key("date_key")
     if not warehouse.has(DIM_DATE) or days.where(in_calendar).count() < calendar.days:
         contents[DIM_DATE] = date_dimension(spark, calendar).unionByName(days.where(~in_calendar))
     if not warehouse.has(DIM_TIME):
@@ -121,43 +151,58 @@ class _Run:
 
     warehouse: TableStore
     staged: dict[Feed, DataFrame]
+    loads: dict[Feed, FeedLoad]
     clock: datetime
+    calendar: Period
     options: LoadOptions
     results: dict[Feed, LoadResult] = field(default_factory=dict)
 
     def check_quality(self) -> int:
         gate = self.options.gate
-        checked = AUDITED_FEEDS if gate is QualityGate.AUDIT else FEEDS
+        checked = [feed for feed in self.staged if feed in AUDITED_FEEDS or gate is not QualityGate.AUDIT]
         findings = audit_null_keys(self.warehouse, {feed: self.staged[feed] for feed in checked}, self.clock)
         failures = [f"{finding.table_name}: {finding.error_details}" for finding in findings if finding.record_count]
         if gate is QualityGate.STRICT and failures:
             raise QualityCheckFailed("; ".join(failures))
         if gate is QualityGate.QUARANTINE:
-            writes = (partial(write_quarantine, self.warehouse, feed, self.staged[feed], self.clock) for feed in FEEDS)
+            writes = (partial(write_quarantine, self.warehouse, *item, self.clock) for item in self.staged.items())
             self.warehouse.publish(*side_by_side(self.warehouse.spark, *writes))
             self.staged = {feed: rows.where(~any_null(feed.key_fields)) for feed, rows in self.staged.items()}
         return len(findings)
 
     def load_dimensions(self) -> int:
+        """Both dimensions are written at once, but doctors are published only after patients."""
         rules = {PATIENTS: self.options.patient_changes, DOCTORS: self.options.doctor_changes}
-        loads = (
-            partial(load_dimension, self.warehouse, feed, self.staged[feed], self.clock, rule)
-            for feed, rule in rules.items()
-        )
-        self.results.update(zip(rules, side_by_side(self.warehouse.spark, *loads)))
-        return sum(self.results[feed].records_loaded for feed in rules)
+        feeds = [feed for feed in rules if feed in self.loads]
+
+        def write(feed: Feed) -> Changes:
+            mark, widths = self.loads[feed].mark, self.options.enforce_widths
+            return write_dimension(self.warehouse, feed, self.staged[feed], mark, self.clock, rules[feed], widths)
+
+        with in_background(self.warehouse.spark, *(partial(write, feed) for feed in feeds)) as writes:
+            for feed, written in zip(feeds, writes):
+                self.results[feed] = self.loads[feed].run(written.result)
+        return sum(self.results[feed].records_loaded for feed in feeds)
 
     def load_facts(self) -> int:
-        loaders = {ADMISSIONS: load_admissions, PROCEDURES: load_procedures}
-        for feed, load in loaders.items():
-            self.results[feed] = load(self.warehouse, self.staged[feed], self.clock, self.options.calendar)
-        return sum(self.results[feed].records_loaded for feed in loaders)
+        writers = {ADMISSIONS: write_admissions, PROCEDURES: write_procedures}
+        feeds = [feed for feed in writers if feed in self.loads]
+        for feed in feeds:
+            delivered, widths = after_mark(self.staged[feed], self.loads[feed].mark), self.options.enforce_widths
+            write = partial(writers[feed], self.warehouse, delivered, self.clock, self.calendar, widths)
+            self.results[feed] = self.loads[feed].run(write)
+        return sum(self.results[feed].records_loaded for feed in feeds)
 
     def refresh_summaries(self) -> int:
-        touched = self.results[ADMISSIONS].months if self.options.refresh_touched_months else ()
+        """There is nothing to summarise until every feed has been loaded once."""
+        if not all(self.warehouse.has(feed.target) for feed in FEEDS):
+            return 0
+        months = [self.clock]
+        if self.options.refresh_touched_months and ADMISSIONS in self.results:
+            months += self.results[ADMISSIONS].months
         written = side_by_side(
             self.warehouse.spark,
-            lambda: refresh_days(self.warehouse, self.clock),
-            lambda: refresh_departments(self.warehouse, self.clock, [self.clock, *touched]),
+            lambda: refresh_day_after_load(self.warehouse, self.clock),
+            lambda: refresh_departments(self.warehouse, self.clock, months),
         )
         return sum(written)

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CALENDAR, LOAD_CLOCK, REPORT_CLOCK, STORED_HISTORY
+from wardhouse.defaults import LOAD_CLOCK, REPORT_CLOCK, STORED_HISTORY
 from wardhouse.functions.dates import moment
 from wardhouse.model import (
     ADMISSIONS_RAW,
@@ -42,13 +42,16 @@ from wardhouse.plans.dimensions import DOCTOR_HISTORY, NEW_IDS_ONLY, PATIENT_HIS
 from wardhouse.plans.facts import load_admissions, load_procedures
 from wardhouse.plans.full_load import LoadOptions, QualityGate, prepare_warehouse, run_load
 from wardhouse.plans.late_parents import release_late_facts
-from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_doctors
+from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_doctors, stored_months
 from wardhouse.plans.rejects import quarantine_table, reject_table
 from wardhouse.plans.verification import column_changes, control_totals
 from wardhouse.reports.views import publish_views
 from wardhouse.runtime import scratch_folder
+from wardhouse.sources.calendars import calendar_of
 from wardhouse.sources.store import TableStore
 
+_FACT_TABLES = (FACT_ADMISSION, FACT_PROCEDURE)
+
 CATCH_UP_CLOCKS = (
     datetime(2024, 8, 31, 22),
     datetime(2024, 11, 30, 22),
@@ -171,7 +174,7 @@ def load_procedure_facts(spark: SparkSession, data_dir: str, clock: datetime = L
     """Load new stays, then new procedures, and return all procedure facts with their stay's business id."""
     warehouse = TableStore(spark, data_dir).branch()
     _load_stays(warehouse, clock)
-    load_procedures(warehouse, warehouse.read(PROCEDURES_RAW), clock, CALENDAR)
+    load_procedures(warehouse, warehouse.read(PROCEDURES_RAW), clock, calendar_of(warehouse))
     stay_ids = warehouse.read(FACT_ADMISSION).select("admission_key", "admission_id")
     procedures = lookup(warehouse.read(FACT_PROCEDURE), stay_ids, "admission_key")
     return procedures.select(*FACT_PROCEDURE.columns[:3], "admission_id", *FACT_PROCEDURE.columns[3:])
@@ -180,13 +183,15 @@ def load_procedure_facts(spark: SparkSession, data_dir: str, clock: datetime = L
 def retry_late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold or re-stage the facts that arrived before a parent, and list when each became ready."""
     tables = TableStore(spark, data_dir)
+    tables.require(*(feed.target for feed in FEEDS))
     return release_late_facts(staging=tables.branch(), warehouse=tables)
 
 
 def refresh_daily_metrics(
-    spark: SparkSession, data_dir: str, day: date = date(2024, 5, 28), clock: datetime = REPORT_CLOCK
+    spark: SparkSession, data_dir: str, day: date | None = date(2024, 5, 28), clock: datetime = REPORT_CLOCK
 ) -> DataFrame:
-    """Replace one day in the daily summary and return it."""
+    """Replace one day in the daily summary and return it. None stands for the clock's day."""
+    day = day or clock.date()
     return backfill_daily_metrics(spark, data_dir, Period(day, day), clock)
 
 
@@ -210,18 +215,18 @@ def refresh_department_performance(
 
 
 def refresh_doctor_productivity(
-    spark: SparkSession, data_dir: str, period: Period = CALENDAR, clock: datetime = REPORT_CLOCK
+    spark: SparkSession, data_dir: str, period: Period | None = None, clock: datetime = REPORT_CLOCK
 ) -> DataFrame:
-    """Fill the doctor summary for every month of ``period`` and return it."""
+    """Fill the doctor summary for the months of ``period``, by default all that have facts, and return it."""
     warehouse = TableStore(spark, data_dir).branch()
-    refresh_doctors(warehouse, clock, period.months)
+    refresh_doctors(warehouse, clock, period.months if period else stored_months(warehouse, *_FACT_TABLES))
     return warehouse.read(DOCTOR_PRODUCTIVITY).drop("created_date")
 
 
 def refresh_touched_months(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Fill the department summary, load stays, refresh only the months they touched, and return the summary."""
     warehouse = TableStore(spark, data_dir).branch()
-    refresh_departments(warehouse, clock, CALENDAR.months)
+    refresh_departments(warehouse, clock, stored_months(warehouse, FACT_ADMISSION))
     touched = _load_stays(warehouse, clock).months
     refresh_departments(warehouse, clock, touched)
     summary = warehouse.read(DEPARTMENT_PERFORMANCE).drop("created_date")
@@ -249,5 +254,6 @@ def _loaded_dimension(spark: SparkSession, data_dir: str, feed: Feed, clock: dat
 
 
 def _load_stays(warehouse: TableStore, clock: datetime) -> LoadResult:
-    prepare_warehouse(warehouse, clock, CALENDAR)
-    return load_admissions(warehouse, warehouse.read(ADMISSIONS_RAW), clock, CALENDAR)
+    calendar = calendar_of(warehouse)
+    prepare_warehouse(warehouse, clock, calendar)
+    return load_admissions(warehouse, warehouse.read(ADMISSIONS_RAW), clock, calendar)

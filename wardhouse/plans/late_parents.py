@@ -38,11 +38,11 @@ def release_late_facts(staging: TableStore, warehouse: TableStore) -> DataFrame:
 
     def available(feed: Feed, arrivals: DataFrame, time: str) -> DataFrame:
         """When each id can first be referred to. A stored one always can."""
-        stored = warehouse.read(feed.target).select(feed.id, moment(datetime.min).alias(time))
+        stored = warehouse.read_own(feed.target).select(feed.id, moment(datetime.min).alias(time))
         return stored.union(arrivals.select(feed.id, time)).groupBy(feed.id).agg(F.min(time))
 
     def ready(feed: Feed, parents: Mapping[str, DataFrame]) -> DataFrame:
-        return _readiness(staged[feed], warehouse.read(feed.target), feed, parents)
+        return _readiness(staged[feed], warehouse.read_own(feed.target), feed, parents)
 
     patients, doctors = (available(feed, staged[feed], STAMP) for feed in (PATIENTS, DOCTORS))
     stays = materialize(ready(ADMISSIONS, {"patient_id": patients, "doctor_id": doctors}), "stays")

@@ -7,7 +7,7 @@ WITH
 folded AS (
     SELECT patient_id, patient_key IS NULL AS is_staged, to_json(list_transform(
         [phone, email, address_line1, city, state, zip_code, insurance_provider, emergency_contact_name,
-         emergency_contact_phone], lambda value: lower(rtrim(value, ' '))))::VARCHAR AS tracked
+         emergency_contact_phone], lambda value: lower(trim(value, ' ' || chr(9)))))::VARCHAR AS tracked
     FROM (FROM last_patients UNION ALL BY NAME FROM dim_patient WHERE is_current)
 ),
 changed AS (

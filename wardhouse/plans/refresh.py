@@ -18,20 +18,35 @@ from wardhouse.model import (
     FACT_PROCEDURE,
     Table,
 )
-from wardhouse.periods import Period, month_slice
+from wardhouse.periods import Period, month_slice, slice_month
+from wardhouse.plans.running_totals import updated_stay_totals
 from wardhouse.reports import summaries
-from wardhouse.sources.store import TableStore
+from wardhouse.sources.store import NO_SLICE, TableStore, slices_in
 
 
 def refresh_days(
     warehouse: TableStore, clock: datetime, days: Period | None = None, once_per_stay: bool = False
 ) -> int:
     """Replace ``days``, by default the clock's, in the daily summary and return how many rows that wrote."""
-    days = days or Period(clock.date(), clock.date())
-    stays, procedures = warehouse.read(FACT_ADMISSION), warehouse.read(FACT_PROCEDURE)
-    fresh = summaries.daily_metrics(stays, procedures, days, once_per_stay).withColumn("created_date", moment(clock))
+    totals = summaries.stay_totals(warehouse.read(FACT_ADMISSION), warehouse.read(FACT_PROCEDURE), once_per_stay)
+    return _replace_days(warehouse, totals, days or Period(clock.date(), clock.date()), clock)
+
+
+def refresh_day_after_load(warehouse: TableStore, clock: datetime) -> int:
+    """`refresh_days` for the clock's day, at the cost of what has changed since the last call."""
+    return _replace_days(warehouse, updated_stay_totals(warehouse), Period(clock.date(), clock.date()), clock)
+
+
+def stored_months(warehouse: TableStore, *facts: Table) -> list[date]:
+    """Every month in which one of the fact tables has a row."""
+    slices = {name for table in facts for name in slices_in(warehouse.read(table), table)}
+    return sorted(map(slice_month, slices - {NO_SLICE}))
+
+
+def _replace_days(warehouse: TableStore, totals: DataFrame, days: Period, clock: datetime) -> int:
+    fresh = summaries.daily_metrics(totals, days).withColumn("created_date", moment(clock))
     # One row per day is too little to slice, so the other days are carried over into one file.
-    others = warehouse.read(DAILY_HOSPITAL_METRICS).where(~F.col("metric_date").between(days.first, days.last))
+    others = warehouse.read_own(DAILY_HOSPITAL_METRICS).where(~F.col("metric_date").between(days.first, days.last))
     warehouse.replace(DAILY_HOSPITAL_METRICS, others.unionByName(fresh).coalesce(1))
     return days.days
 

@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.functions.measures import count_sum
 from wardhouse.model import STAMP, Feed
 from wardhouse.operators.rows import union_all
-from wardhouse.periods import Period
 from wardhouse.sources.staging import latest_deliveries
 
 BASELINE_WEEKS = 4
 
 
-def unusual_days(staged: DataFrame, calendar: Period, ratio: int = 3) -> DataFrame:
+def unusual_days(staged: DataFrame, today: date, ratio: int = 3) -> DataFrame:
     """The days on which a feed delivered over ``ratio`` times more or fewer rows than usual, or none.
 
-    Usual is the mean of the same weekday in the four weeks before. Only days from the feed's fifth
-    week to its last delivery are assessed.
+    Usual is the mean of the same weekday in the four weeks before. Days are assessed from the feed's
+    fifth week to its last delivery, and at least to the day before ``today``, so a feed that stops is seen.
     """
-    days = staged.where(calendar.holds_time(STAMP)).groupBy(F.to_date(STAMP).alias("day")).count()
-    # The map has one entry per calendar day at most.
-    history = days.agg(
-        F.sequence(F.min("day"), F.max("day")).alias("days"),
-        F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"),
-    )
-    filled = history.select(F.explode("days").alias("load_date"), "counts").select(
-        "load_date", F.coalesce(F.try_element_at("counts", "load_date"), F.lit(0)).alias("delivered_rows")
-    )
+    days = staged.where(F.col(STAMP).isNotNull()).groupBy(F.to_date(STAMP).alias("load_date")).count()
+    last = F.greatest(F.max("load_date"), F.lit(today - timedelta(days=1)))
+    every_day = days.agg(F.sequence(F.min("load_date"), last).alias("days")).select(F.explode("days").alias("load_date"))
+    filled = union_all([days, every_day]).groupBy("load_date").agg(count_sum("count").alias("delivered_rows"))
     weeks_before = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-BASELINE_WEEKS, -1)
     has_baseline = F.count("*").over(weeks_before) == BASELINE_WEEKS
     compared = filled.withColumn("usual_rows", F.when(has_baseline, F.avg("delivered_rows").over(weeks_before)))

@@ -1,9 +1,11 @@
 WITH
 -- include: quality/delivered_rows.sql
 ,
-dated AS (SELECT feed, stamp::DATE AS load_date, stamp FROM delivered WHERE year(stamp) BETWEEN 2023 AND 2025),
+dated AS (SELECT feed, stamp::DATE AS load_date, stamp FROM delivered WHERE stamp IS NOT NULL),
 days AS (
-    SELECT feed, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT feed,
+           unnest(generate_series(min(load_date), greatest(max(load_date), DATE '2025-05-30'), INTERVAL 1 DAY))::DATE
+               AS load_date
     FROM dated GROUP BY feed
 ),
 counts AS (

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CALENDAR, REPORT_CLOCK
+from wardhouse.defaults import CALENDAR, LOAD_CLOCK, REPORT_CLOCK
 from wardhouse.model import (
     ADMISSIONS,
     ADMISSIONS_RAW,
@@ -149,10 +149,10 @@ def doctor_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.double_bookings(*read_tables(spark, data_dir, FACT_PROCEDURE, DIM_DOCTOR))
 
 
-def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_volume_check(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:
     """Days on which a feed delivered far more or far fewer rows than it usually does on that weekday."""
-    read = TableStore(spark, data_dir).read
-    return labelled_union("feed", {feed.name: deliveries.unusual_days(read(feed.staged), CALENDAR) for feed in FEEDS})
+    read, today = TableStore(spark, data_dir).read, clock.date()
+    return labelled_union("feed", {feed.name: deliveries.unusual_days(read(feed.staged), today) for feed in FEEDS})
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

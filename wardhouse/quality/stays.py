@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from wardhouse.functions.conditions import differs
 from wardhouse.functions.dates import key_day, key_minutes, midnights_crossed
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.rows import least_row
 from wardhouse.operators.sequences import Sequences, max_before
 from wardhouse.runtime import checkpointed
 
 # A stay that is open for longer has most likely lost its discharge message.
 LONGEST_OPEN_DAYS = 180
 
+_ENDLESS = 1 << 62
+
 
 def implausible_stays(stays: DataFrame, today: date) -> DataFrame:
     """One row per stay and ``issue`` that makes it contradict itself or common sense."""
@@ -51,34 +54,49 @@ def outside_their_stay(procedures: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def overlapping_stays(stays: DataFrame, patients: DataFrame) -> DataFrame:
-    """The discharged stays that began while an earlier one of the same patient was still going on."""
-    timed = stays.select("admission_key", "patient_key", _minute_of("admission"), _minute_of("discharge"))
-    named = lookup(timed, patients.select("patient_key", "patient_id"), "patient_key", "inner")
-    return _overlaps(named, "patient_id", "admission_key", F.col("admission"), F.col("discharge"))
+    """The discharged stays that began before an earlier one of the same patient had ended.
+
+    An open stay has no end yet, and a discharge without a time of day counts from midnight.
+    """
+    discharge = key_minutes("discharge_date_key", F.coalesce("discharge_time_key", F.lit(0)))
+    end = F.coalesce(discharge, F.lit(_ENDLESS)).alias("end")
+    spans = stays.select("admission_key", "patient_key", _minute_of("admission").alias("start"), end)
+    named = lookup(spans, patients.select("patient_key", "patient_id"), "patient_key", "inner")
+    return _overlaps(named, "patient_id", "admission_key", is_reported=F.col("end") < _ENDLESS)
 
 
 def double_bookings(procedures: DataFrame, doctors: DataFrame) -> DataFrame:
-    """The procedures that began while their doctor was still busy with an earlier one."""
-    timed = procedures.select(
-        "procedure_key", F.col("performing_doctor_key").alias("doctor_key"), _minute_of("procedure"), "duration_minutes"
+    """The procedures that began while their doctor was still busy with an earlier one.
+
+    A procedure that was loaded twice counts once, as first loaded. Only the earlier one needs a duration.
+    """
+    start = _minute_of("procedure")
+    spans = procedures.select(
+        "procedure_id",
+        "procedure_key",
+        F.col("performing_doctor_key").alias("doctor_key"),
+        start.alias("start"),
+        (start + F.col("duration_minutes")).alias("end"),
     )
-    named = lookup(timed, doctors.select("doctor_key", "doctor_id"), "doctor_key", "inner")
-    start = F.col("procedure")
-    return _overlaps(named, "doctor_id", "procedure_key", start, start + F.col("duration_minutes"))
+    once = least_row(spans, ["procedure_id"], spans.columns[1:])
+    named = lookup(once, doctors.select("doctor_key", "doctor_id"), "doctor_key", "inner", keys_like=spans)
+    return _overlaps(named, "doctor_id", "procedure_key", is_reported=F.lit(True))
 
 
-def _overlaps(rows: DataFrame, person: str, key: str, start: Column, end: Column) -> DataFrame:
-    """Each span that starts inside an earlier one of its person, with the longest-lasting of those.
+def _overlaps(rows: DataFrame, person: str, key: str, is_reported: Column) -> DataFrame:
+    """Each span from ``start`` to ``end`` that starts inside an earlier one of its person, with the last to end.
 
     Naming one other span takes a running maximum; naming all would take every pair of a busy person's.
+    ``overlap_minutes`` is null if the span's own end is.
     """
-    spans = rows.select(key, person, start.alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
-    scanned = Sequences.of(checkpointed(spans), [person], ["start", key]).scan(other=max_before(F.struct("end", key)))
-    return scanned.rows.where(F.col("other.end") > F.col("start")).select(
+    spans = checkpointed(rows.select(key, person, "start", "end").where(F.col("start").isNotNull()))
+    scanned = Sequences.of(spans, [person], ["start", key]).scan(other=max_before(F.struct("end", key)))
+    minutes = F.greatest(F.least("end", "other.end") - F.col("start"), F.lit(0))
+    return scanned.rows.where(is_reported & (F.col("other.end") > F.col("start"))).select(
         key,
         person,
         F.col(f"other.{key}").alias("overlaps_key"),
-        (F.least("end", "other.end") - F.col("start")).alias("overlap_minutes"),
+        F.when(F.col("end").isNotNull(), minutes).alias("overlap_minutes"),
     )
 
 

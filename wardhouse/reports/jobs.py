@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CALENDAR, REPORT_CLOCK, STORED_HISTORY
+from wardhouse.defaults import REPORT_CLOCK, STORED_HISTORY
 from wardhouse.model import (
     DATA_QUALITY_AUDIT,
     DIM_DOCTOR,
@@ -22,7 +22,7 @@ from wardhouse.model import (
 from wardhouse.periods import Period
 from wardhouse.reports import monitoring, occupancy, patients, revenue
 from wardhouse.reports.views import StandingReports
-from wardhouse.sources.calendars import date_dimension, time_dimension
+from wardhouse.sources.calendars import calendar_of, date_dimension, time_dimension
 from wardhouse.sources.store import TableStore, read_tables
 
 
@@ -96,7 +96,7 @@ def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long stays and procedures take to reach staging, month by month."""
     staging = TableStore(spark, data_dir)
-    return monitoring.arrival_lag({feed: staging.read(feed.staged) for feed in FACT_FEEDS}, CALENDAR)
+    return monitoring.arrival_lag({feed: staging.read(feed.staged) for feed in FACT_FEEDS}, calendar_of(staging))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +124,11 @@ def daily_census(spark: SparkSession, data_dir: str, days: Period = STORED_HISTO
     return occupancy.census(*read_tables(spark, data_dir, FACT_ADMISSION, DIM_DOCTOR), days)
 
 
-def admissions_by_calendar(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
+def admissions_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """When patients arrive: admissions by quarter, weekend and part of the day."""
-    stays = TableStore(spark, data_dir).read(FACT_ADMISSION)
-    return occupancy.arrival_pattern(stays, date_dimension(spark, calendar), time_dimension(spark))
+    warehouse = TableStore(spark, data_dir)
+    days = date_dimension(spark, calendar_of(warehouse))
+    return occupancy.arrival_pattern(warehouse.read(FACT_ADMISSION), days, time_dimension(spark))
 
 
 def shift_workload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CALENDAR
 from wardhouse.functions.bands import shift_name
 from wardhouse.functions.dates import key_day, key_minutes, minutes_moment, weekday_name
 from wardhouse.functions.measures import count_sum, mean
@@ -24,7 +23,7 @@ from wardhouse.sources.calendars import date_dimension
 TREND_WINDOW = timedelta(days=30)
 
 
-def trend_window(clock: datetime, calendar: Period = CALENDAR) -> Period:
+def trend_window(clock: datetime, calendar: Period) -> Period:
     """The days that the occupancy trend covers at ``clock``, up to the calendar's end."""
     return calendar.since(clock - TREND_WINDOW)
 

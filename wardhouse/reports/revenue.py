@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CALENDAR
 from wardhouse.functions.dates import key_month
 from wardhouse.functions.measures import mean, money_sum, money_sum_or_zero, whole_mean
 from wardhouse.operators.joins import lookup
@@ -18,12 +17,12 @@ DEPARTMENT_WINDOW_MONTHS = 3
 PROCEDURE_WINDOW_MONTHS = 6
 
 
-def department_window(clock: datetime, calendar: Period = CALENDAR) -> Period:
+def department_window(clock: datetime, calendar: Period) -> Period:
     """The admission days that the department report covers at ``clock``. It has no upper bound of its own."""
     return calendar.since(add_months(clock, -DEPARTMENT_WINDOW_MONTHS))
 
 
-def procedure_window(clock: datetime, calendar: Period = CALENDAR) -> Period:
+def procedure_window(clock: datetime, calendar: Period) -> Period:
     """The days that the procedure report covers at ``clock``. It has no upper bound of its own."""
     return calendar.since(add_months(clock, -PROCEDURE_WINDOW_MONTHS))
 

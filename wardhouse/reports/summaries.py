@@ -20,31 +20,41 @@ from wardhouse.sources.calendars import date_dimension
 ASSUMED_READMISSION_SHARE = Decimal("0.05")
 
 _ADMITTED, _LOADED, _DISCHARGED = range(3)
+_CUMULATIVE_COUNTS = ("open", "nights", "measured", "priced", "procedures")
 
 
-def daily_metrics(stays: DataFrame, procedures: DataFrame, days: Period, once_per_stay: bool = False) -> DataFrame:
-    """The hospital's measures for each of ``days``, over the stays admitted up to that day.
-
-    Admissions count on the day they were loaded, and discharges on their own day. Occupancy (stays
-    still open now), mean stay, revenue and procedures are cumulative. Any number of days takes one
-    pass: a stay is booked on at most three days, and running totals do the rest.
-    """
-    admitted, discharged = F.col("admission_date_key"), F.col("discharge_date_key")
+def stay_totals(stays: DataFrame, procedures: DataFrame, once_per_stay: bool = False) -> DataFrame:
+    """Sums over the stays that share their days of admission, discharge and loading."""
     weight = stay_weight(once_per_stay)
-    alike = (
-        with_procedure_totals(stays.where(admitted <= day_key(days.last)), procedures)
-        .groupBy(admitted, discharged, date_key("created_date").alias("loaded_key"))
+
+    def counted(condition: Column) -> Column:
+        return F.sum(F.when(condition, weight))
+
+    return (
+        with_procedure_totals(stays, procedures)
+        .groupBy("admission_date_key", "discharge_date_key", date_key("created_date").alias("loaded_key"))
         .agg(
             F.sum(weight).alias("stays"),
-            F.sum(F.when(F.col("admission_type") == "Emergency", weight)).alias("emergencies"),
-            F.sum(F.when(F.col("admission_type") == "Elective", weight)).alias("electives"),
+            counted(F.col("admission_type") == "Emergency").alias("emergencies"),
+            counted(F.col("admission_type") == "Elective").alias("electives"),
             F.sum(weight * F.col("length_of_stay_days")).alias("nights"),
-            F.sum(F.when(F.col("length_of_stay_days").isNotNull(), weight)).alias("measured"),
+            counted(F.col("length_of_stay_days").isNotNull()).alias("measured"),
             F.sum(weight * F.col("treatment_cost")).alias("revenue"),
+            counted(F.col("treatment_cost").isNotNull()).alias("priced"),
             F.sum("procedures").alias("procedures"),
         )
-        .withColumn("open", F.when(discharged.isNull(), F.col("stays")))
     )
+
+
+def daily_metrics(totals: DataFrame, days: Period) -> DataFrame:
+    """The hospital's measures for each of ``days``, from the `stay_totals` of those admitted up to that day.
+
+    Admissions count on the day they were loaded, and discharges on their own day. Occupancy (stays
+    still open now), mean stay, revenue and procedures are cumulative. Any number of days takes one
+    pass: a stay is booked on at most three days, and running totals do the rest.
+    """
+    admitted, discharged = F.col("admission_date_key"), F.col("discharge_date_key")
+    alike = totals.where(admitted <= day_key(days.last)).withColumn("open", F.when(discharged.isNull(), F.col("stays")))
     booking_days = F.array(F.greatest(admitted, F.lit(day_key(days.first))), F.col("loaded_key"), discharged)
     bookings = alike.select("*", F.posexplode(booking_days).alias("booking", "date_key"))
     bookings = bookings.where((F.col("date_key") >= admitted) & days.holds_key("date_key"))
@@ -53,14 +63,14 @@ def daily_metrics(stays: DataFrame, procedures: DataFrame, days: Period, once_pe
         return F.when(F.col("booking") == booking, F.col(measure))
 
     per_day = (
-        union_all([bookings, date_dimension(stays.sparkSession, days).select("date_key")])
+        union_all([bookings, date_dimension(totals.sparkSession, days).select("date_key")])
         .groupBy("date_key")
         .agg(
             count_sum(booked(_LOADED, "stays")).alias("total_admissions"),
             count_sum(booked(_LOADED, "emergencies")).alias("emergency_admissions"),
             count_sum(booked(_LOADED, "electives")).alias("elective_admissions"),
             count_sum(booked(_DISCHARGED, "stays")).alias("total_discharges"),
-            *(count_sum(booked(_ADMITTED, name)).alias(name) for name in ("open", "nights", "measured", "procedures")),
+            *(count_sum(booked(_ADMITTED, name)).alias(name) for name in _CUMULATIVE_COUNTS),
             F.sum(booked(_ADMITTED, "revenue")).alias("revenue"),
         )
     )
@@ -75,7 +85,7 @@ def daily_metrics(stays: DataFrame, procedures: DataFrame, days: Period, once_pe
         "total_discharges",
         so_far("open").alias("current_occupancy"),
         rounded_mean(so_far("nights"), so_far("measured")).alias("average_length_of_stay"),
-        so_far("revenue").cast(TOTAL).alias("total_revenue"),
+        F.when(so_far("priced") > 0, so_far("revenue")).cast(TOTAL).alias("total_revenue"),
         so_far("procedures").alias("total_procedures"),
         "emergency_admissions",
         "elective_admissions",

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from wardhouse import model
-from wardhouse.defaults import CALENDAR
 from wardhouse.model import CURRENT_SLICE, DIM_DOCTOR, DIM_PATIENT, FACT_ADMISSION, FACT_PROCEDURE
 from wardhouse.periods import Period
 from wardhouse.reports import monitoring, occupancy, patients, revenue
-from wardhouse.sources.store import TableStore
+from wardhouse.sources.calendars import calendar_of
+from wardhouse.sources.store import MissingTable, TableStore
 
 _TABLES = (
     DIM_PATIENT,
@@ -32,8 +33,12 @@ _TABLES = (
 class StandingReports:
     """The reports of one warehouse at one clock. Each reads only the slices that it needs."""
 
-    def __init__(self, warehouse: TableStore, clock: datetime, calendar: Period = CALENDAR):
-        self._read, self._clock, self._calendar = warehouse.read, clock, calendar
+    def __init__(self, warehouse: TableStore, clock: datetime):
+        self._warehouse, self._read, self._clock = warehouse, warehouse.read, clock
+
+    @cached_property
+    def _calendar(self) -> Period:
+        return calendar_of(self._warehouse)
 
     def load_status(self) -> DataFrame:
         return monitoring.load_status(self._read(model.LOAD_CONTROL), self._clock)
@@ -68,12 +73,15 @@ class StandingReports:
         }
 
 
-def publish_views(warehouse: TableStore, clock: datetime, calendar: Period = CALENDAR) -> None:
+def publish_views(warehouse: TableStore, clock: datetime) -> None:
     """Make the warehouse's tables and standing reports available to ``spark.sql`` by name.
 
     The views are not materialised. They show the warehouse as it is now; publish again after a load.
+    A name is left undefined if a table behind it is missing, so a query fails rather than miss rows.
     """
-    for table in _TABLES:
-        warehouse.read(table).createOrReplaceTempView(table.name)
-    for name, report in StandingReports(warehouse, clock, calendar).by_view_name().items():
-        report().createOrReplaceTempView(name)
+    tables = {table.name: partial(warehouse.read, table) for table in _TABLES}
+    for name, rows in (tables | StandingReports(warehouse, clock).by_view_name()).items():
+        try:
+            rows().createOrReplaceTempView(name)
+        except MissingTable:
+            warehouse.spark.catalog.dropTempView(name)

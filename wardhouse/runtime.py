@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,12 @@ def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) ->
 
     All of them finish before the first error, if any, is raised.
     """
+    with in_background(spark, *actions) as futures:
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background[Result](spark: SparkSession, *actions: Callable[[], Result]) -> Iterator[list[Future[Result]]]:
+    """Let Spark actions run during a block, whose end waits for them."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.defaults import CALENDAR
 from wardhouse.functions.bands import part_of_day, shift_name
 from wardhouse.functions.dates import date_key, weekday_name
+from wardhouse.model import DIM_DATE
 from wardhouse.periods import Period
+from wardhouse.sources.store import TableStore
 
 SUNDAY, SATURDAY = 1, 7
 
 
+def calendar_of(warehouse: TableStore) -> Period:
+    """The days that the warehouse's date dimension spans, or the default ones while it has none."""
+    if not warehouse.has(DIM_DATE):
+        return CALENDAR
+    first, last = warehouse.read(DIM_DATE).agg(F.min("full_date"), F.max("full_date")).collect()[0]
+    return Period(first, last) if first else CALENDAR
+
+
 def date_dimension(spark: SparkSession, period: Period) -> DataFrame:
     """One row per day. ``day_of_week`` starts with Sunday as 1; weeks are numbered by ISO 8601."""
     day = F.date_add(F.lit(period.first), F.col("id").cast("int"))

@@ -86,7 +86,7 @@ def read_lines(spark: SparkSession, location: str, received_at: datetime) -> Dat
 def draft_ingestion(staging: TableStore, lines: DataFrame, feed: Feed) -> list[Draft]:
     """Write, without publishing, the staged rows, rejected lines and ledger rows of files not seen before."""
     ledger = ledger_table(feed)
-    ingested = staging.read(ledger).select("source_file")
+    ingested = staging.read_own(ledger).select("source_file")
     unseen = lookup(on_every_core(lines, "source_file", "line_number"), ingested, "source_file", "left_anti")
     headed = lookup(unseen, _headers(lines, [feed.id, *feed.attributes]), "source_file", keys_like=lines)
     parsed = checkpointed(_parse_lines(headed, feed).withColumn("line_text", F.expr("if(accepted, NULL, line_text)")))

@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache, partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,18 @@ from wardhouse.sources.tables import conform, parquet_bytes, scan
 # The slice of rows whose slice expression is null, and of all rows of a table without one.
 NO_SLICE = "none"
 
+# A changed row costs the rewriting of its file, so files are kept to this size unless the session sets another.
+ROWS_PER_FILE = 250_000
+
+_ROWS_PER_FILE_SETTING = "spark.sql.files.maxRecordsPerFile"
 _SLICE_COLUMN = "slice"
 _PLAIN_SUFFIX = ".parquet"
 
 
+class MissingTable(FileNotFoundError):
+    """A table that was to be read isn't in its store."""
+
+
 def slice_of(table: Table) -> Column:
     """The name of the slice that each row of ``table`` is stored in."""
     return F.expr(f"coalesce(CAST({table.slice_by or 'NULL'} AS string), '{NO_SLICE}')")
@@ -40,6 +49,16 @@ def slices_in(rows: DataFrame, table: Table) -> set[str]:
     return {name for (name,) in rows.select(slice_of(table)).distinct().collect()}
 
 
+def places_in(located: DataFrame) -> set[str]:
+    """The places of some rows from `TableStore.locate`. There are no more of them than the table has files."""
+    return {place for (place,) in located.select("place").distinct().collect()}
+
+
+def gathered_by_slice(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle ``rows`` so that writing them gives well-sized files, instead of one for each task and slice."""
+    return rows.withColumn(_SLICE_COLUMN, slice_of(table)).hint("rebalance", _SLICE_COLUMN).drop(_SLICE_COLUMN)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not visible until `TableStore.publish` is given them.
@@ -47,11 +66,13 @@ class Draft:
     Attributes:
         folders: the folder written for each slice.
         replaces: the slices whose earlier rows go away; None stands for the whole table.
+        remainders: for each listed path that loses files, those that it keeps.
     """
 
     table: Table
     folders: Mapping[str, str]
     replaces: Collection[str] | None
+    remainders: Mapping[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -59,6 +80,7 @@ class _Listing:
     """Where one table's rows are.
 
     Attributes:
+        folders: each slice's folders, or single files of those that were replaced in part.
         plain: a Parquet table written by someone else. It is read in place and never copied.
         replaced: slices of ``plain`` that no longer count.
     """
@@ -70,7 +92,11 @@ class _Listing:
     def after(self, draft: Draft) -> _Listing:
         if draft.replaces is None:
             return _Listing({name: [folder] for name, folder in draft.folders.items()})
-        folders = {name: paths for name, paths in self.folders.items() if name not in draft.replaces}
+        folders = {
+            name: [kept for path in paths for kept in draft.remainders.get(path, [path])]
+            for name, paths in self.folders.items()
+            if name not in draft.replaces
+        }
         for name, folder in draft.folders.items():
             folders[name] = [*folders.get(name, ()), folder]
         return _Listing(folders, self.plain, sorted({*self.replaced, *draft.replaces}))
@@ -80,7 +106,8 @@ class TableStore:
     """The tables under one location, as of the version asked for or the latest at the time of opening.
 
     A location that was never published to holds the plain ``NAME.parquet`` tables found in it.
-    A store has one writer at a time; a second one is refused when it tries to publish.
+    A store has one writer at a time. Where renaming a file is atomic and never replaces one, as on HDFS,
+    a second writer is refused when it tries to publish; elsewhere the scheduler must keep them apart.
     """
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None):
@@ -133,38 +160,99 @@ class TableStore:
         """The slices of the table that have folders of their own."""
         return sorted(self._tables.get(table.name, _Listing()).folders)
 
-    def read(self, table: Table, slices: Collection[str] | None = None, after: Draft | None = None) -> DataFrame:
-        """The table's rows, or only those of ``slices``, now or ``after`` a draft. An unwritten table is empty."""
+    def require(self, *tables: Table) -> None:
+        """Raise `MissingTable` unless the store has all of ``tables``."""
+        missing = [table.name for table in tables if not self.has(table)]
+        if missing:
+            raise MissingTable(f"There is no {' or '.join(missing)} at {self.location}")
+
+    def read(self, table: Table, places: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table that must exist, or only those in ``places``: slices, or files that `locate` named."""
+        self.require(table)
+        return self.read_own(table, places)
+
+    def read_own(self, table: Table, places: Collection[str] | None = None, after: Draft | None = None) -> DataFrame:
+        """`read` for the job that writes the table, to which it is empty at first; now or ``after`` a draft."""
+        plain, files = self._parts(table, places, after)
+        if plain is None:
+            return self._scan(table, *files)
+        return plain.union(self._scan(table, *files)) if files else plain
+
+    def locate(self, table: Table, slices: Collection[str] | None = None) -> DataFrame:
+        """`read_own` with each row's ``place``: the least that has to be replaced to change it.
+
+        That is its file, or its slice while it is still in a plain table.
+        """
+        plain, files = self._parts(table, slices)
+        written = self._scan(table, *files).withColumn("place", F.expr("_metadata.file_path" if files else "''"))
+        return written if plain is None else plain.withColumn("place", slice_of(table)).union(written)
+
+    def read_differing(self, table: Table, other: TableStore) -> DataFrame:
+        """The rows in the files and plain slices that only one of two versions of a store has."""
+        here, there = (store._tables.get(table.name, _Listing()) for store in (self, other))
+        ours, theirs = (set(store._parts(table, None)[1]) for store in (self, other))
+        added, removed = (set(self._scan(table, *paths).inputFiles()) for paths in (ours - theirs, theirs - ours))
+        rows = self._scan(table, *map(_listed_form, sorted(added ^ removed)))
+        for plain in {here.plain, there.plain} - {None}:
+            gone = slice_of(table).isin(sorted({*here.replaced} ^ {*there.replaced})) | F.lit(here.plain != there.plain)
+            rows = rows.union(scan(self.spark, table, plain).where(gone))
+        return rows
+
+    def _parts(
+        self, table: Table, places: Collection[str] | None, after: Draft | None = None
+    ) -> tuple[DataFrame | None, list[str]]:
+        """The wanted rows of the plain table, if there is one, and the wanted paths that this store wrote."""
         listing = self._tables.get(table.name, _Listing())
         if after:
             listing = listing.after(after)
-        wanted = [paths for name, paths in listing.folders.items() if slices is None or name in slices]
-        folders = [path for paths in wanted for path in paths]
+        slices, files = _slices_and_files(listing.folders if places is None else places)
+        paths = [path for name, listed in listing.folders.items() if name in slices for path in listed]
+        covered = set(paths)
+        paths += sorted(file for file in files if file not in covered and _parent(file) not in covered)
         if listing.plain is None:
-            return self._scan(table, *folders)
+            return None, paths
         rows = scan(self.spark, table, listing.plain)
-        if slices is not None:
-            rows = rows.where(slice_of(table).isin(sorted(set(slices) - set(listing.replaced))))
+        if places is not None:
+            rows = rows.where(slice_of(table).isin(sorted(slices - set(listing.replaced))))
         elif listing.replaced:
             rows = rows.where(~slice_of(table).isin(*listing.replaced))
-        return rows.union(self._scan(table, *folders)) if folders else rows
+        return rows, paths
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows that a draft wrote."""
         return self._scan(draft.table, *draft.folders.values())
 
     def write(self, table: Table, rows: DataFrame, replaces: Collection[str] | None = ()) -> Draft:
-        """Write ``rows`` to a new folder. Once published, they take the place of the ``replaces`` slices."""
+        """Write ``rows`` to a new folder. Once published, they stand in for the slices and files in ``replaces``."""
         folder, rows = self._new_folder(table), conform(rows, table)
+        partitioning = [_SLICE_COLUMN] if table.slice_by else []
+        if table.slice_by:
+            rows = rows.withColumn(_SLICE_COLUMN, slice_of(table))
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, table.sort_by)
+        rows_per_file = int(self.spark.conf.get(_ROWS_PER_FILE_SETTING)) or ROWS_PER_FILE
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=partitioning or None)
+
+        folders = {NO_SLICE: folder}
         if table.slice_by:
-            rows.withColumn(_SLICE_COLUMN, slice_of(table)).write.partitionBy(_SLICE_COLUMN).parquet(folder)
             prefix = f"{_SLICE_COLUMN}="
             names = [name for name in Folder(self.spark, folder).names() if name.startswith(prefix)]
             folders = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
-        else:
-            rows.write.parquet(folder)
-            folders = {NO_SLICE: folder}
-        return Draft(table, folders, replaces)
+        if replaces is None:
+            return Draft(table, folders, None)
+        slices, files = _slices_and_files(replaces)
+        return Draft(table, folders, slices, self._remainders(table, files))
+
+    def _remainders(self, table: Table, replaced_files: set[str]) -> dict[str, list[str]]:
+        listed = {path for paths in self._tables.get(table.name, _Listing()).folders.values() for path in paths}
+        remainders = {file: [] for file in replaced_files & listed}
+        for folder in map(_parent, replaced_files - listed):
+            if folder not in listed:
+                raise ValueError(f"{folder} is no part of {table.name}")
+            if folder not in remainders:
+                files = {f"{folder}/{name}" for name in Folder(self.spark, folder).names() if name[0] not in "._"}
+                remainders[folder] = sorted(files - replaced_files)
+        return remainders
 
     def write_records(
         self, table: Table, records: Sequence[Mapping[str, object]], replacing: str | None = None
@@ -190,10 +278,12 @@ class TableStore:
         """Write and publish ``rows`` in place of the given slices, or of the whole table."""
         self.publish(self.write(table, rows, slices))
 
-    def compact(self, table: Table, slices: Collection[str] | None = None) -> None:
-        """Rewrite the table, or some slices, as well-sized files. Many small appends make this worthwhile."""
-        rows = self.read(table, slices).withColumn(_SLICE_COLUMN, slice_of(table))
-        self.replace(table, rows.hint("rebalance", _SLICE_COLUMN), slices)
+    def compact(
+        self, table: Table, slices: Collection[str] | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite the table, or some slices, as well-sized files, keeping what ``fold`` makes of their rows."""
+        rows = self.read(table, slices)
+        self.replace(table, gathered_by_slice(fold(rows) if fold else rows, table), slices)
 
     def _new_folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
@@ -207,11 +297,23 @@ class TableStore:
 def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
     """Several tables of the store at ``location``, all as of the same version. They must exist."""
     store = TableStore(spark, location)
-    missing = [table.name for table in tables if not store.has(table)]
-    if missing:
-        raise FileNotFoundError(f"There is no {' or '.join(missing)} at {location}")
+    store.require(*tables)
     return [store.read(table) for table in tables]
 
 
+def _slices_and_files(places: Collection[str]) -> tuple[set[str], set[str]]:
+    return {place for place in places if "/" not in place}, {_listed_form(place) for place in places if "/" in place}
+
+
+def _listed_form(uri: str) -> str:
+    """A file's URI, as a scan reports it, spelled like the locations of `Folder`."""
+    scheme, authority, path, *_ = urlsplit(uri)
+    return f"{scheme}:{'//' if authority else ''}{authority}{unquote(path)}"
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"

@@ -2,7 +2,8 @@
 
 What counts for an id is its least or greatest delivery so far. That is the same in any order, so
 late rows and batch boundaries don't matter. Deliveries that count are appended to a log, which is
-never rewritten, and a batch looks up only its own ids there.
+sliced and sorted by id, and a batch looks up only its own ids there. Of the results it rewrites only
+the files that hold one of them.
 """
 
 from __future__ import annotations
@@ -18,27 +19,26 @@ from wardhouse.functions.measures import count_sum, money_sum
 from wardhouse.model import (
     ADMISSIONS,
     ADMISSIONS_RAW,
-    DOCTORS,
     FACT_ADMISSION,
     FACT_PROCEDURE,
     MOMENT,
-    PATIENTS,
     PROCEDURES,
     PROCEDURES_RAW,
     STAMP,
     TOTAL,
     Table,
+    by_hash,
     by_month,
 )
+from wardhouse.operators.batch import Batch
 from wardhouse.operators.joins import lookup, star_join
 from wardhouse.operators.rows import least_row, union_all
 from wardhouse.periods import Period
-from wardhouse.plans.dimensions import current_keys
-from wardhouse.plans.facts import performing_doctor_keys, with_procedure_keys
+from wardhouse.plans.facts import performing_doctor_keys, stay_parents, with_procedure_keys
 from wardhouse.runtime import checkpointed, side_by_side
 from wardhouse.sources.staging import identified
-from wardhouse.sources.store import Draft, TableStore, slices_in
-from wardhouse.streaming.runner import StreamJob, rows_with_keys
+from wardhouse.sources.store import Draft, TableStore, places_in, slice_of, slices_in
+from wardhouse.streaming.runner import StreamJob
 
 _DELIVERY = ", ".join(f"{name}: {ADMISSIONS_RAW.types[name]}" for name in ADMISSIONS.precedence)
 
@@ -49,7 +49,8 @@ DECIDING_DELIVERIES = Table(
         "opening": f"struct<{_DELIVERY}, patient_key: bigint, doctor_key: bigint>",
         "latest": f"struct<{_DELIVERY}>",
     },
-    slice_by=by_month("coalesce(opening.admission_date, latest.admission_date)"),
+    slice_by=by_hash("admission_id"),
+    sort_by="admission_id",
 )
 STREAMED_STAYS = Table(
     "streamed_admissions",
@@ -70,8 +71,11 @@ STREAMED_PROCEDURES = Table(
     },
     slice_by=FACT_PROCEDURE.slice_by,
 )
-PROCEDURE_LOG = Table("procedure_log", PROCEDURES_RAW.declared, slice_by=by_month(STAMP)).only(
-    "procedure_id", *PROCEDURES.precedence_for("cost")
+PROCEDURE_LOG = Table(
+    "procedure_log",
+    PROCEDURES_RAW.only("procedure_id", *PROCEDURES.precedence_for("cost")).declared,
+    slice_by=by_hash("procedure_id"),
+    sort_by="procedure_id",
 )
 PROCEDURE_REVENUE = Table(
     "daily_procedure_revenue",
@@ -84,13 +88,17 @@ PROCEDURE_REVENUE = Table(
     },
     slice_by=by_month("procedure_day"),
 )
-STAY_LOG = Table("stay_log", ADMISSIONS_RAW.declared, slice_by=by_month(STAMP)).only(
-    "admission_id", *ADMISSIONS.precedence_for("admission_type")
+STAY_LOG = Table(
+    "stay_log",
+    ADMISSIONS_RAW.only("admission_id", *ADMISSIONS.precedence_for("admission_type")).declared,
+    slice_by=by_hash("admission_id"),
+    sort_by="admission_id",
 )
-OPEN_STAYS = Table("open_stays", STAY_LOG.declared)
+OPEN_STAYS = Table("open_stays", STAY_LOG.declared, slice_by=by_hash("room_number"))
 ROOM_BOARD = Table(
     "room_board",
     {"room_number": "string", "open_stays": "bigint", "emergency_stays": "bigint", "oldest_admission": MOMENT},
+    slice_by=OPEN_STAYS.slice_by,
 )
 
 
@@ -110,28 +118,26 @@ class AdmissionUpsert(StreamJob):
         return identified(admissions, ADMISSIONS).where(self.calendar.holds_time("admission_date") & usable_discharge)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        keys = {"patient_id": current_keys(self.patients, PATIENTS), "doctor_id": current_keys(self.doctors, DOCTORS)}
+        log_slices = F.collect_set(slice_of(DECIDING_DELIVERIES))
+        stays = Batch(batch, "admission_id", "patient_id", "doctor_id", slices=log_slices)
         has_parents = F.expr("patient_key IS NOT NULL AND doctor_key IS NOT NULL")
-        candidates = star_join(batch, keys).select(
+        candidates = star_join(batch, stay_parents(stays, self.patients, self.doctors)).select(
             "admission_id",
             F.when(has_parents, F.struct(*ADMISSIONS.precedence, "patient_key", "doctor_key")).alias("opening"),
             F.struct(*ADMISSIONS.precedence).alias("latest"),
         )
-        ids = batch.select("admission_id").distinct()
-        logged, months = rows_with_keys(store, DECIDING_DELIVERIES, ids)
-        deciding = checkpointed(self._first_and_last(logged.union(candidates)))
-        untouched = store.read(STREAMED_STAYS, months).join(ids, "admission_id", "left_anti")
+        logged = stays.matching(store.read_own(DECIDING_DELIVERIES, stays.totals["slices"]), "admission_id")
+        deciding, places = side_by_side(
+            store.spark,
+            lambda: checkpointed(first_and_last(logged.union(candidates))),
+            lambda: places_in(stays.matching(store.locate(STREAMED_STAYS), "admission_id")),
+        )
+        untouched = stays.not_matching(store.read_own(STREAMED_STAYS, places), "admission_id")
         facts = untouched.union(self._facts(deciding).select(*untouched.columns))
         return side_by_side(
             store.spark,
             lambda: store.write(DECIDING_DELIVERIES, deciding),
-            lambda: store.write(STREAMED_STAYS, facts, months),
-        )
-
-    @staticmethod
-    def _first_and_last(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy("admission_id").agg(
-            F.min("opening").alias("opening"), F.max("latest").alias("latest")
+            lambda: store.write(STREAMED_STAYS, facts, places),
         )
 
     @staticmethod
@@ -165,20 +171,24 @@ class ProcedureInsert(StreamJob):
         return identified(procedures, PROCEDURES).where(self.calendar.holds_time("procedure_date"))
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        usable = lookup(batch, performing_doctor_keys(self.doctors), "performing_doctor_id", "inner")
-        stored_ids = self.stored_procedures.select("procedure_id").distinct()
+        delivered = Batch(batch, "procedure_id", "performing_doctor_id")
+        doctors = performing_doctor_keys(delivered.narrow(self.doctors, "performing_doctor_id", "doctor_id"))
+        usable = lookup(batch, doctors, "performing_doctor_id", "inner")
+        stored_ids = delivered.narrow(self.stored_procedures, "procedure_id").select("procedure_id").distinct()
         new = self._first(usable).join(stored_ids, "procedure_id", "left_anti")
-        # Dropping later re-sends here spares their months a rewrite: in-order batches only append.
-        kept = store.read(STREAMED_PROCEDURES).select("procedure_id", F.col(STAMP).alias("kept_stamp"))
+        # Dropping later re-sends here spares their files a rewrite: in-order batches only append.
+        kept = delivered.narrow(store.locate(STREAMED_PROCEDURES), "procedure_id")
+        kept = kept.select("procedure_id", F.col(STAMP).alias("kept_stamp"), "place")
         contenders = new.join(kept, "procedure_id", "left").where(f"kept_stamp IS NULL OR {STAMP} <= kept_stamp")
         contenders = checkpointed(contenders)
-        ids = contenders.where("kept_stamp IS NOT NULL").select("procedure_id")
-        if ids.isEmpty():
+        contested = Batch(contenders.where("kept_stamp IS NOT NULL"), "procedure_id", places=F.collect_set("place"))
+        places = contested.totals["places"]
+        if not places:
             return [store.write(STREAMED_PROCEDURES, contenders)]
-        rivals, months = rows_with_keys(store, STREAMED_PROCEDURES, ids)
-        untouched = store.read(STREAMED_PROCEDURES, months).join(ids, "procedure_id", "left_anti")
-        winners = self._first(union_all([rivals, contenders]))
-        return [store.write(STREAMED_PROCEDURES, untouched.unionByName(winners), months)]
+        stored = store.read(STREAMED_PROCEDURES, places)
+        winners = self._first(union_all([contested.matching(stored, "procedure_id"), contenders]))
+        untouched = contested.not_matching(stored, "procedure_id")
+        return [store.write(STREAMED_PROCEDURES, untouched.unionByName(winners), places)]
 
     @staticmethod
     def _first(procedures: DataFrame) -> DataFrame:
@@ -214,7 +224,7 @@ class ProcedureRevenue(StreamJob):
         )
         months = slices_in(differences, PROCEDURE_REVENUE)
         revenue = (
-            store.read(PROCEDURE_REVENUE, months)
+            store.read_own(PROCEDURE_REVENUE, months)
             .unionByName(differences)
             .groupBy("procedure_day", "procedure_code")
             .agg(
@@ -240,15 +250,22 @@ class OpenStays(StreamJob):
         return identified(admissions, ADMISSIONS)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        changed = _changes(store, STAY_LOG, batch).select("admission_id", "new.*")
-        unchanged = store.read(OPEN_STAYS).join(changed, "admission_id", "left_anti")
-        log, open_stays = side_by_side(
-            store.spark,
-            lambda: store.write(STAY_LOG, changed),
-            lambda: store.write(OPEN_STAYS, unchanged.union(changed.where("discharge_date IS NULL")), replaces=None),
-        )
+        changes = _changes(store, STAY_LOG, batch)
+        new, old = (changes.where(f"{side} IS NOT NULL").select("admission_id", f"{side}.*") for side in ("new", "old"))
+        is_open = F.isnull("discharge_date")
+
+        def write_open_stays() -> tuple[Draft, set[str]]:
+            leaving = Batch(old.where(is_open), "admission_id", slices=F.collect_set(slice_of(OPEN_STAYS)))
+            rows, places = new.where(is_open), ()
+            if leaving.count:
+                places = places_in(leaving.matching(store.locate(OPEN_STAYS, leaving.totals["slices"]), "admission_id"))
+                rows = rows.union(leaving.not_matching(store.read(OPEN_STAYS, places), "admission_id"))
+            draft = store.write(OPEN_STAYS, rows, places)
+            return draft, {*draft.folders, *leaving.totals["slices"]}
+
+        log, (open_stays, rooms) = side_by_side(store.spark, lambda: store.write(STAY_LOG, new), write_open_stays)
         board = (
-            store.read_draft(open_stays)
+            store.read_own(OPEN_STAYS, rooms, after=open_stays)
             .groupBy("room_number")
             .agg(
                 F.count("*").alias("open_stays"),
@@ -256,7 +273,12 @@ class OpenStays(StreamJob):
                 F.min("admission_date").alias("oldest_admission"),
             )
         )
-        return [log, open_stays, store.write(ROOM_BOARD, board, replaces=None)]
+        return [log, open_stays, store.write(ROOM_BOARD, board, rooms)]
+
+
+def first_and_last(deliveries: DataFrame) -> DataFrame:
+    """One row of `DECIDING_DELIVERIES` per stay that decides as all of its rows do."""
+    return deliveries.groupBy("admission_id").agg(F.min("opening").alias("opening"), F.max("latest").alias("latest"))
 
 
 def _changes(store: TableStore, log: Table, batch: DataFrame) -> DataFrame:
@@ -266,7 +288,8 @@ def _changes(store: TableStore, log: Table, batch: DataFrame) -> DataFrame:
     """
     key, *order = log.columns
     row = F.struct(*order)
-    logged, _ = rows_with_keys(store, log, batch.select(key).distinct())
+    delivered = Batch(batch, key, slices=F.collect_set(slice_of(log)))
+    logged = delivered.narrow(store.read_own(log, delivered.totals["slices"]), key)
     rows = union_all([logged.select(key, row.alias("old")), batch.select(key, row.alias("new"))])
     greatest = rows.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     return checkpointed(greatest.where("old IS NULL OR new > old"))

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.model import ADMISSIONS, DIM_DOCTOR, DIM_PATIENT, FACT_ADMISSION, FACT_PROCEDURE, STAMP, Table
+from wardhouse.sources.calendars import calendar_of
 from wardhouse.sources.csv_files import ledger_table
 from wardhouse.sources.store import TableStore, read_tables
 from wardhouse.streaming import facts, monitors
@@ -31,14 +32,16 @@ def stream_patient_history(spark: SparkSession, data_dir: str, in_order: bool =
 
 def stream_admission_upsert(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Maintain the admission facts from a stream, against the stored dimensions, and return them."""
-    job = facts.AdmissionUpsert(*read_tables(spark, data_dir, DIM_PATIENT, DIM_DOCTOR))
+    warehouse = TableStore(spark, data_dir)
+    job = facts.AdmissionUpsert(warehouse.read(DIM_PATIENT), warehouse.read(DIM_DOCTOR), calendar_of(warehouse))
     stays = _replayed(spark, data_dir, job, facts.STREAMED_STAYS, in_order)
     return stays.drop("diagnosis_code", "diagnosis_description")
 
 
 def stream_procedure_facts(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Add each procedure that isn't stored yet exactly once and return those added."""
-    job = facts.ProcedureInsert(*read_tables(spark, data_dir, DIM_DOCTOR, FACT_PROCEDURE))
+    warehouse = TableStore(spark, data_dir)
+    job = facts.ProcedureInsert(warehouse.read(DIM_DOCTOR), warehouse.read(FACT_PROCEDURE), calendar_of(warehouse))
     return _replayed(spark, data_dir, job, facts.STREAMED_PROCEDURES, in_order).select(
         "procedure_id",
         "admission_id",
@@ -55,7 +58,8 @@ def stream_procedure_facts(spark: SparkSession, data_dir: str, in_order: bool =
 
 def stream_procedure_revenue(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
     """Keep daily procedure volume and revenue up to date through corrections, and return them."""
-    return _replayed(spark, data_dir, facts.ProcedureRevenue(), facts.PROCEDURE_REVENUE, in_order).drop("priced_count")
+    job = facts.ProcedureRevenue(calendar_of(TableStore(spark, data_dir)))
+    return _replayed(spark, data_dir, job, facts.PROCEDURE_REVENUE, in_order).drop("priced_count")
 
 
 def stream_open_stays(spark: SparkSession, data_dir: str, in_order: bool = True) -> DataFrame:
@@ -84,4 +88,4 @@ def stream_orphan_procedures(spark: SparkSession, data_dir: str, in_order: bool
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, result: Table, in_order: bool) -> DataFrame:
     store = TableStore.scratch(spark, job.name)
     replay(job, TableStore(spark, data_dir), store, in_order=in_order)
-    return store.read(result)
+    return store.read_own(result)

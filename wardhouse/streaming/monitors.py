@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from wardhouse.functions.conditions import any_null, any_of
 from wardhouse.functions.dates import hours_crossed, moment
 from wardhouse.model import ADMISSIONS, AUDITED_FEEDS, FAILED, FEEDS, MOMENT, PASSED, PROCEDURES, STAMP, Table
+from wardhouse.operators.batch import Batch
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.rows import labelled_union, union_all
 from wardhouse.reports.monitoring import OVERDUE_AFTER_HOURS
+from wardhouse.runtime import side_by_side
 from wardhouse.sources.staging import identified
-from wardhouse.sources.store import Draft, TableStore, slices_in
+from wardhouse.sources.store import Draft, TableStore, places_in, slice_of
 from wardhouse.streaming.runner import StreamJob
 
 NULL_KEY_OUTCOMES = Table(
@@ -38,6 +40,7 @@ STAY_ARRIVALS = Table(
     "stay_arrivals",
     {"admission_id": "string", "span": "int", "last_in_span": MOMENT, "first_in_next_span": MOMENT},
     slice_by="span",
+    sort_by="admission_id",
 )
 ORPHAN_ALERTS = Table(
     "orphan_procedure_alerts",
@@ -116,7 +119,7 @@ class OrphanProcedureMonitor(StreamJob):
     Time is cut into spans as long as that window, so a window always covers the end of one span
     and the start of the next. A stay's last stamp in the one and first in the other settle the
     match. Unlike a stream-stream join, this never pairs a catch-all stay's many deliveries with
-    its many procedures, and a batch touches only the spans that it falls in.
+    its many procedures, and a batch looks only at its own stays in the spans that it falls in.
     """
 
     stored_stays: DataFrame
@@ -152,24 +155,38 @@ class OrphanProcedureMonitor(StreamJob):
         return union_all([expected, delivered])
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        spans = slices_in(batch, ORPHAN_ALERTS)
-        deliveries = batch.where("procedure_id IS NULL").select(*STAY_ARRIVALS.columns)
-        merged = (
-            store.read(STAY_ARRIVALS, spans)
-            .union(deliveries)
-            .groupBy("admission_id", "span")
-            .agg(F.max("last_in_span").alias("last_in_span"), F.min("first_in_next_span").alias("first_in_next_span"))
+        unnamed = F.isnull("admission_id")
+        stays = Batch(batch, "admission_id", spans=F.collect_set(slice_of(ORPHAN_ALERTS)), unnamed=F.count_if(unnamed))
+        spans, deliveries = stays.totals["spans"], batch.where("procedure_id IS NULL")
+        # An alert that names no stay is never withdrawn, but the batch may bring it again.
+        may_repeat = unnamed & F.lit(stays.totals["unnamed"] > 0)
+
+        def concerned(alerts: DataFrame) -> DataFrame:
+            return stays.matching(alerts, "admission_id").union(alerts.where(may_repeat))
+
+        logged, places = side_by_side(
+            store.spark,
+            lambda: store.write(STAY_ARRIVALS, deciding_arrivals(deliveries)),
+            lambda: places_in(concerned(store.locate(ORPHAN_ALERTS, spans))),
         )
-        arrivals = store.write(STAY_ARRIVALS, merged, spans)
+        alerts = store.read_own(ORPHAN_ALERTS, places)
+        untouched = stays.not_matching(alerts, "admission_id").where(~may_repeat)
+        pending = concerned(alerts).union(batch.where("procedure_id IS NOT NULL").select(*ORPHAN_ALERTS.columns))
 
-        procedures = batch.where("procedure_id IS NOT NULL").select(*ORPHAN_ALERTS.columns)
-        pending = store.read(ORPHAN_ALERTS, spans).union(procedures)
+        arrivals = deciding_arrivals(stays.narrow(store.read_own(STAY_ARRIVALS, spans, after=logged), "admission_id"))
         earliest = F.col(STAMP) - F.lit(timedelta(days=self.look_back_days))
         in_time = any_of([F.col("last_in_span") >= earliest, F.col("first_in_next_span") <= F.col("due_at")])
-        undelivered = lookup(pending, store.read_draft(arrivals), ["admission_id", "span"]).where(~in_time)
-        stored_ids = self.stored_stays.select("admission_id").distinct()
+        undelivered = lookup(pending, arrivals, ["admission_id", "span"]).where(~in_time)
+        stored_ids = stays.narrow(self.stored_stays, "admission_id").select("admission_id").distinct()
         orphans = lookup(undelivered[pending.columns], stored_ids, "admission_id", "left_anti", keys_like=pending)
-        return [arrivals, store.write(ORPHAN_ALERTS, orphans.distinct(), spans)]
+        return [logged, store.write(ORPHAN_ALERTS, untouched.unionByName(orphans.distinct()), places)]
 
     def _span(self, time: Column) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / (self.look_back_days + self.grace_days)).cast("int")
+
+
+def deciding_arrivals(arrivals: DataFrame) -> DataFrame:
+    """One row of `STAY_ARRIVALS` per stay and span that settles a match as all of its rows do."""
+    return arrivals.groupBy("admission_id", "span").agg(
+        F.max("last_in_span").alias("last_in_span"), F.min("first_in_next_span").alias("first_in_next_span")
+    )

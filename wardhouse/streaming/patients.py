@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.model import CURRENT_SLICE, DIM_PATIENT, PATIENTS, PATIENTS_RAW, STAMP, Table, by_month
+from wardhouse.operators.batch import Batch
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.rows import union_all
 from wardhouse.operators.versions import END, START, versions_at_every_change
-from wardhouse.runtime import checkpointed
+from wardhouse.runtime import checkpointed, side_by_side
 from wardhouse.sources.staging import delivered_states, identified
-from wardhouse.sources.store import Draft, TableStore, slices_in
+from wardhouse.sources.store import Draft, TableStore, places_in
 from wardhouse.streaming.runner import StreamJob
 
 _REPLACED_AT = f"{END} + INTERVAL 1 SECOND"
 
 # Even a delivery that changed nothing is kept: a late row before it can make it open a version.
 PATIENT_STATES = Table(
-    "patient_states", PATIENTS_RAW.only("patient_id", STAMP, *PATIENTS.attributes).declared, slice_by=by_month(STAMP)
+    "patient_states",
+    PATIENTS_RAW.only("patient_id", STAMP, *PATIENTS.attributes).declared,
+    slice_by=by_month(STAMP),
+    sort_by="patient_id",
 )
 STREAMED_PATIENTS = Table(
     "streamed_patients",
@@ -31,7 +35,7 @@ class PatientHistory(StreamJob):
     """Keeps one version per change of a patient's contact or insurance details, to and from null included.
 
     A batch rebuilds only its own patients, and each only from the version that was in force at
-    its earliest new row. Punctual rows thus leave all closed versions, and their slices, alone.
+    its earliest new row. Only the files that hold those versions are rewritten.
     """
 
     name = "patient_history"
@@ -41,7 +45,11 @@ class PatientHistory(StreamJob):
         return identified(patients, PATIENTS)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        states = store.write(PATIENT_STATES, delivered_states(batch, PATIENTS))
+        states, delivered = side_by_side(
+            store.spark,
+            lambda: store.write(PATIENT_STATES, delivered_states(batch, PATIENTS)),
+            lambda: Batch(batch, "patient_id"),
+        )
         if not states.folders:
             return []
         first_month = min(map(int, states.folders))
@@ -49,12 +57,14 @@ class PatientHistory(StreamJob):
         arrivals = store.read_draft(states).groupBy("patient_id").agg(F.min(STAMP).alias("since"))
         unsettled = F.expr(f"since IS NOT NULL AND (is_current OR {_REPLACED_AT} >= since)")
 
-        spans = store.read(STREAMED_PATIENTS, {CURRENT_SLICE, *months}).select("patient_id", END, "is_current")
-        slices = slices_in(lookup(spans, arrivals, "patient_id", "inner").where(unsettled), STREAMED_PATIENTS)
-        versions = checkpointed(lookup(store.read(STREAMED_PATIENTS, slices), arrivals, "patient_id"))
+        spans = delivered.narrow(store.locate(STREAMED_PATIENTS, {CURRENT_SLICE, *months}), "patient_id")
+        spans = spans.select("patient_id", END, "is_current", "place")
+        places = places_in(lookup(spans, arrivals, "patient_id", "inner").where(unsettled))
+        versions = checkpointed(lookup(store.read_own(STREAMED_PATIENTS, places), arrivals, "patient_id"))
         in_force = versions.where(unsettled).where(f"{START} < since").withColumnRenamed(START, STAMP)
-        recent = lookup(store.read(PATIENT_STATES, months, after=states), arrivals, "patient_id", "inner")
+        logged = delivered.narrow(store.read_own(PATIENT_STATES, months, after=states), "patient_id")
+        recent = lookup(logged, arrivals, "patient_id", "inner")
 
         replayed = checkpointed(delivered_states(union_all([in_force, recent.where(f"{STAMP} >= since")]), PATIENTS))
         rebuilt = versions_at_every_change(replayed, "patient_id", STAMP, PATIENTS.tracked)
-        return [states, store.write(STREAMED_PATIENTS, union_all([versions.where(~unsettled), rebuilt]), slices)]
+        return [states, store.write(STREAMED_PATIENTS, union_all([versions.where(~unsettled), rebuilt]), places)]
