@@ -72,16 +72,17 @@ def normalised(text: Column | str) -> Column:
 
 
 class MentionFinder:
-    """Finds ``terms`` in `normalised` texts."""
+    """Finds ``terms`` in `normalised` texts. A ``harmless`` word is never taken for a misspelling of one."""
 
-    def __init__(self, terms: Sequence[str], context: Context):
+    def __init__(self, terms: Sequence[str], context: Context, harmless: frozenset[str] = frozenset()):
         self._trie = LexiconTrie(terms, [sum(len(term) >= least for least in _LETTERS_FOR_EDITS) for term in terms])
-        self._context = context
+        self.terms, self._context, self._harmless = terms, context, harmless
 
     def find(self, texts: Texts) -> Mentions:
         words = Words.of(texts, NOT_ALPHANUMERIC)
         vocabulary = [word.decode(errors="replace") for word in words.vocabulary.to_pylist()]
         terms, edits = self._trie.nearest(vocabulary)
+        terms[[code for code in np.flatnonzero(edits).tolist() if vocabulary[code] in self._harmless]] = -1
         places = np.flatnonzero((terms >= 0)[words.codes])
         owners = np.searchsorted(words.offsets, places, "right") - 1
         weights = self._weights(texts, words, vocabulary, places, owners)

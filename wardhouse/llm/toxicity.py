@@ -1,9 +1,9 @@
 """Scoring documents for abusive language, with a lexicon that is learned from labelled documents.
 
-Spark counts in how many toxic and clean documents each word occurs, and the telling words become the
-lexicon. `mentions` finds them, misspelled or not, and weighs them down in quotations and up when they
-are aimed at the reader. The labels then decide how much each spelling counts, so a term whose near
-spellings are harmless words stops counting those, and they turn the sum into a probability.
+Spark counts in how many toxic and clean documents each word occurs. The telling words become the
+lexicon, and ordinary words that merely resemble them are noted as harmless. `mentions` finds the terms,
+misspelled or not, and weighs them down in quotations and up when they are aimed at the reader. The
+labels then decide how much a term counts with each number of edits, and turn the sum into a probability.
 """
 
 from __future__ import annotations
@@ -43,10 +43,9 @@ _SCORES = pa.schema({"score": pa.float64(), "terms": pa.list_(pa.string())})
 class ToxicityModel:
     """A lexicon, the strength of each of its spellings, and the logistic curve over their sum."""
 
-    terms: Sequence[str]
+    finder: MentionFinder
     strengths: np.ndarray
     coefficients: np.ndarray
-    context: Context
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` from 0 to 1 and the ``terms`` behind it, for every row of ``docs`` (doc_id, text).
@@ -54,14 +53,13 @@ class ToxicityModel:
         Only the text counts. A null or empty one scores like any text without a term. Rows that are
         repeated or have no id are scored like the rest, and other columns are ignored.
         """
-        finder = MentionFinder(self.terms, self.context)
 
         def compute(texts: Texts) -> tuple[np.ndarray, list[list[str]]]:
-            mentions = finder.find(texts)
+            mentions = self.finder.find(texts)
             telling = mentions.weights * self.strengths[mentions.spellings] >= 0.1
             terms = [set() for _ in range(len(texts))]
             for text, spelling in zip(mentions.texts[telling].tolist(), mentions.spellings[telling].tolist()):
-                terms[text].add(self.terms[spelling // SPELLINGS])
+                terms[text].add(self.finder.terms[spelling // SPELLINGS])
             features = _features(_evidence(mentions, self.strengths), mentions.n_words)
             return _logistic((features * self.coefficients).sum(axis=1)), [sorted(found) for found in terms]
 
@@ -76,6 +74,7 @@ def fit_toxicity(
     context: Context = Context(),
     max_training_rows: int = 100_000,
     max_terms: int = 2_000,
+    max_harmless_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
 
@@ -86,15 +85,22 @@ def fit_toxicity(
         known_terms: lower-case words that are taken to be abusive whatever the labels say.
         max_training_rows: the bound on the sample of labelled documents, which is drawn by a hash of the id.
         max_terms: the bound on the learned lexicon, which has the most telling words.
+        max_harmless_words: the bound on the list of their harmless neighbours, which has the most common.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_training_rows)), "doc_id")
     sample = materialize(joined.groupBy("doc_id", "toxic").agg(normalised(F.max("text")).alias("text")), "sample")
 
-    candidates, odds = _candidate_terms(sample, max_terms)
+    words = F.explode(F.array_distinct(split_words(F.col("text"), NOT_ALPHANUMERIC))).alias("word")
+    sides = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
+    counts = materialize(sample.select("toxic", words).groupBy("word").agg(*sides), "words")
+
+    candidates, odds = _candidate_terms(counts, max_terms)
     terms = list(dict.fromkeys([*known_terms, *candidates]))
-    mentions, toxic = _collect_mentions(sample, MentionFinder(terms, context))
+    harmless = _harmless_neighbours(counts, MentionFinder(terms, context), max_harmless_words)
+    finder = MentionFinder(terms, context, harmless)
+    mentions, toxic = _collect_mentions(sample, finder)
     is_known = np.isin(terms, list(known_terms))
 
     # The curve is fitted to evidence from strengths that didn't see the document's own label.
@@ -103,14 +109,11 @@ def fit_toxicity(
         strengths = _strengths(mentions, toxic, folds != fold, odds, is_known)
         evidence[folds == fold] = _evidence(mentions, strengths)[folds == fold]
     coefficients = _logistic_regression(_features(evidence, mentions.n_words), toxic)
-    return ToxicityModel(terms, _strengths(mentions, toxic, folds >= 0, odds, is_known), coefficients, context)
+    return ToxicityModel(finder, _strengths(mentions, toxic, folds >= 0, odds, is_known), coefficients)
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], tuple[float, float]]:
+def _candidate_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], tuple[float, float]]:
     """The words likeliest to be abusive, and what one toxic and one clean document add to a word's log odds."""
-    words = sample.select("toxic", F.explode(F.array_distinct(split_words(F.col("text"), NOT_ALPHANUMERIC))).alias("word"))
-    counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    counts = materialize(counts, "words")
     in_toxic, in_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = min((in_toxic + 1) / (in_toxic + in_clean + 2), 0.8)
     odds = math.log(_TOXIC_GIVEN_TERM / usual), math.log((1 - _TOXIC_GIVEN_TERM) / (1 - usual))
@@ -120,6 +123,21 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], tupl
     return [row.word for row in likely.orderBy(log_odds.desc(), "word").take(max_terms)], odds
 
 
+def _harmless_neighbours(counts: DataFrame, finder: MentionFinder, most: int) -> frozenset[str]:
+    """The words of mostly clean documents that would pass for a term.
+
+    Those seen just once are left out. They stand in for the words that the sample lacks, and so teach
+    how far an unknown near spelling of each term can be trusted.
+    """
+
+    def compute(words: Texts) -> list[np.ndarray]:
+        return [np.bincount(finder.find(words).texts, minlength=len(words)) > 0]
+
+    is_near = text_function(compute, pa.schema({"is_near": pa.bool_()}))(F.col("word"))["is_near"]
+    ordinary = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1))).where(is_near)
+    return frozenset(row.word for row in ordinary.orderBy(F.desc("clean"), "word").take(most))
+
+
 def _collect_mentions(sample: DataFrame, finder: MentionFinder) -> tuple[Mentions, np.ndarray]:
     """The mentions in the sample, and its labels. Texts stay on the executors."""
 
