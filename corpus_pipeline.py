@@ -21,7 +21,7 @@ from wardhouse.runtime import materialize
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or unlike any language of the corpus. Null and empty texts go.
 
-    Each row is judged by its text alone, so repeated rows stay or go together.
+    Each row is judged by its own text and language, so repeated rows stay or go together.
     """
     docs = spread(docs)
     return keep_prose(docs, fit_references(docs))

@@ -19,7 +19,8 @@ GERMAN = "der die das und ist von zu mit den im auf für ein sich nicht dem".spl
 def references(spark):
     english = [(seed, prose(400, seed), "en") for seed in range(10)]
     german = [(seed, prose(400, seed, GERMAN), None) for seed in range(10)]
-    return fit_references(with_clashing_columns(documents(spark, *english, *german, (0, "1 2", "digits"), (None,))))
+    unusable = [(0, "1 2", "digits")] * 10 + [(0, prose(400, seed=0).upper(), "rare"), (None,)]
+    return fit_references(with_clashing_columns(documents(spark, *english, *german, *unusable)))
 
 
 def measured(text):
@@ -67,6 +68,12 @@ def test_prose_of_any_known_language_stays_and_junk_goes(spark, references):
     assert kept.columns == docs.columns and sorted(row.text for row in kept.collect()) == sorted(good * 2)
 
 
+def test_a_language_without_reference_is_judged_by_its_characters(spark, references):
+    text = prose(300, seed=60, common=["ja", "on", "ei"])
+    docs = documents(spark, (1, text, "rare"), (2, text.upper(), "rare"), (3, text, "en"), (4, text, None))
+    assert values(keep_prose(docs, references), "doc_id") == [(1,)]
+
+
 def test_without_references_only_length_and_repetition_decide(spark):
     assert fit_references(documents(spark)) == [] and assess_quality(documents(spark), []).collect() == []
     texts = [" ".join(map(str, range(50))), "short"]

@@ -65,12 +65,13 @@ class Limits:
     noise_allowance: float = 1.5
 
 
-def fit_references(docs: DataFrame, common_words: int = 16) -> list[Reference]:
+def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int = 10) -> list[Reference]:
     """A reference for each ``lang`` of ``docs``, null included, from all its text.
 
     ``docs`` may be trusted prose or, as long as most of it is prose, the corpus itself. A language's
     common words are its most frequent ones that have only letters, ties going to the first by code
-    point. A language without such a word gets no reference.
+    point. A language without such a word gets no reference, nor does one with under ``min_documents``
+    texts, in which junk would only be compared with itself.
     """
     text = or_empty("text")
     counts = docs.select("lang", F.explode(split_words(text, WHITE_SPACE)).alias("word")).groupBy("lang", "word").count()
@@ -89,7 +90,9 @@ def fit_references(docs: DataFrame, common_words: int = 16) -> list[Reference]:
     totals = sizes.groupBy(F.col("lang").alias("of_lang")).agg(
         F.array(*(F.sum(F.col("classes")[index]) for index in range(_CHARACTER_BINS))).alias("classes"),
         F.sum("n_words").alias("n_words"),
+        F.count_if(F.array_max("classes") > 0).alias("n_texts"),
     )
+    totals = totals.where(F.col("n_texts") >= min_documents)
     languages = common.join(totals, F.col("lang").eqNullSafe(F.col("of_lang"))).orderBy("lang").take(MOST_LANGUAGES + 1)
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"lang has over {MOST_LANGUAGES} values")
@@ -105,7 +108,7 @@ def fit_references(docs: DataFrame, common_words: int = 16) -> list[Reference]:
 
 
 def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
-    """Measure and judge every row of ``docs`` (doc_id, text), repeated or without id as it may be.
+    """Measure and judge every row of ``docs`` (doc_id, text, lang), repeated or without id as it may be.
 
     Words are separated by ASCII white space. Beside ``doc_id`` the result has:
 
@@ -114,21 +117,24 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Lim
     - ``n_repeat_words``: words in a three-word window that occurs at least twice;
     - ``base_failed``: too short or too repetitive; ``kept``: neither that nor too far from the reference;
     - ``nearest_lang``, ``class_distance`` and ``word_distance``. The reference is the nearest by common
-      words, so a wrong or missing language label costs a document nothing.
+      words, so a wrong or null ``lang`` costs a document nothing. One in a language that has no
+      reference is held to the character classes only.
 
     A null text is empty, and so fails. Without words or without references the distances are null,
     and ``base_failed`` alone decides. Other columns are ignored.
     """
-    assessment = _assessment(or_empty("text"), references, limits)
+    assessment = _assessment(or_empty("text"), F.col("lang"), references, limits)
     return docs.select("doc_id", F.inline(F.array(assessment)))
 
 
 def keep_prose(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs`` that `assess_quality` keeps, with all their columns unchanged."""
-    return docs.where(_assessment(or_empty("text"), references, limits)["kept"])
+    return docs.where(_assessment(or_empty("text"), F.col("lang"), references, limits)["kept"])
 
 
-def _assessment(text: Column, references: Sequence[Reference], limits: Limits) -> Column:
+def _assessment(text: Column, lang: Column, references: Sequence[Reference], limits: Limits) -> Column:
+    words_are_known = lang.isNull() | lang.isin([one.lang for one in references if one.lang is not None])
+
     def measure(parts: Column) -> Column:
         words, classes = parts["words"], parts["classes"]
         return F.struct(
@@ -157,7 +163,7 @@ def _assessment(text: Column, references: Sequence[Reference], limits: Limits) -
             _repeated_lines(text).cast("long").alias("n_dup_lines"),
             measures["n_repeat_words"].alias("n_repeat_words"),
             failed.alias("base_failed"),
-            (~(failed | odd_characters | odd_words)).alias("kept"),
+            (~(failed | odd_characters | odd_words & words_are_known)).alias("kept"),
             nearest["lang"].alias("nearest_lang"),
             nearest["class_distance"].alias("class_distance"),
             nearest["word_distance"].alias("word_distance"),
