@@ -54,13 +54,13 @@ class Limits:
         min_words: with fewer words, histograms say too little.
         max_repeat_percent: the most words that may lie in three-word windows that occur again.
         max_class_distance, max_word_distance: the limits for a very long document.
-        noise_allowance: how many times the divergence that mere chance gives a text of its length
+        noise_allowance: how many times the divergence that mere chance gives so many words
             is added to those limits, so that short prose isn't rejected for being short.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.18
     max_word_distance: float = 0.25
     noise_allowance: float = 1.5
 
@@ -88,7 +88,7 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
         "lang", _class_counts(text).alias("classes"), F.size(split_words(text, WHITE_SPACE)).alias("n_words")
     )
     totals = sizes.groupBy(F.col("lang").alias("of_lang")).agg(
-        F.array(*(F.sum(F.col("classes")[index]) for index in range(_CHARACTER_BINS))).alias("classes"),
+        F.array(*(_median_share(F.col("classes"), index) for index in range(_CHARACTER_BINS))).alias("classes"),
         F.sum("n_words").alias("n_words"),
         F.count_if(F.array_max("classes") > 0).alias("n_texts"),
     )
@@ -99,7 +99,7 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     return [
         Reference(
             language.lang,
-            [count / sum(language.classes) for count in language.classes],
+            [share / (sum(language.classes) or 1) for share in language.classes],
             [word for word, _ in language.common],
             [count / language.n_words for _, count in language.common],
         )
@@ -107,6 +107,11 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     ]
 
 
+def _median_share(counts: Column, index: int) -> Column:
+    """Junk doesn't move a median. Rounding leaves a thousand values to count, however many documents there are."""
+    return F.median(F.round(F.try_divide(counts[index], array_sum(counts, "long")), 3))
+
+
 def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """Measure and judge every row of ``docs`` (doc_id, text, lang), repeated or without id as it may be.
 
@@ -150,12 +155,12 @@ def _assessment(text: Column, lang: Column, references: Sequence[Reference], lim
         repetitive = 100 * measures["n_repeat_words"] > limits.max_repeat_percent * n_words
         failed = (n_words < limits.min_words) | repetitive
 
-        def too_far(distance: Column, limit: float, bins: Column, draws: Column) -> Column:
-            by_chance = F.try_divide(bins - 1, draws * (8 * math.log(2)))
+        def too_far(distance: Column, limit: float, bins: Column) -> Column:
+            by_chance = F.try_divide(bins - 1, n_words * (8 * math.log(2)))
             return F.coalesce(distance > F.sqrt(limit**2 + limits.noise_allowance * by_chance), F.lit(False))
 
-        odd_characters = too_far(nearest["class_distance"], limits.max_class_distance, F.lit(_CHARACTER_BINS), n_chars)
-        odd_words = too_far(nearest["word_distance"], limits.max_word_distance, nearest["word_bins"], n_words)
+        odd_characters = too_far(nearest["class_distance"], limits.max_class_distance, F.lit(_CHARACTER_BINS))
+        odd_words = too_far(nearest["word_distance"], limits.max_word_distance, nearest["word_bins"])
         return F.struct(
             n_words.alias("n_words"),
             (n_chars - measures["classes"][_SPACE_BIN]).alias("word_chars"),
