@@ -27,7 +27,10 @@ _CHARACTER_CLASSES = (
     r"\p{N}",
     r"#*$%&|<>",
 )
-_SPACE_BIN, _SYMBOL_BIN, _CHARACTER_BINS = 1, 5, len(_CHARACTER_CLASSES) + 1
+_SPACE_BIN, _DIGIT_BIN, _SYMBOL_BIN, _CHARACTER_BINS = 1, 4, 5, len(_CHARACTER_CLASSES) + 1
+
+# The median document may have no digit, yet a few numbers shouldn't count against prose.
+_LEAST_DIGIT_SHARE = 0.015
 
 # References become part of the query plan, so their number is checked.
 MOST_LANGUAGES = 2_000
@@ -99,7 +102,7 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     return [
         Reference(
             language.lang,
-            [share / (sum(language.classes) or 1) for share in language.classes],
+            _usual_shares(language.classes),
             [word for word, _ in language.common],
             [count / language.n_words for _, count in language.common],
         )
@@ -112,6 +115,11 @@ def _median_share(counts: Column, index: int) -> Column:
     return F.median(F.round(F.try_divide(counts[index], array_sum(counts, "long")), 3))
 
 
+def _usual_shares(medians: list[float]) -> list[float]:
+    shares = [max(share, _LEAST_DIGIT_SHARE) if index == _DIGIT_BIN else share for index, share in enumerate(medians)]
+    return [share / sum(shares) for share in shares]
+
+
 def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """Measure and judge every row of ``docs`` (doc_id, text, lang), repeated or without id as it may be.
 
