@@ -7,6 +7,8 @@ All stages but the last return their input's columns, extra ones included, and n
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from wardhouse.llm.layout import spread
 from wardhouse.llm.mixing import mix_sources
 from wardhouse.llm.near_duplicates import drop_near_duplicates
 from wardhouse.llm.quality import fit_references, keep_prose
+from wardhouse.llm.sharding import write_shards
 from wardhouse.runtime import materialize
 
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    write_shards(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

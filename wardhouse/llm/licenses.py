@@ -39,9 +39,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     if len({template.name for template in templates}) < len(templates):
         raise ValueError("Templates must have different names")
     widths = sorted({min(len(entry["words"]), gram_words) for entry in spelled})
-    index = _template_grams(docs.sparkSession, spelled, gram_words)
-    if sum(len(entry["words"]) for entry in spelled) <= BROADCAST_WORDS:
-        index = F.broadcast(index)
+    is_small = sum(len(entry["words"]) for entry in spelled) <= BROADCAST_WORDS
+    index = _template_grams(docs.sparkSession, spelled, gram_words).hint("broadcast" if is_small else "merge")
 
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
     worded = docs.select(document, split_words(ascii_lower(or_empty("text")), NOT_ALPHANUMERIC).alias("words"))

@@ -55,16 +55,16 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add to every row its ``shard`` and its ``slot`` there, which runs from 0 without gaps.
 
-    Only the key and the number of shards decide the shard; null is a key like any other. Slots follow
-    a hash of the key, then of the whole row, so they don't depend on how the input is partitioned.
-    Repeated rows get a slot each. Input columns named ``shard`` or ``slot`` are replaced.
+    Only the key and the number of shards decide the shard; null is a key like any other. Slots follow a
+    hash of the whole row, so they don't depend on how the input is partitioned, and the rows of a hot key
+    are numbered by many tasks. Repeated rows get a slot each, side by side. Input columns named ``shard``
+    or ``slot`` are replaced.
     """
+    row = F.struct("*")
     keyed = rows.select(
-        F.struct("*").alias("row"),
-        shard_of(F.col(key), shards).alias("shard"),
-        F.xxhash64(F.col(key).cast("string"), F.lit("slot")).alias("lot"),
+        row.alias("row"), shard_of(F.col(key), shards).alias("shard"), F.xxhash64(row.cast("string")).alias("lot")
     )
-    placed = line_up(keyed, "shard", F.lit(1), ties=[F.xxhash64(F.to_json("row"))])
+    placed = line_up(keyed, "shard", F.lit(1), ties=[F.col("row")[key]])
     own = (F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns)
     return placed.select(*own, "shard", F.col("start").alias("slot"))
 
