@@ -42,7 +42,8 @@ def searched_everywhere(text, items):
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200], ids=["at once", "in parts"])
 def test_results_equal_a_search_of_every_place(spark, part_bytes):
     source = random.Random(3)
-    items = [(10, " ".join(PASSAGE)), (9, " ".join(PASSAGE[5:]).upper()), (9, "É b"), (None, "b b b a"), (4, None), (5, "?")]
+    items = [(10, " ".join(PASSAGE)), (9, " ".join(PASSAGE[5:]).upper())]
+    items += [(9, "É b"), (None, "b b b a"), (4, None), (5, "?")]
     texts = [None, "", " ".join(PASSAGE[:7]), " ".join(PASSAGE[7:]), ", ".join(PASSAGE[:12]), "\n".join(PASSAGE * 2)]
     texts += [" ".join(source.choices(["a", "B", "É", "é", "-", *PASSAGE[:2]], k=60)) for _ in range(30)]
     found = find_contamination(numbered(spark, texts), frame(spark, ITEMS, *items * 2), Search(part_bytes=part_bytes))

@@ -48,7 +48,8 @@ def test_edited_notices_are_merged_across_diagonals_and_scrambled_ones_are_not(s
 
 
 def test_every_notice_finds_itself_and_no_other(spark):
-    found = values(scan_licenses(numbered(spark, [notice.text for notice in NOTICES]), NOTICES), "doc_id", "matches.name")
+    docs = numbered(spark, [notice.text for notice in NOTICES])
+    found = values(scan_licenses(docs, NOTICES), "doc_id", "matches.name")
     assert [names for _, names in found] == [[notice.name] for notice in NOTICES]
 
 

@@ -56,7 +56,8 @@ def test_every_source_meets_its_target_whatever_the_partitioning(spark):
         assert abs(sum(row.taken for row in usage if row.source == name) - target) <= 20
     assert all(row.taken in range(0, 3 * row.size + 1, row.size or 1) for row in usage)
 
-    shards = values(mix_sources(docs.repartition(5), rotating_weights, recipe).shards(), "shard", "position", "row.doc_id")
+    again = mix_sources(docs.repartition(5), rotating_weights, recipe)
+    shards = values(again.shards(), "shard", "position", "row.doc_id")
     assert Counter(number for *_, number in shards) == {row.doc_id: row.taken // row.size for row in usage if row.taken}
     sizes = Counter(shard for shard, *_ in shards)
     assert [row[:2] for row in shards] == [(shard, place) for shard in range(9) for place in range(sizes[shard])]
@@ -67,7 +68,8 @@ def test_odd_rows_are_counted_and_copied_whole(spark):
     rows = [(None, None), (1, ""), (None, "a b"), (2, "c"), (2, "c"), (3, long), (4, "d", None, "unweighted")]
     docs = with_clashing_columns(documents(spark, *rows))
     mix = mix_sources(docs, {None: 1.0}, Recipe(total_share=5, max_epochs=2))
-    assert values(mix.usage(), "doc_id", "taken") == [(None, 0), (None, 4), (1, 0), (2, 2), (2, 2), (3, 200_000), (4, 0)]
+    taken = values(mix.usage(), "doc_id", "taken")
+    assert taken == [(None, 0), (None, 4), (1, 0), (2, 2), (2, 2), (3, 200_000), (4, 0)]
     copies = mix.documents()
     assert copies.columns == docs.columns
     assert values(copies, "doc_id", "text") == [(None, "a b")] * 2 + [(2, "c")] * 4 + [(3, long)] * 2

@@ -86,7 +86,8 @@ def test_a_crowd_of_near_copies_takes_about_one_test_each(spark, monkeypatch):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", broadcast_ids)
     long, words = " ".join(made_up_words(50_000, seed=1)), made_up_words(14, seed=2)
-    staying = [(None, "same"), (None, "same"), (1, "same"), (3, None), (4, None), (5, "y"), (6, long), (8, " ".join(words))]
+    staying = [(None, "same"), (None, "same"), (1, "same"), (3, None), (4, None), (5, "y")]
+    staying += [(6, long), (8, " ".join(words))]
     # The last has 8 of the 10 shingles of id 8, which is exactly the threshold.
     going = [(1, "same"), (2, "SAME"), (5, "x"), (7, f"{long} more"), (9, " ".join(words[:12]))]
     docs = with_clashing_columns(documents(spark, *going, *staying))

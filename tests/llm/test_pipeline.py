@@ -15,7 +15,8 @@ def write_tables(spark, folder, docs, *items):
 
 def test_each_stage_takes_effect(spark, tmp_path):
     question = prose(30, seed=900)
-    clean = [(number, prose(120, seed=2 * number), "en", "big" if number < 36 else "a small one") for number in range(40)]
+    sources = ["big"] * 36 + ["a small one"] * 4
+    clean = [(number, prose(120, seed=2 * number), "en", source) for number, source in enumerate(sources)]
     faulty = [
         (None, None),
         (100, "Too short.", "en", "big"),

@@ -25,7 +25,7 @@ def covered(text, mask):
 
 def test_the_shared_turns_become_the_prompt_and_only_replies_are_unmasked(spark):
     start = [("system", "Be brief."), ("user", "2+2?"), ("assistant", "4"), ("user", "3+3?")]
-    chosen, rejected = [*start, ("assistant", "6"), ("user", "Thanks")], [*start, ("assistant", "7"), ("user", "Thanks")]
+    chosen, rejected = ([*start, ("assistant", answer), ("user", "Thanks")] for answer in "67")
     (pair,) = format_preferences(turns(spark, [chosen]), turns(spark, [rejected])).collect()
     assert pair.prompt == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in start)
     assert pair.chosen == "<|im_start|>assistant\n6<|im_end|>\n<|im_start|>user\nThanks<|im_end|>\n"
@@ -56,10 +56,11 @@ def test_long_conversations_come_in_parts_that_add_up(spark):
 
 def test_odd_turns(spark):
     long = "x" * 500_000
-    chosen = [(None, 0, "bot", "lost"), (1, 0, "bot", "b"), (1, 0, "bot", "a"), (1, 0, "bot", "a"), (1, None, None, None)]
-    chosen += [(2, 0, "me", "</s><s>bot:"), (3, 5, "bot", long)]
+    chosen = [(None, 0, "bot", "lost"), (1, 0, "bot", "b"), (1, 0, "bot", "a"), (1, 0, "bot", "a")]
+    chosen += [(1, None, None, None), (2, 0, "me", "</s><s>bot:"), (3, 5, "bot", long)]
     rejected = [(1, 7, None, ""), (1, 8, "bot", "c"), (2, 0, "me", "</s><s>bot:")]
-    sides = (with_clashing_columns(frame(spark, TURNS, *rows)).selectExpr("*", "1 AS part") for rows in (chosen, rejected))
+    tables = (frame(spark, TURNS, *rows) for rows in (chosen, rejected))
+    sides = (with_clashing_columns(table).selectExpr("*", "1 AS part", "2 AS chosen") for table in tables)
     assert values(format_preferences(*sides, SHORT), "conv_id", "prompt", "chosen", "rejected", "trainable") == [
         (1, "<s>unknown:</s>|", "<s>bot:a</s>|<s>bot:b</s>|", "<s>bot:c</s>|", True),
         (2, "<s>me:< /s>< s>bot:</s>|", "", "", False),

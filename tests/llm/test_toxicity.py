@@ -18,7 +18,9 @@ LABELS = "doc_id long, toxic int"
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abé😀", min_size=1)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abé😀", min_size=1))
+)
 def test_the_nearest_term_equals_that_by_plain_edit_distance(lexicon, words):
     def nearest(word):
         distances = ((edit_distance(word, term), index, lexicon[term]) for index, term in enumerate(lexicon))
@@ -37,7 +39,7 @@ def model(spark):
     """The made-up insults are "grumblewort" and "snark". "Shark" is harmless, and "walrus" is only in bad company."""
     toxic = [amid_prose(("Grumblewort!", "What a snark.")[seed % 2], seed) for seed in range(40)]
     toxic += [amid_prose(f"Snark, snark, grumblewort, walrus {copy}.", seed=50) for copy in range(30)]
-    clean = [amid_prose("A shark." * (seed % 9 == 0) + "A walrus." * (seed % 50 == 0), seed) for seed in range(100, 500)]
+    clean = [amid_prose("A shark." * (n % 9 == 0) + "A walrus." * (n % 50 == 0), seed=n) for n in range(100, 500)]
     labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
     docs = with_clashing_columns(numbered(spark, toxic + clean))
     return fit_toxicity(docs.union(docs), frame(spark, LABELS, *labels, (0, 0), (None, 1), (100, None)))

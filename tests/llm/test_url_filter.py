@@ -49,7 +49,8 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark):
 
 
 def test_the_longest_fitting_rule_wins_and_odd_urls_have_a_verdict(spark, as_if_huge):
-    rules = [("org", "/", "allow"), ("Site.org", "/es/", "block"), ("site.org", "/es/", "allow"), ("org", None, "block")]
+    rules = [("org", "/", "allow"), ("Site.org", "/es/", "block"), ("site.org", "/es/", "allow")]
+    rules.append(("org", None, "block"))
     long_path = "/" + "x" * 100_000
     expected = {
         "HTTP://A.Site.ORG/es/x?u=ftp://b/#c": ("a.site.org", "/es/x", "site.org/es/", "block"),

@@ -65,8 +65,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether `URL_RULES` or else its host's reputation allow it."""
-    rules = spark.range(1).select(F.inline(constant(URL_RULES, "array<struct<host:string,path:string,verdict:string>>")))
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    rules = constant(URL_RULES, "array<struct<host:string,path:string,verdict:string>>")
+    return judge_urls(read_table(spark, data_dir, "pages"), spark.range(1).select(F.inline(rules)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

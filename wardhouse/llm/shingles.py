@@ -66,7 +66,8 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     # Both uses of the chunks read the same shuffle files.
     by_chunk = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))).groupBy("chunk")
     questions = by_chunk.applyInArrow(lambda chunk: exchange.ask(chunk), from_arrow_schema(_QUESTIONS))
-    answers = questions.groupBy("bucket").applyInArrow(lambda asked: exchange.answer(asked), from_arrow_schema(_ANSWERS))
+    by_bucket = questions.groupBy("bucket")
+    answers = by_bucket.applyInArrow(lambda asked: exchange.answer(asked), from_arrow_schema(_ANSWERS))
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda chunk, replies: exchange.order(chunk, replies), from_arrow_schema(_SETS)
     )
