@@ -23,7 +23,8 @@ def test_a_stay_overlaps_an_earlier_one_that_is_still_open(spark):
 
 
 def test_a_procedure_needs_no_duration_to_be_double_booked_and_never_clashes_with_its_own_copy(spark):
-    rows = [(1, "a", 900, 60), (2, "a", 900, 60), (3, "b", 930, None), (4, "c", 945, 30), (5, "d", 1015, 0), (6, "e", 1015, 9)]
+    rows = [(1, "a", 900, 60), (2, "a", 900, 60), (3, "b", 930, None), (4, "c", 945, 30)]
+    rows += [(5, "d", 1015, 0), (6, "e", 1015, 9)]
     columns = ("procedure_key", "procedure_id", "procedure_time_key", "duration_minutes")
     shared = {"procedure_date_key": 20240301, "performing_doctor_key": 1}
     procedures = frame(spark, FACT_PROCEDURE, *(dict(zip(columns, row)) | shared for row in rows))

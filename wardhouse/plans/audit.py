@@ -69,7 +69,8 @@ def append_findings(warehouse: TableStore, findings: Sequence[Finding], clock: d
         {"audit_id": audit_id, **asdict(finding), "check_date": clock}
         for audit_id, finding in enumerate(findings, first_id)
     ]
-    warehouse.publish(warehouse.write_records(DATA_QUALITY_AUDIT, rows), progress={"audit_id": first_id + len(rows) - 1})
+    last_id = first_id + len(rows) - 1
+    warehouse.publish(warehouse.write_records(DATA_QUALITY_AUDIT, rows), progress={"audit_id": last_id})
 
 
 def run_logged_steps(warehouse: TableStore, steps: Mapping[str, Callable[[], int]], clock: datetime) -> None:

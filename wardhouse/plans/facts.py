@@ -81,7 +81,9 @@ def stay_parents(batch: Batch, patients: DataFrame, doctors: DataFrame) -> dict[
     return {feed.id: current_keys(batch.narrow(rows, feed.id), feed) for feed, rows in dimensions.items()}
 
 
-def assess_stays(batch: Batch, facts: DataFrame, patients: DataFrame, doctors: DataFrame, calendar: Period) -> DataFrame:
+def assess_stays(
+    batch: Batch, facts: DataFrame, patients: DataFrame, doctors: DataFrame, calendar: Period
+) -> DataFrame:
     """The latest delivery of each stay in ``batch``, with its keys and what is to become of it.
 
     ``reason`` is set if it is rejected. Otherwise it overwrites ``stored_rows`` of the located ``facts``,

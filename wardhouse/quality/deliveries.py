@@ -23,7 +23,8 @@ def unusual_days(staged: DataFrame, today: date, ratio: int = 3) -> DataFrame:
     """
     days = staged.where(F.col(STAMP).isNotNull()).groupBy(F.to_date(STAMP).alias("load_date")).count()
     last = F.greatest(F.max("load_date"), F.lit(today - timedelta(days=1)))
-    every_day = days.agg(F.sequence(F.min("load_date"), last).alias("days")).select(F.explode("days").alias("load_date"))
+    span = days.agg(F.sequence(F.min("load_date"), last).alias("days"))
+    every_day = span.select(F.explode("days").alias("load_date"))
     filled = union_all([days, every_day]).groupBy("load_date").agg(count_sum("count").alias("delivered_rows"))
     weeks_before = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-BASELINE_WEEKS, -1)
     has_baseline = F.count("*").over(weeks_before) == BASELINE_WEEKS
