@@ -11,7 +11,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.building import MONDAY, ON_MONDAY, ON_TUESDAY, TUESDAY, doctor, frame, patient, procedure, stay, values
+from tests.building import MONDAY, ON_MONDAY, ON_TUESDAY, TUESDAY, doctor, patient, procedure, stay, values
 from wardhouse import model
 from wardhouse.model import ADMISSIONS_RAW, DOCTORS_RAW, PATIENTS_RAW, PROCEDURES_RAW
 from wardhouse.plans.full_load import load_warehouse

@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from wardhouse.defaults import REPORT_CLOCK
 from wardhouse.expected import expected_sql
 from wardhouse.model import DIM_DOCTOR, FACT_ADMISSION, FACT_PROCEDURE
 from wardhouse.periods import Period
-from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_doctors
+from wardhouse.plans.refresh import refresh_day_after_load, refresh_days, refresh_departments, refresh_doctors
 from wardhouse.reports import jobs, occupancy, summaries
 from wardhouse.reports.views import StandingReports, publish_views
 from wardhouse.sources.store import TableStore
@@ -46,6 +48,18 @@ def test_department_revenue_counts_stays_per_procedure_unless_told_otherwise(war
     assert report(current_only=False) == [(5, 1500, 300.0, 3)]
 
 
+@pytest.mark.parametrize("expired", [False, True], ids=["from differences", "after old files were expired"])
+def test_running_totals_follow_a_change_that_no_load_made(ward, expired):
+    refresh_day_after_load(ward, MONDAY)
+    march = ward.read(FACT_ADMISSION, ["202403"])
+    ward.replace(FACT_ADMISSION, march.where("admission_key = 2"), ["202403"])
+    for file in march.inputFiles() if expired else ():
+        Path(urlsplit(file).path).unlink()
+    refresh_day_after_load(ward, TUESDAY)
+    days = values(ward.read(model.DAILY_HOSPITAL_METRICS), "metric_date", "total_revenue", "total_procedures")
+    assert days == [(MONDAY.date(), 1500, 3), (TUESDAY.date(), 1200, 0)]
+
+
 def test_refreshing_a_day_replaces_that_day_alone(ward):
     refresh_days(ward, MONDAY, Period(date(2024, 2, 29), date(2024, 3, 1)))
     refresh_days(ward, MONDAY)

@@ -87,7 +87,9 @@ class FeedLoad:
 
     def __init__(self, warehouse: TableStore, feed: Feed, clock: datetime):
         self._warehouse, self._feed, self._clock = warehouse, feed, clock
-        self._row = _control_row(warehouse.read_own(LOAD_CONTROL, [feed.name]), feed) or _never_loaded(clock)
+        self._row = _never_loaded(clock)
+        if warehouse.has(LOAD_CONTROL):
+            self._row = _control_row(warehouse.read(LOAD_CONTROL, [feed.name]), feed) or {"created_date": clock}
         self.mark: datetime = self._row.get("last_successful_load") or NEVER
         if clock < self.mark:
             raise ClockBehindMark(f"{feed.name} is loaded up to {self.mark}, so it can't be loaded at {clock}")

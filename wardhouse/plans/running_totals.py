@@ -27,26 +27,31 @@ def updated_stay_totals(warehouse: TableStore) -> DataFrame:
     file that was added or replaced since then are taken out as they were, and put in as they are, whoever
     changed them. Everything is summed anew in a new branch, or when the earlier files have been expired.
     """
-    summed_up_to, version = f"{STAY_TOTALS.name} of {warehouse.location}", warehouse.version
-    differences = None
-    if summed_up_to in warehouse.progress:
-        differences = _differences_since(warehouse, warehouse.progress[summed_up_to])
-    if differences is None:
-        draft = warehouse.write(STAY_TOTALS, stay_totals(*map(warehouse.read, _FACTS)), replaces=None)
+    version_name, files_name = (f"{STAY_TOTALS.name} {what} of {warehouse.location}" for what in ("version", "files"))
+    progress = {version_name: warehouse.version, files_name: _fact_files(warehouse)}
+    earlier = None
+    if version_name in warehouse.progress:
+        earlier = TableStore(warehouse.spark, warehouse.location, warehouse.progress[version_name])
+    if earlier and _fact_files(earlier) == warehouse.progress[files_name]:
+        draft = warehouse.write(STAY_TOTALS, _differences(earlier, warehouse))
     else:
-        draft = warehouse.write(STAY_TOTALS, differences)
-    warehouse.publish(draft, progress={summed_up_to: version})
+        draft = warehouse.write(STAY_TOTALS, stay_totals(*map(warehouse.read, _FACTS)), replaces=None)
+    warehouse.publish(draft, progress=progress)
     return warehouse.read(STAY_TOTALS)
 
 
-def _differences_since(warehouse: TableStore, version: int) -> DataFrame | None:
-    earlier = TableStore(warehouse.spark, warehouse.location, version)
+def _fact_files(store: TableStore) -> int | None:
+    """How many files of a version's facts exist; None if a whole listed path is gone."""
     try:
-        changed = [warehouse.read_differing(table, earlier).select("admission_key") for table in _FACTS]
+        return sum(len(store.read(table).inputFiles()) for table in _FACTS)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def _differences(earlier: TableStore, warehouse: TableStore) -> DataFrame:
+    changed = (warehouse.read_differing(table, earlier).select("admission_key") for table in _FACTS)
     touched = Batch(union_all(changed), "admission_key")
 
     def totals(store: TableStore, sign: int) -> DataFrame:

@@ -13,9 +13,9 @@ from wardhouse.sources.store import TableStore
 
 
 def control_totals(warehouse: TableStore) -> DataFrame:
-    """Each feed's control row beside the ``record_count`` and summed ``amount`` of its table, as they are now."""
+    """Each feed's control row beside the ``record_count`` and summed ``amount`` of its table; none if never loaded."""
     totals = {
-        feed.name: warehouse.read(feed.target).agg(
+        feed.name: warehouse.read_own(feed.target).agg(
             F.count("*").alias("record_count"), money_sum(F.expr(feed.amount or "NULL")).alias("amount")
         )
         for feed in FEEDS
