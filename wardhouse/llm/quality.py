@@ -8,6 +8,7 @@ judged within its own row, by built-in functions, so the corpus is never shuffle
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import pairwise
@@ -16,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.expressions import WHITE_SPACE, array_sum, bind, constant, or_empty, split_words
+from wardhouse.operators.rows import union_all
 
 # Small and caseless letters, white space, prose punctuation, capitals, digits, and the symbols of
 # markup and spam. A last bin takes all other characters.
 _CHARACTER_CLASSES = (
-    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     WHITE_SPACE,
     r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""",
     r"\p{Lu}\p{Lt}",
@@ -77,26 +79,26 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     texts, in which junk would only be compared with itself.
     """
     text = or_empty("text")
-    counts = docs.select("lang", F.explode(split_words(text, WHITE_SPACE)).alias("word")).groupBy("lang", "word").count()
+    words = docs.select("lang", F.explode(split_words(text, WHITE_SPACE)).alias("word"))
+    counts = words.groupBy("lang", "word").count()
+    # Naming the count keeps the optimizer from moving this test down to every occurrence of a word.
+    is_plain = F.when(F.col("count") > 0, F.col("word")).rlike(r"\A[\p{L}\p{M}]+\z")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     # A filter on the row number lets each task keep only its own best rows before the window's shuffle.
-    common = (
-        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
-        .withColumn("place", place)
-        .where(F.col("place") <= common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
-    )
-    sizes = docs.select(
-        "lang", _class_counts(text).alias("classes"), F.size(split_words(text, WHITE_SPACE)).alias("n_words")
-    )
-    totals = sizes.groupBy(F.col("lang").alias("of_lang")).agg(
-        F.array(*(_median_share(F.col("classes"), index) for index in range(_CHARACTER_BINS))).alias("classes"),
-        F.sum("n_words").alias("n_words"),
+    common = counts.where(is_plain).withColumn("place", place).where(F.col("place") <= common_words)
+    parts = [
+        common.select("lang", F.struct("word", "count").alias("common")),
+        counts.select("lang", "count"),
+        docs.select("lang", _class_counts(text).alias("classes")),
+    ]
+    totals = union_all(parts).groupBy("lang").agg(
+        F.sort_array(F.collect_list("common")).alias("common"),
+        F.sum("count").alias("n_words"),
         F.count_if(F.array_max("classes") > 0).alias("n_texts"),
+        F.array(*(_median_share(F.col("classes"), index) for index in range(_CHARACTER_BINS))).alias("classes"),
     )
-    totals = totals.where(F.col("n_texts") >= min_documents)
-    languages = common.join(totals, F.col("lang").eqNullSafe(F.col("of_lang"))).orderBy("lang").take(MOST_LANGUAGES + 1)
+    usable = totals.where((F.size("common") > 0) & (F.col("n_texts") >= min_documents))
+    languages = usable.orderBy("lang").take(MOST_LANGUAGES + 1)
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"lang has over {MOST_LANGUAGES} values")
     return [
@@ -187,7 +189,7 @@ def _assessment(text: Column, lang: Column, references: Sequence[Reference], lim
 
 
 def _class_counts(text: Column) -> Column:
-    """Characters per class. The classes are taken out one by one, the largest first, so later passes are short."""
+    """Characters per class. They are taken out class by class, after a quick pass for a to z and spaces."""
 
     def lengths(rest: Column, classes: Sequence[str]) -> Column:
         own = F.array(F.length(rest))
@@ -196,11 +198,13 @@ def _class_counts(text: Column) -> Column:
         smaller = F.regexp_replace(rest, f"[{classes[0]}]+", "")
         return F.concat(own, bind(smaller, lambda remainder: lengths(remainder, classes[1:])))
 
-    def differences(left: Column) -> Column:
-        steps = [*(left[index] for index in range(_CHARACTER_BINS)), F.lit(0)]
-        return F.array(*(before - after for before, after in pairwise(steps)))
+    def counts(measured: Column) -> Column:
+        spaces, *left = (measured[index] for index in range(_CHARACTER_BINS + 2))
+        bulk, small, white, *others = (before - after for before, after in pairwise([*left, F.lit(0)]))
+        return F.array(small + bulk - spaces, white + spaces, *others)
 
-    return bind(lengths(text, _CHARACTER_CLASSES), differences)
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return bind(F.concat(F.array(spaces), lengths(text, [f"{string.ascii_lowercase} ", *_CHARACTER_CLASSES])), counts)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -231,10 +235,10 @@ def _with_equals(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key occurs more than once. Sorting them must bring equal keys together."""
 
     def of(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, at: (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1))),
-        )
+        later = F.sequence(F.lit(1), F.size(ordered) - 1)
+        seconds = F.filter(later, lambda at: key(ordered[at]) == key(ordered[at - 1]))
+        places = F.array_distinct(F.flatten(F.transform(seconds, lambda at: F.array(at - 1, at))))
+        return F.when(F.size(ordered) > 1, F.transform(places, lambda at: ordered[at])).otherwise(F.array())
 
     return bind(F.sort_array(entries), of)
 
