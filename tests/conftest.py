@@ -36,9 +36,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.eventLog.rolling.enabled", "false")
         .config("spark.eventLog.excludedPatterns", ",".join(_UNLOGGED_EVENTS))
         .config("spark.eventLog.includeTaskMetricsAccumulators", "false")
-        # On tiny tables the time goes into planning and compiling, which these settings shorten.
+        # On tiny tables the time goes into planning, compiling and creating files, which these settings shorten.
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
+        )
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The library reads a folder only after its own write has returned, so it needs no marker file there.
+WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the cluster's shared checkpoint folder, grouped by application."""
@@ -50,7 +53,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.options(**WITHOUT_SUCCESS_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.model import Table
-from wardhouse.runtime import scratch_folder
+from wardhouse.runtime import WITHOUT_SUCCESS_MARKER, scratch_folder
 from wardhouse.sources.folders import Folder
 from wardhouse.sources.tables import conform, parquet_bytes, scan
 
@@ -231,7 +231,8 @@ class TableStore:
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, table.sort_by)
         rows_per_file = int(self.spark.conf.get(_ROWS_PER_FILE_SETTING)) or ROWS_PER_FILE
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy=partitioning or None)
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **WITHOUT_SUCCESS_MARKER)
+        writer.parquet(folder, partitionBy=partitioning or None)
 
         folders = {NO_SLICE: folder}
         if table.slice_by:
