@@ -132,7 +132,9 @@ def _copies(sized: DataFrame, tree: SplittingTree) -> DataFrame:
     draws = spark.range(tree.shards, numPartitions=tasks).mapInArrow(tree.draw, from_arrow_schema(_DRAWS))
     # A source's very last block is drawn only as far as the target reaches.
     within_target = F.col("epoch") * F.col("source_size") + middle < F.col("target")
-    return blocks.join(draws, ["source_index", "block"]).where(within_target).select("identity", "epoch", "shard")
+    # The optimizer takes the draws to be as few as the shards, and would broadcast them.
+    drawn = blocks.join(draws.hint("merge"), ["source_index", "block"])
+    return drawn.where(within_target).select("identity", "epoch", "shard")
 
 
 def capped_targets(
