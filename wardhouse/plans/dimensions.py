@@ -14,7 +14,7 @@ from wardhouse.operators.keys import newest_keys, with_new_keys
 from wardhouse.operators.versions import ChangeRule, expire_versions, open_versions, rows_needing_version
 from wardhouse.plans.control import Changes, ClockBehindMark, FeedLoad, LoadResult, stored_top_key
 from wardhouse.plans.rejects import write_rejects
-from wardhouse.runtime import checkpointed, materialize, side_by_side
+from wardhouse.runtime import checkpointed, estimated_bytes, materialize, side_by_side
 from wardhouse.sources.staging import latest_deliveries
 from wardhouse.sources.store import TableStore, places_in
 
@@ -49,7 +49,10 @@ def write_dimension(
     table, spark = feed.target, warehouse.spark
 
     def compare() -> DataFrame:
-        stored = Batch(staged, feed.id).narrow(warehouse.read_own(table), feed.id)
+        stored = warehouse.read_own(table)
+        # A full extract names most stored ids, so looking for its ids first would only cost a scan.
+        if 2 * estimated_bytes(staged) < estimated_bytes(stored):
+            stored = Batch(staged, feed.id).narrow(stored, feed.id)
         return checkpointed(rows_needing_version(latest_deliveries(staged, feed), stored, feed.id, rule))
 
     opening, top_key, rejects = side_by_side(
