@@ -65,7 +65,7 @@ class NearDuplicates:
 
         The component is named by the least id that links lead to, the document's own included.
         """
-        grouped = self._members.join(self._join.components().toDF("class_id", "component"), "class_id", "left")
+        grouped = lookup(self._members, self._join.components().toDF("class_id", "component"), "class_id")
         component = F.coalesce("component", "class_id").alias("component_id")
         return grouped.select("doc_id", "n_shingles", component, "class_id", "n_rows")
 
