@@ -51,6 +51,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     from 0, ends excluded), ``item_ids`` (distinct, as sorted strings) and ``contaminated``.
 
     A null or empty text has no words, on either side. An item without id hits words but isn't listed.
+    Texts of any length are searched whole. No documents give no rows, and no items give no hits.
     """
     found = _with_findings(docs.select("doc_id", "text"), benchmark, search)
     return found.select(

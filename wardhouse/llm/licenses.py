@@ -31,7 +31,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     and may overlap. A template shorter than ``gram_words`` is one k-gram.
 
     A null text is empty and has no matches. Rows that are repeated, share an id or have none are each
-    judged by their own text. Other columns are ignored.
+    judged by their own text, which is read whole. Other columns are ignored, and no rows give no rows.
     """
     spelled = [_spelled(template) for template in templates]
     if not spelled or not all(entry["words"] for entry in spelled):

@@ -90,7 +90,8 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
 
     Documents are taken whole, so a source misses its target by at most half of one document. A null or
     empty text has size 0 and is never taken. Null is a source or id like any other, and rows that
-    agree in id, source and text are all counted and are taken together.
+    agree in id, source and text are all counted and are taken together. Other columns travel with their
+    row, whatever their names, and no rows give an empty mix.
     """
     size = F.size(split_words(or_empty("text"), WHITE_SPACE)).cast("long")
     sized = materialize(docs.select(_identity(recipe.seed).alias("identity"), size.alias("size")), "sizes")

@@ -8,7 +8,8 @@ documents has a chance of about 1e-11 that its overlap is one too high.
 Documents with equal sets form a *class*, and only its least id enters the join.
 
 A null text, or one without words, has an empty set and links with nothing. Rows that share an id are
-one document, with the greatest of their texts. Rows without an id take no part.
+one document, with the greatest of their texts. Rows without an id take no part. Texts of any length
+are compared whole, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -47,7 +47,8 @@ def format_preferences(
     Turns are ordered by number, null first, then by role and text, and a repeated row counts once. A
     null text is empty and a null role is ``missing_role``. Turns without ``conv_id`` belong to no
     conversation and are left out. A space is put into any marker of the template that a role or text
-    contains, so that it can't pose as a turn. Other columns are ignored.
+    contains, so that it can't pose as a turn. No text is cut. Other columns are ignored, and no turns
+    give no rows.
     """
 
     def turns_of(table: DataFrame, side: str) -> DataFrame:

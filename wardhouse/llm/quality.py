@@ -136,7 +136,8 @@ def assess_quality(docs: DataFrame, references: Sequence[Reference], limits: Lim
       reference is held to the character classes only.
 
     A null text is empty, and so fails. Without words or without references the distances are null,
-    and ``base_failed`` alone decides. Other columns are ignored.
+    and ``base_failed`` alone decides. Texts of any length are measured whole. Other columns are
+    ignored, and no rows give no rows.
     """
     assessment = _assessment(or_empty("text"), F.col("lang"), references, limits)
     return docs.select("doc_id", F.inline(F.array(assessment)))

@@ -58,7 +58,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Only the key and the number of shards decide the shard; null is a key like any other. Slots follow a
     hash of the whole row, so they don't depend on how the input is partitioned, and the rows of a hot key
     are numbered by many tasks. Repeated rows get a slot each, side by side. Input columns named ``shard``
-    or ``slot`` are replaced.
+    or ``slot`` are replaced; all others pass unchanged, however long or null. No rows give no rows.
     """
     row = F.struct("*")
     keyed = rows.select(

@@ -28,6 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     ``tokenizer_file`` is a byte-level BPE in the JSON format of the ``tokenizers`` library, on the
     submitting host. Nothing is added, cut or padded, and a special token's string in a text counts as
     that one token. A null text is empty, a null id is passed on, and other columns are ignored.
+    Texts of any length are counted whole, and no rows give no rows.
     """
     count = text_function(BytePairCounter(tokenizer_file).count, _COUNTS)
     return docs.select("doc_id", count(F.col("text")).alias("counts")).select("doc_id", "counts.*")
@@ -123,8 +124,5 @@ def _is_plain_byte_level(settings: dict) -> bool:
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (settings.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, model_options)))
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in settings["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     )

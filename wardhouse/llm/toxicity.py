@@ -51,7 +51,8 @@ class ToxicityModel:
         """``doc_id``, ``score`` from 0 to 1 and the ``terms`` behind it, for every row of ``docs`` (doc_id, text).
 
         Only the text counts. A null or empty one scores like any text without a term. Rows that are
-        repeated or have no id are scored like the rest, and other columns are ignored.
+        repeated or have no id are scored like the rest, and other columns are ignored. Texts of any
+        length are read whole, and no rows give no rows.
         """
 
         def compute(texts: Texts) -> tuple[np.ndarray, list[list[str]]]:

@@ -51,7 +51,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     Gives a row for every row of ``pages``, repeated or without id as it may be: ``page_id``, ``host``,
     ``path``, ``rule`` (null if none fits), ``verdict``, and the host's ``trust`` and ``distrust``. A URL that
     is null or has no ``://`` has an empty host and path, and is allowed like any host of which
-    nothing is known. Null HTML has no links. Other columns are ignored.
+    nothing is known. Null HTML has no links, and HTML of any length is searched whole. Other columns
+    are ignored. No pages give no rows, and no rules allow everything.
     """
     url = or_empty("url")
     targets = F.transform(F.regexp_extract_all(or_empty("html"), F.lit(_LINKED_HOST)), ascii_lower)
