@@ -33,7 +33,7 @@ from wardhouse.periods import Period, slice_month
 from wardhouse.plans.control import Changes, FeedLoad, LoadResult, stored_top_key
 from wardhouse.plans.dimensions import current_keys
 from wardhouse.plans.rejects import write_rejects
-from wardhouse.runtime import checkpointed, materialize, side_by_side
+from wardhouse.runtime import checkpointed, estimated_bytes, materialize, side_by_side
 from wardhouse.sources.staging import after_mark, latest_deliveries
 from wardhouse.sources.store import NO_SLICE, TableStore, gathered_by_slice, slice_of
 
@@ -194,7 +194,8 @@ def write_procedures(
         lambda: warehouse.write(table, _new_facts(accepted, table, top_key, batch)),
         lambda: write_rejects(warehouse, PROCEDURES, delivered, clock, assessed),
     )
-    inserted = _verify(warehouse, table, warehouse.read_draft(facts), widths)
+    written = warehouse.read_draft(facts)
+    inserted, _ = side_by_side(spark, written.count, lambda: _verify(warehouse, table, written, widths))
     result = LoadResult(inserted, inserted, months=_months(facts.folders))
     return Changes([facts, rejects], result, keys_up_to=top_key + inserted)
 
@@ -204,17 +205,21 @@ def _new_facts(accepted: DataFrame, table: Table, top_key: int, batch: Batch) ->
     return gathered_by_slice(rows, table) if batch.count >= LARGE_BATCH_ROWS else rows
 
 
-def _verify(warehouse: TableStore, table: Table, rows: DataFrame, widths: bool) -> int:
-    """Check and count written facts. Of the parents that grow, only the rows that they name are shuffled."""
-    references = {parent: column for column, parent in table.parents.items() if parent not in (DIM_DATE, DIM_TIME)}
-    written = Batch(rows, *references.values())
+def _verify(warehouse: TableStore, table: Table, rows: DataFrame, widths: bool) -> None:
+    """Check written facts. Of a parent that outweighs them, only the rows that they name are shuffled."""
+    size = estimated_bytes(rows)
+    references = {
+        parent: column
+        for column, parent in table.parents.items()
+        if parent not in (DIM_DATE, DIM_TIME) and estimated_bytes(warehouse.read(parent)) > size
+    }
+    written = Batch(rows, *references.values()) if references else None
 
     def read(parent: Table) -> DataFrame:
         stored = warehouse.read(parent)
         return written.narrow(stored, references[parent], parent.key) if parent in references else stored
 
     verify_constraints(table, rows, read, widths)
-    return written.count
 
 
 def _current(warehouse: TableStore, feed: Feed) -> DataFrame:

@@ -209,7 +209,7 @@ class ProcedureRevenue(StreamJob):
         return identified(procedures, PROCEDURES)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        changes = _changes(store, PROCEDURE_LOG, batch)
+        changes = _changes(store, PROCEDURE_LOG, _measured(batch, PROCEDURE_LOG))
         bookings = changes.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row"))
         sign = F.col("sign")
         differences = checkpointed(
@@ -250,20 +250,21 @@ class OpenStays(StreamJob):
         return identified(admissions, ADMISSIONS)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> list[Draft]:
-        changes = _changes(store, STAY_LOG, batch)
-        new, old = (changes.where(f"{side} IS NOT NULL").select("admission_id", f"{side}.*") for side in ("new", "old"))
-        is_open = F.isnull("discharge_date")
-
-        def write_open_stays() -> tuple[Draft, set[str]]:
-            leaving = Batch(old.where(is_open), "admission_id", slices=F.collect_set(slice_of(OPEN_STAYS)))
-            rows, places = new.where(is_open), ()
-            if leaving.count:
-                places = places_in(leaving.matching(store.locate(OPEN_STAYS, leaving.totals["slices"]), "admission_id"))
-                rows = rows.union(leaving.not_matching(store.read(OPEN_STAYS, places), "admission_id"))
-            draft = store.write(OPEN_STAYS, rows, places)
-            return draft, {*draft.folders, *leaving.totals["slices"]}
-
-        log, (open_stays, rooms) = side_by_side(store.spark, lambda: store.write(STAY_LOG, new), write_open_stays)
+        delivered = _measured(batch, STAY_LOG)
+        concerned = delivered.matching(store.locate(OPEN_STAYS), "admission_id")
+        changes, places = side_by_side(
+            store.spark,
+            lambda: _changes(store, STAY_LOG, delivered),
+            lambda: dict(concerned.select("place", slice_of(OPEN_STAYS)).distinct().collect()),
+        )
+        changed = changes.select("admission_id", "new.*")
+        unchanged = store.read_own(OPEN_STAYS, places).join(changed, "admission_id", "left_anti")
+        log, open_stays = side_by_side(
+            store.spark,
+            lambda: store.write(STAY_LOG, changed),
+            lambda: store.write(OPEN_STAYS, unchanged.union(changed.where("discharge_date IS NULL")), places),
+        )
+        rooms = {*open_stays.folders, *places.values()}
         board = (
             store.read_own(OPEN_STAYS, rooms, after=open_stays)
             .groupBy("room_number")
@@ -281,15 +282,19 @@ def first_and_last(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("admission_id").agg(F.min("opening").alias("opening"), F.max("latest").alias("latest"))
 
 
-def _changes(store: TableStore, log: Table, batch: DataFrame) -> DataFrame:
+def _measured(batch: DataFrame, log: Table) -> Batch:
+    """The batch with the range of its ids, and the ``slices`` of the log that they fall in."""
+    return Batch(batch, log.columns[0], slices=F.collect_set(slice_of(log)))
+
+
+def _changes(store: TableStore, log: Table, batch: Batch) -> DataFrame:
     """The ids for which the batch has a greater row than the log: the ``new`` one and the ``old``, if any.
 
     A log's first column is its id, and the others stand in their order of precedence.
     """
     key, *order = log.columns
     row = F.struct(*order)
-    delivered = Batch(batch, key, slices=F.collect_set(slice_of(log)))
-    logged = delivered.narrow(store.read_own(log, delivered.totals["slices"]), key)
-    rows = union_all([logged.select(key, row.alias("old")), batch.select(key, row.alias("new"))])
+    logged = batch.narrow(store.read_own(log, batch.totals["slices"]), key)
+    rows = union_all([logged.select(key, row.alias("old")), batch.rows.select(key, row.alias("new"))])
     greatest = rows.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     return checkpointed(greatest.where("old IS NULL OR new > old"))
