@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,10 +30,10 @@ BUCKET_BYTES = 8 << 20
 
 _HASH_BITS = 57
 _QUESTIONS = pa.schema(
-    {"chunk": pa.int64(), "bucket": pa.int64(), "keys": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())}
+    {"chunk": pa.int32(), "bucket": pa.int32(), "keys": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())}
 )
 _ANSWERS = pa.schema(
-    {"chunk": pa.int64(), "bucket": pa.int64(), "keys": pa.list_(pa.int32()), "levels": pa.list_(pa.int8())}
+    {"chunk": pa.int32(), "bucket": pa.int32(), "keys": pa.list_(pa.int32()), "levels": pa.list_(pa.int8())}
 )
 _SETS = pa.schema(
     {
@@ -58,17 +58,20 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunks, buckets = (max(math.ceil(size / each), tasks) for each in (CHUNK_BYTES, BUCKET_BYTES))
+    chunks, buckets = (tasks * math.ceil(size / each / tasks) for each in (CHUNK_BYTES, BUCKET_BYTES))
     exchange = _Exchange(width, threshold, buckets)
 
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """The groups go to the tasks in turn. A hash of so few numbers would give some tasks twice their share."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     # Both uses of the chunks read the same shuffle files.
-    by_chunk = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks))).groupBy("chunk")
+    by_chunk = dealt(texts.withColumn("chunk", F.pmod(F.hash("doc_id"), F.lit(chunks))), "chunk")
     questions = by_chunk.applyInArrow(lambda chunk: exchange.ask(chunk), from_arrow_schema(_QUESTIONS))
-    by_bucket = questions.groupBy("bucket")
-    answers = by_bucket.applyInArrow(lambda asked: exchange.answer(asked), from_arrow_schema(_ANSWERS))
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
+    answers = dealt(questions, "bucket").applyInArrow(lambda asked: exchange.answer(asked), from_arrow_schema(_ANSWERS))
+    return by_chunk.cogroup(dealt(answers, "chunk")).applyInArrow(
         lambda chunk, replies: exchange.order(chunk, replies), from_arrow_schema(_SETS)
     )
 
@@ -158,7 +161,7 @@ class _Exchange:
     def _levels(addresses: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The answer for each address; zero for a shingle that one document has alone."""
         (keys, offsets), (levels, _) = _flat(answers["keys"]), _flat(answers["levels"])
-        answered = answers["bucket"].to_numpy()[owners_of(offsets)] << 32 | keys.astype(np.uint32)
+        answered = answers["bucket"].to_numpy().astype(np.int64)[owners_of(offsets)] << 32 | keys.astype(np.uint32)
         entries = pc.index_in(addresses, pa.array(answered)).fill_null(len(answered)).to_numpy()
         return np.append(levels, 0).astype(np.int64)[entries]
 
