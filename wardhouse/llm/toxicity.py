@@ -30,6 +30,9 @@ _TOXIC_GIVEN_TERM = 0.9
 _PER_EDIT = 0.7
 _DEFAULT_COEFFICIENTS = (-4.0, 2.0, 1.5)
 
+# The evidence that every document has, which stands for wrong labels and abuse without any term.
+_BACKGROUND = 0.02
+
 _LEAST_LOG_ODDS = -3.0
 _LONGEST_TERM = 40
 _MOST_REPEATS = 4.0
@@ -74,7 +77,8 @@ def fit_toxicity(
     known_terms: Sequence[str] = (),
     context: Context = Context(),
     max_training_rows: int = 100_000,
-    max_terms: int = 2_000,
+    max_candidates: int = 2_000,
+    max_terms: int = 400,
     max_harmless_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
@@ -85,7 +89,8 @@ def fit_toxicity(
     Args:
         known_terms: lower-case words that are taken to be abusive whatever the labels say.
         max_training_rows: the bound on the sample of labelled documents, which is drawn by a hash of the id.
-        max_terms: the bound on the learned lexicon, which has the most telling words.
+        max_candidates: how many of the most telling words are tried as terms.
+        max_terms: how many of those enter the lexicon: the ones that explain the most toxic documents.
         max_harmless_words: the bound on the list of their harmless neighbours, which has the most common.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -97,11 +102,10 @@ def fit_toxicity(
     sides = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     counts = materialize(sample.select("toxic", words).groupBy("word").agg(*sides), "words")
 
-    candidates, odds = _candidate_terms(counts, max_terms)
+    candidates, odds = _candidate_terms(counts, max_candidates)
     terms = list(dict.fromkeys([*known_terms, *candidates]))
     harmless = _harmless_neighbours(counts, MentionFinder(terms, context), max_harmless_words)
-    finder = MentionFinder(terms, context, harmless)
-    mentions, toxic = _collect_mentions(sample, finder)
+    mentions, toxic = _collect_mentions(sample, MentionFinder(terms, context, harmless))
     is_known = np.isin(terms, list(known_terms))
 
     # The curve is fitted to evidence from strengths that didn't see the document's own label.
@@ -110,10 +114,15 @@ def fit_toxicity(
         strengths = _strengths(mentions, toxic, folds != fold, odds, is_known)
         evidence[folds == fold] = _evidence(mentions, strengths)[folds == fold]
     coefficients = _logistic_regression(_features(evidence, mentions.n_words), toxic)
-    return ToxicityModel(finder, _strengths(mentions, toxic, folds >= 0, odds, is_known), coefficients)
+
+    strengths = _strengths(mentions, toxic, folds >= 0, odds, is_known)
+    ranking = np.lexsort((-_explained(mentions, toxic, strengths), ~is_known))
+    kept = np.sort(ranking[: is_known.sum() + max_terms])
+    finder = MentionFinder([terms[index] for index in kept], context, harmless)
+    return ToxicityModel(finder, strengths.reshape(-1, SPELLINGS)[kept].ravel(), coefficients)
 
 
-def _candidate_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], tuple[float, float]]:
+def _candidate_terms(counts: DataFrame, most: int) -> tuple[list[str], tuple[float, float]]:
     """The words likeliest to be abusive, and what one toxic and one clean document add to a word's log odds."""
     in_toxic, in_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = min((in_toxic + 1) / (in_toxic + in_clean + 2), 0.8)
@@ -121,7 +130,7 @@ def _candidate_terms(counts: DataFrame, max_terms: int) -> tuple[list[str], tupl
 
     log_odds = _TERM_LOG_ODDS + F.col("toxic") * odds[0] + F.col("clean") * odds[1]
     likely = counts.where((log_odds >= _LEAST_LOG_ODDS) & (F.length("word") <= _LONGEST_TERM))
-    return [row.word for row in likely.orderBy(log_odds.desc(), "word").take(max_terms)], odds
+    return [row.word for row in likely.orderBy(log_odds.desc(), "word").take(most)], odds
 
 
 def _harmless_neighbours(counts: DataFrame, finder: MentionFinder, most: int) -> frozenset[str]:
@@ -174,17 +183,26 @@ def _strengths(
     strengths = belief * discounts
     against = per_spelling(is_clean, amounts) + 1
     for _ in range(25):
-        unexplained = is_toxic / np.expm1(np.minimum(_evidence(mentions, strengths.ravel()), 50) + 0.02)
+        unexplained = is_toxic / np.expm1(np.minimum(_evidence(mentions, strengths.ravel()), 50) + _BACKGROUND)
         prior = np.hstack((belief, strengths[:, :1] * discounts[1:]))
         wanted = (belief * strengths * per_spelling(unexplained, amounts) + prior) / against
         strengths = np.sqrt(strengths * np.minimum(wanted, wanted[:, :1]))
     return strengths.ravel()
 
 
+def _explained(mentions: Mentions, toxic: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """Per term, the toxic documents that it accounts for when each is shared out by evidence."""
+    shares = _contributions(mentions, strengths) * (toxic / (_evidence(mentions, strengths) + 1))[mentions.texts]
+    return np.bincount(mentions.spellings // SPELLINGS, shares, len(strengths) // SPELLINGS)
+
+
 def _evidence(mentions: Mentions, strengths: np.ndarray) -> np.ndarray:
-    """Per text. Saying one thing over and over adds nothing after a few times."""
-    amounts = np.minimum(mentions.weights, _MOST_REPEATS) * strengths[mentions.spellings]
-    return np.bincount(mentions.texts, amounts, len(mentions.n_words))
+    return np.bincount(mentions.texts, _contributions(mentions, strengths), len(mentions.n_words))
+
+
+def _contributions(mentions: Mentions, strengths: np.ndarray) -> np.ndarray:
+    """Saying one thing over and over adds nothing after a few times."""
+    return np.minimum(mentions.weights, _MOST_REPEATS) * strengths[mentions.spellings]
 
 
 def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
