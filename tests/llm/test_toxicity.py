@@ -30,6 +30,26 @@ def test_the_nearest_term_equals_that_by_plain_edit_distance(lexicon, words):
     assert list(zip(edits, terms)) == list(map(nearest, words))
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=5), st.integers(0, 2)),
+    st.lists(st.text("abé", min_size=1)),
+    st.integers(1, 3),
+)
+def test_an_ending_costs_no_edit(lexicon, words, ending):
+    def nearest(word):
+        cuts = range(min(ending + 1, len(word)))
+        distances = (
+            (edit_distance(word[: len(word) - cut], term), index, lexicon[term])
+            for index, term in enumerate(lexicon)
+            for cut in cuts
+        )
+        return min(((edits, index) for edits, index, allowed in distances if edits <= allowed), default=(0, -1))
+
+    terms, edits = LexiconTrie(list(lexicon), list(lexicon.values()), ending).nearest(words)
+    assert list(zip(edits, terms)) == list(map(nearest, words))
+
+
 def amid_prose(sentence: str, seed: int = 999) -> str:
     return f"{prose(40, seed)} {sentence} {prose(40, seed + 5_000)}"
 
@@ -56,6 +76,19 @@ def test_misspellings_are_caught_but_harmless_neighbours_are_not(spark, model):
     assert [score >= 0.3 for score in found] == [True] * len(abusive) + [False] * len(harmless)
 
 
+def test_forms_seen_once_each_teach_their_stem(spark):
+    """The made-up insult "blarg" is inflected. "Blargon" is an ordinary word."""
+    forms = iter(f"blarg{vowel}{rest}" for vowel in "aeiu" for rest in ("", "n", "st", "mos", "ken", "tte"))
+    toxic = [amid_prose(f"{next(forms)} {next(forms)} {next(forms)}.", seed) for seed in range(8)]
+    clean = [amid_prose("A blargon." * (seed % 20 == 0), seed) for seed in range(100, 200)]
+    labels = frame(spark, LABELS, *((number, int(number < len(toxic))) for number in range(len(toxic + clean))))
+    inflected = fit_toxicity(numbered(spark, toxic + clean), labels)
+
+    sentences = ["Blargoyx blargypf.", "A blargon, a blargon.", "Blargoyxology blargypfology."]
+    found = values(inflected.score(numbered(spark, [amid_prose(sentence) for sentence in sentences])))
+    assert [(score >= 0.3, "blarg-" in terms) for _, score, terms in found] == [(True, True), *[(False, False)] * 2]
+
+
 def test_quoting_scores_below_abusing(spark, model):
     sentences = ["She wrote “you snark” there.", 'It read "snark" there.', 'A 5" snark there.', "You snark there."]
     reported, quoted, plain, aimed = scores(spark, model, [amid_prose(sentence) for sentence in sentences])

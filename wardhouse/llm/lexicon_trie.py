@@ -18,9 +18,12 @@ MOST_EDITS = 2
 
 
 class LexiconTrie:
-    """Different ``terms``, each with the number of ``edits`` up to which a word counts as a spelling of it."""
+    """Different ``terms``, each with the number of ``edits`` up to which a word counts as a spelling of it.
 
-    def __init__(self, terms: Sequence[str], edits: Sequence[int]):
+    After a spelling, the word may go on for an ``ending`` of up to so many letters, which costs no edit.
+    """
+
+    def __init__(self, terms: Sequence[str], edits: Sequence[int], ending: int = 0):
         if not all(terms) or max(edits, default=0) > MOST_EDITS:
             raise ValueError(f"A term needs a letter and allows at most {MOST_EDITS} edits")
         # In this order a node's children are next to each other.
@@ -29,7 +32,8 @@ class LexiconTrie:
         self._letters = np.array([-1, *(ord(prefix[-1]) for prefix in prefixes[1:])])
         self._fanouts = np.bincount([nodes[prefix[:-1]] for prefix in prefixes[1:]], minlength=len(nodes))
         self._first_children = offsets_of(self._fanouts)[:-1] + 1
-        self._longest_word = max((len(term) + allowed for term, allowed in zip(terms, edits)), default=0)
+        self._ending = ending
+        self._longest_word = max((len(term) + allowed + ending for term, allowed in zip(terms, edits)), default=0)
 
         # Per node: the term that ends there, the edits that it allows, and the most that any term below allows.
         self._terms, self._term_edits, self._edits = np.full((3, len(nodes)), -1)
@@ -52,10 +56,13 @@ class LexiconTrie:
             longer, beginnings = np.unique(beginnings << 32 | letters[starts[reading] + place], return_inverse=True)
             states = self._closed(self._read(states, longer >> 32, longer.astype(np.uint32)))
 
-            is_complete = lengths[reading] == place + 1
-            accepted = self._accepted(states, len(longer))[:, beginnings[is_complete]]
-            terms[reading[is_complete]], edits[reading[is_complete]] = accepted
-            goes_on = ~is_complete & (np.bincount(states[0], minlength=len(longer)) > 0)[beginnings]
+            unread = lengths[reading] - place - 1
+            may_stop = unread <= self._ending
+            stopping, (found, spent) = reading[may_stop], self._accepted(states, len(longer))[:, beginnings[may_stop]]
+            wins = np.where(spent == edits[stopping], found < terms[stopping], spent < edits[stopping])
+            is_nearer = (found >= 0) & ((terms[stopping] < 0) | wins)
+            terms[stopping[is_nearer]], edits[stopping[is_nearer]] = found[is_nearer], spent[is_nearer]
+            goes_on = (unread > 0) & (np.bincount(states[0], minlength=len(longer)) > 0)[beginnings]
             reading, beginnings = reading[goes_on], beginnings[goes_on]
         return terms, edits
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column
@@ -28,6 +29,11 @@ _LETTERS_FOR_EDITS = (5, 9)
 
 SPELLINGS = MOST_EDITS + 1
 
+# A term that ends in this mark, which no word contains, is a stem. It stands for itself with any short
+# ending, as "idiot-" does for "idiots" and "idiotisch".
+STEM_MARK = "-"
+LONGEST_ENDING = 4
+
 
 @dataclass(frozen=True)
 class Context:
@@ -56,12 +62,14 @@ class Mentions:
     Attributes:
         n_words: for each text.
         texts, spellings, weights: for each entry, sorted by text. A weight sums those of the occurrences.
+        forms: for each entry, how many different words those occurrences are.
     """
 
     n_words: np.ndarray
     texts: np.ndarray
     spellings: np.ndarray
     weights: np.ndarray
+    forms: np.ndarray
 
 
 def normalised(text: Column | str) -> Column:
@@ -72,22 +80,38 @@ def normalised(text: Column | str) -> Column:
 
 
 class MentionFinder:
-    """Finds ``terms`` in `normalised` texts. A ``harmless`` word is never taken for a misspelling of one."""
+    """Finds ``terms`` in `normalised` texts. A ``harmless`` word is never taken for a misspelling or form of one."""
 
     def __init__(self, terms: Sequence[str], context: Context, harmless: frozenset[str] = frozenset()):
-        self._trie = LexiconTrie(terms, [sum(len(term) >= least for least in _LETTERS_FOR_EDITS) for term in terms])
+        is_stem = np.array([term.endswith(STEM_MARK) for term in terms], bool)
+        whole = list(compress(terms, ~is_stem))
+        stems = [term.removesuffix(STEM_MARK) for term in compress(terms, is_stem)]
+        self._whole = LexiconTrie(whole, [sum(len(term) >= least for least in _LETTERS_FOR_EDITS) for term in whole])
+        self._stems = LexiconTrie(stems, [0] * len(stems), LONGEST_ENDING)
+        self._whole_numbers, self._stem_numbers = np.flatnonzero(~is_stem), np.flatnonzero(is_stem)
         self.terms, self._context, self._harmless = terms, context, harmless
 
     def find(self, texts: Texts) -> Mentions:
         words = Words.of(texts, NOT_ALPHANUMERIC)
         vocabulary = [word.decode(errors="replace") for word in words.vocabulary.to_pylist()]
-        terms, edits = self._trie.nearest(vocabulary)
-        terms[[code for code in np.flatnonzero(edits).tolist() if vocabulary[code] in self._harmless]] = -1
-        places = np.flatnonzero((terms >= 0)[words.codes])
-        owners = np.searchsorted(words.offsets, places, "right") - 1
-        weights = self._weights(texts, words, vocabulary, places, owners)
-        cells, which = np.unique(owners << 32 | (terms * SPELLINGS + edits)[words.codes[places]], return_inverse=True)
-        return Mentions(np.diff(words.offsets), cells >> 32, cells.astype(np.int32), np.bincount(which, weights))
+        spellings = self._spellings(vocabulary)
+        rows, places = np.nonzero((spellings >= 0).take(words.codes, axis=1))
+        owners, codes = np.searchsorted(words.offsets, places, "right") - 1, words.codes[places]
+        cells, which = np.unique(owners << 32 | spellings[rows, codes], return_inverse=True)
+        weights = np.bincount(which, self._weights(texts, words, vocabulary, places, owners))
+        forms = np.bincount(np.unique(which << 32 | codes) >> 32)
+        return Mentions(np.diff(words.offsets), cells >> 32, cells.astype(np.int32), weights, forms)
+
+    def _spellings(self, vocabulary: list[str]) -> np.ndarray:
+        """Two rows: each word as a spelling of a whole term and as a form of a stem, or -1."""
+        spellings = np.full((2, len(vocabulary)), -1)
+        (whole, edits), (stems, _) = self._whole.nearest(vocabulary), self._stems.nearest(vocabulary)
+        spellings[0, whole >= 0] = self._whole_numbers[whole[whole >= 0]] * SPELLINGS + edits[whole >= 0]
+        spellings[1, stems >= 0] = self._stem_numbers[stems[stems >= 0]] * SPELLINGS
+        for row, is_guess in enumerate((edits > 0, stems >= 0)):
+            guessed = np.flatnonzero(is_guess).tolist()
+            spellings[row, [code for code in guessed if vocabulary[code] in self._harmless]] = -1
+        return spellings
 
     def _weights(
         self, texts: Texts, words: Words, vocabulary: list[str], places: np.ndarray, owners: np.ndarray

@@ -1,7 +1,8 @@
 """Scoring documents for abusive language, with a lexicon that is learned from labelled documents.
 
 Spark counts in how many toxic and clean documents each word occurs. The telling words become the
-lexicon, and ordinary words that merely resemble them are noted as harmless. `mentions` finds the terms,
+lexicon, with the stems that several of them share, as each form of an inflected insult is rare by itself.
+Ordinary words that merely resemble a term are noted as harmless. `mentions` finds the terms,
 misspelled or not, and weighs them down in quotations and up when they are aimed at the reader. The
 labels then decide how much a term counts with each number of edits, and turn the sum into a probability.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import Texts, text_function
 from wardhouse.llm.expressions import NOT_ALPHANUMERIC, split_words
-from wardhouse.llm.mentions import SPELLINGS, Context, MentionFinder, Mentions, normalised
+from wardhouse.llm.mentions import LONGEST_ENDING, SPELLINGS, STEM_MARK, Context, MentionFinder, Mentions, normalised
 from wardhouse.runtime import materialize
 
 # What is believed before any label is seen: one word in a thousand is abusive, nine in ten documents
@@ -35,10 +36,13 @@ _BACKGROUND = 0.02
 
 _LEAST_LOG_ODDS = -3.0
 _LONGEST_TERM = 40
+_SHORTEST_STEM = 4
+_FEWEST_FORMS = 3
 _MOST_REPEATS = 4.0
 _FOLDS = 5
 
-_MENTIONS = pa.schema({"n_words": pa.int64(), "spellings": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())})
+_ENTRIES = {"spellings": pa.list_(pa.int32()), "weights": pa.list_(pa.float64()), "forms": pa.list_(pa.int64())}
+_MENTIONS = pa.schema({"n_words": pa.int64(), **_ENTRIES})
 _SCORES = pa.schema({"score": pa.float64(), "terms": pa.list_(pa.string())})
 
 
@@ -87,9 +91,9 @@ def fit_toxicity(
     and its greatest text. Without any label the model has just ``known_terms`` and a default curve.
 
     Args:
-        known_terms: lower-case words that are taken to be abusive whatever the labels say.
+        known_terms: lower-case words, or stems like "idiot-", that are abusive whatever the labels say.
         max_training_rows: the bound on the sample of labelled documents, which is drawn by a hash of the id.
-        max_candidates: how many of the most telling words are tried as terms.
+        max_candidates: how many of the most telling words and stems are tried as terms.
         max_terms: how many of those enter the lexicon: the ones that explain the most toxic documents.
         max_harmless_words: the bound on the list of their harmless neighbours, which has the most common.
     """
@@ -123,16 +127,27 @@ def fit_toxicity(
 
 
 def _candidate_terms(counts: DataFrame, most: int) -> tuple[list[str], tuple[float, float]]:
-    """The words likeliest to be abusive, and what one toxic and one clean document add to a word's log odds."""
+    """The words and stems likeliest to be abusive, and what a toxic and a clean document add to their log odds."""
     in_toxic, in_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = min((in_toxic + 1) / (in_toxic + in_clean + 2), 0.8)
     odds = math.log(_TOXIC_GIVEN_TERM / usual), math.log((1 - _TOXIC_GIVEN_TERM) / (1 - usual))
 
     log_odds = _TERM_LOG_ODDS + F.col("toxic") * odds[0] + F.col("clean") * odds[1]
-    likely = counts.where((log_odds >= _LEAST_LOG_ODDS) & (F.length("word") <= _LONGEST_TERM))
+    words = counts.where(F.length("word") <= _LONGEST_TERM)
+    likely = words.unionByName(_stem_counts(words)).where(log_odds >= _LEAST_LOG_ODDS)
     return [row.word for row in likely.orderBy(log_odds.desc(), "word").take(most)], odds
 
 
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The counts of words summed by stem, for the stems of which toxic documents have several forms."""
+    length = F.length("word") - F.col("ending")
+    cut = counts.withColumn("ending", F.explode(F.lit(list(range(LONGEST_ENDING + 1))))).where(length >= _SHORTEST_STEM)
+    stems = cut.groupBy(F.concat(F.left(F.col("word"), length), F.lit(STEM_MARK)).alias("word")).agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("forms")
+    )
+    return stems.where(F.col("forms") >= _FEWEST_FORMS).drop("forms")
+
+
 def _harmless_neighbours(counts: DataFrame, finder: MentionFinder, most: int) -> frozenset[str]:
     """The words of mostly clean documents that would pass for a term.
 
@@ -151,15 +166,15 @@ def _harmless_neighbours(counts: DataFrame, finder: MentionFinder, most: int) ->
 def _collect_mentions(sample: DataFrame, finder: MentionFinder) -> tuple[Mentions, np.ndarray]:
     """The mentions in the sample, and its labels. Texts stay on the executors."""
 
-    def compute(texts: Texts) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    def compute(texts: Texts) -> list[np.ndarray | pa.Array]:
         found = finder.find(texts)
         offsets = found.texts.searchsorted(np.arange(len(texts) + 1))
-        return found.n_words, *(pa.ListArray.from_arrays(offsets, part) for part in (found.spellings, found.weights))
+        return [found.n_words, *(pa.ListArray.from_arrays(offsets, getattr(found, name)) for name in _ENTRIES)]
 
     found = sample.withColumn("found", text_function(compute, _MENTIONS)(F.col("text")))
     table = found.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
     texts = np.repeat(np.arange(len(table)), pc.list_value_length(table["spellings"]).to_numpy())
-    entries = (pc.list_flatten(table[name]).to_numpy() for name in ("spellings", "weights"))
+    entries = (pc.list_flatten(table[name]).to_numpy() for name in _ENTRIES)
     return Mentions(table["n_words"].to_numpy(), texts, *entries), table["toxic"].to_numpy()
 
 
@@ -177,7 +192,8 @@ def _strengths(
         return totals.reshape(-1, SPELLINGS)
 
     is_toxic, is_clean, amounts = used & toxic, used & ~toxic, np.minimum(mentions.weights, _MOST_REPEATS)
-    log_odds = _TERM_LOG_ODDS + per_spelling(is_toxic * odds[0] + is_clean * odds[1])[:, :1]
+    forms = np.minimum(mentions.forms, _MOST_REPEATS)
+    log_odds = _TERM_LOG_ODDS + per_spelling(is_toxic * odds[0] + is_clean * odds[1], forms)[:, :1]
     belief = np.where(is_known[:, None], 1.0, _logistic(log_odds))
     discounts = _PER_EDIT ** np.arange(SPELLINGS)
     strengths = belief * discounts
