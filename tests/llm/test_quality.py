@@ -68,6 +68,13 @@ def test_prose_of_any_known_language_stays_and_junk_goes(spark, references):
     assert kept.columns == docs.columns and sorted(row.text for row in kept.collect()) == sorted(good * 2)
 
 
+def test_a_short_text_gets_the_allowance_of_its_characters(spark, references):
+    words = prose(50, seed=56).split()
+    partly_a_table = " ".join(words[:20]) + " " + " | ".join(words[20:])
+    with_figures = " ".join(words) + " (Table 4, 12 May 2024: $1,250)"
+    assert values(keep_prose(numbered(spark, [partly_a_table, with_figures]), references), "doc_id") == [(1,)]
+
+
 def test_a_language_without_reference_is_judged_by_its_characters(spark, references):
     text = prose(300, seed=60, common=["ja", "on", "ei"])
     docs = documents(spark, (1, text, "rare"), (2, text.upper(), "rare"), (3, text, "en"), (4, text, None))
@@ -88,4 +95,4 @@ def test_verdicts_agree_with_the_sample_labels(spark, sample_data):
     judged = jobs.document_quality(spark, data_dir).where("NOT base_failed")
     labelled = judged.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
     kept_share = dict(values(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
-    assert kept_share[1] > 0.95 and kept_share[0] < 0.35
+    assert kept_share[1] > 0.99 and kept_share[0] < 0.1

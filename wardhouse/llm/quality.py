@@ -59,8 +59,8 @@ class Limits:
         min_words: with fewer words, histograms say too little.
         max_repeat_percent: the most words that may lie in three-word windows that occur again.
         max_class_distance, max_word_distance: the limits for a very long document.
-        noise_allowance: how many times the divergence that mere chance gives so many words
-            is added to those limits, so that short prose isn't rejected for being short.
+        noise_allowance: how many times the divergence that mere chance gives so many characters or
+            words is added to those limits, so that short prose isn't rejected for being short.
     """
 
     min_words: int = 50
@@ -166,12 +166,12 @@ def _assessment(text: Column, lang: Column, references: Sequence[Reference], lim
         repetitive = 100 * measures["n_repeat_words"] > limits.max_repeat_percent * n_words
         failed = (n_words < limits.min_words) | repetitive
 
-        def too_far(distance: Column, limit: float, bins: Column) -> Column:
-            by_chance = F.try_divide(bins - 1, n_words * (8 * math.log(2)))
+        def too_far(distance: Column, limit: float, bins: Column, draws: Column) -> Column:
+            by_chance = F.try_divide(bins - 1, draws * (8 * math.log(2)))
             return F.coalesce(distance > F.sqrt(limit**2 + limits.noise_allowance * by_chance), F.lit(False))
 
-        odd_characters = too_far(nearest["class_distance"], limits.max_class_distance, F.lit(_CHARACTER_BINS))
-        odd_words = too_far(nearest["word_distance"], limits.max_word_distance, nearest["word_bins"])
+        odd_characters = too_far(nearest["class_distance"], limits.max_class_distance, F.lit(_CHARACTER_BINS), n_chars)
+        odd_words = too_far(nearest["word_distance"], limits.max_word_distance, nearest["word_bins"], n_words)
         return F.struct(
             n_words.alias("n_words"),
             (n_chars - measures["classes"][_SPACE_BIN]).alias("word_chars"),
