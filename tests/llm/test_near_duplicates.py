@@ -13,6 +13,7 @@ from tests.building import values
 from tests.llm.corpus import documents, lowered, made_up_words, numbered, spaced_words, with_clashing_columns
 from wardhouse.llm import near_duplicates, prefix_join
 from wardhouse.llm.near_duplicates import NearDuplicates, Similarity, drop_near_duplicates
+from wardhouse.llm.shingles import ordered_sets
 
 
 @given(st.sets(st.integers(0, 90), min_size=1), st.sets(st.integers(0, 90), min_size=1), st.integers(1, 20))
@@ -95,5 +96,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, br
     assert kept.columns == docs.columns and values(kept, "doc_id", "text") == staying
 
 
+@pytest.mark.parametrize("chunk_bytes", [1_000, 1 << 20], ids=["merged beforehand", "merged in its chunk"])
+def test_an_id_on_most_rows_is_one_document(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr("wardhouse.llm.shingles.CHUNK_BYTES", chunk_bytes)
+    drafts = [(7, f"draft {number:03}") for number in range(300)]
+    docs = documents(spark, *drafts, (7, None), (8, "Draft 299"), (9, "draft 000")).repartition(5)
+    hot, copy, other = values(ordered_sets(docs, 5, Fraction(4, 5)), "doc_id", "n_rows", "digest")
+    assert [hot[:2], copy[:2], other[:2]] == [(7, 301), (8, 1), (9, 1)]
+    assert hot[2] == copy[2] != other[2]
+
+
 def test_an_empty_table(spark):
     assert NearDuplicates(documents(spark)).groups().collect() == []

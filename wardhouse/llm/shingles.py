@@ -28,6 +28,7 @@ from wardhouse.llm.expressions import WHITE_SPACE, or_empty
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
+_ROW_BYTES = 16
 _HASH_BITS = 57
 _QUESTIONS = pa.schema(
     {"chunk": pa.int32(), "bucket": pa.int32(), "keys": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())}
@@ -57,8 +58,7 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     to it, and may be null for all but the least id of a digest.
     """
     spark = docs.sparkSession
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    texts, size = _measured_texts(docs)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks, buckets = (tasks * math.ceil(size / each / tasks) for each in (CHUNK_BYTES, BUCKET_BYTES))
     exchange = _Exchange(width, threshold, buckets)
@@ -76,6 +76,22 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     )
 
 
+def _measured_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``(doc_id, text, n_rows)`` for the rows that have an id, and at least their bytes.
+
+    A chunk merges the rows of an id itself. Only if some id's spare rows would fill a chunk are they
+    merged beforehand, by an aggregate that sends one row per id from each task.
+    """
+    identified = docs.where(F.col("doc_id").isNotNull())
+    texts = identified.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    length = F.octet_length("text").cast("long") + _ROW_BYTES
+    ids = texts.groupBy("doc_id").agg(F.sum(length).alias("all"), (F.sum(length) - F.max(length)).alias("spare"))
+    size, most_spare = (figure or 1 for figure in ids.agg(F.sum("all"), F.max("spare")).first())
+    if most_spare > CHUNK_BYTES:
+        return texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.count("*").alias("n_rows")), size
+    return texts.withColumn("n_rows", F.lit(1)), size
+
+
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles, and their offsets. A shorter text is one shingle."""
     words = Words.of(texts, WHITE_SPACE)
@@ -149,7 +165,8 @@ class _Exchange:
     def _sets(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The chunk's ids in order, how many rows each has, and their `shingle_sets`."""
         order = pc.sort_indices(chunk, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
-        ids, firsts, n_rows = np.unique(chunk["doc_id"].to_numpy()[order], return_index=True, return_counts=True)
+        ids, firsts = np.unique(chunk["doc_id"].to_numpy()[order], return_index=True)
+        n_rows = run_sums(chunk["n_rows"].to_numpy()[order], np.append(firsts, len(order)))
         return ids, n_rows, *shingle_sets(Texts.of(chunk["text"].take(order[firsts]).combine_chunks()), self.width)
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
