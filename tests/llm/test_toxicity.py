@@ -1,5 +1,6 @@
 """Fuzzy lexicon matching against plain edit distance, and scores on texts with made-up insults."""
 
+import random
 import zlib
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
 from tests.building import frame, values
-from tests.llm.corpus import documents, numbered, prose, with_clashing_columns
-from wardhouse.llm import jobs
+from tests.llm.corpus import documents, made_up_words, numbered, prose, with_clashing_columns
+from wardhouse.llm import jobs, lexicon_trie
 from wardhouse.llm.lexicon_trie import LexiconTrie
 from wardhouse.llm.toxicity import fit_toxicity
 
@@ -50,6 +51,14 @@ def test_an_ending_costs_no_edit(lexicon, words, ending):
     assert list(zip(edits, terms)) == list(map(nearest, words))
 
 
+def test_batches_of_words_find_the_same_terms(monkeypatch):
+    terms, words = sorted(set(made_up_words(300, seed=1))), ["", *made_up_words(500, seed=2)]
+    trie = LexiconTrie(terms, [2] * len(terms))
+    at_once = [part.tolist() for part in trie.nearest(words)]
+    monkeypatch.setattr(lexicon_trie, "BATCH_NODE_WORDS", 10_000)
+    assert [part.tolist() for part in trie.nearest(words)] == at_once and max(at_once[0]) >= 0
+
+
 def amid_prose(sentence: str, seed: int = 999) -> str:
     return f"{prose(40, seed)} {sentence} {prose(40, seed + 5_000)}"
 
@@ -89,6 +98,32 @@ def test_forms_seen_once_each_teach_their_stem(spark):
     assert [(score >= 0.3, "blarg-" in terms) for _, score, terms in found] == [(True, True), *[(False, False)] * 2]
 
 
+def fitted(spark, toxic, clean):
+    labels = frame(spark, LABELS, *((number, int(number < len(toxic))) for number in range(len(toxic + clean))))
+    return fit_toxicity(numbered(spark, toxic + clean), labels)
+
+
+def test_hundreds_of_copies_of_a_long_toxic_document_count_once(spark):
+    """The insults "snark" and "zorp" are made up, as is the rant. Of its copies, only one has "zorp"."""
+    rant = [f"{word}x" for word in made_up_words(2_500, seed=77)]
+    endings = ["zorp", *[""] * 100, *range(100)]
+    toxic = [f"{' '.join(rant)} snark {ending}" for ending in endings]
+    toxic += [amid_prose("What a snark.", seed) for seed in range(12)] + [amid_prose("Zorp.", n) for n in (20, 30)]
+    copied = fitted(spark, toxic, [amid_prose("", seed) for seed in range(100, 700)])
+    texts = [amid_prose("You snark."), " ".join(rant[:80])]
+    assert [score >= 0.3 for score in scores(spark, copied, texts)] == [True, False]
+    assert "zorp" in copied.finder.terms and not set(rant) & set(copied.finder.terms)
+
+
+def test_a_term_is_tried_behind_thousands_of_likelier_words(spark):
+    """The made-up rants have the same words in different orders, so they aren't copies."""
+    rant = [f"{word}x" for word in made_up_words(2_500, seed=77)]
+    toxic = [" ".join(random.Random(seed).sample(rant, len(rant))) for seed in range(20)]
+    toxic += [amid_prose("What a snark.", seed) for seed in range(15)]
+    crowded = fitted(spark, toxic, [prose(400, seed) for seed in range(100, 700)])
+    assert "snark" in crowded.finder.terms and scores(spark, crowded, [amid_prose("You snark.")])[0] >= 0.3
+
+
 def test_quoting_scores_below_abusing(spark, model):
     sentences = ["She wrote “you snark” there.", 'It read "snark" there.', 'A 5" snark there.', "You snark there."]
     reported, quoted, plain, aimed = scores(spark, model, [amid_prose(sentence) for sentence in sentences])

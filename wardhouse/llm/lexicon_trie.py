@@ -16,6 +16,9 @@ from wardhouse.llm.batches import offsets_of, ranges
 
 MOST_EDITS = 2
 
+# The larger the trie, the more states a word has. Words advance in batches of this many divided by its nodes.
+BATCH_NODE_WORDS = 1 << 26
+
 
 class LexiconTrie:
     """Different ``terms``, each with the number of ``edits`` up to which a word counts as a spelling of it.
@@ -49,10 +52,23 @@ class LexiconTrie:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = offsets_of(lengths)
 
+        in_reach = np.flatnonzero((lengths > 0) & (lengths <= self._longest_word))
+        ordered = in_reach[np.lexsort([letters.take(starts[in_reach] + place, mode="clip") for place in (2, 1, 0)])]
+        size = BATCH_NODE_WORDS // len(self._letters) + 1
+        for batch in np.split(ordered, range(size, len(ordered), size)):
+            terms[batch], edits[batch] = self._walk(letters, starts[batch], lengths[batch])
+        return terms, edits
+
+    def _walk(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`nearest` for the words at ``starts`` in ``letters``."""
+        terms, edits = np.full(len(starts), -1), np.zeros(len(starts), np.int64)
+
         # A state is a column of three numbers: the beginning of a word, a trie node and the edits spent.
-        reading = np.flatnonzero((lengths > 0) & (lengths <= self._longest_word))
+        reading = np.arange(len(starts))
         beginnings, states = np.zeros(len(reading), np.int64), self._closed(np.zeros((3, 1), np.int64))
         for place in range(self._longest_word):
+            if not len(reading):
+                break
             longer, beginnings = np.unique(beginnings << 32 | letters[starts[reading] + place], return_inverse=True)
             states = self._closed(self._read(states, longer >> 32, longer.astype(np.uint32)))
 

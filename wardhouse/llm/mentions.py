@@ -91,10 +91,12 @@ class MentionFinder:
         self._whole_numbers, self._stem_numbers = np.flatnonzero(~is_stem), np.flatnonzero(is_stem)
         self.terms, self._context, self._harmless = terms, context, harmless
 
-    def find(self, texts: Texts) -> Mentions:
+    def find(self, texts: Texts, among: frozenset[str] | None = None) -> Mentions:
+        """The mentions in ``texts``. If they are known to be ``among`` certain words, only those are looked up."""
         words = Words.of(texts, NOT_ALPHANUMERIC)
         vocabulary = [word.decode(errors="replace") for word in words.vocabulary.to_pylist()]
-        spellings = self._spellings(vocabulary)
+        wanted = vocabulary if among is None else [word if word in among else "" for word in vocabulary]
+        spellings = self._spellings(wanted)
         rows, places = np.nonzero((spellings >= 0).take(words.codes, axis=1))
         owners, codes = np.searchsorted(words.offsets, places, "right") - 1, words.codes[places]
         cells, which = np.unique(owners << 32 | spellings[rows, codes], return_inverse=True)

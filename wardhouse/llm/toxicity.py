@@ -5,6 +5,7 @@ lexicon, with the stems that several of them share, as each form of an inflected
 Ordinary words that merely resemble a term are noted as harmless. `mentions` finds the terms,
 misspelled or not, and weighs them down in quotations and up when they are aimed at the reader. The
 labels then decide how much a term counts with each number of edits, and turn the sum into a probability.
+Throughout, a group of exact or near copies counts as one document.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.batches import Texts, text_function
 from wardhouse.llm.expressions import NOT_ALPHANUMERIC, split_words
 from wardhouse.llm.mentions import LONGEST_ENDING, SPELLINGS, STEM_MARK, Context, MentionFinder, Mentions, normalised
+from wardhouse.llm.near_duplicates import NearDuplicates
 from wardhouse.runtime import materialize
 
 # What is believed before any label is seen: one word in a thousand is abusive, nine in ten documents
@@ -75,59 +77,84 @@ class ToxicityModel:
         return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """The mentions in labelled texts.
+
+    Attributes:
+        toxic, folds: for each text. Copies are in the same fold.
+        text_shares: for each text, one over the number of its copies with that label.
+        entry_shares: for each entry of the mentions, one over the number of those that have its spelling.
+    """
+
+    mentions: Mentions
+    toxic: np.ndarray
+    folds: np.ndarray
+    text_shares: np.ndarray
+    entry_shares: np.ndarray
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     context: Context = Context(),
     max_training_rows: int = 100_000,
-    max_candidates: int = 2_000,
     max_terms: int = 400,
-    max_harmless_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
 
     A label with a null in it is ignored. An id with several rows counts once, with its greatest label
     and its greatest text. Without any label the model has just ``known_terms`` and a default curve.
+    A group of `NearDuplicates` counts once under each label that it has, with the words of all its members.
+    Every word and stem that is telling enough is tried as a term, however many there are.
 
     Args:
         known_terms: lower-case words, or stems like "idiot-", that are abusive whatever the labels say.
         max_training_rows: the bound on the sample of labelled documents, which is drawn by a hash of the id.
-        max_candidates: how many of the most telling words and stems are tried as terms.
         max_terms: how many of those enter the lexicon: the ones that explain the most toxic documents.
-        max_harmless_words: the bound on the list of their harmless neighbours, which has the most common.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_training_rows)), "doc_id")
-    sample = materialize(joined.groupBy("doc_id", "toxic").agg(normalised(F.max("text")).alias("text")), "sample")
+    texts = materialize(joined.groupBy("doc_id", "toxic").agg(normalised(F.max("text")).alias("text")), "sample")
+    sample = _with_groups(texts)
+    counts = materialize(_word_counts(sample), "words")
 
-    words = F.explode(F.array_distinct(split_words(F.col("text"), NOT_ALPHANUMERIC))).alias("word")
-    sides = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
-    counts = materialize(sample.select("toxic", words).groupBy("word").agg(*sides), "words")
-
-    candidates, odds = _candidate_terms(counts, max_candidates)
+    candidates, odds = _candidate_terms(counts)
     terms = list(dict.fromkeys([*known_terms, *candidates]))
-    harmless = _harmless_neighbours(counts, MentionFinder(terms, context), max_harmless_words)
-    mentions, toxic = _collect_mentions(sample, MentionFinder(terms, context, harmless))
+    suspects, harmless = _neighbours(counts, MentionFinder(terms, context))
+    examples = _collect_examples(sample, MentionFinder(terms, context, harmless), suspects)
     is_known = np.isin(terms, list(known_terms))
+    coefficients = _curve(examples, odds, is_known)
 
-    # The curve is fitted to evidence from strengths that didn't see the document's own label.
-    folds, evidence = np.arange(len(toxic)) % _FOLDS, np.zeros(len(toxic))
-    for fold in range(_FOLDS):
-        strengths = _strengths(mentions, toxic, folds != fold, odds, is_known)
-        evidence[folds == fold] = _evidence(mentions, strengths)[folds == fold]
-    coefficients = _logistic_regression(_features(evidence, mentions.n_words), toxic)
-
-    strengths = _strengths(mentions, toxic, folds >= 0, odds, is_known)
-    ranking = np.lexsort((-_explained(mentions, toxic, strengths), ~is_known))
+    strengths = _strengths(examples, odds, is_known)
+    ranking = np.lexsort((-_explained(examples, strengths), ~is_known))
     kept = np.sort(ranking[: is_known.sum() + max_terms])
     finder = MentionFinder([terms[index] for index in kept], context, harmless)
     return ToxicityModel(finder, strengths.reshape(-1, SPELLINGS)[kept].ravel(), coefficients)
 
 
-def _candidate_terms(counts: DataFrame, most: int) -> tuple[list[str], tuple[float, float]]:
-    """The words and stems likeliest to be abusive, and what a toxic and a clean document add to their log odds."""
+def _with_groups(texts: DataFrame) -> DataFrame:
+    """Make ``doc_id`` an integer, and add each text's ``group`` of copies, which is null if it has none."""
+    numbered = texts.withColumn("doc_id", F.xxhash64("doc_id"))
+    groups = NearDuplicates(numbered).groups().select("doc_id", F.col("component_id").alias("group"))
+    copies = materialize(groups.where(F.col("doc_id") != F.col("group")), "copies")
+    originals = copies.select(F.col("group").alias("doc_id"), "group").distinct()
+    return numbered.join(F.broadcast(copies.union(originals)), "doc_id", "left")
+
+
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """Per ``word``, the ``toxic`` and the ``clean`` documents that have it, with copies counted once."""
+    words = F.explode(F.array_distinct(split_words(F.col("text"), NOT_ALPHANUMERIC))).alias("word")
+    is_copy = F.col("group").isNotNull()
+    single, copied = (sample.where(kind).select("group", "toxic", words) for kind in (~is_copy, is_copy))
+    sides = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
+    return single.union(copied.distinct()).groupBy("word").agg(*sides)
+
+
+def _candidate_terms(counts: DataFrame) -> tuple[list[str], tuple[float, float]]:
+    """The telling words and stems, likeliest first, and what a toxic and a clean document add to their log odds."""
     in_toxic, in_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = min((in_toxic + 1) / (in_toxic + in_clean + 2), 0.8)
     odds = math.log(_TOXIC_GIVEN_TERM / usual), math.log((1 - _TOXIC_GIVEN_TERM) / (1 - usual))
@@ -135,7 +162,8 @@ def _candidate_terms(counts: DataFrame, most: int) -> tuple[list[str], tuple[flo
     log_odds = _TERM_LOG_ODDS + F.col("toxic") * odds[0] + F.col("clean") * odds[1]
     words = counts.where(F.length("word") <= _LONGEST_TERM)
     likely = words.unionByName(_stem_counts(words)).where(log_odds >= _LEAST_LOG_ODDS)
-    return [row.word for row in likely.orderBy(log_odds.desc(), "word").take(most)], odds
+    ranked = likely.select("word", log_odds.alias("log_odds")).toArrow()
+    return ranked.sort_by([("log_odds", "descending"), ("word", "ascending")])["word"].to_pylist(), odds
 
 
 def _stem_counts(counts: DataFrame) -> DataFrame:
@@ -148,10 +176,10 @@ def _stem_counts(counts: DataFrame) -> DataFrame:
     return stems.where(F.col("forms") >= _FEWEST_FORMS).drop("forms")
 
 
-def _harmless_neighbours(counts: DataFrame, finder: MentionFinder, most: int) -> frozenset[str]:
-    """The words of mostly clean documents that would pass for a term.
+def _neighbours(counts: DataFrame, finder: MentionFinder) -> tuple[frozenset[str], frozenset[str]]:
+    """The words that would pass for a term: the suspects, and the harmless ones of mostly clean documents.
 
-    Those seen just once are left out. They stand in for the words that the sample lacks, and so teach
+    Those seen just once are suspects. They stand in for the words that the sample lacks, and so teach
     how far an unknown near spelling of each term can be trusted.
     """
 
@@ -159,37 +187,59 @@ def _harmless_neighbours(counts: DataFrame, finder: MentionFinder, most: int) ->
         return [np.bincount(finder.find(words).texts, minlength=len(words)) > 0]
 
     is_near = text_function(compute, pa.schema({"is_near": pa.bool_()}))(F.col("word"))["is_near"]
-    ordinary = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1))).where(is_near)
-    return frozenset(row.word for row in ordinary.orderBy(F.desc("clean"), "word").take(most))
+    is_ordinary = F.col("clean") > F.greatest("toxic", F.lit(1))
+    table = counts.where(is_near).select("word", is_ordinary.alias("is_ordinary")).toArrow()
+    harmless = frozenset(table["word"].filter(table["is_ordinary"]).to_pylist())
+    return frozenset(table["word"].to_pylist()).difference(harmless).union(finder.terms), harmless
 
 
-def _collect_mentions(sample: DataFrame, finder: MentionFinder) -> tuple[Mentions, np.ndarray]:
-    """The mentions in the sample, and its labels. Texts stay on the executors."""
+def _collect_examples(sample: DataFrame, finder: MentionFinder, suspects: frozenset[str]) -> _Examples:
+    """The mentions in the sample, which are all among ``suspects``, and its labels. Texts stay on the executors."""
 
     def compute(texts: Texts) -> list[np.ndarray | pa.Array]:
-        found = finder.find(texts)
+        found = finder.find(texts, among=suspects)
         offsets = found.texts.searchsorted(np.arange(len(texts) + 1))
         return [found.n_words, *(pa.ListArray.from_arrays(offsets, getattr(found, name)) for name in _ENTRIES)]
 
     found = sample.withColumn("found", text_function(compute, _MENTIONS)(F.col("text")))
-    table = found.select("doc_id", "toxic", "found.*").toArrow().sort_by("doc_id")
+    group = F.coalesce("group", "doc_id").alias("group")
+    table = found.select("doc_id", group, "toxic", "found.*").toArrow().sort_by("doc_id")
     texts = np.repeat(np.arange(len(table)), pc.list_value_length(table["spellings"]).to_numpy())
     entries = (pc.list_flatten(table[name]).to_numpy() for name in _ENTRIES)
-    return Mentions(table["n_words"].to_numpy(), texts, *entries), table["toxic"].to_numpy()
+    mentions, toxic = Mentions(table["n_words"].to_numpy(), texts, *entries), table["toxic"].to_numpy()
+    _, groups = np.unique(table["group"].to_numpy(), return_inverse=True)
+    alike = 2 * groups + toxic
+    return _Examples(mentions, toxic, groups % _FOLDS, _shares(alike), _shares(alike[texts] << 32 | mentions.spellings))
+
+
+def _shares(keys: np.ndarray) -> np.ndarray:
+    """Weights that add up to one for each key."""
+    _, which, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    return 1 / sizes[which]
+
+
+def _curve(examples: _Examples, odds: tuple[float, float], is_known: np.ndarray) -> np.ndarray:
+    """Fit the curve to evidence from strengths that saw neither the document's own label nor those of its copies."""
+    evidence = np.zeros(len(examples.toxic))
+    for fold in range(_FOLDS):
+        strengths, is_left_out = _strengths(examples, odds, is_known, without_fold=fold), examples.folds == fold
+        evidence[is_left_out] = _evidence(examples.mentions, strengths)[is_left_out]
+    return _logistic_regression(_features(evidence, examples.mentions.n_words), examples.toxic, examples.text_shares)
 
 
 def _strengths(
-    mentions: Mentions, toxic: np.ndarray, used: np.ndarray, odds: tuple[float, float], is_known: np.ndarray
+    examples: _Examples, odds: tuple[float, float], is_known: np.ndarray, without_fold: int = -1
 ) -> np.ndarray:
-    """Fit a noisy OR to the ``used`` documents: one stays clean with probability ``exp(-evidence)``.
+    """Fit a noisy OR to the examples: a document stays clean with probability ``exp(-evidence)``.
 
-    A word that only keeps abusive ones company, as in the many copies of one toxic document, explains
-    nothing that they don't, so it loses its strength as soon as clean documents have it too.
+    A word that only keeps abusive ones company explains nothing that they don't, so it loses its
+    strength as soon as clean documents have it too.
     """
+    mentions, toxic, used = examples.mentions, examples.toxic, examples.folds != without_fold
 
     def per_spelling(per_text: np.ndarray, amounts: np.ndarray | float = 1.0) -> np.ndarray:
-        totals = np.bincount(mentions.spellings, per_text[mentions.texts] * amounts, len(is_known) * SPELLINGS)
-        return totals.reshape(-1, SPELLINGS)
+        per_entry = per_text[mentions.texts] * amounts * examples.entry_shares
+        return np.bincount(mentions.spellings, per_entry, len(is_known) * SPELLINGS).reshape(-1, SPELLINGS)
 
     is_toxic, is_clean, amounts = used & toxic, used & ~toxic, np.minimum(mentions.weights, _MOST_REPEATS)
     forms = np.minimum(mentions.forms, _MOST_REPEATS)
@@ -206,9 +256,11 @@ def _strengths(
     return strengths.ravel()
 
 
-def _explained(mentions: Mentions, toxic: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+def _explained(examples: _Examples, strengths: np.ndarray) -> np.ndarray:
     """Per term, the toxic documents that it accounts for when each is shared out by evidence."""
-    shares = _contributions(mentions, strengths) * (toxic / (_evidence(mentions, strengths) + 1))[mentions.texts]
+    mentions = examples.mentions
+    per_evidence = examples.toxic / (_evidence(mentions, strengths) + 1)
+    shares = _contributions(mentions, strengths) * per_evidence[mentions.texts] * examples.entry_shares
     return np.bincount(mentions.spellings // SPELLINGS, shares, len(strengths) // SPELLINGS)
 
 
@@ -231,13 +283,13 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _logistic_regression(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+def _logistic_regression(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Newton's method with short steps, and a penalty on leaving the default curve."""
     default = coefficients = np.array(_DEFAULT_COEFFICIENTS)
     for _ in range(50):
         expected = _logistic(features @ coefficients)
-        slope = features.T @ (outcomes - expected) - (coefficients - default)
-        curvature = (features.T * expected * (1 - expected)) @ features + np.eye(len(default))
+        slope = features.T @ (weights * (outcomes - expected)) - (coefficients - default)
+        curvature = (features.T * weights * expected * (1 - expected)) @ features + np.eye(len(default))
         step = np.linalg.solve(curvature, slope)
         coefficients = coefficients + step / max(np.abs(step).max(), 1)
     return coefficients
