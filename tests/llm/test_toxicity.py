@@ -124,6 +124,16 @@ def test_a_term_is_tried_behind_thousands_of_likelier_words(spark):
     assert "snark" in crowded.finder.terms and scores(spark, crowded, [amid_prose("You snark.")])[0] >= 0.3
 
 
+def test_the_lexicon_holds_as_many_terms_as_the_abuse_has(spark):
+    """Each of 500 made-up insults is in six toxic documents."""
+    source = random.Random(4)
+    insults = ["".join(source.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(500)]
+    toxic = [f"{insult} {prose(8, 2 * seed)}" for seed, insult in enumerate(insults * 6)]
+    varied = fitted(spark, toxic, [prose(80, 2 * seed) for seed in range(5_000, 8_000)])
+    found = scores(spark, varied, [f"{insult} {prose(8, seed=99_999)}" for insult in ("nothing", *insults)])
+    assert sum(score >= 0.3 for score in found[1:]) == len(insults) and found[0] < 0.3
+
+
 def test_quoting_scores_below_abusing(spark, model):
     sentences = ["She wrote “you snark” there.", 'It read "snark" there.', 'A 5" snark there.', "You snark there."]
     reported, quoted, plain, aimed = scores(spark, model, [amid_prose(sentence) for sentence in sentences])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _DEFAULT_COEFFICIENTS = (-4.0, 2.0, 1.5)
 # The evidence that every document has, which stands for wrong labels and abuse without any term.
 _BACKGROUND = 0.02
 
+# A term is dropped if, over all toxic documents together, it accounts for less than this much of one.
+_NEGLIGIBLE_SHARE = 0.05
+
 _LEAST_LOG_ODDS = -3.0
 _LONGEST_TERM = 40
 _SHORTEST_STEM = 4
@@ -100,19 +104,18 @@ def fit_toxicity(
     known_terms: Sequence[str] = (),
     context: Context = Context(),
     max_training_rows: int = 100_000,
-    max_terms: int = 400,
 ) -> ToxicityModel:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
 
     A label with a null in it is ignored. An id with several rows counts once, with its greatest label
     and its greatest text. Without any label the model has just ``known_terms`` and a default curve.
     A group of `NearDuplicates` counts once under each label that it has, with the words of all its members.
-    Every word and stem that is telling enough is tried as a term, however many there are.
+    Every word and stem that is telling enough is tried as a term, however many there are, and enters the
+    lexicon unless it explains next to nothing of the toxic documents.
 
     Args:
         known_terms: lower-case words, or stems like "idiot-", that are abusive whatever the labels say.
         max_training_rows: the bound on the sample of labelled documents, which is drawn by a hash of the id.
-        max_terms: how many of those enter the lexicon: the ones that explain the most toxic documents.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -126,13 +129,13 @@ def fit_toxicity(
     suspects, harmless = _neighbours(counts, MentionFinder(terms, context))
     examples = _collect_examples(sample, MentionFinder(terms, context, harmless), suspects)
     is_known = np.isin(terms, list(known_terms))
-    coefficients = _curve(examples, odds, is_known)
+    kept = is_known | (_explained(examples, _strengths(examples, odds, is_known)) >= _NEGLIGIBLE_SHARE)
 
-    strengths = _strengths(examples, odds, is_known)
-    ranking = np.lexsort((-_explained(examples, strengths), ~is_known))
-    kept = np.sort(ranking[: is_known.sum() + max_terms])
-    finder = MentionFinder([terms[index] for index in kept], context, harmless)
-    return ToxicityModel(finder, strengths.reshape(-1, SPELLINGS)[kept].ravel(), coefficients)
+    finder, is_known = MentionFinder(list(compress(terms, kept)), context, harmless), is_known[kept]
+    if not kept.all():
+        # A word that went to a dropped term may now be a spelling of another.
+        examples = _collect_examples(sample, finder, suspects)
+    return ToxicityModel(finder, _strengths(examples, odds, is_known), _curve(examples, odds, is_known))
 
 
 def _with_groups(texts: DataFrame) -> DataFrame:
