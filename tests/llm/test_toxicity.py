@@ -134,6 +134,16 @@ def test_the_lexicon_holds_as_many_terms_as_the_abuse_has(spark):
     assert sum(score >= 0.3 for score in found[1:]) == len(insults) and found[0] < 0.3
 
 
+def test_a_mask_hides_any_one_letter_of_a_short_term_or_stem(spark):
+    """The insults "zorp" and "blarg" are made up, and masked for this test."""
+    seeded = fit_toxicity(documents(spark), frame(spark, LABELS), known_terms=["zorp", "blarg-"])
+    masked = {"z*rp": "zorp", "zo#p": "zorp", "z0rp": "zorp", "bl*rgen": "blarg-", "b*a*gs": "blarg-"}
+    others = ["zarp", "z*rk", "z*p", "zo*rp", "0000", "z000", "blorgen"]
+    found = values(seeded.score(numbered(spark, [f"you {word}" for word in (*masked, *others)])))
+    expected = [(True, [term]) for term in masked.values()] + [(False, [])] * len(others)
+    assert [(score >= 0.3, terms) for _, score, terms in found] == expected
+
+
 def test_quoting_scores_below_abusing(spark, model):
     sentences = ["She wrote “you snark” there.", 'It read "snark" there.', 'A 5" snark there.', "You snark there."]
     reported, quoted, plain, aimed = scores(spark, model, [amid_prose(sentence) for sentence in sentences])

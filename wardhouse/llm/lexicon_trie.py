@@ -16,6 +16,9 @@ from wardhouse.llm.batches import offsets_of, ranges
 
 MOST_EDITS = 2
 
+# In a word, this sign matches any one letter of a term without an edit.
+WILDCARD = "*"
+
 # The larger the trie, the more states a word has. Words advance in batches of this many divided by its nodes.
 BATCH_NODE_WORDS = 1 << 26
 
@@ -88,7 +91,8 @@ class LexiconTrie:
         inherited = states[:, ranges(first, end - first)]
         inherited[0] = np.repeat(np.arange(len(shorter)), end - first)
         deeper = self._children(inherited)
-        deeper[2] += self._letters[deeper[1]] != letters[deeper[0]]
+        read = letters[deeper[0]]
+        deeper[2] += (self._letters[deeper[1]] != read) & (read != ord(WILDCARD))
         inherited[2] += 1
         return np.hstack((inherited, deeper))
 

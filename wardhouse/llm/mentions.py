@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import Texts, Words
 from wardhouse.llm.expressions import NOT_ALPHANUMERIC, or_empty
-from wardhouse.llm.lexicon_trie import MOST_EDITS, LexiconTrie
+from wardhouse.llm.lexicon_trie import MOST_EDITS, WILDCARD, LexiconTrie
 
 # Words that report or discuss speech, and words that address the reader, in English, German, French and Spanish.
 _REPORTING_WORDS = """said says wrote called calling quote quoted word words term slur insult
@@ -34,6 +35,10 @@ SPELLINGS = MOST_EDITS + 1
 STEM_MARK = "-"
 LONGEST_ENDING = 4
 
+# Between two letters this digit hides any one letter, also of a term that tolerates no edit.
+_MASK = "0"
+_INNER_MASK = re.compile(rf"(?<=[^\W\d]){_MASK}(?=[^\W\d])")
+
 
 @dataclass(frozen=True)
 class Context:
@@ -76,7 +81,7 @@ def normalised(text: Column | str) -> Column:
     """Lower case, plain quotation marks, other signs as spaces, and a digit for a sign inside a word, as in "f*ol"."""
     quoted = F.regexp_replace(F.lower(or_empty(text)), "[“”„«»]", '"')
     spaced = F.regexp_replace(quoted, r"[^\x00-\x7F](?<=[\p{P}\p{S}\p{Z}])", " ")
-    return F.regexp_replace(spaced, r"[*@$!#](?<=\p{L}.)(?=\p{L})", "0")
+    return F.regexp_replace(spaced, r"[*@$!#](?<=\p{L}.)(?=\p{L})", _MASK)
 
 
 class MentionFinder:
@@ -107,7 +112,12 @@ class MentionFinder:
     def _spellings(self, vocabulary: list[str]) -> np.ndarray:
         """Two rows: each word as a spelling of a whole term and as a form of a stem, or -1."""
         spellings = np.full((2, len(vocabulary)), -1)
-        (whole, edits), (stems, _) = self._whole.nearest(vocabulary), self._stems.nearest(vocabulary)
+        patterns = [_INNER_MASK.sub(WILDCARD, word) if _MASK in word else word for word in vocabulary]
+        (whole, edits), (stems, _) = self._whole.nearest(patterns), self._stems.nearest(patterns)
+        # A hidden letter is still a guess, so it is weighed like an edit.
+        for code in np.flatnonzero(whole >= 0).tolist():
+            if WILDCARD in patterns[code] and vocabulary[code] != self.terms[self._whole_numbers[whole[code]]]:
+                edits[code] = min(edits[code] + patterns[code].count(WILDCARD), MOST_EDITS)
         spellings[0, whole >= 0] = self._whole_numbers[whole[whole >= 0]] * SPELLINGS + edits[whole >= 0]
         spellings[1, stems >= 0] = self._stem_numbers[stems[stems >= 0]] * SPELLINGS
         for row, is_guess in enumerate((edits > 0, stems >= 0)):
