@@ -54,6 +54,22 @@ def test_long_conversations_come_in_parts_that_add_up(spark):
             assert replies == [f"{text}</s>" for role, text in messages[shared:] if role == "bot"]
 
 
+def test_all_parts_of_a_pair_are_trainable_or_none(spark):
+    start, waiting = [("me", "hi"), ("bot", "hello")] * 2, [("me", "well?")] * 3
+    endings = [
+        ([("bot", "a"), *waiting, ("bot", "more")], [("bot", "b")], True),
+        ([("bot", "a")], [*waiting, ("bot", "b")], True),
+        ([("me", "a"), *waiting, ("bot", "same")], [("me", "b"), *waiting, ("bot", "same")], True),
+        ([("bot", "same"), ("bot", "a")], [("bot", "same"), *waiting], False),
+        ([("bot", "a")], [], False),
+        ([], [], False),
+    ]
+    chosen, rejected = (turns(spark, [start + ending[side] for ending in endings]) for side in range(2))
+    for turns_per_part in (2, 1_024):
+        found = values(format_preferences(chosen, rejected, SHORT, turns_per_part), "conv_id", "trainable")
+        assert set(found) == {(key, trainable) for key, (*_, trainable) in enumerate(endings)}
+
+
 def test_odd_turns(spark):
     long = "x" * 500_000
     chosen = [(None, 0, "bot", "lost"), (1, 0, "bot", "b"), (1, 0, "bot", "a"), (1, 0, "bot", "a")]

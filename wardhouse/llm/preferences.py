@@ -37,12 +37,13 @@ def format_preferences(
     The turns with which both begin, equal in role and text, are rendered once as ``prompt``, and the rest
     of each as the completions ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` list the
     ``(start, end)`` characters of a completion that the loss covers, from 0 with the end excluded.
-    ``n_prompt_turns``, ``n_chosen_turns`` and ``n_rejected_turns`` count turns. A row is ``trainable`` if both
+    ``n_prompt_turns``, ``n_chosen_turns`` and ``n_rejected_turns`` count turns. A pair is ``trainable`` if both
     masks cover something, which isn't so when the sides are equal or one is missing.
 
     A pair is one row, unless its turn numbers span several multiples of ``turns_per_part``. Then it has
     a row for each ``part``, so that no task holds an endless conversation; each of its three texts is
-    that of the parts in order, and both sides must number their shared turns alike.
+    that of the parts in order, and both sides must number their shared turns alike. All its parts have
+    the ``trainable`` of the whole pair, so a filter on it keeps or drops them together.
 
     Turns are ordered by number, null first, then by role and text, and a repeated row counts once. A
     null text is empty and a null role is ``missing_role``. Turns without ``conv_id`` belong to no
@@ -62,23 +63,26 @@ def format_preferences(
         )
 
     turns = turns_of(chosen, "chosen").union(turns_of(rejected, "rejected"))
-    parts = lookup(_side_by_side(turns), _forks(turns), "conv_id", keys_like=turns)
+    parts = lookup(_side_by_side(turns), _forks(turns, template), "conv_id", keys_like=turns)
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(_common_prefix(F.col("chosen"), F.col("rejected")))
     measured = parts.withColumn("shared", shared)
     split = measured.select(
         "conv_id",
         "part",
+        "trainable",
         _rendered(F.slice("chosen", 1, F.col("shared")), template).alias("prompt"),
         *(_rendered(F.slice(side, F.col("shared") + 1, F.size(side)), template).alias(side) for side in _SIDES),
     )
     sections = ("prompt", *_SIDES)
+    covers_both = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
     return split.select(
         "conv_id",
         "part",
         *(F.array_join(F.col(name)["text"], "").alias(name) for name in sections),
         *(_mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
         *(F.size(name).alias(f"n_{name}_turns") for name in sections),
-    ).withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+        "trainable",
+    ).withColumn("trainable", F.coalesce("trainable", covers_both))
 
 
 def _side_by_side(turns: DataFrame) -> DataFrame:
@@ -87,12 +91,24 @@ def _side_by_side(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(*(own["message"].alias(side) for own, side in zip(entries, _SIDES)))
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """For each conversation of several parts, the first part in which its sides differ."""
+def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each conversation of several parts, the first part in which its sides differ, and if it is ``trainable``."""
     extents = turns.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
     long = materialize(extents.where("is_long").select("conv_id"), "long-conversations")
-    differing = _side_by_side(lookup(turns, long, "conv_id", "left_semi")).where(F.col("chosen") != F.col("rejected"))
-    return materialize(differing.groupBy("conv_id").agg(F.min("part").alias("fork")), "forks")
+    parts = _side_by_side(lookup(turns, long, "conv_id", "left_semi"))
+    measured = parts.withColumn("shared", _common_prefix(F.col("chosen"), F.col("rejected")))
+    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("part")))
+
+    def has_loss(messages: Column) -> Column:
+        return F.exists(messages, lambda message: message["role"].isin(list(template.trained_roles)))
+
+    def completion_has_loss(side: str) -> Column:
+        unshared = F.slice(side, F.col("shared") + 1, F.size(side))
+        last_with_loss = F.max(F.when(has_loss(F.col(side)), F.col("part")))
+        return F.bool_or(has_loss(unshared)) | F.coalesce(last_with_loss > fork, F.lit(False))
+
+    trainable = completion_has_loss("chosen") & completion_has_loss("rejected")
+    return materialize(measured.groupBy("conv_id").agg(fork.alias("fork"), trainable.alias("trainable")), "forks")
 
 
 def _common_prefix(first: Column, second: Column) -> Column:
