@@ -7,7 +7,7 @@ import pytest
 from tests.building import values
 from tests.llm.corpus import documents, numbered, plain_words, prose, with_clashing_columns
 from wardhouse.llm import licenses
-from wardhouse.llm.license_templates import LICENSE_NAMES, NOTICES, Template
+from wardhouse.llm.license_templates import LICENSE_NAMES, NOTICES, TEMPLATES, Template
 from wardhouse.llm.licenses import scan_licenses
 
 MIT = plain_words(NOTICES[0].text)
@@ -53,6 +53,28 @@ def test_every_notice_finds_itself_and_no_other(spark):
     assert [names for _, names in found] == [[notice.name] for notice in NOTICES]
 
 
+def test_later_clauses_are_labelled_without_the_opening(spark):
+    excerpts = {
+        "mit": "This permission notice shall be included in all copies or substantial portions of the Software.",
+        "apache": "See the License for the specific language governing permissions and limitations under the License.",
+        "bsd": """Neither the name of the University nor the names of its contributors may be used to endorse or
+            promote products derived from this software without specific prior written permission.""",
+        "gpl": """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+            even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    }
+    docs = numbered(spark, [f"{prose(30, seed=1)} {text} {prose(30, seed=3)}" for text in excerpts.values()])
+    found = values(scan_licenses(docs), "doc_id", "matches.label")
+    assert [labels for _, labels in found] == [[label] for label in excerpts]
+
+
+def test_each_paragraph_and_each_whole_notice_gets_only_its_own_label(spark):
+    paragraphs = [(template.label, template.text) for template in TEMPLATES if template.min_score < 1]
+    whole = [(own.label, " ".join(text for label, text in paragraphs if label == own.label)) for own in NOTICES]
+    expected, texts = zip(*paragraphs, *whole)
+    found = values(scan_licenses(numbered(spark, texts)), "doc_id", "matches.label")
+    assert [set(labels) for _, labels in found] == [{label} for label in expected]
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     rows = [(None, None), (None, "mit license"), (1, ""), (1, "MIT license"), (1, "MIT license")]
     docs = with_clashing_columns(documents(spark, *rows, (2, prose(120_000, seed=1) + " CC BY-NC")))

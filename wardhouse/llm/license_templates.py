@@ -12,12 +12,14 @@ class Template:
     Attributes:
         name: tells the templates apart; several may have one ``label``.
         min_score: the share of the words that must be found in order. At 1 the text is an exact phrase.
+        family: shared by similar wordings of one clause. Where their matches overlap, only the best count.
     """
 
     name: str
     label: str
     text: str
     min_score: float = 1.0
+    family: str | None = None
 
 
 LICENSE_NAMES = (
@@ -70,4 +72,69 @@ _NOTICE_TEXTS = {
 
 NOTICES = tuple(Template(f"{label}-notice", label, text, min_score=0.6) for label, text in _NOTICE_TEXTS.items())
 
-TEMPLATES = (*LICENSE_NAMES, *SHORT_STATEMENTS, *NOTICES)
+# The rest of each notice, by label and clause. Each is a template of its own, as a document may carry any of them.
+_CLAUSE_TEXTS = {
+    ("mit", "grant"): """and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions:""",
+    ("mit", "condition"): """The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.""",
+    ("mit", "warranty"): """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ("apache", "warranty"): """Unless required by applicable law or agreed to in writing, software distributed under
+        the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express
+        or implied.""",
+    ("apache", "pointer"): """See the License for the specific language governing permissions and limitations under
+        the License.""",
+    ("gpl", "warranty"): """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
+        Public License for more details.""",
+    ("gpl", "pointer"): """You should have received a copy of the GNU General Public License along with this program.
+        If not, see <https://www.gnu.org/licenses/>.""",
+    ("bsd", "condition"): """Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution.""",
+    ("bsd", "endorsement"): """Neither the name of the copyright holder nor the names of its contributors may be used
+        to endorse or promote products derived from this software without specific prior written permission.""",
+    ("bsd", "warranty"): """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+        OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS
+        FOR A PARTICULAR PURPOSE ARE DISCLAIMED.""",
+    ("bsd", "liability"): """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+        INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+        SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+        ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+        ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    ("isc", "warranty"): """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
+    ("isc", "liability"): """IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+        CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+        THIS SOFTWARE.""",
+    ("mpl", "incompatibility"): """This Source Code Form is "Incompatible With Secondary Licenses", as defined by the
+        Mozilla Public License, v. 2.0.""",
+    ("unlicense", "dedication"): """In jurisdictions that recognize copyright laws, the author or authors of this
+        software dedicate any and all copyright interest in the software to the public domain. We make this dedication
+        for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+        dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this
+        software under copyright law.""",
+    ("unlicense", "warranty"): """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+        AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE
+        OR OTHER DEALINGS IN THE SOFTWARE.""",
+}
+
+CLAUSES = tuple(
+    Template(f"{label}-{clause}", label, text, min_score=0.6, family=clause)
+    for (label, clause), text in _CLAUSE_TEXTS.items()
+)
+
+ADDRESSES = (
+    Template("apache-address", "apache", "apache.org/licenses"),
+    Template("mpl-address", "mpl", "mozilla.org/MPL"),
+    Template("unlicense-address", "unlicense", "unlicense.org"),
+)
+
+TEMPLATES = (*LICENSE_NAMES, *SHORT_STATEMENTS, *NOTICES, *CLAUSES, *ADDRESSES)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardhouse.llm.expressions import NOT_ALPHANUMERIC, ascii_lower, constant, or_empty, split_words
+from wardhouse.llm.expressions import NOT_ALPHANUMERIC, ascii_lower, bind, constant, or_empty, split_words
 from wardhouse.llm.license_templates import TEMPLATES, Template
 
 # Templates of up to this many words in all are broadcast. Beyond it the k-grams are shuffled.
@@ -28,7 +28,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     Words are runs of letters and digits, with A to Z lower-cased. A match has its ``start`` and ``end``
     in words from 0 (the end excluded), the template's ``name`` and ``label``, and a ``score``: the words
     that agree in order, as a share of the template or of the span if that is longer. Matches are sorted
-    and may overlap. A template shorter than ``gram_words`` is one k-gram.
+    and may overlap, except with a better one of their family. A template shorter than ``gram_words`` is
+    one k-gram.
 
     A null text is empty and has no matches. Rows that are repeated, share an id or have none are each
     judged by their own text, which is read whole. Other columns are ignored, and no rows give no rows.
@@ -45,13 +46,32 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
     worded = docs.select(document, split_words(ascii_lower(or_empty("text")), NOT_ALPHANUMERIC).alias("words"))
     spans = _verified(_merged_diagonals(_document_grams(worded, widths).join(index, "hash")))
-    found = spans.groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    best = bind(F.sort_array(F.collect_list("match")), lambda matches: _best_of_families(matches, templates))
+    found = spans.groupBy("document").agg(best.alias("matches"))
     sizes = worded.select("document", F.size("words").cast("long").alias("n_words"))
     return sizes.join(found, "document", "left").select(
         "document.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
     )
 
 
+def _best_of_families(matches: Column, templates: Sequence[Template]) -> Column:
+    """Leave out each match that overlaps a better one of another template in its family."""
+    families = constant({template.name: template.family for template in templates}, "map<string,string>")
+
+    def family(match: Column) -> Column:
+        return F.try_element_at(families, match["name"])
+
+    def beats(rival: Column, match: Column) -> Column:
+        overlaps = (rival["start"] < match["end"]) & (match["start"] < rival["end"])
+        is_related = (rival["name"] != match["name"]) & family(rival).eqNullSafe(family(match))
+        return overlaps & (rival["score"] > match["score"]) & is_related
+
+    def stays(match: Column) -> Column:
+        return (match["score"] == 1) | family(match).isNull() | ~F.exists(matches, lambda rival: beats(rival, match))
+
+    return F.filter(matches, stays)
+
+
 def _spelled(template: Template) -> dict:
     words = re.findall(f"[^{NOT_ALPHANUMERIC}]+", template.text.encode().lower().decode())
     return {"name": template.name, "label": template.label, "words": words, "min_score": template.min_score}
