@@ -1,6 +1,7 @@
 """The general operators against plain Spark or brute force, on random rows with a hot key."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -166,6 +167,15 @@ def test_long_names_with_a_common_beginning_are_not_all_compared(spark, monkeypa
     assert meetings[0] < 20 * len(names)
 
 
+def test_signatures_and_ids_are_not_broadcast_however_small_their_files_are(spark):
+    records = [(number, str(max(number // 2, 15)), f"name {number * 37}") for number in range(60)]
+    distances = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(records, 2) if a[1] == b[1]]
+    found = similarity.close_pairs(frame(spark, "id int, block string, text string", *records))
+    assert values(found) == [pair for pair in distances if pair[2] <= 2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall("BroadcastHashJoin.*(bucket|tile_)", plan)
+
+
 def test_conflict_versions_equal_a_walk_through_the_states(spark, as_if_huge):
     source, start = random.Random(11), datetime(2024, 1, 1)
     states = [

@@ -11,6 +11,9 @@ from wardhouse.runtime import materialize, on_every_core
 
 MOST_EDITS = 2
 
+# In a block of up to this many different texts, comparing them all is cheaper than making their signatures.
+SMALL_BLOCK = 8
+
 # Texts that share a signature are compared directly if there are up to about this many on each side.
 CROWD = 40
 
@@ -22,8 +25,8 @@ def close_pairs(records: DataFrame) -> DataFrame:
     """All pairs of ``(id, block, text)`` records of one block at most two edits apart.
 
     Returns ``id_a``, the lesser id, ``id_b`` and ``distance``. Each distinct text is matched once,
-    however many ids carry it, and only with texts that share a signature with it; close texts
-    always do.
+    however many ids carry it. Outside small blocks it meets only texts that share a signature with it;
+    close texts always do.
     """
     records = materialize(records.select("id", "block", "text"), "records")
     texts = records.groupBy("block", "text").agg(F.count("*").alias("ids"))
@@ -47,8 +50,11 @@ def _close_texts(texts: DataFrame) -> DataFrame:
     """
     roles = [(True, 0), *((False, shorter) for shorter in range(MOST_EDITS + 1))]
     role = (F.struct(F.lit(own).alias("indexed"), (F.length("text") - less).alias("width")) for own, less in roles)
-    entries = texts.select("block", "text", "tiles", "texts", F.col("text").alias("rest"), F.inline(F.array(*role)))
-    entries, settled = entries.withColumn("bucket", F.xxhash64("block", "width")), []
+    small, large = texts.where(F.col("texts") <= SMALL_BLOCK), texts.where(F.col("texts") > SMALL_BLOCK)
+    unsplit = small.select("block", "text", "tiles", F.explode(F.lit([True, False])).alias("indexed"))
+    settled = [unsplit.withColumn("bucket", F.xxhash64("block"))]
+    entries = large.select("block", "text", "tiles", "texts", F.col("text").alias("rest"), F.inline(F.array(*role)))
+    entries = entries.withColumn("bucket", F.xxhash64("block", "width"))
     while True:
         entries = _by_thirds(entries)
         crowds = materialize(_crowds(entries.where(F.col("texts") > CROWD)), "crowds")
@@ -120,7 +126,8 @@ def _compared(entries: DataFrame) -> DataFrame:
 
     indexed = side(entries.where("indexed"), F.pmod(F.xxhash64("text"), pieces), "one")
     probing = side(entries.where("NOT indexed"), F.explode(F.sequence(F.lit(0), pieces - 1)), "other")
-    met = indexed.join(probing, ["block", "bucket", "piece"])
+    # The optimizer sizes exploded rows like the compressed texts they came from, and would broadcast them.
+    met = indexed.join(probing.hint("merge"), ["block", "bucket", "piece"])
     once = met.where("(length(one.text), one.text) < (length(other.text), other.text)")
     measured = once.selectExpr(
         "block",
@@ -135,12 +142,13 @@ def _compared(entries: DataFrame) -> DataFrame:
 
 def _id_pairs(text_pairs: DataFrame, records: DataFrame, texts: DataFrame) -> DataFrame:
     """Expand pairs of texts to pairs of ids, tile by tile, so a common text is spread over many tasks."""
-    members = lookup(records, texts.select("block", "text", "tiles"), ["block", "text"], "inner")
-    members = members.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
+    common = materialize(texts.where("tiles > 1").select("block", "text", "tiles"), "common")
+    members = lookup(records, common, ["block", "text"])
+    members = members.withColumn("tile", F.pmod(F.xxhash64("id"), F.coalesce("tiles", F.lit(1))))
     pairs = text_pairs
     for side in "ab":
         pairs = pairs.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
         ids = members.selectExpr("block", *(f"{name} AS {name}_{side}" for name in ("text", "tile", "id")))
-        pairs = pairs.join(ids, ["block", f"text_{side}", f"tile_{side}"])
+        pairs = pairs.join(ids.hint("merge"), ["block", f"text_{side}", f"tile_{side}"])
     once = pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("id_a") < F.col("id_b")))
     return once.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "distance")
