@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.runtime import estimated_bytes
@@ -42,18 +42,25 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    (hot_hashes,) = _hot_key_hashes(rows if keys_like is None else keys_like, [keys])
+    (hot_hashes,) = hot_key_hashes(rows if keys_like is None else keys_like, [keys])
     return _salted_join(rows, table, keys, how, hot_hashes)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_hashes: list[int]) -> DataFrame:
     if not hot_hashes:
         return rows.join(table, keys, how)
+    spread, copied = salted(rows, table, keys, hot_hashes, F.hash(F.spark_partition_id(), *rows.columns))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot_hashes: list[int], by: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` to join on: a hot key's rows get one ``by`` a hash, and its table row gets all."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.xxhash64(*keys).isin(hot_hashes), max(partitions, _FEWEST_SALTS)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    spread = rows.withColumn("_salt", F.pmod(by, salts))
+    return spread, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def star_join(
@@ -61,7 +68,7 @@ def star_join(
 ) -> DataFrame:
     """Left-`lookup` several dimensions, each on the column that it is listed under. One sample serves them all."""
     large = [column for column, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    hot_hashes = dict(zip(large, _hot_key_hashes(facts if keys_like is None else keys_like, [[key] for key in large])))
+    hot_hashes = dict(zip(large, hot_key_hashes(facts if keys_like is None else keys_like, [[key] for key in large])))
     for column, dimension in dimensions.items():
         sized = dimension if column in large else F.broadcast(dimension)
         facts = _salted_join(facts, sized, [column], "left", hot_hashes.get(column, []))
@@ -78,7 +85,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def _hot_key_hashes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[list[int]]:
+def hot_key_hashes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[list[int]]:
     """For the key columns of each join, the hashes of their hot values."""
     if not joins:
         return []

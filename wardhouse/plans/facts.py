@@ -24,9 +24,10 @@ from wardhouse.model import (
     Feed,
     Table,
 )
+from wardhouse.operators.arrivals import new_rows_with_parents
 from wardhouse.operators.batch import Batch
 from wardhouse.operators.constraints import verify_constraints
-from wardhouse.operators.joins import star_join
+from wardhouse.operators.joins import lookup, star_join
 from wardhouse.operators.keys import newest_keys, with_new_keys
 from wardhouse.operators.rows import update_from
 from wardhouse.periods import Period, slice_month
@@ -35,7 +36,7 @@ from wardhouse.plans.dimensions import current_keys
 from wardhouse.plans.rejects import write_rejects
 from wardhouse.runtime import checkpointed, estimated_bytes, materialize, side_by_side
 from wardhouse.sources.staging import after_mark, latest_deliveries
-from wardhouse.sources.store import NO_SLICE, TableStore, gathered_by_slice, slice_of
+from wardhouse.sources.store import NO_SLICE, TableStore, slice_of
 
 # What a later delivery of a stay may change. Everything else is fixed when the stay is first loaded.
 CORRECTABLE = (
@@ -46,8 +47,8 @@ CORRECTABLE = (
     "length_of_stay_days",
 )
 
-# New facts from a batch of this many rows are worth a shuffle that gives each month few, full files.
-LARGE_BATCH_ROWS = 2_000_000
+# A task writes a file for each month that it holds, so a large batch is written by tasks of about this many rows.
+ROWS_PER_WRITER = 1_000_000
 
 
 def with_stay_keys(stays: DataFrame) -> DataFrame:
@@ -111,15 +112,11 @@ def assess_procedures(
     batch: Batch, facts: DataFrame, stays: DataFrame, doctors: DataFrame, calendar: Period
 ) -> DataFrame:
     """The latest delivery of each procedure that isn't stored yet, with its keys or a ``reason`` to reject it."""
-    stored = batch.narrow(facts, "procedure_id").select("procedure_id").distinct()
-    procedures = star_join(
-        latest_deliveries(batch.rows, PROCEDURES).join(stored, "procedure_id", "left_anti"),
-        {
-            "admission_id": newest_keys(batch.narrow(stays, "admission_id"), "admission_id", "admission_key"),
-            "performing_doctor_id": performing_doctor_keys(batch.narrow(doctors, "performing_doctor_id", "doctor_id")),
-        },
-        keys_like=batch.rows,
-    )
+    stored = batch.narrow(facts, "procedure_id")
+    stay_keys = newest_keys(batch.narrow(stays, "admission_id"), "admission_id", "admission_key")
+    doctor_keys = performing_doctor_keys(batch.narrow(doctors, "performing_doctor_id", "doctor_id"))
+    new = new_rows_with_parents(batch.rows, "procedure_id", PROCEDURES.precedence, stored, stay_keys, "admission_id")
+    procedures = lookup(new, doctor_keys, "performing_doctor_id", keys_like=batch.rows)
     reason = (
         F.when(F.isnull("admission_key"), "no_stay")
         .when(F.isnull("performing_doctor_key"), "no_doctor")
@@ -202,7 +199,7 @@ def write_procedures(
 
 def _new_facts(accepted: DataFrame, table: Table, top_key: int, batch: Batch) -> DataFrame:
     rows = with_new_keys(accepted, table.key, top_key).select(*table.columns)
-    return gathered_by_slice(rows, table) if batch.count >= LARGE_BATCH_ROWS else rows
+    return rows.coalesce(max(batch.count // ROWS_PER_WRITER, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def _verify(warehouse: TableStore, table: Table, rows: DataFrame, widths: bool) -> None:
