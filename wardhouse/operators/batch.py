@@ -50,6 +50,10 @@ class Batch:
             return in_range
         return self._join(in_range, key, column, "left_semi")
 
+    def can_broadcast(self, key: str) -> bool:
+        """Whether the batch's values of ``key`` are few enough to be sent to a table, which then needs no shuffle."""
+        return self._bytes(key) <= broadcast_limit(self.rows.sparkSession)
+
     def _bytes(self, key: str) -> int:
         return self._extents[key][2] or 0
 
@@ -59,6 +63,6 @@ class Batch:
 
     def _join(self, table: DataFrame, key: str, column: str, how: str) -> DataFrame:
         keys = self.rows.where(F.col(key).isNotNull()).select(F.col(key).alias(column))
-        if self._bytes(key) <= broadcast_limit(table.sparkSession):
+        if self.can_broadcast(key):
             return table.join(F.broadcast(keys), column, how).select(*table.columns)
         return lookup(table, keys.distinct(), column, how).select(*table.columns)

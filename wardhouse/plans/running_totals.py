@@ -17,6 +17,9 @@ _COUNTS = ("stays", "emergencies", "electives", "nights", "measured", "priced",
 _SUMS = (*_COUNTS, "revenue")
 _FACTS = (FACT_ADMISSION, FACT_PROCEDURE)
 
+# From this share of changed facts, picking them out of two versions by shuffles costs more than summing one whole.
+_SHARE_TO_SUM_ANEW = 0.05
+
 STAY_TOTALS = Table("stay_totals", dict.fromkeys(_DAYS, "int") | dict.fromkeys(_COUNTS, "bigint") | {"revenue": TOTAL})
 
 
@@ -25,15 +28,18 @@ def updated_stay_totals(warehouse: TableStore) -> DataFrame:
 
     The table remembers the version of the warehouse that it sums. Stays with a row or a procedure in a
     file that was added or replaced since then are taken out as they were, and put in as they are, whoever
-    changed them. Everything is summed anew in a new branch, or when the earlier files have been expired.
+    changed them. Everything is summed anew in a new branch, when the earlier files have been expired, or
+    when so much has changed that this is cheaper.
     """
     version_name, files_name = (f"{STAY_TOTALS.name} {what} of {warehouse.location}" for what in ("version", "files"))
     progress = {version_name: warehouse.version, files_name: _fact_files(warehouse)}
-    earlier = None
+    differences = None
     if version_name in warehouse.progress:
         earlier = TableStore(warehouse.spark, warehouse.location, warehouse.progress[version_name])
-    if earlier and _fact_files(earlier) == warehouse.progress[files_name]:
-        draft = warehouse.write(STAY_TOTALS, _differences(earlier, warehouse))
+        if _fact_files(earlier) == warehouse.progress[files_name]:
+            differences = _differences(earlier, warehouse)
+    if differences is not None:
+        draft = warehouse.write(STAY_TOTALS, differences)
     else:
         draft = warehouse.write(STAY_TOTALS, stay_totals(*map(warehouse.read, _FACTS)), replaces=None)
     warehouse.publish(draft, progress=progress)
@@ -50,9 +56,14 @@ def _fact_files(store: TableStore) -> int | None:
         return None
 
 
-def _differences(earlier: TableStore, warehouse: TableStore) -> DataFrame:
+def _differences(earlier: TableStore, warehouse: TableStore) -> DataFrame | None:
+    """What to add to the ``earlier`` totals; None if they are better summed anew."""
     changed = (warehouse.read_differing(table, earlier).select("admission_key") for table in _FACTS)
     touched = Batch(union_all(changed), "admission_key")
+    if not touched.can_broadcast("admission_key"):
+        stored = union_all(warehouse.read(table).select() for table in _FACTS).count()
+        if touched.count >= _SHARE_TO_SUM_ANEW * stored:
+            return None
 
     def totals(store: TableStore, sign: int) -> DataFrame:
         facts = (touched.matching(store.read(table), "admission_key") for table in _FACTS)
