@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ from wardhouse.plans.refresh import refresh_days, refresh_departments, refresh_d
 from wardhouse.plans.rejects import quarantine_table, reject_table
 from wardhouse.plans.verification import column_changes, control_totals
 from wardhouse.reports.views import publish_views
-from wardhouse.runtime import scratch_folder
+from wardhouse.runtime import scratch_folder, side_by_side
 from wardhouse.sources.calendars import calendar_of
 from wardhouse.sources.store import TableStore
 
@@ -124,8 +125,9 @@ def load_regression_diff(spark: SparkSession, data_dir: str, clock: datetime = L
     """Run the load and count, column by column, the stored rows that it changed, added or removed."""
     before, after = TableStore(spark, data_dir), _load_into_stored(spark, data_dir, clock)
     tables = [feed.target for feed in FEEDS]
-    changes = {table.name: column_changes(before.read(table), after.read(table), table) for table in tables}
-    return labelled_union("table_name", changes)
+    comparisons = (partial(column_changes, before.read(table), after.read(table), table) for table in tables)
+    changes = side_by_side(spark, *comparisons)
+    return labelled_union("table_name", {table.name: rows for table, rows in zip(tables, changes)})
 
 
 def load_duration_log(spark: SparkSession, data_dir: str, clock: datetime = LOAD_CLOCK) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.conditions import differs
-from wardhouse.functions.measures import money_sum
+from wardhouse.functions.measures import count_sum, money_sum
 from wardhouse.model import FEEDS, LOAD_CONTROL, Table
-from wardhouse.operators.rows import labelled_union
+from wardhouse.operators.batch import Batch
+from wardhouse.operators.keys import highest_key
+from wardhouse.operators.rows import labelled_union, union_all
+from wardhouse.runtime import materialize
 from wardhouse.sources.store import TableStore
 
 
@@ -24,20 +29,38 @@ def control_totals(warehouse: TableStore) -> DataFrame:
 
 
 def column_changes(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
-    """Compare two states of a table by primary key: changed rows per column, and rows added and removed."""
-    columns = [name for name in table.columns if name != table.key]
-    was_there, is_there = F.col(f"before.{table.key}").isNotNull(), F.col(f"after.{table.key}").isNotNull()
-    counts = (
-        before.alias("before")
-        .join(after.alias("after"), F.col(f"before.{table.key}") == F.col(f"after.{table.key}"), "full")
-        .agg(
-            F.count_if(~was_there).alias("added_rows"),
-            F.count_if(~is_there).alias("removed_rows"),
-            *(
-                F.count_if(was_there & is_there & differs(F.col(f"before.{name}"), F.col(f"after.{name}"))).alias(name)
-                for name in columns
-            ),
-        )
+    """Compare two states of a table by primary key: changed rows per column, and rows added and removed.
+
+    Rows are first matched by key and digest alone. Whole rows are joined only to tell which columns differ.
+    """
+    key, columns = table.key, [name for name in table.columns if name != table.key]
+    unequal = materialize(_unequal_keys(before, after, key, columns), "unequal")
+    changed = Batch(unequal, key, added_rows=count_sum("added_rows"), removed_rows=count_sum("removed_rows"))
+    old, new = changed.narrow(before, key).alias("before"), changed.narrow(after, key).alias("after")
+    counts = old.join(new.hint("merge"), key).agg(
+        *(F.count_if(differs(F.col(f"before.{name}"), F.col(f"after.{name}"))).alias(name) for name in columns)
+    )
+    changes = counts.unpivot([], columns, "column_name", "changed_rows")
+    return changes.withColumns({name: F.lit(rows).cast("long") for name, rows in changed.totals.items()})
+
+
+def _unequal_keys(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each ``key`` of both states whose rows differ and, under a null key, counts of added and removed rows."""
+    # A hash skips nulls, so their places are hashed too.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).alias("digest")
+    states = ((before, True), (after, False))
+    rows = union_all(state.select(key, digest, F.lit(old).alias("old")) for state, old in states)
+    # Keys above all earlier ones match nothing, so they are counted as one group.
+    beyond = F.col(key) > highest_key(before, key)
+    keys = rows.groupBy(F.when(~beyond, F.col(key)).alias(key), beyond.alias("beyond")).agg(
+        F.count_if("old").alias("earlier"),
+        F.count_if(~F.col("old")).alias("later"),
+        (F.min("digest") != F.max("digest")).alias("differs"),
+    )
+    earlier, later, keyless = F.col("earlier"), F.col("later"), F.isnull("beyond")
+    matched = ~keyless & (earlier > 0) & (later > 0)
+    return keys.where(~matched | F.col("differs")).select(
+        F.when(matched, F.col(key)).alias(key),
+        F.when(keyless | (earlier == 0), earlier + later).alias("added_rows"),
+        F.when(keyless | (later == 0), earlier + later).alias("removed_rows"),
     )
-    changes = counts.unpivot(["added_rows", "removed_rows"], columns, "column_name", "changed_rows")
-    return changes.select("column_name", "changed_rows", "added_rows", "removed_rows")
